@@ -1,0 +1,16 @@
+"""The accounting period that reports, jobs and models use unless they are given another."""
+
+from datetime import date
+
+AS_OF = date(2024, 11, 15)
+STATEMENT_DATE = date(2024, 11, 30)
+CLOSING_DATE = date(2024, 12, 31)
+
+# The ledger holds the days from HISTORY_START up to, but not including, HISTORY_END.
+HISTORY_START = date(2022, 1, 1)
+HISTORY_END = date(2024, 12, 1)
+
+# Models learn from the days before these and are judged on the days from them on.
+HOLDOUT_START = date(2024, 1, 1)
+FORECAST_START = date(2024, 9, 1)
+NEW_MEMBER_HOLDOUT_START = date(2023, 3, 1)
