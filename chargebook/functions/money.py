@@ -23,6 +23,11 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's coefficient. Null if a side is constant, where `corr` would fail."""
+    return ratio(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+
+
 def cents(amount: Column | str) -> Column:
     return F.round(amount, 2)
 
@@ -44,7 +49,3 @@ def signed_log(amount: Column) -> Column:
     """A logarithmic scale that is also defined for zeros and refunds."""
     value = amount.cast("double")
     return F.signum(value) * F.log1p(F.abs(value))
-
-
-def from_signed_log(value: Column) -> Column:
-    return F.signum(value) * F.expm1(F.abs(value))

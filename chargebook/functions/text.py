@@ -43,9 +43,14 @@ def all_as_stored(fields: Iterable[Field]) -> dict[str, Column]:
     return {field.name: as_stored(F.col(field.name), field) for field in fields if field.width}
 
 
-def parse(text: Column, field: Field) -> Column:
-    """The typed value that a text spells, null if it does not fit the field."""
+def misfits(text: Column, field: Field) -> Column:
+    """Whether a text fails to spell a value of the field. Null for a null text."""
     if field.width:
-        return F.when(~too_wide(text, field), as_stored(text, field))
-    well_formed = text.rlike(rf"\A{_FORMS[field.data_type]}\z")
-    return F.when(well_formed, text.try_cast(field.data_type.simpleString()))
+        return too_wide(text, field)
+    is_real = text.isNull() | as_typed(text, field).isNotNull()
+    return ~(text.rlike(rf"\A{_FORMS[field.data_type]}\z") & is_real)
+
+
+def as_typed(text: Column, field: Field) -> Column:
+    """The value that a fitting text spells."""
+    return as_stored(text, field) if field.width else text.try_cast(field.data_type.simpleString())

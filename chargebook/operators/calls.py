@@ -72,9 +72,10 @@ def of_kind(calls: DataFrame, *kinds: str) -> DataFrame:
     return calls.where(F.col("kind").isin(*kinds))
 
 
-def as_members(calls: DataFrame) -> DataFrame:
-    """Enrolment calls as rows of members. The balances that a call states are not taken over."""
-    return calls.select(*MEMBERS.columns).drop("prev_balance", "curr_balance")
+def as_members(calls: DataFrame, keep_balances: bool) -> DataFrame:
+    """Enrolment calls as rows of members, with or without the balances that they state."""
+    members = calls.select(*MEMBERS.columns)
+    return members if keep_balances else members.drop("prev_balance", "curr_balance")
 
 
 def as_entries(calls: DataFrame, kind: str) -> DataFrame:

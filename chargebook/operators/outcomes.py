@@ -21,6 +21,10 @@ EXISTENCE_SQLSTATE = "45000"
 _EXISTENCE_FAILURES = (NO_CORPORATION, NO_REGION, NO_PROVIDER, NO_CATEGORY, NO_MEMBER)
 
 
+class RejectedCallError(ValueError):
+    """A batch that had to pass as a whole holds a call that was refused."""
+
+
 def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean `flag`: whether the row's `key` is in `parent`. A null key is unknown.
 
@@ -50,7 +54,7 @@ def judge_inserts(
     # Narrowing the stored keys first lets Spark send a small batch to the table, where a direct
     # anti-join would shuffle every key of the table for every batch.
     taken = stored_keys.toDF(key).join(rows.select(key).distinct(), key, "left_semi")
-    winners = first_per_key(checked.where(F.col("outcome").isNull()), key, order)
+    winners = first_per_key(checked.where(F.col("outcome").isNull()), [key], order)
     winners = winners.join(taken, key, "left_anti").select(*order, F.lit(ACCEPTED).alias("_won"))
 
     # Joining back by position and not by key spreads a much-repeated key over all tasks.
@@ -58,11 +62,11 @@ def judge_inserts(
     return checked.join(winners, list(order), "left").select(*rows.columns, outcome)
 
 
-def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key with the `order` columns of its first row."""
     if len(order) == 1:
-        return rows.groupBy(key).agg(F.min(order[0]).alias(order[0]))
-    return rows.groupBy(key).agg(F.min(F.struct(*order)).alias("first")).select(key, "first.*")
+        return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
+    return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("first")).select(*key, "first.*")
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -74,3 +78,8 @@ def rejected(judged: DataFrame) -> DataFrame:
     refused = judged.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "message")
     failed_existence_check = F.col("message").isin(*_EXISTENCE_FAILURES)
     return refused.withColumn("sqlstate", F.when(failed_existence_check, EXISTENCE_SQLSTATE))
+
+
+def require_all_accepted(judged_calls: DataFrame) -> None:
+    if first := rejected(judged_calls).orderBy("seq").first():
+        raise RejectedCallError(f"Call {first['seq']}: {first['message']}")

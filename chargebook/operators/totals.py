@@ -49,7 +49,7 @@ def ledger_entries(charges: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def member_months(charges: DataFrame, payments: DataFrame) -> DataFrame:
-    """`total_charges` and `total_payments` per `member_no` and `month`, which is null if undated."""
+    """`total_charges` and `total_payments` per `member_no` and `month`, null if undated."""
     return (
         ledger_entries(charges, payments)
         .groupBy("member_no", month_of("entry_dt").alias("month"))

@@ -29,7 +29,10 @@ tuple_lists AS (
 _ADDRESS = {"street": "text 15", "city": "text 15", "state_prov": "code 2"}
 _CONTACT = {**_ADDRESS, "country": "code 2", "mail_code": "code 10", "phone_no": "code 13"}
 _LAYOUTS = {
-    "region": {"region_no": "BIGINT", "region_name": "text 15", **_CONTACT, "region_code": "code 2"},
+    "region": {
+        **{"region_no": "BIGINT", "region_name": "text 15", **_CONTACT},
+        **{"region_code": "code 2"},
+    },
     "category": {"category_no": "BIGINT", "category_desc": "text 31", "category_code": "code 2"},
     "status": {"status_code": "code 2", "status_desc": "text 31"},
     "corporation": {

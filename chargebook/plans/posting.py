@@ -1,20 +1,21 @@
 """Jobs that post charges and payments, from a single batch up to the whole operational day.
 
 Call logs are read from `calls_dir`, which defaults to the ledger's folder. Refused postings go to
-`rejected_posting_calls` with their message and SQLSTATE.
+`rejected_posting_calls` with their message and SQLSTATE. With `all_or_nothing` the first of them
+fails the job instead, and nothing is published.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import or_zero
 from chargebook.operators.balances import post_to_balances
 from chargebook.operators.calls import CHARGE, PAYMENT, as_postings, of_kind
-from chargebook.operators.outcomes import ACCEPTED, accepted, flag_known
+from chargebook.operators.outcomes import ACCEPTED, accepted, flag_known, require_all_accepted
 from chargebook.operators.totals import with_member_totals
 from chargebook.plans import steps
 from chargebook.schemas import CONTACT_CALLS, MEMBER_CALLS, POSTING_CALLS, TOTAL
-from chargebook.sources.ledger import Ledger, read_table
+from chargebook.sources.ledger import Draft, Ledger, read_table
 
 
 def post_charges(
@@ -22,9 +23,11 @@ def post_charges(
     ledger_dir: str,
     calls_dir: str | None = None,
     output_dir: str | None = None,
+    all_or_nothing: bool = False,
 ) -> DataFrame:
     """Store a batch of charges and raise balances; report each call's outcome."""
-    return _post_kind(spark, CHARGE, ledger_dir, calls_dir, output_dir)
+    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
+    return _post_kind(draft, CHARGE, calls_dir or ledger_dir, all_or_nothing)
 
 
 def post_payments(
@@ -32,9 +35,11 @@ def post_payments(
     ledger_dir: str,
     calls_dir: str | None = None,
     output_dir: str | None = None,
+    all_or_nothing: bool = False,
 ) -> DataFrame:
     """Store a batch of payments and lower balances; report each call's outcome."""
-    return _post_kind(spark, PAYMENT, ledger_dir, calls_dir, output_dir)
+    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
+    return _post_kind(draft, PAYMENT, calls_dir or ledger_dir, all_or_nothing)
 
 
 def apply_balances(spark: SparkSession, ledger_dir: str, calls_dir: str | None = None) -> DataFrame:
@@ -47,7 +52,7 @@ def apply_balances(spark: SparkSession, ledger_dir: str, calls_dir: str | None =
     members = ledger.members.select("member_no", F.col("curr_balance").cast("bigint"))
     posted = post_to_balances(members, as_postings(accepted(judged)))
 
-    def afterwards(balance: str):
+    def afterwards(balance: str) -> Column:
         untouched = F.col("posting_count").isNull()
         return F.when(untouched, F.col("opening_balance")).otherwise(F.col(balance))
 
@@ -93,16 +98,13 @@ def replay_ledger_calls(
     )
 
 
-def _post_kind(
-    spark: SparkSession, kind: str, ledger_dir: str, calls_dir: str | None, output_dir: str | None
-) -> DataFrame:
-    calls = of_kind(read_table(spark, calls_dir or ledger_dir, POSTING_CALLS), kind)
-    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
+def _post_kind(draft: Draft, kind: str, calls_dir: str, all_or_nothing: bool) -> DataFrame:
+    calls = of_kind(read_table(draft.spark, calls_dir, POSTING_CALLS), kind)
     steps.post(draft, calls, [kind])
-    ledger = draft.publish()
-
-    outcomes = steps.outcomes_of(calls, ledger.table(steps.POSTING_OUTCOMES))
-    return outcomes.join(ledger.members, "member_no", "left").select(
+    outcomes = steps.outcomes_of(calls, draft.table(steps.POSTING_OUTCOMES))
+    if all_or_nothing:
+        require_all_accepted(outcomes)
+    return outcomes.join(draft.publish().members, "member_no", "left").select(
         "seq",
         F.col("entry_no").alias(f"{kind}_no"),
         "member_no",

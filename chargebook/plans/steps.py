@@ -19,7 +19,7 @@ from chargebook.operators.contacts import latest_contacts, over_wide_calls
 from chargebook.operators.outcomes import accepted, rejected
 from chargebook.schemas import CHARGES, CONTACT_COLUMNS, PAYMENTS
 from chargebook.sources.ledger import Draft, Ledger
-from chargebook.sources.scratch import materialize
+from chargebook.sources.scratch import materialize, materialize_lookup
 
 MEMBER_OUTCOMES = "member_call_outcomes"
 POSTING_OUTCOMES = "posting_call_outcomes"
@@ -28,13 +28,13 @@ APPLIED_CONTACTS = "applied_contact_calls"
 _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
 
 
-def enrol_members(draft: Draft, calls: DataFrame) -> None:
+def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
     """Append the members whose calls are accepted, and set the other calls aside."""
     unseen = _unseen(calls, draft.get(MEMBER_OUTCOMES))
     judged = materialize(
         call_rules.judge_enrolments(unseen, draft.members, draft.corporations, draft.regions)
     )
-    draft.append("members", call_rules.as_members(accepted(judged)))
+    draft.append("members", call_rules.as_members(accepted(judged), keep_balances))
     draft.append("rejected_member_calls", rejected(judged))
     draft.append(MEMBER_OUTCOMES, judged.select("seq", "member_no", "outcome"))
 
@@ -51,10 +51,7 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
         is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
         latest = latest.join(applied, "member_no", "left").where(is_newer)
     changes = materialize(latest.select("member_no", "seq", *CONTACT_COLUMNS))
-
-    members = draft.members
-    changed = members.drop(*CONTACT_COLUMNS).join(changes, "member_no").select(*members.columns)
-    draft.upsert("members", changed, ["member_no"])
+    draft.update("members", changes.drop("seq"), "member_no")
     winners = changes.select("member_no", F.col("seq").alias("applied_seq"))
     draft.upsert(APPLIED_CONTACTS, winners, ["member_no"])
     draft.upsert("rejected_contact_calls", over_wide_calls(calls), ["seq"])
@@ -93,9 +90,8 @@ def store_postings(
 def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)) -> DataFrame:
     """Store the accepted calls, apply them to the balances in call order, and return them."""
     stored = store_postings(draft, calls, kinds)
-    members = draft.members
-    posted = post_to_balances(members, call_rules.as_postings(stored))
-    draft.upsert("members", posted.select(*members.columns), ["member_no"])
+    posted = post_to_balances(draft.members, call_rules.as_postings(stored))
+    draft.update("members", posted.select("member_no", "curr_balance"), "member_no")
     return stored
 
 
@@ -118,12 +114,12 @@ def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
 
 def _unseen(calls: DataFrame, record: DataFrame | None) -> DataFrame:
     """One row per `seq`, without the calls that are on record."""
-    calls = calls.dropDuplicates(["seq"])
+    once = calls.dropDuplicates(["seq"])
     if record is None:
-        return calls
+        return materialize(once)
     # The bound lets the scan skip the record's older files, which is nearly all of them.
     recent = record.where(F.col("seq") >= calls.agg(F.min("seq")).scalar())
-    return calls.join(recent, "seq", "left_anti")
+    return materialize(once.join(recent, "seq", "left_anti"))
 
 
 def _member_keys(ledger: Ledger) -> DataFrame:
@@ -132,5 +128,4 @@ def _member_keys(ledger: Ledger) -> DataFrame:
     if (record := ledger.get(MEMBER_OUTCOMES)) is None:
         return keys.withColumn("enrolled_seq", F.lit(None).cast("bigint"))
     enrolled = accepted(record).withColumnRenamed("seq", "enrolled_seq")
-    # Adaptive execution splits a hot key only if the other side of the join is a plain scan.
-    return materialize(keys.join(enrolled, "member_no", "left"))
+    return materialize_lookup(keys.join(enrolled, "member_no", "left"))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargebook.functions.dates import month_of, months_earlier
-from chargebook.functions.money import or_zero, ratio, total
+from chargebook.functions.money import correlation, or_zero, ratio, total
 from chargebook.operators.ordered import OrderedGroups, number_rows
 from chargebook.operators.totals import ledger_entries, member_months, with_member_totals
-from chargebook.sources.ledger import Ledger
+from chargebook.sources.ledger import Ledger, publish_table
 from chargebook.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def geographical_summary(
     summary = groups.select(
         "group_level", "region_no", "corp_no", "member_count", "total_charges", "total_payments"
     )
-    return ledger.publish_table("geographical_summary", summary, output_dir)
+    return publish_table("geographical_summary", summary, output_dir)
 
 
 def corporation_performance(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -132,14 +132,13 @@ def payment_charge_correlation(spark: SparkSession, ledger_dir: str, max_lag: in
         .join(ledger.members, "member_no")
         .groupBy("region_no", "month")
         .agg(*sums)
-        .select("region_no", F.col("payment_amt").alias("paid"), F.array(*charged_before).alias("c"))
-        .select("region_no", "paid", F.posexplode("c").alias("lag_months", "charged"))
+        .withColumn("by_lag", F.array(*charged_before))
+        .select("region_no", "payment_amt", F.posexplode("by_lag").alias("lag_months", "charged"))
         .dropna()
     )
-    spread = F.stddev_pop("charged") * F.stddev_pop("paid")
-    correlation = F.when(F.count("*") >= 3, ratio(F.covar_pop("charged", "paid"), spread))
     measured = pairs.groupBy("region_no", "lag_months").agg(
-        F.count("*").alias("pair_count"), correlation.alias("correlation")
+        F.count("*").alias("pair_count"),
+        F.when(F.count("*") >= 3, correlation("charged", "payment_amt")).alias("correlation"),
     )
     lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_months")
     wanted = ledger.regions.select("region_no", lags)

@@ -11,7 +11,7 @@ from chargebook.functions.money import or_zero, ratio, total
 from chargebook.operators.ordered import OrderedGroups, first_places, number_rows
 from chargebook.operators.totals import ledger_entries, member_months, with_member_totals
 from chargebook.schemas import TOTAL
-from chargebook.sources.ledger import Ledger
+from chargebook.sources.ledger import Ledger, publish_table
 
 
 def member_financial_summary(
@@ -22,7 +22,7 @@ def member_financial_summary(
     summary = with_member_totals(ledger.members, ledger.charges, ledger.payments).select(
         "member_no", "total_charges", "total_payments", "outstanding_balance", "last_payment_dt"
     )
-    return ledger.publish_table("member_financial_summary", summary, output_dir)
+    return publish_table("member_financial_summary", summary, output_dir)
 
 
 def top_outstanding_members(spark: SparkSession, ledger_dir: str, count: int = 100) -> DataFrame:
@@ -61,7 +61,7 @@ def member_running_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
         .with_running_sums(entry_index=F.lit(1), running_balance=F.col("signed_amt"))
         .rows()
     )
-    return history.join(ledger.members.select("member_no"), "member_no").select(
+    return history.join(ledger.members, "member_no", "left_semi").select(
         *entries.columns, "entry_index", F.col("running_balance").cast(TOTAL)
     )
 

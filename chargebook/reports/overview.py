@@ -23,7 +23,7 @@ def category_analysis(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def member_balance(spark: SparkSession, ledger_dir: str, as_of: date = period.AS_OF) -> DataFrame:
-    """This month's charges against last month's, counted as often as the wide table repeats them."""
+    """This month's charges against last month's, counted as often as the wide table has them."""
     return views.member_balance(Ledger.open(spark, ledger_dir), as_of)
 
 

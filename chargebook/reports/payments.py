@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargebook.functions.dates import month_of, months_earlier
-from chargebook.functions.money import or_zero, ratio, total
-from chargebook.sources.ledger import Ledger
+from chargebook.functions.money import correlation, or_zero, ratio, total
+from chargebook.operators.series import daily_payments
+from chargebook.schemas import DAILY_FACTORS
+from chargebook.sources.ledger import Ledger, read_table
 
 
 def monthly_payment_trends(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -45,6 +47,50 @@ def peak_payment_days(spark: SparkSession, ledger_dir: str, prior_days: int = 28
     )
 
 
+def payment_external_factors(
+    spark: SparkSession, ledger_dir: str, factors_dir: str | None = None
+) -> DataFrame:
+    """How daily payment counts and amounts move with outside factors, beyond trend and season.
+
+    Each day is measured against the daily mean of its own month, which removes both. An effect is
+    the change in that ratio per unit of the factor, so 0.5 for a yes-or-no factor means half an
+    average day's payments more on its days.
+
+    The factors of the banking calendar are always tested. More, such as interest rates or weather,
+    are read from `daily_factors.parquet` in `factors_dir`.
+    """
+    days = daily_payments(Ledger.open(spark, ledger_dir).payments)
+    factors = days.select("day", F.explode(_calendar_factors()).alias("factor", "value"))
+    if factors_dir:
+        supplied = read_table(spark, factors_dir, DAILY_FACTORS).select(*factors.columns)
+        factors = factors.unionByName(supplied)
+
+    month = Window.partitionBy(month_of("day"))
+    measures = {"count": F.col("payment_count"), "amount": F.col("total_payments").cast("double")}
+    relative = days.select(
+        "day", *[ratio(m, F.avg(m).over(month)).alias(name) for name, m in measures.items()]
+    )
+    findings = [F.count("value").alias("day_count")]
+    for name in measures:
+        findings.append(correlation("value", name).alias(f"{name}_correlation"))
+        findings.append(F.regr_slope(name, "value").alias(f"{name}_effect"))
+    return relative.join(factors, "day").groupBy("factor").agg(*findings)
+
+
+def _calendar_factors() -> Column:
+    """A map from each factor of the banking calendar to 1.0 or 0.0 for the row's `day`."""
+    day_of_month = F.dayofmonth("day")
+    factors = {
+        "weekend": F.weekday("day") >= 5,
+        "day_after_weekend": F.weekday("day") == 0,
+        "start_of_month": day_of_month <= 3,
+        "mid_month_payday": day_of_month == 15,
+        "end_of_month": F.datediff(F.last_day("day"), "day") < 3,
+        "year_end_holidays": (F.month("day") == 12) & (day_of_month >= 24),
+    }
+    return F.map_from_arrays(F.lit(list(factors)), F.array(*factors.values()).cast("array<double>"))
+
+
 def _payments_by(spark: SparkSession, ledger_dir: str, span: Column) -> DataFrame:
     dated = Ledger.open(spark, ledger_dir).payments.where(F.col("payment_dt").isNotNull())
     totals = dated.groupBy(span).agg(

@@ -29,3 +29,27 @@ WITH days AS (
 SELECT *, prior_count > 0 AND 14 * payment_count >= prior_count AS is_peak,
        rank() OVER (PARTITION BY last_day(day) ORDER BY payment_count DESC)::INT AS month_rank
 FROM compared"""
+
+PAYMENT_EXTERNAL_FACTORS = """
+WITH days AS (
+    SELECT day, count(payment_no) AS n, coalesce(sum(payment_amt), 0) AS paid
+    FROM (SELECT unnest(generate_series(min(payment_dt)::DATE, max(payment_dt)::DATE,
+                                        INTERVAL 1 DAY))::DATE AS day FROM payments)
+    LEFT JOIN payments ON payment_dt::DATE = day GROUP BY day
+), factors AS (
+    UNPIVOT (
+        SELECT n / nullif(avg(n) OVER month, 0) AS relative_count,
+               paid / nullif(avg(paid) OVER month, 0) AS relative_amount,
+               isodow(day) IN (6, 7) AS weekend, isodow(day) = 1 AS day_after_weekend,
+               day(day) IN (1, 2, 3) AS start_of_month, day(day) = 15 AS mid_month_payday,
+               month(day + 3) <> month(day) AS end_of_month,
+               strftime(day, '%m-%d') >= '12-24' AS year_end_holidays
+        FROM days WINDOW month AS (PARTITION BY last_day(day))
+    ) ON COLUMNS(* EXCLUDE (relative_count, relative_amount)) INTO NAME factor VALUE holds
+)
+SELECT factor, count(*) AS day_count,
+       nullif(corr(relative_count, holds::INT), 'nan') AS count_correlation,
+       nullif(regr_slope(relative_count, holds::INT), 'nan') AS count_effect,
+       nullif(corr(relative_amount, holds::INT), 'nan') AS amount_correlation,
+       nullif(regr_slope(relative_amount, holds::INT), 'nan') AS amount_effect
+FROM factors GROUP BY factor"""

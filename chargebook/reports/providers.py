@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from chargebook.functions.money import mean, ratio, total
 from chargebook.operators.ordered import OrderedGroups, first_places, number_rows
 from chargebook.schemas import TOTAL
-from chargebook.sources.ledger import Ledger
-from chargebook.sources.scratch import materialize
+from chargebook.sources.ledger import Ledger, publish_table
+from chargebook.sources.scratch import materialize, materialize_lookup
 
 
 def provider_charge_summary(
@@ -25,7 +25,7 @@ def provider_charge_summary(
         *["provider_no", "category_no", "provider_name", "category_desc"],
         *["charge_count", "total_charges", "avg_charge_amt"],
     )
-    return ledger.publish_table("provider_charge_summary", summary, output_dir)
+    return publish_table("provider_charge_summary", summary, output_dir)
 
 
 def top_providers(spark: SparkSession, ledger_dir: str, count: int = 20) -> DataFrame:
@@ -44,7 +44,7 @@ def top_providers_per_category(spark: SparkSession, ledger_dir: str, count: int
     for place, measure in [("amount_place", "total_charges"), ("frequency_place", "charge_count")]:
         order = [-F.col(measure), "provider_no"]
         placed = number_rows(materialize(placed), place, order, ["category_no"])
-    leaders = materialize(placed.where(F.least("amount_place", "frequency_place") <= count))
+    leaders = materialize_lookup(placed.where(F.least("amount_place", "frequency_place") <= count))
 
     # Counting distinct members shuffles about a row per charge, so only the leaders' are counted.
     reach = (

@@ -9,7 +9,7 @@ from chargebook import period
 from chargebook.functions.dates import midnight, month_of
 from chargebook.functions.money import mean, or_zero, total
 from chargebook.operators.settlement import allocate_oldest_first, with_payments
-from chargebook.sources.ledger import Ledger
+from chargebook.sources.ledger import Ledger, publish_table
 
 # Each aging bucket with the most days overdue that it holds.
 _AGING_BUCKETS = {"not_due": 0, "1_30": 30, "31_60": 60, "61_90": 90}
@@ -26,7 +26,7 @@ def monthly_statements_summary(
         total("statement_amt").alias("total_amt"),
         mean("statement_amt").alias("avg_amt"),
     )
-    return ledger.publish_table("monthly_statements_summary", summary, output_dir)
+    return publish_table("monthly_statements_summary", summary, output_dir)
 
 
 def statement_settlement(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -65,12 +65,14 @@ def receivables_aging(
         ledger.statements.where(F.col("statement_dt") < end_of_day)
         .join(paid, "statement_no", "left")
         .where(open_amt > 0)
+        .groupBy("member_no", F.coalesce(*buckets, F.lit("over_90")).alias("bucket"))
+        .agg(F.count("*").alias("statements"), F.sum(open_amt).alias("amount"))
         .join(ledger.members, "member_no")
-        .groupBy("region_no", F.coalesce(*buckets, F.lit("over_90")).alias("bucket"))
+        .groupBy("region_no", "bucket")
         .agg(
-            F.count("*").alias("statement_count"),
-            F.count_distinct("member_no").alias("member_count"),
-            total(open_amt).alias("open_amt"),
+            F.sum("statements").alias("statement_count"),
+            F.count("*").alias("member_count"),
+            total("amount").alias("open_amt"),
         )
     )
 
@@ -79,5 +81,4 @@ def allocate_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Which payment covers which statement when each member pays its oldest statements first."""
     ledger = Ledger.open(spark, ledger_dir)
     allocations = allocate_oldest_first(ledger.statements, ledger.payments)
-    known = allocations.join(ledger.members.select("member_no"), "member_no")
-    return known.select(*allocations.columns)
+    return allocations.join(ledger.members, "member_no", "left_semi").select(*allocations.columns)

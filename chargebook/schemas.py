@@ -6,7 +6,9 @@ from enum import Enum, auto
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -294,6 +296,10 @@ CHARGE_EXPORT = _table(
         Field("charge_code", StringType(), 2, Padding.COUNTED),
     ],
 )
+DAILY_FACTORS = _table(
+    "daily_factors",
+    [Field("day", DateType()), Field("factor", StringType()), Field("value", DoubleType())],
+)
 
 # The names under which the tables appear in SQL dumps.
 DUMP_TABLES = {

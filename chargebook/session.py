@@ -1,10 +1,11 @@
-"""Session settings that the jobs are tuned for, and the one setting of the library's own."""
+"""Session settings that the jobs are tuned for, and the library's own settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.chargebook.rowsPerTask"
+BYTES_PER_BATCH = "spark.chargebook.bytesPerBatch"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,7 +20,9 @@ RECOMMENDED_SETTINGS = {
     ),
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of small generated classes, which these two compile once and load quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -30,6 +33,21 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("chargebook").config(map=settings).getOrCreate()
 
 
+def apply_required_settings(spark: SparkSession) -> None:
+    """Make the one change to a caller's session that right results depend on.
+
+    Spark 4.1 leaves out the shuffle above a union of equally partitioned inputs. Under adaptive
+    execution an aggregate over such a union can then return a key several times. A ledger table is
+    a union as soon as rows have been appended to it.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog of files a stream takes on in one micro-batch."""
+    return int(spark.conf.get(BYTES_PER_BATCH, str(64 * 2**30)))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """Size above which the rows of one member, or any other group, are spread over many tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))

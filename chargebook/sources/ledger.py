@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -20,10 +20,11 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from chargebook.functions.dates import month_of
 from chargebook.schemas import LEDGER_TABLES, STATUSES, SchemaError, Table
+from chargebook.session import apply_required_settings
 from chargebook.sources import files, scratch
 
 _DECLARED = {table.name: table for table in (*LEDGER_TABLES, STATUSES)}
@@ -61,8 +62,18 @@ def _table_property(name: str) -> property:
     return property(lambda ledger: ledger.table(name))
 
 
+@dataclass(eq=False, repr=False)
 class Ledger:
-    """One version of a ledger. It keeps showing that version whatever is published later."""
+    """One version of a ledger. It keeps showing that version whatever is published later.
+
+    `notes` holds small facts that must change together with the tables, such as a stream's batch.
+    """
+
+    spark: SparkSession
+    folder: str
+    version: int
+    _tables: dict[str, _Folders]
+    notes: dict[str, Any]
 
     regions = _table_property("regions")
     categories = _table_property("categories")
@@ -73,25 +84,12 @@ class Ledger:
     payments = _table_property("payments")
     statements = _table_property("statements")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        version: int,
-        tables: dict[str, _Folders],
-        notes: dict[str, Any],
-    ):
-        self.spark = spark
-        self.folder = folder
-        self.version = version
-        self.notes = notes
-        self._tables = tables
-
     @staticmethod
-    def open(spark: SparkSession, folder: str) -> Ledger:
-        """Open the newest version in a folder, or its plain tables as version 0."""
+    def open(spark: SparkSession, folder: str, version: int | None = None) -> Ledger:
+        """Open a version, by default the newest. A folder's plain tables are its version 0."""
+        apply_required_settings(spark)
         folder = files.qualify(spark, str(folder))
-        version = _newest_version(spark, folder)
+        version = _newest_version(spark, folder) if version is None else version
         if version == 0:
             present = set(files.list_names(spark, folder))
             names = [name for name in _DECLARED if f"{name}.parquet" in present]
@@ -137,12 +135,6 @@ class Ledger:
         folder = self._stored(name).appended[-1]
         return self.spark.read.schema(self._schema(name)).parquet(folder)
 
-    def publish_table(self, name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
-        """Publish this ledger with one table added or replaced, and read that table back."""
-        draft = self.draft(output_dir)
-        draft.replace(name, rows)
-        return draft.publish().table(name)
-
     def draft(self, output_dir: str | None = None, max_patches: int = 0) -> Draft:
         """Start a version that begins with this one's tables and is published to `output_dir`.
 
@@ -150,9 +142,8 @@ class Ledger:
         """
         folder = files.qualify(self.spark, str(output_dir or scratch.new_folder(self.spark)))
         follows = self.version if folder == self.folder else _newest_version(self.spark, folder)
-        draft = Draft(self.spark, folder, follows + 1, dict(self._tables), dict(self.notes))
-        draft.max_patches = max_patches
-        return draft
+        tables, notes = dict(self._tables), dict(self.notes)
+        return Draft(self.spark, folder, follows + 1, tables, notes, max_patches)
 
     def _stored(self, name: str) -> _Folders:
         if name not in self._tables:
@@ -167,6 +158,7 @@ class Ledger:
         return StructType.fromJson(stored.schema)
 
 
+@dataclass(eq=False, repr=False)
 class Draft(Ledger):
     """The next version of a ledger. It shows its own changes; others see them after `publish`.
 
@@ -174,11 +166,8 @@ class Draft(Ledger):
     side, so that small outputs do not leave the cluster idle.
     """
 
-    max_patches = 0
-
-    def __init__(self, *args: Any):
-        super().__init__(*args)
-        self._waiting: list[tuple[str, Callable[[], None]]] = []
+    max_patches: int = 0
+    _waiting: list[tuple[str, Callable[[], None]]] = field(default_factory=list)
 
     @staticmethod
     def of_folder(spark: SparkSession, output_dir: str | None) -> Draft:
@@ -213,7 +202,7 @@ class Draft(Ledger):
         stored = self._tables.get(name)
         if stored is None:
             self.replace(name, rows)
-        elif len(stored.patches) < self.max_patches and set(stored.patch_key) in (set(), set(key)):
+        elif self._can_patch(name, key):
             patches = [*stored.patches, self._write(name, rows)]
             self._tables[name] = replace(
                 stored, schema=_schema_of(rows), patches=patches, patch_key=list(key)
@@ -221,6 +210,22 @@ class Draft(Ledger):
         else:
             self.replace(name, _patched(self.table(name), rows, key))
 
+    def update(self, name: str, changes: DataFrame, key: str) -> None:
+        """Set the columns of `changes`, nulls included, in the rows with the same unique key."""
+        rows = self.table(name)
+        changed = [column for column in changes.columns if column != key]
+        new = F.col("_new")
+        values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in changed}
+        packed = changes.select(key, F.struct(*changed).alias("_new"))
+
+        def updated(how: str) -> DataFrame:
+            return rows.join(packed, key, how).withColumns(values).select(*rows.columns)
+
+        if self._can_patch(name, [key]):
+            self.upsert(name, updated("inner"), [key])
+        else:
+            self.replace(name, updated("left"))
+
     def publish(self) -> Ledger:
         """Finish all writes, make them visible together and return the new version."""
         self._run_writes()
@@ -233,6 +238,11 @@ class Draft(Ledger):
             raise ConcurrentUpdateError(f"{path} was published by another job") from error
         return Ledger(self.spark, self.folder, self.version, dict(self._tables), dict(self.notes))
 
+    def _can_patch(self, name: str, key: Sequence[str]) -> bool:
+        stored = self._tables[name]
+        same_key = not stored.patches or list(stored.patch_key) == list(key)
+        return same_key and len(stored.patches) < self.max_patches
+
     def _write(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> str:
         folder = f"{self.folder}/data/{name}/{self.version:010}-{uuid4().hex}"
         writer = rows.write
@@ -252,6 +262,13 @@ class Draft(Ledger):
         self._waiting.clear()
 
 
+def publish_table(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
+    """Add or replace one table among those in `output_dir`, and read it back."""
+    draft = Draft.of_folder(rows.sparkSession, output_dir)
+    draft.replace(name, rows)
+    return draft.publish().table(name)
+
+
 def _version_file(folder: str, version: int) -> str:
     return f"{folder}/_versions/{version:010}.json"
 
@@ -263,8 +280,7 @@ def _newest_version(spark: SparkSession, folder: str) -> int:
 
 
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
-    fields = [StructField(field.name, field.dataType) for field in rows.schema]
-    return StructType(fields).jsonValue()
+    return rows.schema.toNullable().jsonValue()
 
 
 def _fit(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -5,6 +5,9 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chargebook.session import rows_per_task
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,3 +33,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows that a large table is about to be joined with.
+
+    If a count shows that one task can hold them they are broadcast, and the large table is not
+    shuffled. If not, adaptive execution can split the join's hot keys, which it does only when
+    neither side comes straight out of an aggregate or another join on the same key.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= rows_per_task(rows.sparkSession) else rows

@@ -4,7 +4,7 @@ The ledger accepts entries of any age, so there is no watermark: a late row corr
 month.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -137,7 +137,7 @@ def _add_to_member_months(draft: Draft, charges: DataFrame) -> None:
         F.max("has_arrivals").alias("has_arrivals"),
     )
 
-    def month_before(column: str):
+    def month_before(column: str) -> Column:
         return months_earlier(column, 1, per=["member_no"])
 
     compared = merged.select(
