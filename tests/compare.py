@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, as multisets of rows."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,3 +49,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order with nulls first."""
     chosen = result.select(*columns) if columns else result
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final adaptive form if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
