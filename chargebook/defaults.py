@@ -1,6 +1,7 @@
-"""The accounting period that reports, jobs and models use unless they are given another."""
+"""The dates and parameters that reports, jobs and models use unless they are given others."""
 
 from datetime import date
+from types import MappingProxyType
 
 AS_OF = date(2024, 11, 15)
 STATEMENT_DATE = date(2024, 11, 30)
@@ -14,3 +15,8 @@ HISTORY_END = date(2024, 12, 1)
 HOLDOUT_START = date(2024, 1, 1)
 FORECAST_START = date(2024, 9, 1)
 NEW_MEMBER_HOLDOUT_START = date(2023, 3, 1)
+
+# The one-time clean-up and reorganization. The command line never falls back on these.
+MAX_CHARGE_NO = 100_000
+CLOSED_REGIONS = (3, 4)
+NEW_REGION_NUMBERS = MappingProxyType({1: 2, 2: 1, 4: 40})

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.dates import midnight
 from chargebook.functions.money import or_zero, signed_log
 from chargebook.models.fitting import fit_regression, load_model, save_model, traits
@@ -24,8 +24,8 @@ _MEASURES = ["size", *_HISTORY]
 def predict_late_payment(
     spark: SparkSession,
     ledger_dir: str,
-    predict_from: date = period.HOLDOUT_START,
-    due_before: date = period.HISTORY_END,
+    predict_from: date = defaults.HOLDOUT_START,
+    due_before: date = defaults.HISTORY_END,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from statements due before `predict_from` and score those dated from it on.
@@ -45,7 +45,7 @@ def predict_late_payment(
 
 
 def score_new_statements(
-    spark: SparkSession, ledger_dir: str, model_dir: str, dated_from: date = period.STATEMENT_DATE
+    spark: SparkSession, ledger_dir: str, model_dir: str, dated_from: date = defaults.STATEMENT_DATE
 ) -> DataFrame:
     """Apply a saved model to the statements dated from a day on."""
     described = _described_statements(Ledger.open(spark, ledger_dir))

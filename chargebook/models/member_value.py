@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.dates import midnight, month_start
 from chargebook.functions.money import or_zero, signed_log, total
 from chargebook.models.fitting import fit_regression, load_model, save_model, traits
@@ -24,9 +24,9 @@ _CLIP_QUANTILE = 0.995
 def predict_member_value(
     spark: SparkSession,
     ledger_dir: str,
-    learn_from: date = period.HISTORY_START,
-    predict_from: date = period.NEW_MEMBER_HOLDOUT_START,
-    predict_until: date = month_start(period.HISTORY_END, -12),
+    learn_from: date = defaults.HISTORY_START,
+    predict_from: date = defaults.NEW_MEMBER_HOLDOUT_START,
+    predict_until: date = month_start(defaults.HISTORY_END, -12),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from members issued before `predict_from` and predict for the later ones.
@@ -46,7 +46,7 @@ def predict_member_value(
 
 
 def score_new_members(
-    spark: SparkSession, ledger_dir: str, model_dir: str, as_of: date = period.AS_OF
+    spark: SparkSession, ledger_dir: str, model_dir: str, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """Apply a saved model to members who are past their first 60 days but in their first year."""
     issued = (as_of - timedelta(364), as_of - timedelta(EARLY_DAYS - 1))

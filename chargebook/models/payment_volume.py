@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.money import or_zero
 from chargebook.models.fitting import fit_regression, traits
 from chargebook.operators.series import daily_payments
@@ -22,7 +22,7 @@ _MONTHLY_WAVES = 3
 def forecast_daily_payments(
     spark: SparkSession,
     ledger_dir: str,
-    start: date = period.FORECAST_START,
+    start: date = defaults.FORECAST_START,
     days: int = 91,
     output_dir: str | None = None,
 ) -> DataFrame:

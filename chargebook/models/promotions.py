@@ -1,19 +1,22 @@
 """Segments and suggestions for promotions, both from each member's mix of categories."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.dates import midnight
+from chargebook.session import side_by_side
 from chargebook.sources.ledger import Ledger, publish_table
 from chargebook.sources.scratch import materialize
 
 # Categories are the dimensions of both models, and every task holds a model in memory.
 _MAX_CATEGORIES = 1000
+_K_MEANS_STARTS = 4
 
 
 def segment_members(
@@ -30,8 +33,7 @@ def segment_members(
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        k_means = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=0)
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = _tightest_clustering(vectors, segments).transform(vectors)
 
     numbers = F.lit(categories).cast("array<bigint>")
     shares = F.explode(F.map_from_arrays(numbers, "shares")).alias("category_no", "share")
@@ -49,7 +51,7 @@ def segment_members(
 
 
 def recommend_categories(
-    spark: SparkSession, ledger_dir: str, learn_until: date = period.HOLDOUT_START, count: int = 2
+    spark: SparkSession, ledger_dir: str, learn_until: date = defaults.HOLDOUT_START, count: int = 2
 ) -> DataFrame:
     """Suggest to each member the categories it has not used that similar members use most.
 
@@ -83,6 +85,17 @@ def recommend_categories(
     )
 
 
+def _tightest_clustering(vectors: DataFrame, segments: int) -> KMeansModel:
+    """The best of several fits. From a single start, k-means often ends in a poor optimum."""
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, predictionCol="segment", maxIter=30, tol=5e-3, seed=seed)
+        return k_means.fit(vectors)
+
+    models = side_by_side(vectors.sparkSession, [partial(fit, n) for n in range(_K_MEANS_STARTS)])
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def _category_numbers(ledger: Ledger) -> list[int]:
     found = ledger.categories.select("category_no").take(_MAX_CATEGORIES + 1)
     if len(found) > _MAX_CATEGORIES:

@@ -45,11 +45,11 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
     A call counts only if it comes after the member's enrolment and after the call applied last, so
     batches may arrive in any order.
     """
-    latest = latest_contacts(calls).join(_member_keys(draft), "member_no")
+    latest = latest_contacts(calls).join(_member_keys(draft, calls), "member_no")
     latest = latest.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq"))
     if (applied := draft.get(APPLIED_CONTACTS)) is not None:
         is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
-        latest = latest.join(applied, "member_no", "left").where(is_newer)
+        latest = latest.join(_named_in(calls, applied), "member_no", "left").where(is_newer)
     changes = materialize(latest.select("member_no", "seq", *CONTACT_COLUMNS))
     draft.update("members", changes.drop("seq"), "member_no")
     winners = changes.select("member_no", F.col("seq").alias("applied_seq"))
@@ -68,7 +68,8 @@ def judge_postings(
             call_rules.judge_charges(unseen, ledger.charges, ledger.providers, ledger.categories)
         )
     if PAYMENT in kinds:
-        judged.append(call_rules.judge_payments(unseen, ledger.payments, _member_keys(ledger)))
+        member_keys = materialize_lookup(_member_keys(ledger, unseen))
+        judged.append(call_rules.judge_payments(unseen, ledger.payments, member_keys))
     return materialize(reduce(DataFrame.unionByName, judged))
 
 
@@ -90,8 +91,8 @@ def store_postings(
 def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)) -> DataFrame:
     """Store the accepted calls, apply them to the balances in call order, and return them."""
     stored = store_postings(draft, calls, kinds)
-    posted = post_to_balances(draft.members, call_rules.as_postings(stored))
-    draft.update("members", posted.select("member_no", "curr_balance"), "member_no")
+    posted = post_to_balances(_named_in(calls, draft.members), call_rules.as_postings(stored))
+    draft.update("members", materialize(posted.select("member_no", "curr_balance")), "member_no")
     return stored
 
 
@@ -122,10 +123,15 @@ def _unseen(calls: DataFrame, record: DataFrame | None) -> DataFrame:
     return materialize(once.join(recent, "seq", "left_anti"))
 
 
-def _member_keys(ledger: Ledger) -> DataFrame:
-    """`member_no` and `enrolled_seq`, which is null for members that no call enrolled."""
-    keys = ledger.members.select("member_no")
+def _member_keys(ledger: Ledger, calls: DataFrame) -> DataFrame:
+    """The members that the calls name, with `enrolled_seq`: null if no call enrolled the member."""
+    keys = _named_in(calls, ledger.members).select("member_no")
     if (record := ledger.get(MEMBER_OUTCOMES)) is None:
         return keys.withColumn("enrolled_seq", F.lit(None).cast("bigint"))
-    enrolled = accepted(record).withColumnRenamed("seq", "enrolled_seq")
-    return materialize_lookup(keys.join(enrolled, "member_no", "left"))
+    enrolled = _named_in(calls, accepted(record)).withColumnRenamed("seq", "enrolled_seq")
+    return keys.join(enrolled, "member_no", "left")
+
+
+def _named_in(calls: DataFrame, by_member: DataFrame) -> DataFrame:
+    """The rows of the members that the calls name. A small batch needs no shuffle of the table."""
+    return by_member.join(calls.select("member_no").distinct(), "member_no", "left_semi")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from chargebook.functions.money import cents, or_zero
 from chargebook.operators.audit import audit_messages, orphans
 from chargebook.operators.calls import CHARGE, PAYMENT, of_kind
-from chargebook.operators.constraints import dangling_keys, key_conflicts
+from chargebook.operators.constraints import column_violations, dangling_keys, key_conflicts
 from chargebook.operators.ordered import OrderedGroups
 from chargebook.operators.totals import with_member_totals
 from chargebook.schemas import (
     CHARGES,
     FOREIGN_KEYS,
+    LEDGER_TABLES,
     MEMBER_CALLS,
     MEMBERS,
     PAYMENTS,
@@ -92,6 +93,31 @@ def check_primary_keys(
     return reduce(DataFrame.unionByName, conflicts)
 
 
+def check_column_constraints(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per column of the stored ledger, its nulls and its values that break the declaration.
+
+    A value breaks it by being null in a required column or too wide. Parquet prevents neither.
+    """
+    ledger = Ledger.open(spark, ledger_dir)
+    counts = (column_violations(ledger.table(table.name), table) for table in LEDGER_TABLES)
+    return reduce(DataFrame.unionByName, counts)
+
+
+def misapplied_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Payments that name a statement of another member, or one that was issued after them."""
+    ledger = Ledger.open(spark, ledger_dir)
+    statements = ledger.statements.withColumnRenamed("member_no", "billed_member_no")
+    flags = {
+        "other_member": F.col("member_no") != F.col("billed_member_no"),
+        "before_statement": F.col("payment_dt") < F.col("statement_dt"),
+    }
+    flagged = ledger.payments.join(statements, "statement_no").select(
+        *["payment_no", "member_no", "payment_amt", "statement_no", "billed_member_no"],
+        *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()],
+    )
+    return flagged.where(F.greatest(*flags))
+
+
 def charges_outside_validity(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Charges dated outside the term of the member's card or of the provider."""
     ledger = Ledger.open(spark, ledger_dir)

@@ -1,6 +1,7 @@
 """The results of `audits` in DuckDB SQL."""
 
 from chargebook.reports.overview_sql import MEMBER_TOTALS
+from chargebook.schemas import LEDGER_TABLES
 
 CONSISTENCY_REPORT = f"""
 WITH {MEMBER_TOTALS},
@@ -65,6 +66,23 @@ SELECT table_name, key_value, count(*) FILTER (is_stored) AS ledger_rows,
        count(*) FILTER (NOT is_stored) AS call_rows, count(*) AS row_count
 FROM pooled GROUP BY table_name, key_value HAVING key_value IS NULL OR count(*) > 1"""
 
+CHECK_COLUMN_CONSTRAINTS = "\nUNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
+       count(*) - count({field.name}) AS null_count,
+       if({field.required}, null_count, 0) + count(*) FILTER (
+           length(rtrim({field.name}::VARCHAR, ' ')) > {field.width or "NULL"}) AS violation_count
+FROM {table.name}"""
+    for table in LEDGER_TABLES
+    for field in table.fields
+)
+
+MISAPPLIED_PAYMENTS = """
+SELECT payment_no, p.member_no, payment_amt, statement_no, s.member_no AS billed_member_no,
+       (p.member_no <> s.member_no) IS TRUE AS other_member,
+       (payment_dt < statement_dt) IS TRUE AS before_statement
+FROM payments p JOIN statements s USING (statement_no) WHERE other_member OR before_statement"""
+
 CHARGES_OUTSIDE_VALIDITY = """
 SELECT charge_no, member_no, provider_no, charge_dt, charge_amt,
        (charge_dt < m.issue_dt) IS TRUE AS before_card,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.dates import month_number, month_of
 from chargebook.functions.money import or_zero, ratio, total
 from chargebook.operators.ordered import OrderedGroups, first_places, number_rows
@@ -113,7 +113,7 @@ def member_cohort_value(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def recent_payment_activity(
-    spark: SparkSession, ledger_dir: str, as_of: date = period.AS_OF, days: int = 90
+    spark: SparkSession, ledger_dir: str, as_of: date = defaults.AS_OF, days: int = 90
 ) -> DataFrame:
     """Each member's latest payment, and its payments in the last `days` against the span before."""
     ledger = Ledger.open(spark, ledger_dir)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.money import ratio
 from chargebook.operators import views
 from chargebook.operators.wide import wide_rows
@@ -22,13 +22,13 @@ def category_analysis(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return views.category_analysis(Ledger.open(spark, ledger_dir))
 
 
-def member_balance(spark: SparkSession, ledger_dir: str, as_of: date = period.AS_OF) -> DataFrame:
+def member_balance(spark: SparkSession, ledger_dir: str, as_of: date = defaults.AS_OF) -> DataFrame:
     """This month's charges against last month's, counted as often as the wide table has them."""
     return views.member_balance(Ledger.open(spark, ledger_dir), as_of)
 
 
 def member_balance_true_totals(
-    spark: SparkSession, ledger_dir: str, as_of: date = period.AS_OF
+    spark: SparkSession, ledger_dir: str, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """This month's charges against last month's, with every charge counted once."""
     return views.member_balance(Ledger.open(spark, ledger_dir), as_of, over_count=False)

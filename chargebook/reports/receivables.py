@@ -2,13 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargebook import period
+from chargebook import defaults
 from chargebook.functions.dates import midnight, month_of
-from chargebook.functions.money import mean, or_zero, total
+from chargebook.functions.money import cents, mean, or_zero, total
+from chargebook.operators.billing import is_billable, unbilled_totals
+from chargebook.operators.outcomes import flag_known
 from chargebook.operators.settlement import allocate_oldest_first, with_payments
+from chargebook.operators.totals import ledger_entries
+from chargebook.schemas import TOTAL
 from chargebook.sources.ledger import Ledger, publish_table
 
 # Each aging bucket with the most days overdue that it holds.
@@ -29,6 +33,53 @@ def monthly_statements_summary(
     return publish_table("monthly_statements_summary", summary, output_dir)
 
 
+def monthly_financial_performance(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """What was charged, billed and paid each month, and what was unbilled and owed at its end."""
+    ledger = Ledger.open(spark, ledger_dir)
+    billed = ledger.statements.select(F.col("statement_dt").alias("entry_dt"), "statement_amt")
+    months = (
+        ledger_entries(ledger.charges, ledger.payments)
+        .unionByName(billed, allowMissingColumns=True)
+        .where(F.col("entry_dt").isNotNull())
+        .groupBy(month_of("entry_dt").alias("month"))
+        .agg(
+            total("charge_amt").alias("total_charges"),
+            total("statement_amt").alias("total_billed"),
+            total("payment_amt").alias("total_payments"),
+        )
+    )
+
+    def charges_so_far_less(deduction: str) -> Column:
+        # The window sees one row per month.
+        return F.sum(F.col("total_charges") - F.col(deduction)).over(Window.orderBy("month"))
+
+    return months.select(
+        "*",
+        charges_so_far_less("total_billed").cast(TOTAL).alias("closing_unbilled"),
+        charges_so_far_less("total_payments").cast(TOTAL).alias("closing_balance"),
+    )
+
+
+def unbilled_charge_summary(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """What the next billing run would bill, and for what reason it would leave the rest."""
+    ledger = Ledger.open(spark, ledger_dir)
+    status = (
+        F.when(~F.col("is_member"), "unknown_member")
+        .when(is_billable("amount"), "billable")
+        .when(cents("amount") > 0, "too_large")
+        .otherwise("nothing_owed")
+    )
+    return (
+        flag_known(unbilled_totals(ledger.charges), ledger.members, "member_no", "is_member")
+        .groupBy(status.alias("status"))
+        .agg(
+            F.count("member_no").alias("member_count"),
+            F.sum("charge_count").alias("charge_count"),
+            total("amount").alias("unbilled_amt"),
+        )
+    )
+
+
 def statement_settlement(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Whether each statement was paid on time, late, in part or not at all."""
     ledger = Ledger.open(spark, ledger_dir)
@@ -48,7 +99,7 @@ def statement_settlement(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def receivables_aging(
-    spark: SparkSession, ledger_dir: str, as_of: date = period.AS_OF
+    spark: SparkSession, ledger_dir: str, as_of: date = defaults.AS_OF
 ) -> DataFrame:
     """Open statement amounts per region at the end of a day, by how long they are overdue."""
     ledger = Ledger.open(spark, ledger_dir)

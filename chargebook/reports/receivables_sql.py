@@ -6,6 +6,30 @@ SELECT date_trunc('month', statement_dt)::DATE AS month, count(*) AS statement_c
        avg(statement_amt) AS avg_amt
 FROM statements GROUP BY ALL"""
 
+MONTHLY_FINANCIAL_PERFORMANCE = """
+WITH flows (moment, charged, billed, paid) AS (
+    SELECT charge_dt, coalesce(charge_amt, 0), 0, 0 FROM charges
+    UNION ALL SELECT statement_dt, 0, coalesce(statement_amt, 0), 0 FROM statements
+    UNION ALL SELECT payment_dt, 0, 0, coalesce(payment_amt, 0) FROM payments
+), months AS (
+    SELECT date_trunc('month', moment)::DATE AS month, sum(charged) AS total_charges,
+           sum(billed) AS total_billed, sum(paid) AS total_payments
+    FROM flows WHERE moment IS NOT NULL GROUP BY ALL
+)
+SELECT this.*, sum(past.total_charges - past.total_billed) AS closing_unbilled,
+       sum(past.total_charges - past.total_payments) AS closing_balance
+FROM months this JOIN months past ON past.month <= this.month GROUP BY ALL"""
+
+UNBILLED_CHARGE_SUMMARY = """
+SELECT CASE WHEN (member_no IN (SELECT member_no FROM members)) IS NOT TRUE THEN 'unknown_member'
+            WHEN owed >= 100000000 THEN 'too_large' WHEN owed > 0 THEN 'billable'
+            ELSE 'nothing_owed' END AS status,
+       count(DISTINCT member_no) AS member_count, count(*) AS charge_count,
+       coalesce(sum(charge_amt), 0) AS unbilled_amt
+FROM (SELECT *, round(sum(charge_amt) OVER (PARTITION BY member_no), 2) AS owed
+      FROM charges WHERE statement_no IS NULL)
+GROUP BY status"""
+
 STATEMENT_SETTLEMENT = """
 SELECT statement_no, s.member_no, statement_amt, count(payment_no) AS payment_count,
        coalesce(sum(payment_amt), 0) AS paid_amt,

@@ -1,7 +1,10 @@
 """Session settings that the jobs are tuned for, and the library's own settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.chargebook.rowsPerTask"
@@ -55,3 +58,11 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent actions at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the job properties, since Spark changes them as it runs.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

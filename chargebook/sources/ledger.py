@@ -11,20 +11,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargebook.functions.dates import month_of
 from chargebook.schemas import LEDGER_TABLES, STATUSES, SchemaError, Table
-from chargebook.session import apply_required_settings
+from chargebook.session import apply_required_settings, side_by_side
 from chargebook.sources import files, scratch
 
 _DECLARED = {table.name: table for table in (*LEDGER_TABLES, STATUSES)}
@@ -49,12 +47,12 @@ def _checked_schema(spark: SparkSession, path: str, table: Table) -> StructType:
 
 @dataclass(frozen=True)
 class _Folders:
-    """Where a table's rows are. Each patch takes the place of earlier rows with the same key."""
+    """Where a table's rows are. A patch is a folder of keys to drop and one of rows to add."""
 
     base: str
     schema: dict[str, Any] | None = None
     appended: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    patches: Sequence[tuple[str, str]] = ()
     patch_key: Sequence[str] = ()
 
 
@@ -106,7 +104,7 @@ class Ledger:
     def folders(self, name: str) -> list[str]:
         """The paths that hold a table. They change whenever its rows do."""
         stored = self._stored(name)
-        return [stored.base, *stored.appended, *stored.patches]
+        return [stored.base, *stored.appended, *(rows for _, rows in stored.patches)]
 
     def table(self, name: str, months: Sequence[date] | None = None) -> DataFrame:
         """The rows of a table.
@@ -122,8 +120,9 @@ class Ledger:
             rows = rows.drop(_MONTH_FOLDER)
         if stored.appended:
             rows = rows.unionByName(reader.parquet(*stored.appended))
-        for patch in stored.patches:
-            rows = _patched(rows, reader.parquet(patch), stored.patch_key)
+        for keys, patch in stored.patches:
+            dropped = reader.parquet(keys).select(*stored.patch_key)
+            rows = _patched(rows, dropped, reader.parquet(patch))
         return rows
 
     def get(self, name: str) -> DataFrame | None:
@@ -193,30 +192,36 @@ class Draft(Ledger):
         stored = self._tables[name]
         self._tables[name] = replace(stored, appended=[*stored.appended, folder])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of all stored rows that share a key with them.
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], groups: DataFrame | None = None
+    ) -> None:
+        """Add rows in place of the stored rows with the same key.
 
-        Up to `max_patches` upserts write their own rows only, and each adds an anti-join to
-        reading the table. The next one rewrites the table, which clears them.
+        If many rows share a key, `groups` must list each of their keys once. Up to `max_patches`
+        upserts write their own rows only, and each adds an anti-join to reading the table. The next
+        one rewrites the table, which clears them.
         """
         stored = self._tables.get(name)
         if stored is None:
             self.replace(name, rows)
         elif self._can_patch(name, key):
-            patches = [*stored.patches, self._write(name, rows)]
+            patch = self._write(name, rows)
+            keys = patch if groups is None else self._write(name, groups)
+            patches = [*stored.patches, (keys, patch)]
             self._tables[name] = replace(
                 stored, schema=_schema_of(rows), patches=patches, patch_key=list(key)
             )
         else:
-            self.replace(name, _patched(self.table(name), rows, key))
+            dropped = rows.select(*key) if groups is None else groups
+            self.replace(name, _patched(self.table(name), dropped, rows))
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
-        """Set the columns of `changes`, nulls included, in the rows with the same unique key."""
+        """Set the columns of materialized `changes`, nulls included, in the rows with their key."""
         rows = self.table(name)
         changed = [column for column in changes.columns if column != key]
         new = F.col("_new")
         values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in changed}
-        packed = changes.select(key, F.struct(*changed).alias("_new"))
+        packed = scratch.broadcast_if_small(changes).select(key, F.struct(*changed).alias("_new"))
 
         def updated(how: str) -> DataFrame:
             return rows.join(packed, key, how).withColumns(values).select(*rows.columns)
@@ -254,11 +259,7 @@ class Draft(Ledger):
         return folder
 
     def _run_writes(self) -> None:
-        in_this_job_group = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            running = [pool.submit(in_this_job_group(write)) for _, write in self._waiting]
-        for write in running:
-            write.result()
+        side_by_side(self.spark, [write for _, write in self._waiting])
         self._waiting.clear()
 
 
@@ -291,6 +292,6 @@ def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(omitted).to(schema)
 
 
-def _patched(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
-    untouched = rows.join(patch.select(*key).distinct(), list(key), "left_anti")
-    return untouched.select(*rows.columns).unionByName(patch)
+def _patched(rows: DataFrame, dropped_keys: DataFrame, added: DataFrame) -> DataFrame:
+    untouched = rows.join(dropped_keys, dropped_keys.columns, "left_anti")
+    return untouched.select(*rows.columns).unionByName(added)

@@ -35,12 +35,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(materialized: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if a count shows that one task can hold them.
+
+    Left to itself, Spark learns their size only after it has begun to shuffle the other side.
+    """
+    is_small = materialized.count() <= rows_per_task(materialized.sparkSession)
+    return F.broadcast(materialized) if is_small else materialized
+
+
 def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """Materialize narrow rows that a large table is about to be joined with.
+    """Prepare computed rows for a join with a large table that may have hot keys.
 
-    If a count shows that one task can hold them they are broadcast, and the large table is not
-    shuffled. If not, adaptive execution can split the join's hot keys, which it does only when
-    neither side comes straight out of an aggregate or another join on the same key.
+    Few rows are broadcast. With many, adaptive execution splits the hot keys, which it cannot do
+    if a side of the join comes straight out of an aggregate or another join on the same key.
     """
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= rows_per_task(rows.sparkSession) else rows
+    return broadcast_if_small(materialize(rows))

@@ -14,7 +14,7 @@ from chargebook.operators.calls import PAYMENT, of_kind
 from chargebook.operators.views import category_sums, describe_categories
 from chargebook.schemas import CHARGES, POSTING_CALLS, TOTAL
 from chargebook.sources.ledger import Draft
-from chargebook.sources.scratch import materialize
+from chargebook.sources.scratch import broadcast_if_small, materialize
 from chargebook.streaming.runner import read_arrivals, start_publishing
 
 CATEGORY_ANALYSIS = "category_analysis"
@@ -128,8 +128,8 @@ def _add_to_member_months(draft: Draft, charges: DataFrame) -> None:
     )
     months = arrived.withColumn("has_arrivals", F.lit(True))
     if (stored := draft.get(MEMBER_MONTHS)) is not None:
-        so_far = stored.join(arrived, "member_no", "left_semi").select(*arrived.columns)
-        months = so_far.unionByName(months, allowMissingColumns=True)
+        so_far = stored.join(broadcast_if_small(arrived), "member_no", "left_semi")
+        months = so_far.select(*arrived.columns).unionByName(months, allowMissingColumns=True)
     merged = months.groupBy(*key).agg(
         F.sum("charge_count").alias("charge_count"),
         total("total_charges").alias("total_charges"),
