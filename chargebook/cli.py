@@ -32,10 +32,29 @@ from chargebook.streaming import calls, exports, views
 
 # The public functions of these modules that take a session first are the commands.
 _MODULES = (
-    *(imports, maintenance, membership, posting, statements, refresh),
-    *(overview, audits, members, receivables, providers, categories, geography, payments),
-    *(estimates, payment_volume, member_value, late_payment, promotions, unusual_charges),
-    *(calls, views, exports),
+    imports,
+    maintenance,
+    membership,
+    posting,
+    statements,
+    refresh,
+    overview,
+    audits,
+    members,
+    receivables,
+    providers,
+    categories,
+    geography,
+    payments,
+    estimates,
+    payment_volume,
+    member_value,
+    late_payment,
+    promotions,
+    unusual_charges,
+    calls,
+    views,
+    exports,
 )
 
 # What to delete, renumber or bill for must be spelled out, whatever default the function has.

@@ -69,7 +69,11 @@ def _described_statements(ledger: Ledger) -> DataFrame:
     history = materialize(_history_by_day(statements, ledger.payments))
     described = statements.join(history, ["member_no", "day"]).join(ledger.members, "member_no")
     return described.select(
-        *["statement_no", "member_no", "statement_dt", "due_dt", "is_late"],
+        "statement_no",
+        "member_no",
+        "statement_dt",
+        "due_dt",
+        "is_late",
         traits(tier=F.col("member_code"), region=F.col("region_no")).alias("traits"),
         signed_log(F.col("statement_amt")).alias("size"),
         *[signed_log(or_zero(name)).alias(name) for name in _HISTORY],

@@ -51,6 +51,11 @@ def score_unusual_charges(spark: SparkSession, ledger_dir: str) -> DataFrame:
     squares = sum(F.coalesce(F.col(name) ** 2, F.lit(0.0)) for name in deviations)
     present = sum(F.col(name).isNotNull().cast("int") for name in deviations)
     return compared.withColumns(deviations).select(
-        *["charge_no", "member_no", "provider_no", "category_no", "charge_amt", *deviations],
+        "charge_no",
+        "member_no",
+        "provider_no",
+        "category_no",
+        "charge_amt",
+        *deviations,
         F.sqrt(F.try_divide(squares, present)).alias("unusual_score"),
     )

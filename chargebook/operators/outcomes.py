@@ -52,8 +52,10 @@ def judge_inserts(
     checked = rows.withColumn("outcome", F.coalesce(*[F.when(*fault) for fault in faults]))
 
     # Narrowing the stored keys first lets Spark send a small batch to the table, where a direct
-    # anti-join would shuffle every key of the table for every batch.
-    taken = stored_keys.toDF(key).join(rows.select(key).distinct(), key, "left_semi")
+    # anti-join would shuffle every key of the table. The bound skips files of older keys unread.
+    wanted = rows.select(key).distinct()
+    recent = stored_keys.toDF(key).where(F.col(key) >= wanted.agg(F.min(key)).scalar())
+    taken = recent.join(wanted, key, "left_semi")
     winners = first_per_key(checked.where(F.col("outcome").isNull()), [key], order)
     winners = winners.join(taken, key, "left_anti").select(*order, F.lit(ACCEPTED).alias("_won"))
 

@@ -30,29 +30,47 @@ _ADDRESS = {"street": "text 15", "city": "text 15", "state_prov": "code 2"}
 _CONTACT = {**_ADDRESS, "country": "code 2", "mail_code": "code 10", "phone_no": "code 13"}
 _LAYOUTS = {
     "region": {
-        **{"region_no": "BIGINT", "region_name": "text 15", **_CONTACT},
-        **{"region_code": "code 2"},
+        "region_no": "BIGINT",
+        "region_name": "text 15",
+        **_CONTACT,
+        "region_code": "code 2",
     },
     "category": {"category_no": "BIGINT", "category_desc": "text 31", "category_code": "code 2"},
     "status": {"status_code": "code 2", "status_desc": "text 31"},
     "corporation": {
-        **{"corp_no": "BIGINT", "corp_name": "text 31", **_CONTACT},
-        **{"expr_dt": "TIMESTAMP", "region_no": "BIGINT", "corp_code": "code 2"},
+        "corp_no": "BIGINT",
+        "corp_name": "text 31",
+        **_CONTACT,
+        "expr_dt": "TIMESTAMP",
+        "region_no": "BIGINT",
+        "corp_code": "code 2",
     },
     "provider": {
-        **{"provider_no": "BIGINT", "provider_name": "text 15", **_ADDRESS},
-        **{"mail_code": "code 10", "country": "code 2", "phone_no": "code 13"},
-        **{"issue_dt": "TIMESTAMP", "expr_dt": "TIMESTAMP"},
-        **{"region_no": "BIGINT", "provider_code": "code 2"},
+        "provider_no": "BIGINT",
+        "provider_name": "text 15",
+        **_ADDRESS,
+        "mail_code": "code 10",
+        "country": "code 2",
+        "phone_no": "code 13",
+        "issue_dt": "TIMESTAMP",
+        "expr_dt": "TIMESTAMP",
+        "region_no": "BIGINT",
+        "provider_code": "code 2",
     },
     "payment": {
-        **{"payment_no": "BIGINT", "member_no": "BIGINT", "payment_amt": "DECIMAL(19,4)"},
-        **{"payment_dt": "TIMESTAMP", "payment_code": "code 2", "statement_no": "BIGINT"},
+        "payment_no": "BIGINT",
+        "member_no": "BIGINT",
+        "payment_amt": "DECIMAL(19,4)",
+        "payment_dt": "TIMESTAMP",
+        "payment_code": "code 2",
+        "statement_no": "BIGINT",
     },
 }
 _EXPORT_LAYOUT = {
     **dict.fromkeys(["charge_no", "member_no", "provider_no", "category_no"], "BIGINT"),
-    **{"charge_dt": "TIMESTAMP", "charge_amt": "DECIMAL(19,4)", "charge_code": "exact 2"},
+    "charge_dt": "TIMESTAMP",
+    "charge_amt": "DECIMAL(19,4)",
+    "charge_code": "exact 2",
 }
 _SPELLINGS = {
     "BIGINT": r"-?\d{1,18}",

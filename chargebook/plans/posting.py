@@ -83,7 +83,8 @@ def replay_ledger_calls(
         read_table(spark, calls_dir or ledger_dir, log)
         for log in (MEMBER_CALLS, CONTACT_CALLS, POSTING_CALLS)
     )
-    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
+    # Members change twice. With one patch allowed, they are rewritten in full only once.
+    draft = Ledger.open(spark, ledger_dir).draft(output_dir, max_patches=1)
     steps.enrol_members(draft, enrolments)
     steps.change_contacts(draft, contacts)
     steps.post(draft, postings)
@@ -93,8 +94,15 @@ def replay_ledger_calls(
     enrolled = accepted(steps.outcomes_of(enrolments, ledger.table(steps.MEMBER_OUTCOMES)))
     members = flag_known(ledger.members, enrolled, "member_no", "is_new")
     return with_member_totals(members, ledger.charges, ledger.payments).select(
-        *["member_no", "is_new", "street", "phone_no", "curr_balance"],
-        *["charge_count", "total_charges", "payment_count", "total_payments"],
+        "member_no",
+        "is_new",
+        "street",
+        "phone_no",
+        "curr_balance",
+        "charge_count",
+        "total_charges",
+        "payment_count",
+        "total_payments",
     )
 
 

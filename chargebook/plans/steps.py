@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chargebook.operators import calls as call_rules
 from chargebook.operators.audit import audit_messages
 from chargebook.operators.balances import post_to_balances
-from chargebook.operators.billing import BillingRun
+from chargebook.operators.billing import BillingRun, is_unbilled
 from chargebook.operators.calls import CHARGE, PAYMENT
 from chargebook.operators.contacts import latest_contacts, over_wide_calls
 from chargebook.operators.outcomes import accepted, rejected
@@ -97,8 +97,9 @@ def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYME
 
 
 def store_billing(draft: Draft, run: BillingRun) -> None:
+    """Append the new statements and store the charges with their new statement numbers."""
     draft.append("statements", run.statements.drop("charge_count"))
-    draft.replace("charges", run.charges.drop("newly_linked"))
+    draft.replace_where("charges", is_unbilled(), run.stamped)
     draft.replace("too_large_to_bill", run.too_large)
 
 

@@ -112,7 +112,11 @@ def misapplied_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
         "before_statement": F.col("payment_dt") < F.col("statement_dt"),
     }
     flagged = ledger.payments.join(statements, "statement_no").select(
-        *["payment_no", "member_no", "payment_amt", "statement_no", "billed_member_no"],
+        "payment_no",
+        "member_no",
+        "payment_amt",
+        "statement_no",
+        "billed_member_no",
         *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()],
     )
     return flagged.where(F.greatest(*flags))
@@ -131,7 +135,11 @@ def charges_outside_validity(spark: SparkSession, ledger_dir: str) -> DataFrame:
         flags[f"before_{party}"] = F.col("charge_dt") < F.col(f"{party}.issue_dt")
         flags[f"after_{party}"] = F.col("charge_dt") > F.col(f"{party}.expr_dt")
     flagged = charges.select(
-        *["charge_no", "member_no", "provider_no", "charge_dt", "charge_amt"],
+        "charge_no",
+        "member_no",
+        "provider_no",
+        "charge_dt",
+        "charge_amt",
         *[F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items()],
     )
     return flagged.where(F.greatest(*flags))

@@ -53,7 +53,11 @@ def category_affinity(spark: SparkSession, ledger_dir: str) -> DataFrame:
     confidence = ratio(F.col("members_both"), F.col("members_a"))
     base_rate = ratio(F.col("members_b"), baskets.agg(F.sum("members")).scalar())
     return shared.select(
-        *["category_a", "category_b", "members_a", "members_b", "members_both"],
+        "category_a",
+        "category_b",
+        "members_a",
+        "members_b",
+        "members_both",
         confidence.alias("confidence"),
         ratio(confidence, base_rate).alias("lift"),
     )

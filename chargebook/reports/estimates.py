@@ -65,7 +65,10 @@ def approx_provider_reach(spark: SparkSession, ledger_dir: str, months: int = 3)
 
 
 def approx_charge_quantiles(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The median and upper percentiles of charge amounts per category, to within 0.1% by rank."""
+    """The median and upper percentiles of charge amounts per category, to within 0.1% by rank.
+
+    Each estimate is one of the amounts, to the 15 significant digits that Spark's sketch keeps.
+    """
     ledger = Ledger.open(spark, ledger_dir)
     estimates = F.percentile_approx("charge_amt", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

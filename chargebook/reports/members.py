@@ -106,7 +106,11 @@ def member_cohort_value(spark: SparkSession, ledger_dir: str) -> DataFrame:
     )
     so_far = F.sum("total_charges").over(Window.partitionBy("cohort_month").orderBy("month_offset"))
     return activity.join(sizes, "cohort_month").select(
-        *["cohort_month", "month_offset", "cohort_size", "active_members", "total_charges"],
+        "cohort_month",
+        "month_offset",
+        "cohort_size",
+        "active_members",
+        "total_charges",
         so_far.cast(TOTAL).alias("cumulative_charges"),
         ratio(so_far, F.col("cohort_size")).alias("value_per_member"),
     )

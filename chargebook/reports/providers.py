@@ -22,8 +22,13 @@ def provider_charge_summary(
     )
     named = pairs.join(ledger.categories, "category_no", "left")
     summary = named.join(ledger.providers, "provider_no", "left").select(
-        *["provider_no", "category_no", "provider_name", "category_desc"],
-        *["charge_count", "total_charges", "avg_charge_amt"],
+        "provider_no",
+        "category_no",
+        "provider_name",
+        "category_desc",
+        "charge_count",
+        "total_charges",
+        "avg_charge_amt",
     )
     return publish_table("provider_charge_summary", summary, output_dir)
 
@@ -53,7 +58,11 @@ def top_providers_per_category(spark: SparkSession, ledger_dir: str, count: int
         .agg(F.count_distinct("member_no").alias("member_count"))
     )
     return leaders.join(reach, pair).select(
-        *[*pair, "provider_name", "charge_count", "total_charges", "member_count"],
+        *pair,
+        "provider_name",
+        "charge_count",
+        "total_charges",
+        "member_count",
         F.col("amount_place").cast("int"),
         F.col("frequency_place").cast("int"),
     )

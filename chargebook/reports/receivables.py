@@ -92,8 +92,13 @@ def statement_settlement(spark: SparkSession, ledger_dir: str) -> DataFrame:
         .otherwise("late")
     )
     return with_payments(ledger.statements, ledger.payments).select(
-        *["statement_no", "member_no", "statement_amt"],
-        *["payment_count", "paid_amt", "paid_by_due", "last_payment_dt"],
+        "statement_no",
+        "member_no",
+        "statement_amt",
+        "payment_count",
+        "paid_amt",
+        "paid_by_due",
+        "last_payment_dt",
         settlement.alias("settlement"),
     )
 

@@ -16,7 +16,7 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,7 @@ class _Folders:
 
     base: str
     schema: dict[str, Any] | None = None
+    by_month_of: str | None = None
     appended: Sequence[str] = ()
     patches: Sequence[tuple[str, str]] = ()
     patch_key: Sequence[str] = ()
@@ -112,8 +113,7 @@ class Ledger:
         `months` lets a table that is laid out by month skip the folders of other months. It does
         not replace a filter: rows stored in any other way are all returned.
         """
-        stored, schema = self._stored(name), self._schema(name)
-        reader = self.spark.read.schema(schema)
+        stored, reader = self._stored(name), self._reader(name)
         rows = reader.parquet(stored.base)
         if _MONTH_FOLDER in rows.columns:
             rows = rows.where(F.col(_MONTH_FOLDER).isin(*months)) if months else rows
@@ -131,8 +131,7 @@ class Ledger:
 
     def last_appended(self, name: str) -> DataFrame:
         """The rows that the latest append added to a table, read without the rest of it."""
-        folder = self._stored(name).appended[-1]
-        return self.spark.read.schema(self._schema(name)).parquet(folder)
+        return self._reader(name).parquet(self._stored(name).appended[-1])
 
     def draft(self, output_dir: str | None = None, max_patches: int = 0) -> Draft:
         """Start a version that begins with this one's tables and is published to `output_dir`.
@@ -149,6 +148,9 @@ class Ledger:
             raise SchemaError(f"No table {name} in {self.folder}")
         return self._tables[name]
 
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.schema(self._schema(name))
+
     def _schema(self, name: str) -> StructType:
         stored = self._stored(name)
         if stored.schema is None:
@@ -179,9 +181,37 @@ class Draft(Ledger):
             self._run_writes()
         return super().table(name, months)
 
-    def replace(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> None:
-        """Make `rows` the whole table, if asked in one folder per month of a time column."""
-        self._tables[name] = _Folders(self._write(name, rows, by_month_of), _schema_of(rows))
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table. A table that is laid out by month stays so."""
+        layout = self._tables[name].by_month_of if name in self._tables else None
+        self._tables[name] = _Folders(self._write(name, rows, layout), _schema_of(rows), layout)
+
+    def lay_out_by_month(self, name: str, column: str) -> None:
+        """Rewrite a table in one folder per calendar month of a time column."""
+        # Rebalancing gathers a small month into one file and splits a large one over many.
+        dated = self.table(name).withColumn(_MONTH_FOLDER, month_of(column))
+        self._tables[name] = replace(self._tables[name], by_month_of=column)
+        self.replace(name, dated.hint("rebalance", _MONTH_FOLDER).drop(_MONTH_FOLDER))
+
+    def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
+        """Put `rows` in place of the rows that meet a condition.
+
+        Only folders with such a row are rewritten. Their other rows go to a folder of their own, so
+        the next call with the same condition leaves them alone.
+        """
+        table, stored, reader = self.table(name), self._stored(name), self._reader(name)
+        stays = ~condition.eqNullSafe(True)
+
+        def has_match(folder: str) -> bool:
+            return not reader.parquet(folder).where(condition).isEmpty()
+
+        if stored.patches or has_match(stored.base):
+            self.replace(name, table.where(stays))
+        elif touched := set(filter(has_match, stored.appended)):
+            untouched = [folder for folder in stored.appended if folder not in touched]
+            self._tables[name] = replace(stored, appended=untouched)
+            self.append(name, reader.parquet(*touched).where(stays))
+        self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows by column name and in the table's own types. Omitted columns become null."""
@@ -252,9 +282,8 @@ class Draft(Ledger):
         folder = f"{self.folder}/data/{name}/{self.version:010}-{uuid4().hex}"
         writer = rows.write
         if by_month_of:
-            # Rebalancing gathers a small month into one file and splits a large one over many.
             dated = rows.withColumn(_MONTH_FOLDER, month_of(by_month_of))
-            writer = dated.hint("rebalance", _MONTH_FOLDER).write.partitionBy(_MONTH_FOLDER)
+            writer = dated.write.partitionBy(_MONTH_FOLDER)
         self._waiting.append((name, lambda: writer.parquet(folder)))
         return folder
 
