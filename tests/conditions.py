@@ -1,6 +1,7 @@
 """Conditions to run code under: other session settings, or a stop at the worst moment."""
 
-from collections.abc import Iterator
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from unittest import mock
 
@@ -31,3 +32,10 @@ def stopped_before_publishing() -> Iterator[None]:
     with mock.patch.object(files, "rename", side_effect=InterruptedError("stopped by the test")):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def wait_until(condition: Callable[[], bool], seconds: int = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)

@@ -1,5 +1,6 @@
 """Streams against batch results, with stops both before and after a batch is published."""
 
+import os
 from datetime import date, datetime
 from unittest import mock
 
@@ -15,7 +16,7 @@ from chargebook.session import BYTES_PER_BATCH
 from chargebook.sources.ledger import Draft
 from chargebook.streaming import calls, exports, views
 from tests.compare import assert_matches_sql, rows_of
-from tests.conditions import configured, stopped_before_publishing
+from tests.conditions import configured, stopped_before_publishing, wait_until
 from tests.ledgers import read_tables, records, write_rows
 
 
@@ -29,7 +30,9 @@ class Feed:
 
     def deliver(self, rows):
         self.deliveries += 1
-        write_rows(self.landing / f"{self.deliveries}.parquet", self.table, rows)
+        unfinished = self.landing / f"_{self.deliveries}.parquet"
+        write_rows(unfinished, self.table, rows)
+        unfinished.rename(self.landing / f"{self.deliveries}.parquet")
         return self
 
     def run(self):
@@ -151,7 +154,30 @@ def test_a_late_charge_corrects_the_following_month_too(spark, hand_worked_ledge
     ]
 
 
-def test_each_export_is_loaded_once(spark, tmp_path, output):
+def test_with_an_interval_a_stream_keeps_watching(spark, hand_worked_ledger, tmp_path):
+    feed = Feed(spark, views.keep_member_months, CHARGES, hand_worked_ledger, tmp_path)
+    feed.landing.mkdir()
+    query = feed.stream(spark, str(feed.landing), feed.ledger, feed.output, interval="1 second")
+    try:
+        for charge_no in (1, 2):
+            feed.deliver(records("charge_no member_no charge_dt", (charge_no, 1, "2024-01-05")))
+            wait_until(lambda: Ledger.open(spark, feed.output).version == feed.deliveries)
+    finally:
+        query.stop()
+    months = Ledger.open(spark, feed.output).table(views.MEMBER_MONTHS)
+    assert rows_of(months, "charge_count") == [(2,)]
+
+
+def test_a_stream_refuses_to_run_behind_what_it_has_published(spark, hand_worked_ledger, tmp_path):
+    feed = Feed(spark, views.keep_member_months, CHARGES, hand_worked_ledger, tmp_path)
+    draft = feed.deliver([]).run().draft(feed.output)
+    draft.notes.update(dict.fromkeys(draft.notes, 7))
+    draft.publish()
+    with pytest.raises(Exception, match="is at batch 1, but 7 is published"):
+        feed.deliver([]).run()
+
+
+def test_each_export_is_loaded_once_however_old(spark, tmp_path, output):
     def run():
         exports.ingest_exports(spark, str(landing), output).awaitTermination()
 
@@ -161,6 +187,7 @@ def test_each_export_is_loaded_once(spark, tmp_path, output):
     (landing / "a.csv").write_text("header\nnot a record\n\n1;;;;2024-12-01 00:00:00;2.5;\n")
     run()
     (landing / "b c.csv").write_text("header\n1;;;;;;\n1;;;;;;\n")
+    os.utime(landing / "b c.csv", (0, datetime(2001, 1, 1).timestamp()))
     (landing / "only header.csv").write_text("header\n")
     with stopped_before_publishing():
         run()
