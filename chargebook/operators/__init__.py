@@ -1 +1 @@
-"""The rules of the ledger as functions from DataFrames to DataFrames."""
+"""The rules of the ledger, as DataFrame transformations that publish nothing."""

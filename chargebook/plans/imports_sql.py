@@ -92,7 +92,7 @@ def _typed(value: str, kind: str) -> str:
 
 
 def _checked(rows: str, layout: dict[str, str], required: int) -> str:
-    """Rows with a list `v`, plus `problem`, `problem_column` and the typed columns."""
+    """Check and type a list `v` whose first `required` values may not be null."""
     faults, columns = [f"WHEN len(v) IS DISTINCT FROM {len(layout)} THEN ['count']"], []
     for position, (name, kind) in enumerate(layout.items(), start=1):
         value = f"v[{position}]"
@@ -107,23 +107,24 @@ def _checked(rows: str, layout: dict[str, str], required: int) -> str:
     FROM (SELECT *, CASE {" ".join(faults)} END AS fault FROM ({rows}))"""
 
 
-def _checked_dump(name: str) -> str:
+def _checked_dump(name: str, required: int) -> str:
     rows = f"SELECT * EXCLUDE (table_name) FROM tuples WHERE table_name = '{name}'"
-    return _checked(rows, _LAYOUTS[name], 1 if name == "payment" else len(_LAYOUTS[name]))
+    return _checked(rows, _LAYOUTS[name], required)
 
 
 PARSE_DUMP_TUPLES = f"""
 WITH {_TUPLES}
 SELECT * EXCLUDE (v), len(v)::INT AS field_count, v AS field_values FROM tuples"""
 
-CONFORM_PROVIDER_DUMP = f"WITH {_TUPLES} {_checked_dump('provider')}"
+CONFORM_PROVIDER_DUMP = f"WITH {_TUPLES} {_checked_dump('provider', required=12)}"
 
 RESTORE_TABLES_FROM_DUMPS = f"WITH {_TUPLES}" + "\nUNION ALL".join(
     f"""
 SELECT '{name}' AS table_name, count(*) AS tuple_count, count(*) - count({key}) AS invalid_count,
        count({key}) - count(DISTINCT {key}) AS duplicate_count,
        count(DISTINCT {key}) AS loaded_count
-FROM ({_checked_dump(name)}) HAVING count(*) > 0"""
+FROM ({_checked_dump(name, required=1 if name == "payment" else len(_LAYOUTS[name]))})
+HAVING count(*) > 0"""
     for name, (key, *_) in _LAYOUTS.items()
 )
 
@@ -131,7 +132,7 @@ UPSERT_PROVIDERS_FROM_DUMP = f"""
 WITH {_TUPLES},
 incoming AS (
     SELECT {", ".join(_LAYOUTS["provider"])}
-    FROM ({_checked_dump("provider")}) SEMI JOIN regions USING (region_no)
+    FROM ({_checked_dump("provider", required=12)}) SEMI JOIN regions USING (region_no)
     QUALIFY row_number() OVER (
         PARTITION BY provider_no ORDER BY file_name DESC, line_no DESC, tuple_no DESC) = 1
 )
@@ -153,7 +154,7 @@ FROM (
                    WHEN (member_no IN (SELECT member_no FROM members)) IS NOT TRUE
                        THEN 'Cannot insert payment: member does not exist !'
                    WHEN payment_no IS NULL THEN 'Missing key' END AS fault
-    FROM ({_checked_dump("payment")})
+    FROM ({_checked_dump("payment", required=0)})
 )"""
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^";]*)'

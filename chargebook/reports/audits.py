@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from chargebook.functions.money import cents, or_zero
 from chargebook.operators.audit import audit_messages, orphans
 from chargebook.operators.calls import CHARGE, PAYMENT, of_kind
-from chargebook.operators.constraints import column_violations, dangling_keys, key_conflicts
+from chargebook.operators.constraints import (
+    column_violations,
+    dangling_keys,
+    key_conflicts,
+    key_summary,
+)
 from chargebook.operators.ordered import OrderedGroups
 from chargebook.operators.totals import with_member_totals
 from chargebook.schemas import (
@@ -93,6 +98,13 @@ def check_primary_keys(
     return reduce(DataFrame.unionByName, conflicts)
 
 
+def check_stored_keys(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Per stored table, its null and repeated keys. All jobs rely on there being none."""
+    ledger = Ledger.open(spark, ledger_dir)
+    summaries = (key_summary(ledger.table(table.name), table) for table in LEDGER_TABLES)
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def check_column_constraints(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Per column of the stored ledger, its nulls and its values that break the declaration.
 

@@ -66,6 +66,14 @@ SELECT table_name, key_value, count(*) FILTER (is_stored) AS ledger_rows,
        count(*) FILTER (NOT is_stored) AS call_rows, count(*) AS row_count
 FROM pooled GROUP BY table_name, key_value HAVING key_value IS NULL OR count(*) > 1"""
 
+CHECK_STORED_KEYS = "\nUNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, count(*) AS row_count, count(*) - count(k) AS null_key_rows,
+       count(DISTINCT k) FILTER (copy_no = 2) AS repeated_keys
+FROM (SELECT {table.key} AS k, row_number() OVER (PARTITION BY k) AS copy_no FROM {table.name})"""
+    for table in LEDGER_TABLES
+)
+
 CHECK_COLUMN_CONSTRAINTS = "\nUNION ALL".join(
     f"""
 SELECT '{table.name}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from typing import Self
 
 from pyspark.sql.types import (
     DataType,
@@ -61,6 +62,9 @@ class Table:
     def struct(self) -> StructType:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
+    def allowing_nulls(self) -> Self:
+        return replace(self, fields=tuple(replace(field, required=False) for field in self.fields))
+
     def reading_schema(self, stored: StructType) -> StructType:
         """Check the schema found in the files and return the one to read them with.
 

@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
+from pyspark.sql import functions as F
 
+from chargebook import Ledger
 from chargebook.reports import estimates
 from tests.compare import connect, rows_of
 from tests.ledgers import records, write_tables
@@ -59,6 +61,17 @@ def test_active_members(spark, ledger):
     assert_last_column_close(found, expected, share=0.05, slack=2)
 
 
+def test_more_charges_by_the_same_members_change_no_estimate(spark, crowded_ledger, output):
+    draft = Ledger.open(spark, crowded_ledger).draft(output)
+    again = draft.charges.where("charge_amt < 5000").withColumn("charge_no", -F.col("charge_no"))
+    draft.append("charges", again)
+    once, twice = (
+        rows_of(estimates.approx_active_members(spark, folder).drop("charge_count"))
+        for folder in (crowded_ledger, draft.publish().folder)
+    )
+    assert once == twice
+
+
 def test_provider_reach(spark, ledger):
     expected = exact(
         ledger,
