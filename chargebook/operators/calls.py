@@ -12,6 +12,7 @@ from chargebook.functions.text import all_as_stored, any_too_wide
 from chargebook.operators import outcomes
 from chargebook.operators.outcomes import flag_known, judge_inserts
 from chargebook.schemas import AMOUNT, MEMBER_CALLS, MEMBERS, POSTING_CALLS, Table
+from chargebook.sources.scratch import materialize
 
 CHARGE = "charge"
 PAYMENT = "payment"
@@ -68,6 +69,16 @@ def judge_payments(calls: DataFrame, payments: DataFrame, member_keys: DataFrame
     return _stored_if_accepted(judged, POSTING_CALLS)
 
 
+def unseen(calls: DataFrame, record: DataFrame | None) -> DataFrame:
+    """One row per `seq`, without the calls whose `seq` is in a record of earlier calls."""
+    once = calls.dropDuplicates(["seq"])
+    if record is None:
+        return materialize(once)
+    # The bound lets the scan skip the record's older files, which is nearly all of them.
+    recent = record.where(F.col("seq") >= calls.agg(F.min("seq")).scalar())
+    return materialize(once.join(recent, "seq", "left_anti"))
+
+
 def of_kind(calls: DataFrame, *kinds: str) -> DataFrame:
     return calls.where(F.col("kind").isin(*kinds))
 

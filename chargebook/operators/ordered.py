@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import or_zero
-from chargebook.session import rows_per_task, shuffle_partitions
+from chargebook.session import rows_per_task
 from chargebook.sources.scratch import materialize
 
 # A group of the threshold size is expected this often in the sample, and is split from half that.
@@ -145,7 +145,7 @@ def _large_group_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int] | Non
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order)
     group = F.struct(*keys) if keys else F.lit(0)
     # Range bounds are sampled anew each time a plan runs. The checkpoint pins rows to blocks.
     return materialize(ranges.withColumns({"_group": group, "_block": F.spark_partition_id()}))

@@ -30,7 +30,7 @@ _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
 
 def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
     """Append the members whose calls are accepted, and set the other calls aside."""
-    unseen = _unseen(calls, draft.get(MEMBER_OUTCOMES))
+    unseen = call_rules.unseen(calls, draft.get(MEMBER_OUTCOMES))
     judged = materialize(
         call_rules.judge_enrolments(unseen, draft.members, draft.corporations, draft.regions)
     )
@@ -61,7 +61,7 @@ def judge_postings(
     ledger: Ledger, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)
 ) -> DataFrame:
     """The posting calls of these kinds that the ledger has not seen, each with its `outcome`."""
-    unseen = _unseen(call_rules.of_kind(calls, *kinds), ledger.get(POSTING_OUTCOMES))
+    unseen = call_rules.unseen(call_rules.of_kind(calls, *kinds), ledger.get(POSTING_OUTCOMES))
     judged = []
     if CHARGE in kinds:
         judged.append(
@@ -114,16 +114,6 @@ def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
     return record.join(calls.select("seq").distinct(), "seq", "left_semi")
 
 
-def _unseen(calls: DataFrame, record: DataFrame | None) -> DataFrame:
-    """One row per `seq`, without the calls that are on record."""
-    once = calls.dropDuplicates(["seq"])
-    if record is None:
-        return materialize(once)
-    # The bound lets the scan skip the record's older files, which is nearly all of them.
-    recent = record.where(F.col("seq") >= calls.agg(F.min("seq")).scalar())
-    return materialize(once.join(recent, "seq", "left_anti"))
-
-
 def _member_keys(ledger: Ledger, calls: DataFrame) -> DataFrame:
     """The members that the calls name, with `enrolled_seq`: null if no call enrolled the member."""
     keys = _named_in(calls, ledger.members).select("member_no")

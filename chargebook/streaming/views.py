@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chargebook.functions.dates import month_of, months_earlier
 from chargebook.functions.money import ratio, total
-from chargebook.operators.calls import PAYMENT, of_kind
+from chargebook.operators.calls import PAYMENT, of_kind, unseen
 from chargebook.operators.views import category_sums, describe_categories
 from chargebook.schemas import CHARGES, POSTING_CALLS, TOTAL
 from chargebook.sources.ledger import Draft
@@ -21,6 +21,8 @@ CATEGORY_ANALYSIS = "category_analysis"
 DAILY_PAYMENTS = "daily_payments"
 MEMBER_MONTHS = "member_months"
 
+_COUNTED_CALLS = "counted_payment_calls"
+
 
 def keep_category_analysis(
     spark: SparkSession,
@@ -58,7 +60,7 @@ def keep_daily_payments(
     """
     calls = of_kind(read_arrivals(spark, source_dir, POSTING_CALLS), PAYMENT)
     return start_publishing(
-        calls.where(F.col("entry_dt").isNotNull()).dropDuplicates(["seq"]),
+        calls.where(F.col("entry_dt").isNotNull()),
         _add_to_days,
         name=DAILY_PAYMENTS,
         ledger_dir=ledger_dir,
@@ -85,7 +87,11 @@ def keep_member_months(
     )
 
 
-def _add_to_days(draft: Draft, calls: DataFrame) -> None:
+def _add_to_days(draft: Draft, delivered: DataFrame) -> None:
+    # A call may come again at any time, which is too long to remember it in streaming state.
+    calls = unseen(delivered, draft.get(_COUNTED_CALLS))
+    draft.append(_COUNTED_CALLS, calls.select("seq"))
+
     is_late = F.col("called_at") > F.col("entry_dt") + F.expr("INTERVAL 24 HOURS")
     figures = {
         "payment_count": F.count("*"),

@@ -2,12 +2,13 @@
 
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
+from chargebook.session import ROWS_PER_TASK
 from chargebook.sources import files
 
 
@@ -26,6 +27,12 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def splitting_from(spark: SparkSession, group_size: int) -> AbstractContextManager[None]:
+    """Treat groups of this size as large, and keep Spark from merging their tiny blocks again."""
+    least_partition = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return configured(spark, {ROWS_PER_TASK: str(group_size), least_partition: "500b"})
+
+
 @contextmanager
 def stopped_before_publishing() -> Iterator[None]:
     """Let a job write all its data, and stop it just before its new version would appear."""

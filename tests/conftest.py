@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chargebook import build_session
-from chargebook.session import ROWS_PER_TASK
-from tests.conditions import configured
+from tests.conditions import configured, splitting_from
 from tests.ledgers import awkward_tables, hand_worked_tables, write_tables
 
 
@@ -33,8 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: groups are split and joins are shuffled."""
-    with configured(spark, {ROWS_PER_TASK: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+    with splitting_from(spark, 20):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield
 
 
 @pytest.fixture(scope="session")

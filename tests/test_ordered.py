@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from chargebook.operators import ordered
 from chargebook.operators.ordered import OrderedGroups, first_places, number_rows
-from chargebook.session import ROWS_PER_TASK
 from tests.compare import rows_of
-from tests.conditions import configured
+from tests.conditions import splitting_from
 
 SCHEMA = "position long, key long, value long"
 
@@ -33,6 +32,10 @@ def row_by_row(rows, group_of):
     return sorted(result)
 
 
+def block_sizes(groups):
+    return [size for _, size in groups.split.groupBy("_block").count().collect()]
+
+
 def scanned(groups):
     value = F.col("value")
     summed = groups.with_running_sums(number=F.lit(1), so_far=value)
@@ -40,18 +43,19 @@ def scanned(groups):
     return rows_of(result, "position", "number", "so_far", "before", "after")
 
 
-@pytest.mark.parametrize(("threshold", "is_split"), [("100000", False), ("100", True)])
+@pytest.mark.parametrize(("threshold", "is_split"), [(100_000, False), (100, True)])
 def test_groups_match_a_scan_row_by_row(spark, threshold, is_split):
     rows = skewed_rows()
-    with configured(spark, {ROWS_PER_TASK: threshold}):
+    with splitting_from(spark, threshold):
         groups = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), ["key"], ["position"])
-    assert groups.has_large_group == is_split
+    assert (groups.has_large_group and len(block_sizes(groups)) > 4) == is_split
     assert scanned(groups) == row_by_row(rows, lambda row: row[1] or 0)
 
 
-def test_without_keys_the_table_is_one_group(spark):
+def test_without_keys_the_table_is_one_group(spark, as_on_a_cluster):
     rows = skewed_rows()
     groups = OrderedGroups.of(spark.createDataFrame(rows, SCHEMA), [], ["position"])
+    assert len(block_sizes(groups)) > 4
     assert scanned(groups) == row_by_row(rows, lambda row: 0)
 
 
@@ -65,13 +69,13 @@ def test_all_groups_are_split_when_too_many_are_large(spark, as_on_a_cluster, mo
 
 def test_a_key_with_a_third_of_the_rows_is_found_by_sampling_and_cut_evenly(spark):
     rows = spark.range(600_000).withColumn("key", F.greatest("id", F.lit(199_999)))
-    groups = OrderedGroups.of(rows, ["key"], ["id"])
-    sizes = [size for _, size in groups.split.groupBy("_block").count().collect()]
+    with splitting_from(spark, 100_000):
+        sizes = block_sizes(OrderedGroups.of(rows, ["key"], ["id"]))
     assert sum(sizes) == 200_000
     assert max(sizes) < 2 * 200_000 / 8
 
 
-def test_numbers_descend_by_a_negated_column(spark):
+def test_numbers_descend_by_a_negated_column(spark, as_on_a_cluster):
     numbered = number_rows(spark.range(100), "place", [-F.col("id")])
     assert rows_of(numbered) == [(value, 100 - value) for value in range(100)]
 
