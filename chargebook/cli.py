@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 
@@ -81,6 +82,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command. A stream is awaited; a report is saved, or else its first rows are shown."""
     options = vars(_parser().parse_args(arguments))
     command, report_dir = options.pop("command"), options.pop("report_dir", None)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("chargebook").setLevel(logging.INFO)
     result = command(spark or build_session(), **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 AMOUNT = DecimalType(19, 4)
@@ -80,7 +81,9 @@ class Table:
                 raise SchemaError(f"Table {self.name} has no column {field.name}")
             if {found, field.data_type} == {IntegerType(), LongType()}:
                 types[field.name] = LongType()
-            elif found != field.data_type:
+            elif _reads_as(found, field.data_type):
+                types[field.name] = field.data_type
+            else:
                 raise SchemaError(
                     f"Column {self.name}.{field.name} is {found.simpleString()}, "
                     f"expected {field.data_type.simpleString()}"
@@ -101,6 +104,13 @@ class ForeignKey:
         return self.parent.key
 
 
+def _reads_as(stored: DataType, declared: DataType) -> bool:
+    """Narrower decimals widen without loss, and times with a zone are read as UTC clock times."""
+    if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
+        return 0 <= declared.scale - stored.scale <= declared.precision - stored.precision
+    return stored == declared or (stored, declared) == (TimestampType(), TimestampNTZType())
+
+
 def _number(name: str) -> Field:
     return Field(name, LongType())
 

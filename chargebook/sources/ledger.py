@@ -10,9 +10,11 @@ did not change, so appending to a table costs the appended rows only.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -25,6 +27,8 @@ from chargebook.schemas import LEDGER_TABLES, STATUSES, SchemaError, Table
 from chargebook.session import apply_required_settings, side_by_side
 from chargebook.sources import files, scratch
 
+logger = logging.getLogger(__name__)
+
 _DECLARED = {table.name: table for table in (*LEDGER_TABLES, STATUSES)}
 _MONTH_FOLDER = "in_month"
 
@@ -105,7 +109,17 @@ class Ledger:
     def folders(self, name: str) -> list[str]:
         """The paths that hold a table. They change whenever its rows do."""
         stored = self._stored(name)
-        return [stored.base, *stored.appended, *(rows for _, rows in stored.patches)]
+        return list(dict.fromkeys([stored.base, *stored.appended, *chain(*stored.patches)]))
+
+    def written_folders(self) -> list[str]:
+        """All folders that jobs wrote here up to this version, including jobs that stopped."""
+        data = f"{self.folder}/data"
+        return [
+            f"{data}/{table}/{name}"
+            for table in files.list_names(self.spark, data)
+            for name in files.list_names(self.spark, f"{data}/{table}")
+            if int(name.partition("-")[0]) <= self.version
+        ]
 
     def table(self, name: str, months: Sequence[date] | None = None) -> DataFrame:
         """The rows of a table.
@@ -271,6 +285,7 @@ class Draft(Ledger):
             files.create_text(self.spark, path, listing)
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{path} was published by another job") from error
+        logger.info("Published version %d of %s", self.version, self.folder)
         return Ledger(self.spark, self.folder, self.version, dict(self._tables), dict(self.notes))
 
     def _can_patch(self, name: str, key: Sequence[str]) -> bool:
