@@ -34,9 +34,9 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def apply_required_settings(spark: SparkSession) -> None:
     """Make the one change to a caller's session that right results depend on.
 
-    Spark 4.1 leaves out the shuffle above a union of equally partitioned inputs. Under adaptive
-    execution an aggregate over such a union can then return a key several times. A ledger table is
-    a union as soon as rows have been appended to it.
+    Spark 4.1 leaves out the shuffle above a union of equally partitioned inputs. If a plan uses an
+    aggregate over such a union twice, it can then return a key several times. A ledger table is a
+    union as soon as rows have been appended to it.
     """
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 

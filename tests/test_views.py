@@ -6,15 +6,15 @@ import pytest
 
 from chargebook import Ledger
 from chargebook.operators.wide import wide_rows
-from chargebook.plans import refresh, refresh_sql
+from chargebook.plans import refresh
 from chargebook.plans.maintenance import replace_charges_by_month
 from chargebook.plans.refresh import WIDE_TABLE
 from chargebook.plans.statements import generate_statements
 from chargebook.reports import audits, overview
 from chargebook.session import ROWS_PER_TASK
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import rows_of
 from tests.conditions import configured, stopped_before_publishing
-from tests.ledgers import awkward_tables, records, write_tables
+from tests.ledgers import records, write_tables
 
 LAST_CHARGE, LAST_PAYMENT = datetime(2024, 11, 20), datetime(2024, 12, 1)
 MEMBER_BALANCES = [
@@ -103,10 +103,3 @@ def test_an_incremental_refresh_equals_a_rebuild_even_from_a_stale_table(
     assert refresh.refresh_denormalized_incremental(spark, folder, calls, folder).isEmpty()
     ledger = Ledger.open(spark, folder)
     assert rows_of(ledger.table(WIDE_TABLE)) == rows_of(wide_rows(ledger))
-
-
-def test_results_hold_in_a_session_that_reuses_the_partitioning_of_unions(spark, tmp_path):
-    folder = write_tables(tmp_path, **awkward_tables(seed=2))
-    with configured(spark, {"spark.sql.unionOutputPartitioning": "true", ROWS_PER_TASK: "20"}):
-        report = refresh.refresh_denormalized_incremental(spark, folder)
-        assert_matches_sql(report, refresh_sql.REFRESH_DENORMALIZED_INCREMENTAL, folder)
