@@ -39,12 +39,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all, and fail if it exists already."""
     pending = f"{path}.{uuid4().hex}.pending"
     file_system, location = _locate(spark, pending)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, pending, path)

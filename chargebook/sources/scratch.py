@@ -35,6 +35,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Write the rows as Parquet in the shared folder and read them back.
+
+    Unlike a checkpoint, this regroups many small partitions into few and lets readers skip columns.
+    """
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(materialized: DataFrame) -> DataFrame:
     """Mark narrow rows for broadcast if a count shows that one task can hold them.
 

@@ -4,15 +4,18 @@ import importlib
 import inspect
 import pkgutil
 import re
+from itertools import chain
 
 import pytest
 
-import chargebook
+from chargebook import plans, reports
 from tests.compare import assert_matches_sql, plan_of
 
+_PACKAGES = (plans, reports)
+
 
 def _stated_queries():
-    for found in pkgutil.walk_packages(chargebook.__path__, "chargebook."):
+    for found in chain(*(pkgutil.iter_modules(p.__path__, f"{p.__name__}.") for p in _PACKAGES)):
         if found.name.endswith("_sql"):
             statements = importlib.import_module(found.name)
             module = importlib.import_module(found.name.removesuffix("_sql"))
