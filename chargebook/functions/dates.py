@@ -21,6 +21,12 @@ def month_start(day: date, months_later: int = 0) -> date:
     return date(year, month + 1, 1)
 
 
+def months_between(first: date, last: date) -> list[date]:
+    """The first day of every month that has a day from `first` to `last`."""
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [month_start(first, offset) for offset in range(count)]
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a literal that compares directly with ledger times."""
     return F.lit(datetime.combine(day, time()).isoformat()).cast("timestamp_ntz")

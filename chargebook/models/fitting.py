@@ -3,45 +3,42 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.sources.ledger import Draft, Ledger
 
-# Only this many of the most frequent traits get a coefficient, which bounds the model's size.
-_MAX_TRAITS = 200
-
 
 def traits(**values: Column) -> Column:
     """Categorical features as an array of 'name=value'. Null is a value of its own."""
     return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in values.items()])
 
 
-def fit_regression(
-    examples: DataFrame, measures: Sequence[str], family: str, ridge: float
-) -> PipelineModel:
+def fit_regression(examples: DataFrame, measures: Sequence[str], kind: Predictor) -> PipelineModel:
     """Fit `label` to a `traits` column and numeric `measures`, by `weight` if there is one.
 
-    Each iteration is one distributed pass over the examples, so they should be materialized. One
-    neutral example of next to no weight is added, so that a ledger without history gets a model.
+    Every trait gets a coefficient, however rare. Each iteration is one distributed pass over the
+    examples, so they should be materialized. Two opposite examples of next to no weight are added,
+    so that a ledger without history gets a model.
     """
-    neutral = examples.sparkSession.range(0, 1, numPartitions=1).select(
+    neutral = examples.sparkSession.range(0, 2, numPartitions=1).select(
         F.array(F.lit("neutral")).alias("traits"),
-        F.lit(0.5).alias("label"),
-        F.lit(1e-3).alias("weight"),
+        F.col("id").cast("double").alias("label"),
+        F.lit(5e-4).alias("weight"),
         *[F.lit(0.0).alias(name) for name in measures],
     )
     if "weight" not in examples.columns:
         examples = examples.withColumn("weight", F.lit(1.0))
+    examples = examples.select(*neutral.columns).unionByName(neutral)
+    trait_count = examples.select(F.explode("traits")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="has_traits", vocabSize=_MAX_TRAITS),
+        CountVectorizer(inputCol="traits", outputCol="has_traits", vocabSize=trait_count),
         VectorAssembler(inputCols=["has_traits", *measures], outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=ridge, weightCol="weight", tol=1e-3),
+        kind.setWeightCol("weight"),
     ]
-    return Pipeline(stages=stages).fit(examples.select(*neutral.columns).unionByName(neutral))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, name: str, folder: str | None) -> None:

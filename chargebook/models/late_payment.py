@@ -3,6 +3,8 @@
 from datetime import date
 from functools import partial, reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def predict_late_payment(
     statements = materialize(described.where(due < midnight(due_before)))
     examples = statements.where(F.greatest(dated, due) < midnight(predict_from))
     labelled = examples.withColumn("label", F.col("is_late").cast("double"))
-    model = fit_regression(labelled, _MEASURES, "binomial", ridge=1e-2)
+    model = fit_regression(labelled, _MEASURES, LogisticRegression(regParam=1e-2))
     save_model(spark, model, MODEL, output_dir)
     scored = model.transform(statements.where(dated >= midnight(predict_from)))
     return scored.select("statement_no", "member_no", "is_late", _probability())
@@ -55,7 +57,7 @@ def score_new_statements(
 
 
 def _probability() -> Column:
-    return F.col("prediction").alias("late_probability")
+    return vector_to_array(F.col("probability"))[1].alias("late_probability")
 
 
 def _described_statements(ledger: Ledger) -> DataFrame:

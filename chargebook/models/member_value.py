@@ -3,11 +3,12 @@
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook import defaults
-from chargebook.functions.dates import midnight, month_start
+from chargebook.functions.dates import midnight, month_start, months_between
 from chargebook.functions.money import or_zero, signed_log, total
 from chargebook.models.fitting import fit_regression, load_model, save_model, traits
 from chargebook.sources.ledger import Ledger
@@ -40,7 +41,7 @@ def predict_member_value(
     value = F.greatest(F.col("later_charges").cast("double"), F.lit(0.0))
     examples = members.where(is_earlier).withColumn("label", value)
     clipped = examples.withColumn("label", F.least("label", F.lit(_ceiling(examples))))
-    model = fit_regression(clipped, _MEASURES, "gaussian", ridge=1e-3)
+    model = fit_regression(clipped, _MEASURES, LinearRegression(regParam=1e-3))
     save_model(spark, model, MODEL, output_dir)
     return _predict(model, members.where(~is_earlier))
 
@@ -71,7 +72,11 @@ def _first_years(ledger: Ledger, issued_from: date, issued_until: date) -> DataF
     members = ledger.members.where(
         (issued >= midnight(issued_from)) & (issued < midnight(issued_until))
     )
-    daily = ledger.charges.groupBy("member_no", F.to_date("charge_dt").alias("day")).agg(
+    last_counted = issued_until + timedelta(364)
+    charges = ledger.table("charges", months_between(issued_from, last_counted)).where(
+        (F.col("charge_dt") >= midnight(issued_from)) & (F.col("charge_dt") < midnight(last_counted))
+    )
+    daily = charges.groupBy("member_no", F.to_date("charge_dt").alias("day")).agg(
         F.count("*").alias("charges"), F.sum("charge_amt").alias("amount")
     )
     age = F.datediff("day", F.to_date(issued))

@@ -3,6 +3,7 @@
 import math
 from datetime import date, timedelta
 
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def forecast_daily_payments(
     span = timedelta(days)
     last_day = start + span - timedelta(1)
     day, count = F.col("day"), F.col("payment_count")
-    series = daily_payments(Ledger.open(spark, ledger_dir).payments, start, last_day)
+    series = daily_payments(Ledger.open(spark, ledger_dir).payments, (start, last_day))
     series = materialize(series.where(day <= last_day))
     forecast = _forecast(series, start)
 
@@ -68,7 +69,7 @@ def _forecast(series: DataFrame, start: date) -> DataFrame:
         }
     )
     history = examples.where(day < start)
-    model = fit_regression(history, list(measures), "gaussian", ridge=1e-3)
+    model = fit_regression(history, list(measures), LinearRegression(regParam=1e-3))
     # A trend fitted to a few days could grow without limit.
     ceiling = history.agg(2.0 * or_zero(F.max(count))).scalar()
     return model.transform(examples.where(day >= start)).select(

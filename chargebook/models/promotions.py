@@ -1,22 +1,28 @@
-"""Segments and suggestions for promotions, both from each member's mix of categories."""
+"""Segments and suggestions for promotions, both from each member's mix of categories.
+
+Both work on one row per member and category that it has used, so their cost does not depend on how
+many categories there are.
+"""
 
 from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargebook import defaults
 from chargebook.functions.dates import midnight
+from chargebook.functions.money import or_zero
+from chargebook.operators.ordered import number_rows
 from chargebook.session import side_by_side
 from chargebook.sources.ledger import Ledger, publish_table
-from chargebook.sources.scratch import materialize
+from chargebook.sources.scratch import materialize, materialize_lookup, store
 
-# Categories are the dimensions of both models, and every task holds a model in memory.
-_MAX_CATEGORIES = 1000
 _K_MEANS_STARTS = 4
+_USE = ["member_no", "category_no"]
 
 
 def segment_members(
@@ -27,64 +33,110 @@ def segment_members(
     Each segment's size and its mean share in every category are stored in `segment_profiles`.
     """
     ledger = Ledger.open(spark, ledger_dir)
-    categories = _category_numbers(ledger)
-    profiles = materialize(_profiles(ledger.charges, ledger.members, categories))
+    categories = ledger.categories.select("category_no")
+    uses = materialize(_uses(ledger, ledger.charges))
+    profiles = _profiles(uses, categories)
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        vectors = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        assigned = _tightest_clustering(vectors, segments).transform(vectors)
+        assigned = _tightest_clustering(profiles, segments).transform(profiles)
+    assigned = materialize(assigned.drop("features"))
 
-    numbers = F.lit(categories).cast("array<bigint>")
-    shares = F.explode(F.map_from_arrays(numbers, "shares")).alias("category_no", "share")
-    means = (
-        assigned.select("segment", shares)
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("member_count"))
+    all_sizes = sizes.agg(F.collect_list(F.struct(*sizes.columns))).scalar()
+    shares = (
+        uses.join(assigned, "member_no")
         .groupBy("segment", "category_no")
-        .agg(F.count("*").alias("member_count"), F.avg("share").alias("mean_share"))
+        .agg(F.sum(F.col("charges") / F.col("charge_count")).alias("shares"))
     )
-    publish_table("segment_profiles", means, output_dir)
-
-    top_category = numbers[F.array_position("shares", F.array_max("shares")) - 1]
-    return assigned.select(
-        "member_no", "charge_count", top_category.alias("top_category_no"), "segment"
+    means = (
+        categories.withColumn("sizes", all_sizes)
+        .select("category_no", F.inline("sizes"))
+        .join(shares, ["segment", "category_no"], "left")
+        .withColumn("mean_share", or_zero("shares") / F.col("member_count"))
     )
+    publish_table("segment_profiles", means.drop("shares"), output_dir)
+    return assigned
 
 
 def recommend_categories(
     spark: SparkSession, ledger_dir: str, learn_until: date = defaults.HOLDOUT_START, count: int = 2
 ) -> DataFrame:
-    """Suggest to each member the categories it has not used that similar members use most.
+    """Suggest to each member the categories it has not used that most of its peers use.
 
-    Only charges before `learn_until` are learned from; `hit` tells whether the member used the
-    suggested category afterwards. A category's score is the chance of reaching it by picking one of
-    the member's charges, then any member by its share in that charge's category, and then one of
-    that member's charges.
+    A member's peers have the same most frequent category. Categories that no peer uses follow, by
+    how many members use them at all. Only charges before `learn_until` are learned from; `hit` tells
+    whether the member used the suggested category afterwards.
     """
     ledger = Ledger.open(spark, ledger_dir)
-    categories = _category_numbers(ledger)
     is_history = F.col("charge_dt") < midnight(learn_until)
-    profiles = materialize(_profiles(ledger.charges.where(is_history), ledger.members, categories))
-
-    def candidate(chances: Column, position: Column) -> Column:
-        weighted = F.zip_with(chances, "shares", lambda chance, share: chance * share)
-        score = F.aggregate(weighted, F.lit(0.0), lambda so_far, term: so_far + term)
-        category = F.lit(categories).cast("array<bigint>")[position].alias("category_no")
-        return F.when(F.col("shares")[position] == 0, F.struct((-score).alias("rank"), category))
-
-    chances = F.lit(_transition_chances(profiles, len(categories))).cast("array<array<double>>")
-    best = F.slice(F.sort_array(F.array_compact(F.transform(chances, candidate))), 1, count)
-    suggestions = profiles.select(
-        "member_no", F.posexplode(best["category_no"]).alias("index", "category_no")
+    uses = materialize(_uses(ledger, ledger.charges.where(is_history)))
+    members = materialize(uses.groupBy("member_no").agg(_top_category(), F.count("*").alias("used")))
+    among_peers = materialize(
+        uses.join(members, "member_no").groupBy("top_category_no", "category_no").count()
+    )
+    users = among_peers.groupBy("category_no").agg(F.sum("count").alias("count"))
+    overall = materialize(ledger.categories.join(users, "category_no", "left").fillna(0, "count"))
+
+    # A ranking's best unused categories lie within `count` places beyond the number that are used.
+    places = members.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("used") + count)))
+
+    def candidates(counts: DataFrame, groups: list[str], tier: int) -> DataFrame:
+        ranking = number_rows(counts, "rank", [-F.col("count"), "category_no"], groups)
+        ranked = places.join(materialize_lookup(ranking), [*groups, "rank"])
+        return ranked.select(*_USE, F.struct(F.lit(tier).alias("tier"), "rank").alias("merit"))
+
+    suggestions = (
+        candidates(among_peers, ["top_category_no"], 1)
+        .union(candidates(overall, [], 2))
+        .join(uses, _USE, "left_anti")
+        .groupBy(_USE)
+        .agg(F.min("merit").alias("merit"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("member_no").orderBy("merit")))
+        .where(F.col("place") <= count)
     )
-    later_uses = ledger.charges.where(~is_history).groupBy("member_no", "category_no").count()
-    return suggestions.join(later_uses, ["member_no", "category_no"], "left").select(
-        "member_no",
-        (F.col("index") + 1).alias("place"),
-        "category_no",
-        F.col("count").isNotNull().alias("hit"),
+    later_uses = ledger.charges.where(~is_history).groupBy(_USE).count()
+    return suggestions.join(later_uses, _USE, "left").select(
+        "member_no", "place", "category_no", F.col("count").isNotNull().alias("hit")
     )
 
 
+def _uses(ledger: Ledger, charges: DataFrame) -> DataFrame:
+    """The number of `charges` of each known member in each known category."""
+    counts = charges.groupBy(_USE).agg(F.count("*").alias("charges"))
+    known = counts.join(ledger.categories, "category_no", "left_semi")
+    return known.join(ledger.members, "member_no", "left_semi")
+
+
+def _top_category() -> Column:
+    most_used = F.min_by("category_no", F.struct(-F.col("charges"), "category_no"))
+    return most_used.alias("top_category_no")
+
+
+def _profiles(uses: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per member, its `charge_count`, its top category and its shares as sparse `features`."""
+    numbered = materialize_lookup(number_rows(categories, "number", ["category_no"]))
+    entry = F.struct((F.col("number") - 1).cast("int").alias("index"), "charges")
+    members = (
+        uses.join(numbered, "category_no")
+        .groupBy("member_no")
+        .agg(
+            F.sum("charges").alias("charge_count"),
+            _top_category(),
+            F.sort_array(F.collect_list(entry)).alias("features"),
+        )
+    )
+    # No built-in function makes a sparse vector, but Parquet holds one as these four fields.
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(numbered.count()).alias("size"),
+        F.col("features.index").alias("indices"),
+        F.transform("features.charges", lambda n: n / F.col("charge_count")).alias("values"),
+    )
+    schema = StructType(members.schema.fields[:-1]).add("features", VectorUDT())
+    return store(members.withColumn("features", vector), schema)
+
+
 def _tightest_clustering(vectors: DataFrame, segments: int) -> KMeansModel:
     """The best of several fits. From a single start, k-means often ends in a poor optimum."""
 
@@ -94,37 +146,3 @@ def _tightest_clustering(vectors: DataFrame, segments: int) -> KMeansModel:
 
     models = side_by_side(vectors.sparkSession, [partial(fit, n) for n in range(_K_MEANS_STARTS)])
     return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def _category_numbers(ledger: Ledger) -> list[int]:
-    found = ledger.categories.select("category_no").take(_MAX_CATEGORIES + 1)
-    if len(found) > _MAX_CATEGORIES:
-        raise ValueError(f"Member profiles cannot have more than {_MAX_CATEGORIES} categories")
-    return sorted(row["category_no"] for row in found)
-
-
-def _profiles(charges: DataFrame, members: DataFrame, categories: list[int]) -> DataFrame:
-    """Per known member, its `charge_count` and its `shares` in the order of `categories`."""
-    category = F.col("category_no")
-    shares = F.array(*[F.count_if(category == number) / F.count("*") for number in categories])
-    return (
-        charges.where(category.isin(categories))
-        .groupBy("member_no")
-        .agg(F.count("*").alias("charge_count"), shares.cast("array<double>").alias("shares"))
-        .join(members.select("member_no"), "member_no")
-    )
-
-
-def _transition_chances(profiles: DataFrame, size: int) -> list[list[float]]:
-    """For each category, the chance of reaching it from each category by way of a member."""
-    share = F.col("share")
-    onward = [F.sum(share * F.col("shares")[target]) / F.sum(share) for target in range(size)]
-    by_origin = dict(
-        profiles.select("shares", F.posexplode("shares").alias("origin", "share"))
-        .where(share > 0)
-        .groupBy("origin")
-        .agg(F.array(*onward))
-        .collect()
-    )
-    rows = [by_origin.get(origin, [0.0] * size) for origin in range(size)]
-    return [list(column) for column in zip(*rows)]

@@ -2,24 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargebook.functions.dates import month_of
 from chargebook.functions.money import or_zero
 from chargebook.sources.scratch import materialize
 
 
-def daily_payments(payments: DataFrame, *also_covering: date) -> DataFrame:
-    """`payment_count` and `total_payments` for every `day` from the first payment to the last.
+def daily_payments(payments: DataFrame, also_covering: tuple[date, date] | None = None) -> DataFrame:
+    """`payment_count` and `total_payments` for each `day` from the first payment to the last.
 
-    Quiet days have zeros. The span is stretched to include the days in `also_covering`.
+    Quiet days have zeros, but months without any payment are left out, so that a stray date adds
+    one month and not the years in between. All days of the span `also_covering` are included.
     """
     active = materialize(
         payments.where(F.col("payment_dt").isNotNull())
         .groupBy(F.to_date("payment_dt").alias("day"))
         .agg(F.count("*").alias("payment_count"), F.sum("payment_amt").alias("total_payments"))
     )
-    ends = F.array(F.min("day"), F.max("day"), *map(F.lit, also_covering))
-    span = active.agg(F.sequence(F.array_min(ends), F.array_max(ends)).alias("days"))
-    days = span.select(F.explode("days").alias("day")).join(active, "day", "left")
+    needed = active.select("day")
+    if also_covering:
+        span = F.explode(F.sequence(*map(F.lit, also_covering)))
+        needed = needed.union(payments.sparkSession.range(0, 1, numPartitions=1).select(span))
+    # The window sees one row per month.
+    first = F.greatest(F.trunc(F.min("day"), "month"), F.min(F.min("day")).over(Window.partitionBy()))
+    last = F.least(F.last_day(F.max("day")), F.max(F.max("day")).over(Window.partitionBy()))
+    months = needed.groupBy(month_of("day")).agg(F.sequence(first, last).alias("days"))
+    days = months.select(F.explode("days").alias("day")).join(active, "day", "left")
     return days.withColumns({name: or_zero(name) for name in active.columns[1:]})

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargebook.session import rows_per_task
 
@@ -35,14 +36,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write the rows as Parquet in the shared folder and read them back.
+def store(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Write the rows as Parquet in the shared folder and read them back, as `schema` if given.
 
     Unlike a checkpoint, this regroups many small partitions into few and lets readers skip columns.
     """
     folder = new_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(folder)
 
 
 def broadcast_if_small(materialized: DataFrame) -> DataFrame:
