@@ -1,16 +1,19 @@
-"""Approximate reports. Each reads the charges once and shuffles small sketches in place of rows."""
+"""Approximate reports, which shuffle small sketches in place of rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.functions.dates import month_of
 from chargebook.sources.ledger import Ledger
+from chargebook.sources.scratch import materialize_lookup
 
 # Sketches of 2^14 entries have a standard error of about 0.8%.
 _SKETCH_BITS = 14
-# Quantiles are off by at most one part in this many, by rank.
-_QUANTILE_ACCURACY = 10_000
+# Quantile sketches of this size have a standard error of about 0.02% by rank.
+_QUANTILE_SKETCH_SIZE = 6000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The sketches of the scanning tasks are first merged in this many groups, and then once more.
+_MERGE_GROUPS = 1024
 
 
 def approx_active_members(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -67,20 +70,36 @@ def approx_provider_reach(spark: SparkSession, ledger_dir: str, months: int = 3)
 def approx_charge_quantiles(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The median and upper percentiles of charge amounts per category, to within 0.1% by rank.
 
-    Each estimate is one of the amounts, to the 15 significant digits that Spark's sketch keeps.
+    Amounts have more values than a sketch of 64-bit numbers can tell apart, so it finds a pair of
+    adjacent amounts, and a second pass picks the one that occurs at the wanted rank.
     """
-    ledger = Ledger.open(spark, ledger_dir)
-    estimates = F.percentile_approx("charge_amt", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    ledger, amount = Ledger.open(spark, ledger_dir), F.col("charge_amt")
+    charges = ledger.charges.where(amount.isNotNull()).select("category_no", amount)
+    pair = F.floor(amount * 5000).cast("bigint")
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    pairs = (
+        charges.groupBy("category_no", _merge_group())
+        .agg(F.kll_sketch_agg_bigint(pair, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("category_no")
+        .agg(F.kll_sketch_get_quantile_bigint(merged, F.lit([*_QUANTILES.values()])).alias("pairs"))
+        .join(ledger.categories.select("category_no"), "category_no")
+    )
+
+    def estimate(index: int, quantile: float) -> Column:
+        wanted = F.col("pairs")[index]
+        in_pair = F.when(pair == wanted, amount)
+        lower_suffices = F.count_if(amount * 5000 <= wanted) >= quantile * F.count("*")
+        return F.when(lower_suffices, F.min(in_pair)).otherwise(F.max(in_pair))
+
     return (
-        ledger.charges.where(F.col("charge_amt").isNotNull())
+        charges.join(materialize_lookup(pairs), "category_no")
         .groupBy("category_no")
         .agg(
             F.count("*").alias("amount_count"),
-            F.min("charge_amt").alias("min_amt"),
-            *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
-            F.max("charge_amt").alias("max_amt"),
+            F.min(amount).alias("min_amt"),
+            *[estimate(i, _QUANTILES[name]).alias(name) for i, name in enumerate(_QUANTILES)],
+            F.max(amount).alias("max_amt"),
         )
-        .join(ledger.categories.select("category_no"), "category_no")
     )
 
 
@@ -93,11 +112,22 @@ def approx_busiest_providers(
     lowered by a tenth. So none is missed, and none below four fifths of the share is reported.
     """
     bar = 0.9 * min_share
-    busiest = F.expr(f"approx_top_k(provider_no, {int(1 / bar) + 1}, {int(50 / min_share)})")
+    tracked = int(50 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(provider_no, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    busiest = F.expr(f"approx_top_k_estimate({merged}, {int(1 / bar) + 1})")
     return (
         Ledger.open(spark, ledger_dir)
         .charges.where(F.col("provider_no").isNotNull())
-        .agg(busiest.alias("busiest"), F.count("*").alias("all_charges"))
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("charges"))
+        # Without a group, an empty ledger would ask for the combination of no sketches.
+        .groupBy(F.lit("all"))
+        .agg(busiest.alias("busiest"), F.sum("charges").alias("all_charges"))
         .select(F.inline("busiest").alias("provider_no", "charge_count"), "all_charges")
         .where(F.col("charge_count") >= bar * F.col("all_charges"))
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

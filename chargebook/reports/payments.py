@@ -11,6 +11,7 @@ from chargebook.functions.dates import month_of, months_earlier
 from chargebook.functions.money import correlation, or_zero, ratio, total
 from chargebook.operators.series import daily_payments
 from chargebook.schemas import DAILY_FACTORS
+from chargebook.sources import files
 from chargebook.sources.ledger import Ledger, read_table
 
 
@@ -52,29 +53,48 @@ def payment_external_factors(
 ) -> DataFrame:
     """How daily payment counts and amounts move with outside factors, beyond trend and season.
 
-    Each day is measured against the daily mean of its own month, which removes both. An effect is
-    the change in that ratio per unit of the factor, so 0.5 for a yes-or-no factor means half an
-    average day's payments more on its days.
+    Each day is measured against the daily mean of its own month, which removes both, and a month
+    weighs as much as it has payments. An effect is the change in that ratio per unit of the factor,
+    so 0.5 for a yes-or-no factor means half an average day's payments more on its days. `day_count`
+    is the number of days with a value of the factor in months with a payment.
 
     The factors of the banking calendar are always tested. More, such as interest rates or weather,
-    are read from `daily_factors.parquet` in `factors_dir`.
+    are read from `daily_factors.parquet` in `factors_dir`, or beside the ledger if it is there.
     """
     days = daily_payments(Ledger.open(spark, ledger_dir).payments)
     factors = days.select("day", F.explode(_calendar_factors()).alias("factor", "value"))
-    if factors_dir:
-        supplied = read_table(spark, factors_dir, DAILY_FACTORS).select(*factors.columns)
-        factors = factors.unionByName(supplied)
+    if factors_dir or files.exists(spark, f"{ledger_dir}/{DAILY_FACTORS.name}.parquet"):
+        supplied = read_table(spark, factors_dir or ledger_dir, DAILY_FACTORS)
+        factors = factors.unionByName(supplied.select(*factors.columns).dropna())
 
     month = Window.partitionBy(month_of("day"))
-    measures = {"count": F.col("payment_count"), "amount": F.col("total_payments").cast("double")}
+    measures = {"count": F.col("payment_count"), "amount": F.col("total_payments")}
     relative = days.select(
-        "day", *[ratio(m, F.avg(m).over(month)).alias(name) for name, m in measures.items()]
+        "day",
+        F.sum("payment_count").over(month).alias("weight"),
+        *[
+            (ratio(measure, F.sum(measure).over(month)) * F.count("*").over(month)).alias(name)
+            for name, measure in measures.items()
+        ],
     )
-    findings = [F.count("value").alias("day_count")]
+    deviations = {name: _from_monthly_mean(name) for name in ("value", *measures)}
+    pairs = relative.join(factors, "day").withColumns(deviations)
+
+    findings = [F.count("*").alias("day_count")]
     for name in measures:
-        findings.append(correlation("value", name).alias(f"{name}_correlation"))
-        findings.append(F.regr_slope(name, "value").alias(f"{name}_effect"))
-    return relative.join(factors, "day").groupBy("factor").agg(*findings)
+        y = F.col(name)
+        x = F.when(y.isNotNull(), F.col("value"))
+        xy, xx, yy = (F.sum(F.col("weight") * a * b) for a, b in [(x, y), (x, x), (y, y)])
+        findings.append(ratio(xy, F.sqrt(xx * yy)).alias(f"{name}_correlation"))
+        findings.append(ratio(xy, xx).alias(f"{name}_effect"))
+    return pairs.groupBy("factor").agg(*findings)
+
+
+def _from_monthly_mean(name: str) -> Column:
+    """A value less its mean over a factor's days in the month, and exactly 0 if all are equal."""
+    month = Window.partitionBy("factor", month_of("day"))
+    is_constant = F.min(name).over(month) == F.max(name).over(month)
+    return F.when(is_constant, 0.0).otherwise(F.col(name) - F.avg(name).over(month))
 
 
 def _calendar_factors() -> Column:

@@ -36,20 +36,33 @@ WITH days AS (
     FROM (SELECT unnest(generate_series(min(payment_dt)::DATE, max(payment_dt)::DATE,
                                         INTERVAL 1 DAY))::DATE AS day FROM payments)
     LEFT JOIN payments ON payment_dt::DATE = day GROUP BY day
-), factors AS (
+), relative AS (
+    SELECT day, sum(n) OVER month AS weight, n / avg(n) OVER month AS relative_count,
+           paid / nullif(avg(paid) OVER month, 0) AS relative_amount
+    FROM days WINDOW month AS (PARTITION BY last_day(day)) QUALIFY weight > 0
+), calendar AS (
     UNPIVOT (
-        SELECT n / nullif(avg(n) OVER month, 0) AS relative_count,
-               paid / nullif(avg(paid) OVER month, 0) AS relative_amount,
-               isodow(day) IN (6, 7) AS weekend, isodow(day) = 1 AS day_after_weekend,
+        SELECT day, isodow(day) IN (6, 7) AS weekend, isodow(day) = 1 AS day_after_weekend,
                day(day) IN (1, 2, 3) AS start_of_month, day(day) = 15 AS mid_month_payday,
                month(day + 3) <> month(day) AS end_of_month,
                strftime(day, '%m-%d') >= '12-24' AS year_end_holidays
-        FROM days WINDOW month AS (PARTITION BY last_day(day))
-    ) ON COLUMNS(* EXCLUDE (relative_count, relative_amount)) INTO NAME factor VALUE holds
+        FROM days
+    ) ON COLUMNS(* EXCLUDE (day)) INTO NAME factor VALUE holds
+), factors AS (
+    SELECT day, factor, holds::DOUBLE AS value FROM calendar
+    UNION ALL FROM daily_factors WHERE value IS NOT NULL
+), pairs AS (
+    SELECT factor, weight, round(value - avg(value) OVER month, 12) AS x,
+           round(relative_count - avg(relative_count) OVER month, 12) AS c,
+           round(relative_amount - avg(relative_amount) OVER month, 12) AS a
+    FROM relative JOIN factors USING (day) WINDOW month AS (PARTITION BY factor, last_day(day))
 )
 SELECT factor, count(*) AS day_count,
-       nullif(corr(relative_count, holds::INT), 'nan') AS count_correlation,
-       nullif(regr_slope(relative_count, holds::INT), 'nan') AS count_effect,
-       nullif(corr(relative_amount, holds::INT), 'nan') AS amount_correlation,
-       nullif(regr_slope(relative_amount, holds::INT), 'nan') AS amount_effect
-FROM factors GROUP BY factor"""
+       sum(weight * x * c) / nullif(sqrt(sum(weight * x * x) * sum(weight * c * c)), 0)
+           AS count_correlation,
+       sum(weight * x * c) / nullif(sum(weight * x * x), 0) AS count_effect,
+       sum(weight * x * a)
+           / nullif(sqrt(sum(weight * x * x) FILTER (a IS NOT NULL) * sum(weight * a * a)), 0)
+           AS amount_correlation,
+       sum(weight * x * a) / nullif(sum(weight * x * x) FILTER (a IS NOT NULL), 0) AS amount_effect
+FROM pairs GROUP BY factor"""

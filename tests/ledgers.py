@@ -19,6 +19,7 @@ TABLES = {
         schemas.CONTACT_CALLS,
         schemas.POSTING_CALLS,
         schemas.RAW_LINES,
+        schemas.DAILY_FACTORS,
     )
 }
 
