@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ from chargebook.models import (
     promotions,
     unusual_charges,
 )
-from chargebook.plans import imports, maintenance, membership, posting, refresh, statements
+from chargebook.plans import backups, imports, maintenance, membership, posting, refresh, statements
 from chargebook.reports import (
     audits,
     categories,
@@ -34,6 +34,7 @@ from chargebook.streaming import calls, exports, views
 # The public functions of these modules that take a session first are the commands.
 _MODULES = (
     imports,
+    backups,
     maintenance,
     membership,
     posting,
@@ -78,9 +79,13 @@ _OPTION_FORMS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    commands: Iterable[Callable] | None = None,
+) -> None:
     """Run one command. A stream is awaited; a report is saved, or else its first rows are shown."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(commands or _commands()).parse_args(arguments))
     command, report_dir = options.pop("command"), options.pop("report_dir", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chargebook").setLevel(logging.INFO)
@@ -101,10 +106,10 @@ def _commands() -> Iterator[Callable]:
                 yield function
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(commands: Iterable[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chargebook", description="Credit-card ledger jobs.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _commands():
+    for command in commands:
         description, signature = inspect.getdoc(command), inspect.signature(command)
         summary = description.splitlines()[0].replace("%", "%%")
         options = subcommands.add_parser(command.__name__, help=summary, description=description)

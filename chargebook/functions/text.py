@@ -29,7 +29,7 @@ def as_stored(text: Column, field: Field) -> Column:
     """A text that fits its field, with the trailing spaces that the field retains."""
     if field.padding is Padding.TRIMMED:
         return F.rtrim(text)
-    return F.substring(text, 1, field.width)
+    return text if field.padding is Padding.VERBATIM else F.substring(text, 1, field.width)
 
 
 def any_too_wide(fields: Iterable[Field]) -> Column:
@@ -54,3 +54,9 @@ def misfits(text: Column, field: Field) -> Column:
 def as_typed(text: Column, field: Field) -> Column:
     """The value that a fitting text spells."""
     return as_stored(text, field) if field.width else text.try_cast(field.data_type.simpleString())
+
+
+def as_text(field: Field) -> Column:
+    """The column's value in the spelling that `as_typed` reads. Times lose fractions of a second."""
+    text = F.col(field.name).cast("string")
+    return F.substring_index(text, ".", 1) if field.data_type == TimestampNTZType() else text

@@ -11,6 +11,7 @@ from chargebook.functions.money import AMOUNT_LIMIT, cents
 from chargebook.functions.text import all_as_stored, any_too_wide
 from chargebook.operators import outcomes
 from chargebook.operators.outcomes import flag_known, judge_inserts
+from chargebook.operators.probing import with_keys_in
 from chargebook.schemas import AMOUNT, MEMBER_CALLS, MEMBERS, POSTING_CALLS, Table
 from chargebook.sources.scratch import materialize
 
@@ -74,9 +75,7 @@ def unseen(calls: DataFrame, record: DataFrame | None) -> DataFrame:
     once = calls.dropDuplicates(["seq"])
     if record is None:
         return materialize(once)
-    # The bound lets the scan skip the record's older files, which is nearly all of them.
-    recent = record.where(F.col("seq") >= calls.agg(F.min("seq")).scalar())
-    return materialize(once.join(recent, "seq", "left_anti"))
+    return materialize(once.join(with_keys_in(record, calls, "seq"), "seq", "left_anti"))
 
 
 def of_kind(calls: DataFrame, *kinds: str) -> DataFrame:

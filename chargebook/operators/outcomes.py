@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargebook.operators.probing import with_keys_in
+
 # The outcomes of a call. Callers match on these texts, so they are part of the interface.
 ACCEPTED = "accepted"
+IGNORED = "ignored"
 INVALID_VALUE = "Invalid value"
 MISSING_KEY = "Missing key"
 DUPLICATE_KEY = "Duplicate key"
@@ -51,11 +54,7 @@ def judge_inserts(
     faults = [*faults, (F.col(key).isNull(), MISSING_KEY)]
     checked = rows.withColumn("outcome", F.coalesce(*[F.when(*fault) for fault in faults]))
 
-    # Narrowing the stored keys first lets Spark send a small batch to the table, where a direct
-    # anti-join would shuffle every key of the table. The bound skips files of older keys unread.
-    wanted = rows.select(key).distinct()
-    recent = stored_keys.toDF(key).where(F.col(key) >= wanted.agg(F.min(key)).scalar())
-    taken = recent.join(wanted, key, "left_semi")
+    taken = with_keys_in(stored_keys.toDF(key), rows, key)
     winners = first_per_key(checked.where(F.col("outcome").isNull()), [key], order)
     winners = winners.join(taken, key, "left_anti").select(*order, F.lit(ACCEPTED).alias("_won"))
 

@@ -14,8 +14,8 @@ from chargebook.operators.calls import CHARGE, PAYMENT, as_postings, of_kind
 from chargebook.operators.outcomes import ACCEPTED, accepted, flag_known, require_all_accepted
 from chargebook.operators.totals import with_member_totals
 from chargebook.plans import steps
-from chargebook.schemas import CONTACT_CALLS, MEMBER_CALLS, POSTING_CALLS, TOTAL
-from chargebook.sources.ledger import Draft, Ledger, read_table
+from chargebook.schemas import CALL_LOGS, POSTING_CALLS, TOTAL
+from chargebook.sources.ledger import Ledger, read_table
 
 
 def post_charges(
@@ -26,8 +26,8 @@ def post_charges(
     all_or_nothing: bool = False,
 ) -> DataFrame:
     """Store a batch of charges and raise balances; report each call's outcome."""
-    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
-    return _post_kind(draft, CHARGE, calls_dir or ledger_dir, all_or_nothing)
+    ledger = Ledger.open(spark, ledger_dir)
+    return _post_kind(ledger, CHARGE, calls_dir or ledger_dir, output_dir, all_or_nothing)
 
 
 def post_payments(
@@ -38,8 +38,8 @@ def post_payments(
     all_or_nothing: bool = False,
 ) -> DataFrame:
     """Store a batch of payments and lower balances; report each call's outcome."""
-    draft = Ledger.open(spark, ledger_dir).draft(output_dir)
-    return _post_kind(draft, PAYMENT, calls_dir or ledger_dir, all_or_nothing)
+    ledger = Ledger.open(spark, ledger_dir)
+    return _post_kind(ledger, PAYMENT, calls_dir or ledger_dir, output_dir, all_or_nothing)
 
 
 def apply_balances(spark: SparkSession, ledger_dir: str, calls_dir: str | None = None) -> DataFrame:
@@ -75,19 +75,13 @@ def replay_ledger_calls(
 ) -> DataFrame:
     """Apply enrolments, contact changes, charges and payments as if in call order, then audit.
 
-    The logs depend on each other only through when a member comes to exist. So enrolments go first,
-    and the other calls compare their `seq` with that of the member's enrolment. Reports every
-    member of the resulting ledger; the audit goes to `audit_messages`.
+    Reports every member of the resulting ledger; the audit goes to `audit_messages`.
     """
-    enrolments, contacts, postings = (
-        read_table(spark, calls_dir or ledger_dir, log)
-        for log in (MEMBER_CALLS, CONTACT_CALLS, POSTING_CALLS)
-    )
-    # Members change twice. With one patch allowed, they are rewritten in full only once.
-    draft = Ledger.open(spark, ledger_dir).draft(output_dir, max_patches=1)
-    steps.enrol_members(draft, enrolments)
-    steps.change_contacts(draft, contacts)
-    steps.post(draft, postings)
+    calls_dir = calls_dir or ledger_dir
+    enrolments, contacts, postings = (read_table(spark, calls_dir, log) for log in CALL_LOGS)
+    job = f"replaying {calls_dir}"
+    draft = Ledger.open(spark, ledger_dir).draft(output_dir, job, incremental=True)
+    steps.apply_calls(draft, enrolments, contacts, postings)
     steps.store_audit(draft)
     ledger = draft.publish()
 
@@ -106,7 +100,10 @@ def replay_ledger_calls(
     )
 
 
-def _post_kind(draft: Draft, kind: str, calls_dir: str, all_or_nothing: bool) -> DataFrame:
+def _post_kind(
+    ledger: Ledger, kind: str, calls_dir: str, output_dir: str | None, all_or_nothing: bool
+) -> DataFrame:
+    draft = ledger.draft(output_dir, f"posting {kind}s from {calls_dir}", incremental=True)
     calls = of_kind(read_table(draft.spark, calls_dir, POSTING_CALLS), kind)
     steps.post(draft, calls, [kind])
     outcomes = steps.outcomes_of(calls, draft.table(steps.POSTING_OUTCOMES))

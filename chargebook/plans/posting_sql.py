@@ -77,12 +77,12 @@ SELECT member_no, m.curr_balance::BIGINT AS opening_balance, count(seq) AS posti
 FROM members m JOIN posted_members p USING (member_no) LEFT JOIN accepted USING (member_no)
 GROUP BY member_no, m.curr_balance, p.curr_balance"""
 
-_MEMBER_BY_THEN = f"""{_STORED_MEMBER}
+MEMBER_BY_THEN = f"""{_STORED_MEMBER}
     UNION ALL SELECT 1 FROM enrolments
     WHERE outcome = 'accepted' AND member_no = posted.member_no AND seq <= posted.seq"""
 
 REPLAY_LEDGER_CALLS = f"""
-WITH {JUDGED_ENROLMENTS}, {VALID_CONTACT_CALLS}, {posted_ledger(member_exists=_MEMBER_BY_THEN)},
+WITH {JUDGED_ENROLMENTS}, {VALID_CONTACT_CALLS}, {posted_ledger(member_exists=MEMBER_BY_THEN)},
 everyone AS (
     SELECT member_no, NULL::BIGINT AS since, street, phone_no, curr_balance FROM posted_members
     UNION ALL

@@ -32,3 +32,18 @@ FROM ({getattr(overview_sql, name.upper())})"""
         ("region_summary", "region_no", "total_charges"),
     ]
 )
+
+VIEWS_FOLLOW_LEDGER = f"""
+WITH {posted_ledger()},
+installed AS ({REGISTER_VIEWS}),
+refreshed AS (
+    WITH members AS (FROM posted_members), charges AS (FROM all_charges),
+         payments AS (FROM all_payments)
+    {REGISTER_VIEWS}
+)
+SELECT 'installed' AS stage, * FROM installed
+UNION ALL SELECT 'posted', * FROM installed
+WHERE view_name IN ('denormalized_payment_info', 'member_balance')
+UNION ALL SELECT 'posted', * FROM refreshed
+WHERE view_name IN ('category_analysis', 'region_summary')
+UNION ALL SELECT 'refreshed', * FROM refreshed"""

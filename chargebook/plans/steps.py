@@ -15,13 +15,15 @@ from chargebook.operators.audit import audit_messages
 from chargebook.operators.balances import post_to_balances
 from chargebook.operators.billing import BillingRun, is_unbilled
 from chargebook.operators.calls import CHARGE, PAYMENT
-from chargebook.operators.contacts import latest_contacts, over_wide_calls
+from chargebook.operators.contacts import judge_contacts, latest_contacts, over_wide_calls
 from chargebook.operators.outcomes import accepted, rejected
+from chargebook.operators.probing import with_keys_in
 from chargebook.schemas import CHARGES, CONTACT_COLUMNS, PAYMENTS
 from chargebook.sources.ledger import Draft, Ledger
 from chargebook.sources.scratch import materialize, materialize_lookup
 
 MEMBER_OUTCOMES = "member_call_outcomes"
+CONTACT_OUTCOMES = "contact_call_outcomes"
 POSTING_OUTCOMES = "posting_call_outcomes"
 APPLIED_CONTACTS = "applied_contact_calls"
 
@@ -57,6 +59,13 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
     draft.upsert("rejected_contact_calls", over_wide_calls(calls), ["seq"])
 
 
+def record_contact_outcomes(draft: Draft, calls: DataFrame) -> None:
+    """Note for each contact call not seen before whether it was accepted, invalid or ignored."""
+    unseen = call_rules.unseen(calls, draft.get(CONTACT_OUTCOMES))
+    judged = judge_contacts(unseen, materialize_lookup(_member_keys(draft, unseen)))
+    draft.append(CONTACT_OUTCOMES, judged)
+
+
 def judge_postings(
     ledger: Ledger, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)
 ) -> DataFrame:
@@ -91,15 +100,36 @@ def store_postings(
 def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)) -> DataFrame:
     """Store the accepted calls, apply them to the balances in call order, and return them."""
     stored = store_postings(draft, calls, kinds)
-    posted = post_to_balances(_named_in(calls, draft.members), call_rules.as_postings(stored))
-    draft.update("members", materialize(posted.select("member_no", "curr_balance")), "member_no")
+    _change_balances(draft, stored)
     return stored
 
 
+def apply_calls(
+    draft: Draft,
+    enrolments: DataFrame,
+    contacts: DataFrame,
+    postings: DataFrame,
+    keep_balances: bool = False,
+) -> None:
+    """Apply the three logs as if their calls came one by one in the order of `seq`.
+
+    The logs depend on each other only through when a member comes to exist. So enrolments go first,
+    and the other calls compare their `seq` with that of the member's enrolment.
+    """
+    enrol_members(draft, enrolments, keep_balances)
+    change_contacts(draft, contacts)
+    stored = store_postings(draft, postings)
+    if keep_balances:
+        # A charge from before the enrolment is stored, but the opening balance comes after it.
+        dated = stored.join(materialize_lookup(_member_keys(draft, stored)), "member_no")
+        stored = materialize(dated.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq")))
+    _change_balances(draft, stored)
+
+
 def store_billing(draft: Draft, run: BillingRun) -> None:
     """Append the new statements and store the charges with their new statement numbers."""
     draft.append("statements", run.statements.drop("charge_count"))
-    draft.replace_where("charges", is_unbilled(), run.stamped)
+    draft.settle("charges", is_unbilled(), run.stamp)
     draft.replace("too_large_to_bill", run.too_large)
 
 
@@ -111,7 +141,12 @@ def store_audit(draft: Draft) -> None:
 
 def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
     """What the record says of these calls, whichever run judged them."""
-    return record.join(calls.select("seq").distinct(), "seq", "left_semi")
+    return with_keys_in(record, calls, "seq")
+
+
+def _change_balances(draft: Draft, stored: DataFrame) -> None:
+    posted = post_to_balances(_named_in(stored, draft.members), call_rules.as_postings(stored))
+    draft.update("members", materialize(posted.select("member_no", "curr_balance")), "member_no")
 
 
 def _member_keys(ledger: Ledger, calls: DataFrame) -> DataFrame:

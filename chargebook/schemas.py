@@ -33,6 +33,7 @@ class Padding(Enum):
     KEPT = auto()  # stored as far as they fit, as for names
     TRIMMED = auto()  # never stored, as for codes
     COUNTED = auto()  # stored, and a value that they make too wide is refused
+    VERBATIM = auto()  # all stored, even those that do not fit
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,16 @@ class Table:
     def allowing_nulls(self) -> Self:
         return replace(self, fields=tuple(replace(field, required=False) for field in self.fields))
 
+    def verbatim(self) -> Self:
+        """The declaration for reading a copy back: with all its spaces, and 64-bit balances."""
+
+        def unaltered(field: Field) -> Field:
+            if field.name == "curr_balance":
+                return replace(field, data_type=LongType())
+            return replace(field, padding=Padding.VERBATIM) if field.width else field
+
+        return replace(self, fields=tuple(map(unaltered, self.fields)))
+
     def reading_schema(self, stored: StructType) -> StructType:
         """Check the schema found in the files and return the one to read them with.
 
@@ -255,6 +266,8 @@ LEDGER_TABLES = (
     STATEMENTS,
 )
 
+DECLARED_TABLES = {table.name: table for table in (*LEDGER_TABLES, STATUSES)}
+
 FOREIGN_KEYS = (
     ForeignKey(CORPORATIONS, REGIONS, cascades=True),
     ForeignKey(PROVIDERS, REGIONS, cascades=True),
@@ -290,6 +303,8 @@ POSTING_CALLS = _table(
     ],
 )
 
+CALL_LOGS = (MEMBER_CALLS, CONTACT_CALLS, POSTING_CALLS)
+
 RAW_LINES = _table(
     "raw_lines",
     [

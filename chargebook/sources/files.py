@@ -1,9 +1,14 @@
 """The few file operations the library needs, on any file system that Hadoop can reach."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RENAMING_THREADS = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,6 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -60,3 +70,17 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     _, new_location = _locate(spark, new_path)
     if file_system.exists(new_location) or not file_system.rename(location, new_location):
         raise FileExistsError(new_path)
+
+
+def rename_all(spark: SparkSession, new_paths: Mapping[str, str]) -> None:
+    """Rename many files at once, since each rename mostly waits for the file system."""
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(partial(rename, spark), new_paths, new_paths.values()))
+
+
+def name_parts(spark: SparkSession, written: str, folder: str, stem: str, suffix: str) -> None:
+    """Move the files that Spark has just `written` to `<stem>-<number><suffix>`."""
+    parts = sorted(name for name in list_names(spark, written) if name.startswith("part-"))
+    create_folder(spark, folder)
+    moves = {f"{written}/{p}": f"{folder}/{stem}-{n:05}{suffix}" for n, p in enumerate(parts)}
+    rename_all(spark, moves)

@@ -11,30 +11,39 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from itertools import chain
+from functools import reduce
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargebook.functions.dates import month_of
-from chargebook.schemas import LEDGER_TABLES, STATUSES, SchemaError, Table
-from chargebook.session import apply_required_settings, side_by_side
+from chargebook.schemas import DECLARED_TABLES, SchemaError, Table
+from chargebook.session import apply_required_settings, rows_per_task, side_by_side
 from chargebook.sources import files, scratch
+from chargebook.sources.folders import MONTH_FOLDER, Layer, TableFolders, replaced
 
 logger = logging.getLogger(__name__)
 
-_DECLARED = {table.name: table for table in (*LEDGER_TABLES, STATUSES)}
-_MONTH_FOLDER = "in_month"
+# An incremental draft merges this many layers with equally many changes into one.
+_LAYERS_PER_MERGE = 4
+# A task can hold about this many bare keys in place of one row.
+_KEYS_PER_ROW = 20
+
+_publishing = threading.Lock()
+_followers: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
 class ConcurrentUpdateError(RuntimeError):
-    """Another job published to the same folder first. Run the job again."""
+    """Publishing would undo what another job published. Run the job on that job's result."""
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -49,18 +58,6 @@ def _checked_schema(spark: SparkSession, path: str, table: Table) -> StructType:
     return table.reading_schema(spark.read.parquet(path).schema)
 
 
-@dataclass(frozen=True)
-class _Folders:
-    """Where a table's rows are. A patch is a folder of keys to drop and one of rows to add."""
-
-    base: str
-    schema: dict[str, Any] | None = None
-    by_month_of: str | None = None
-    appended: Sequence[str] = ()
-    patches: Sequence[tuple[str, str]] = ()
-    patch_key: Sequence[str] = ()
-
-
 def _table_property(name: str) -> property:
     return property(lambda ledger: ledger.table(name))
 
@@ -75,7 +72,7 @@ class Ledger:
     spark: SparkSession
     folder: str
     version: int
-    _tables: dict[str, _Folders]
+    _tables: dict[str, TableFolders]
     notes: dict[str, Any]
 
     regions = _table_property("regions")
@@ -95,11 +92,11 @@ class Ledger:
         version = _newest_version(spark, folder) if version is None else version
         if version == 0:
             present = set(files.list_names(spark, folder))
-            names = [name for name in _DECLARED if f"{name}.parquet" in present]
-            tables = {name: _Folders(f"{folder}/{name}.parquet") for name in names}
+            names = [name for name in DECLARED_TABLES if f"{name}.parquet" in present]
+            tables = {name: TableFolders((f"{folder}/{name}.parquet",)) for name in names}
             return Ledger(spark, folder, 0, tables, {})
         listing = json.loads(files.read_text(spark, _version_file(folder, version)))
-        tables = {name: _Folders(**folders) for name, folders in listing["tables"].items()}
+        tables = {name: TableFolders.from_json(each) for name, each in listing["tables"].items()}
         return Ledger(spark, folder, version, tables, listing["notes"])
 
     @property
@@ -108,18 +105,17 @@ class Ledger:
 
     def folders(self, name: str) -> list[str]:
         """The paths that hold a table. They change whenever its rows do."""
-        stored = self._stored(name)
-        return list(dict.fromkeys([stored.base, *stored.appended, *chain(*stored.patches)]))
-
-    def written_folders(self) -> list[str]:
-        """All folders that jobs wrote here up to this version, including jobs that stopped."""
-        data = f"{self.folder}/data"
-        return [
-            f"{data}/{table}/{name}"
-            for table in files.list_names(self.spark, data)
-            for name in files.list_names(self.spark, f"{data}/{table}")
-            if int(name.partition("-")[0]) <= self.version
-        ]
+        return self._stored(name).paths
+
+    def written_folders(self, min_age_seconds: float = 0) -> list[str]:
+        """The folders of the jobs that began before this version, including jobs that stopped."""
+        data, found = f"{self.folder}/data", []
+        for table in files.list_names(self.spark, data):
+            for name in files.list_names(self.spark, f"{data}/{table}"):
+                version, written_at = map(int, name.split("-")[:2])
+                if version <= self.version and time.time() - written_at >= min_age_seconds:
+                    found.append(f"{data}/{table}/{name}")
+        return found
 
     def table(self, name: str, months: Sequence[date] | None = None) -> DataFrame:
         """The rows of a table.
@@ -127,50 +123,44 @@ class Ledger:
         `months` lets a table that is laid out by month skip the folders of other months. It does
         not replace a filter: rows stored in any other way are all returned.
         """
-        stored, reader = self._stored(name), self._reader(name)
-        rows = reader.parquet(stored.base)
-        if _MONTH_FOLDER in rows.columns:
-            rows = rows.where(F.col(_MONTH_FOLDER).isin(*months)) if months else rows
-            rows = rows.drop(_MONTH_FOLDER)
-        if stored.appended:
-            rows = rows.unionByName(reader.parquet(*stored.appended))
-        for keys, patch in stored.patches:
-            dropped = reader.parquet(keys).select(*stored.patch_key)
-            rows = _patched(rows, dropped, reader.parquet(patch))
-        return rows
+        return self._readable(name).rows(self.spark, months)
 
     def get(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if the ledger has no such table yet."""
         return self.table(name) if name in self._tables else None
 
-    def last_appended(self, name: str) -> DataFrame:
-        """The rows that the latest append added to a table, read without the rest of it."""
-        return self._reader(name).parquet(self._stored(name).appended[-1])
+    def rows_in(self, name: str, folder: str) -> DataFrame:
+        """The rows that one change wrote to a table, read without the rest of it."""
+        return self._readable(name).read(self.spark, folder)
 
-    def draft(self, output_dir: str | None = None, max_patches: int = 0) -> Draft:
+    def draft(
+        self, output_dir: str | None = None, job: str | None = None, incremental: bool = False
+    ) -> Draft:
         """Start a version that begins with this one's tables and is published to `output_dir`.
 
-        Without `output_dir` it goes to a new scratch folder. See `Draft.upsert` for `max_patches`.
+        Without `output_dir` it goes to a new scratch folder. In a folder other than this ledger's,
+        a draft may replace what an earlier one with the same `job` made of the same ledger.
+
+        An `incremental` draft never rewrites a table to change some of its rows. It adds layers, and
+        merges the newest ones now and then, so that their number grows only logarithmically.
         """
         folder = files.qualify(self.spark, str(output_dir or scratch.new_folder(self.spark)))
         follows = self.version if folder == self.folder else _newest_version(self.spark, folder)
+        job = f"{job} of {self.folder}" if job and folder != self.folder else None
         tables, notes = dict(self._tables), dict(self.notes)
-        return Draft(self.spark, folder, follows + 1, tables, notes, max_patches)
+        return Draft(self.spark, folder, follows + 1, tables, notes, self, job, incremental)
 
-    def _stored(self, name: str) -> _Folders:
+    def _stored(self, name: str) -> TableFolders:
         if name not in self._tables:
             raise SchemaError(f"No table {name} in {self.folder}")
-        return self._tables[name]
-
-    def _reader(self, name: str) -> DataFrameReader:
-        return self.spark.read.schema(self._schema(name))
-
-    def _schema(self, name: str) -> StructType:
-        stored = self._stored(name)
+        stored = self._tables[name]
         if stored.schema is None:
-            schema = _checked_schema(self.spark, stored.base, _DECLARED[name])
+            schema = _checked_schema(self.spark, stored.base[0], DECLARED_TABLES[name])
             stored = self._tables[name] = replace(stored, schema=schema.jsonValue())
-        return StructType.fromJson(stored.schema)
+        return stored
+
+    def _readable(self, name: str) -> TableFolders:
+        return self._stored(name)
 
 
 @dataclass(eq=False, repr=False)
@@ -181,7 +171,9 @@ class Draft(Ledger):
     side, so that small outputs do not leave the cluster idle.
     """
 
-    max_patches: int = 0
+    start: Ledger
+    job: str | None
+    incremental: bool
     _waiting: list[tuple[str, Callable[[], None]]] = field(default_factory=list)
 
     @staticmethod
@@ -190,74 +182,76 @@ class Draft(Ledger):
         folder = output_dir or scratch.new_folder(spark)
         return Ledger.open(spark, folder).draft(folder)
 
-    def table(self, name: str, months: Sequence[date] | None = None) -> DataFrame:
-        if any(waiting == name for waiting, _ in self._waiting):
-            self._run_writes()
-        return super().table(name, months)
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table. A table that is laid out by month stays so."""
-        layout = self._tables[name].by_month_of if name in self._tables else None
-        self._tables[name] = _Folders(self._write(name, rows, layout), _schema_of(rows), layout)
+    def replace(self, name: str, rows: DataFrame, is_derived: bool = False) -> None:
+        """Make `rows` the whole table. A table that is laid out by month or is derived stays so."""
+        old = self._tables.get(name, TableFolders(()))
+        base = (self._write(name, rows, old.by_month_of),)
+        is_derived = is_derived or old.is_derived
+        self._tables[name] = TableFolders(base, _schema_of(rows), old.by_month_of, is_derived)
 
     def lay_out_by_month(self, name: str, column: str) -> None:
         """Rewrite a table in one folder per calendar month of a time column."""
-        # Rebalancing gathers a small month into one file and splits a large one over many.
-        dated = self.table(name).withColumn(_MONTH_FOLDER, month_of(column))
+        rows = self.table(name)
         self._tables[name] = replace(self._tables[name], by_month_of=column)
-        self.replace(name, dated.hint("rebalance", _MONTH_FOLDER).drop(_MONTH_FOLDER))
+        self.replace(name, _gathered_by_month(rows, column))
 
-    def replace_where(self, name: str, condition: Column, rows: DataFrame) -> None:
-        """Put `rows` in place of the rows that meet a condition.
+    def settle(
+        self, name: str, is_open: Column, settled: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the open rows through a function that changes those it closes, and no others.
 
-        Only folders with such a row are rewritten. Their other rows go to a folder of their own, so
-        the next call with the same condition leaves them alone.
+        Only the folders or months in which a row is closed are rewritten. Without a monthly layout,
+        their open rows go to a folder of their own, so that the next call leaves the rest alone.
         """
-        table, stored, reader = self.table(name), self._stored(name), self._reader(name)
-        stays = ~condition.eqNullSafe(True)
-
-        def has_match(folder: str) -> bool:
-            return not reader.parquet(folder).where(condition).isEmpty()
-
-        if stored.patches or has_match(stored.base):
-            self.replace(name, table.where(stays))
-        elif touched := set(filter(has_match, stored.appended)):
-            untouched = [folder for folder in stored.appended if folder not in touched]
-            self._tables[name] = replace(stored, appended=untouched)
-            self.append(name, reader.parquet(*touched).where(stays))
-        self.append(name, rows)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows by column name and in the table's own types. Omitted columns become null."""
-        if name not in self._tables:
-            self.replace(name, rows)
+        stored, was_closed = self._readable(name), ~is_open.eqNullSafe(True)
+        if stored.patches:
+            self.replace(name, self.table(name))
+            stored = self._readable(name)
+        base = stored.base_folders(self.spark)
+        located = [
+            stored.read(self.spark, folder).withColumn("_folder", F.lit(folder))
+            for folder in (*base, *(layer.rows for layer in stored.appended))
+        ]
+        if not located:
+            return
+        closing = settled(reduce(DataFrame.unionByName, located).where(is_open)).where(was_closed)
+        touched = {row["_folder"] for row in closing.select("_folder").distinct().collect()}
+        if not touched:
             return
-        folder = self._write(name, _fit(rows, self._schema(name)))
-        stored = self._tables[name]
-        self._tables[name] = replace(stored, appended=[*stored.appended, folder])
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], groups: DataFrame | None = None
-    ) -> None:
-        """Add rows in place of the stored rows with the same key.
+        rows = stored.read(self.spark, *sorted(touched))
+        closed, changed = rows.where(was_closed), settled(rows.where(is_open))
+        appended = [layer for layer in stored.appended if layer.rows not in touched]
+        if stored.by_month_of:
+            closed = closed.unionByName(_gathered_by_month(changed, stored.by_month_of))
+        else:
+            appended.append(Layer(self._write(name, changed)))
+        base = [folder for folder in base if folder not in touched]
+        base.append(self._write(name, closed, stored.by_month_of))
+        self._tables[name] = replace(stored, base=tuple(base), appended=tuple(appended))
+
+    def append(self, name: str, rows: DataFrame) -> str:
+        """Add rows by column name and in the table's own types, and return their folder.
 
-        If many rows share a key, `groups` must list each of their keys once. Up to `max_patches`
-        upserts write their own rows only, and each adds an anti-join to reading the table. The next
-        one rewrites the table, which clears them.
+        Omitted columns become null.
         """
-        stored = self._tables.get(name)
-        if stored is None:
+        if name not in self._tables:
+            self.replace(name, rows)
+            return self._tables[name].base[0]
+        stored = self._stored(name)
+        earlier = self._merged(name, stored.appended)
+        folder = self._write(name, _fit(rows, StructType.fromJson(stored.schema)))
+        self._tables[name] = replace(stored, appended=(*earlier, Layer(folder)))
+        return folder
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add rows in place of the stored rows with the same key."""
+        if name not in self._tables:
             self.replace(name, rows)
         elif self._can_patch(name, key):
-            patch = self._write(name, rows)
-            keys = patch if groups is None else self._write(name, groups)
-            patches = [*stored.patches, (keys, patch)]
-            self._tables[name] = replace(
-                stored, schema=_schema_of(rows), patches=patches, patch_key=list(key)
-            )
+            self._patch(name, rows, key)
         else:
-            dropped = rows.select(*key) if groups is None else groups
-            self.replace(name, _patched(self.table(name), dropped, rows))
+            self.replace(name, replaced(self.table(name), rows.select(*key), rows))
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
         """Set the columns of materialized `changes`, nulls included, in the rows with their key."""
@@ -271,34 +265,116 @@ class Draft(Ledger):
             return rows.join(packed, key, how).withColumns(values).select(*rows.columns)
 
         if self._can_patch(name, [key]):
-            self.upsert(name, updated("inner"), [key])
+            self._patch(name, updated("inner"), [key])
         else:
             self.replace(name, updated("left"))
 
+    def replace_groups(
+        self, name: str, groups: DataFrame, rows: DataFrame, other_rows: Callable[[], DataFrame]
+    ) -> str:
+        """Put `rows` in place of all rows with a key in materialized `groups`; return their folder.
+
+        This is for a table too large to shuffle, so readers broadcast the replaced keys. When those
+        would become too many, the rest of the table is written anew from `other_rows`.
+        """
+        count = self._stored(name).replaced_groups + groups.count()
+        if count > _KEYS_PER_ROW * rows_per_task(self.spark):
+            self.replace(name, other_rows())
+            return self.append(name, rows)
+        folder = self._patch(name, rows, groups.columns, groups)
+        self._tables[name] = replace(self._tables[name], replaced_groups=max(count, 1))
+        return folder
+
     def publish(self) -> Ledger:
-        """Finish all writes, make them visible together and return the new version."""
+        """Finish all writes, make them visible together and return the new version.
+
+        What other jobs have published in the folder is kept. If one of them changed a table that
+        this draft changes too, and that is not derived, nothing is published.
+        """
         self._run_writes()
-        tables = {name: asdict(stored) for name, stored in self._tables.items()}
-        listing = json.dumps({"tables": tables, "notes": self.notes})
-        path = _version_file(self.folder, self.version)
-        try:
-            files.create_text(self.spark, path, listing)
-        except FileExistsError as error:
-            raise ConcurrentUpdateError(f"{path} was published by another job") from error
-        logger.info("Published version %d of %s", self.version, self.folder)
-        return Ledger(self.spark, self.folder, self.version, dict(self._tables), dict(self.notes))
+        with _publishing:
+            ledger = self._on_top_of(Ledger.open(self.spark, self.folder))
+            tables = {name: asdict(stored) for name, stored in ledger._tables.items()}
+            listing = json.dumps({"tables": tables, "notes": ledger.notes})
+            path = _version_file(self.folder, ledger.version)
+            try:
+                files.create_text(self.spark, path, listing)
+            except FileExistsError as error:
+                raise ConcurrentUpdateError(f"{path} was published by another job") from error
+            logger.info("Published version %d of %s", ledger.version, self.folder)
+            for session, (folder, react) in list(_followers.items()):
+                if folder == self.folder and session.sparkContext is self.spark.sparkContext:
+                    react(replace(ledger, spark=session))
+        return ledger
+
+    def _on_top_of(self, newest: Ledger) -> Ledger:
+        before = self.start._tables
+        ours = {n: t for n, t in self._tables.items() if t != before.get(n)}
+        theirs = {n: t for n, t in newest._tables.items() if self._is_another_jobs(n, t)}
+        if clashes := sorted(n for n in ours.keys() & theirs.keys() if not ours[n].is_derived):
+            raise ConcurrentUpdateError(f"Another job has changed {clashes} in {self.folder}")
+        signed = {name: replace(stored, written_by=self.job) for name, stored in ours.items()}
+        noted = {key: note for key, note in self.notes.items() if note != self.start.notes.get(key)}
+        tables, notes = self._tables | theirs | signed, self.notes | newest.notes | noted
+        return Ledger(self.spark, self.folder, newest.version + 1, tables, notes)
+
+    def _is_another_jobs(self, name: str, published: TableFolders) -> bool:
+        """Whether a published table holds changes that this draft neither started from nor redoes."""
+        if published == self.start._tables.get(name) or self.job and published.written_by == self.job:
+            return False
+        if self.start.folder == self.folder or name not in self._tables:
+            return True
+        own = f"{self.folder}/data/", f"{self.folder}/{name}.parquet"
+        return any(path.startswith(own) for path in published.paths)
 
     def _can_patch(self, name: str, key: Sequence[str]) -> bool:
         stored = self._tables[name]
-        same_key = not stored.patches or list(stored.patch_key) == list(key)
-        return same_key and len(stored.patches) < self.max_patches
+        return self.incremental and (not stored.patches or stored.patch_key == tuple(key))
+
+    def _patch(
+        self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
+    ) -> str:
+        stored = self._stored(name)
+        earlier, folder = self._merged(name, stored.patches), self._write(name, rows)
+        patches = (*earlier, Layer(folder, folder if keys is None else self._write(name, keys)))
+        self._tables[name] = replace(
+            stored, schema=_schema_of(rows), patches=patches, patch_key=tuple(key)
+        )
+        return folder
+
+    def _merged(self, name: str, layers: tuple[Layer, ...]) -> tuple[Layer, ...]:
+        """The layers, with the newest merged the way a counter carries its digits."""
+        count = changes = 0
+        while self.incremental:
+            taken = _LAYERS_PER_MERGE - (count > 0)
+            equals = [layer.changes for layer in layers[::-1][count : count + taken]]
+            if len(equals) < taken or set(equals) != {changes or 1}:
+                break
+            count, changes = count + taken, changes + sum(equals)
+        if not count:
+            return layers
+
+        stored, newest = self._readable(name), layers[-count:]
+        if newest[0].keys is None:
+            rows = stored.read(self.spark, *[layer.rows for layer in newest])
+            return (*layers[:-count], Layer(self._write(name, rows), None, changes))
+        rows = stored.patched(stored.read(self.spark, newest[0].rows), newest[1:])
+        keys = folder = self._write(name, rows)
+        if stored.replaced_groups:
+            keys = self._write(name, stored.patched_keys(self.spark, newest).distinct())
+        return (*layers[:-count], Layer(folder, keys, changes))
+
+    def _readable(self, name: str) -> TableFolders:
+        if any(waiting == name for waiting, _ in self._waiting):
+            self._run_writes()
+        return self._stored(name)
 
     def _write(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> str:
-        folder = f"{self.folder}/data/{name}/{self.version:010}-{uuid4().hex}"
+        folder = f"{self.folder}/data/{name}/{self.version:010}-{int(time.time())}-{uuid4().hex}"
         writer = rows.write
         if by_month_of:
-            dated = rows.withColumn(_MONTH_FOLDER, month_of(by_month_of))
-            writer = dated.write.partitionBy(_MONTH_FOLDER)
+            dated = rows.withColumn(MONTH_FOLDER, month_of(by_month_of))
+            writer = dated.write.partitionBy(MONTH_FOLDER)
         self._waiting.append((name, lambda: writer.parquet(folder)))
         return folder
 
@@ -314,14 +390,27 @@ def publish_table(name: str, rows: DataFrame, output_dir: str | None) -> DataFra
     return draft.publish().table(name)
 
 
+def follow(spark: SparkSession, folder: str, react: Callable[[Ledger], None]) -> None:
+    """Call `react` with each version that this application publishes in a folder from now on.
+
+    A session follows one folder at a time.
+    """
+    _followers[spark] = files.qualify(spark, str(folder)), react
+
+
 def _version_file(folder: str, version: int) -> str:
     return f"{folder}/_versions/{version:010}.json"
 
 
 def _newest_version(spark: SparkSession, folder: str) -> int:
-    names = files.list_names(spark, f"{folder}/_versions")
-    numbers = [name.removesuffix(".json") for name in names]
-    return max((int(number) for number in numbers if number.isdigit()), default=0)
+    """Versions have no gaps, so a few probes find the newest, however many a stream has left."""
+    newest, step = 0, 1
+    while files.exists(spark, _version_file(folder, newest + step)):
+        newest, step = newest + step, 2 * step
+    while step := step // 2:
+        if files.exists(spark, _version_file(folder, newest + step)):
+            newest += step
+    return newest
 
 
 def _schema_of(rows: DataFrame) -> dict[str, Any]:
@@ -336,6 +425,7 @@ def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns(omitted).to(schema)
 
 
-def _patched(rows: DataFrame, dropped_keys: DataFrame, added: DataFrame) -> DataFrame:
-    untouched = rows.join(dropped_keys, dropped_keys.columns, "left_anti")
-    return untouched.select(*rows.columns).unionByName(added)
+def _gathered_by_month(rows: DataFrame, column: str) -> DataFrame:
+    """Rebalancing gathers a small month into one file and splits a large one over many."""
+    dated = rows.withColumn(MONTH_FOLDER, month_of(column))
+    return dated.hint("rebalance", MONTH_FOLDER).drop(MONTH_FOLDER)
