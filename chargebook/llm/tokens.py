@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -15,16 +16,21 @@ from chargebook.llm.workers import as_strings, chunks, ship_library
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_SPLIT_BYTES = 2**23
-_REMEMBERED_WORDS = 2**20
-_PROBE = "  It's\tone,  two\r\n3 4\x0b. .\x0cÉté ́a 'll\n\n"
+# These two bound a worker's memory: the text split at once, and the words whose ids it keeps.
+_SPLIT_BYTES = 2**22
+_REMEMBERED_WORDS = 750_000
+
+_WORDS_PER_LINE = 100
+_MARK = "\x01"
+_CLOSING_PUNCTUATION = "([A-Za-zß-öø-ÿ])([.,;:!?]+)$"
+_PROBE = "  It's\tone,  two?!\r\n3 4\x0b. .\x0cÉté. \u0301a 'll\n\n"
 
 
 class Encoder:
     """Encodes whole texts, whatever truncation or padding the vocabulary file asks for.
 
-    If the tokenizer drops white space and encodes each word on its own, a word is encoded only the
-    first time that it occurs. The ids are the same, and most words of a corpus are not new.
+    If the tokenizer drops white space and encodes words and punctuation apart, a word is encoded
+    only the first time that it occurs. The ids are the same, and most words are not new.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,12 +41,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words = pa.array([""], pa.large_string())
         self._word_ids = self._encode_directly(self._words)
-        whole, words = (self._encode_directly(pa.array(p)) for p in ([_PROBE], _PROBE.split()))
-        self._goes_by_word = whole.flatten() == words.flatten()
+        probe = pa.array([_PROBE])
+        self._goes_by_word = self._encode_by_word(probe) == self._encode_directly(probe)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encode = self._encode_by_word if self._goes_by_word else self._encode_directly
-        return pa.concat_arrays([encode(texts[chunk]) for chunk in chunks(texts, _SPLIT_BYTES)])
+        parts = []
+        for chunk in chunks(texts, _SPLIT_BYTES):
+            parts.append(encode(texts[chunk]))
+            # Arrow keeps what it has freed, and a worker outlives its task.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
     def _encode_directly(self, texts: pa.Array) -> pa.ListArray:
         def ids(strings: list[str]) -> pa.ListArray:
@@ -51,15 +62,33 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = words.flatten().dictionary_encode()
+        spaced = pc.replace_substring_regex(coded.dictionary, _CLOSING_PUNCTUATION, r"\1 \2")
+        parts = pc.split_pattern(spaced, " ")
+        return _joined(words, _joined(parts, self._recall(parts.flatten())).take(coded.indices))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         # Frequent words turn up early, so those seen first are the ones worth remembering.
         known = min(len(self._words), _REMEMBERED_WORDS)
-        coded = pa.concat_arrays([self._words[:known], words.flatten()]).dictionary_encode()
+        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
         new_words = coded.dictionary[known:]
-        new_ids = [self._encode_directly(new_words)] if len(new_words) else []
+        new_ids = [self._encode_words(new_words)] if len(new_words) else []
         self._word_ids = pa.concat_arrays([self._word_ids[:known], *new_ids])
         self._words = coded.dictionary
-        by_word = self._word_ids.take(coded.indices[known:])
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        return self._word_ids.take(coded.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in long lines, which is faster, and cut the ids at a mark after each word."""
+        marked = pc.binary_join_element_wise(words.cast(pa.string()), _MARK, " ")
+        bounds = [*range(0, len(words), _WORDS_PER_LINE), len(words)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")
+        ids = self._encode_directly(lines).flatten().to_numpy()
+        mark = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(ends) != len(words):
+            return self._encode_directly(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
 
 def token_ids(spark: SparkSession, text: Column | str, vocabulary: str | None = None) -> Column:
@@ -91,6 +120,10 @@ def _from_ids(
     return F.arrow_udf(tokenize, result_type)
 
 
+def _joined(parts: pa.ListArray, ids_of_each: pa.ListArray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(ids_of_each.offsets.take(parts.offsets), ids_of_each.values)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
