@@ -85,7 +85,8 @@ class TextNetwork:
         rows, extents = _laid_out(words)
         responses = self._responses(self._vectors(rows))
         strongest = np.maximum.reduceat(responses, extents.ravel(), axis=1)[:, ::2].T
-        return logistic(self._activations(strongest) @ self.weights + self.bias)
+        # Unlike a matrix product, this adds in the same order wherever a text stands in its batch.
+        return logistic(sum((self._activations(strongest) * self.weights).T, self.bias))
 
     def gradients(
         self, words: Ragged, labels: np.ndarray
