@@ -1,13 +1,15 @@
 """The approximate reports against exact figures from DuckDB."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargebook import Ledger
 from chargebook.reports import estimates
-from tests.compare import connect, rows_of
+from tests.compare import connect, plan_of, rows_of
+from tests.conditions import configured
 from tests.ledgers import records, write_tables
 
 
@@ -102,6 +104,29 @@ def test_charge_quantiles(spark, ledger):
             assert first <= last and first - slack <= quantile * count <= last + slack
 
 
+def test_quantiles_of_amounts_with_nineteen_digits(spark, tmp_path):
+    largest, step = Decimal("999999999999999.9999"), Decimal("0.0001")
+    charges = [(n, 1, largest - n * step) for n in range(100)] + [(100, 2, -largest)]
+    ledger = write_tables(
+        tmp_path,
+        categories=records("category_no", 1, 2),
+        charges=records("charge_no category_no charge_amt", *charges),
+    )
+    assert rows_of(estimates.approx_charge_quantiles(spark, ledger)) == [
+        (1, 100, *[largest - below * step for below in (99, 50, 10, 1, 0)]),
+        (2, 1, *[-largest] * 5),
+    ]
+
+
+@pytest.mark.parametrize("groups", [1024, 2])
+def test_sketches_of_many_tasks_are_merged_in_two_levels(spark, crowded_ledger, monkeypatch, groups):
+    monkeypatch.setattr(estimates, "_MERGE_GROUPS", groups)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        assert plan_of(estimates.approx_busiest_providers(spark, crowded_ledger)).count(") Exchange") == 2
+        test_busiest_providers(spark, crowded_ledger)
+        test_charge_quantiles(spark, crowded_ledger)
+
+
 def test_busiest_providers(spark, ledger):
     sql = "SELECT provider_no, count(*) FROM charges WHERE provider_no IS NOT NULL GROUP BY ALL"
     counts = dict(exact(ledger, sql))

@@ -5,8 +5,11 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from chargebook import Ledger
+from chargebook.functions.dates import midnight
+from chargebook.models.fitting import fit_regression
 from chargebook.models.late_payment import predict_late_payment, score_new_statements
 from chargebook.models.member_value import predict_member_value, score_new_members
 from chargebook.models.payment_volume import forecast_daily_payments
@@ -179,6 +182,32 @@ def test_suggestions_follow_similar_members_and_stop_when_none_is_left(spark, tm
     assert rows_of(suggestions) == [(1, 1, 3, False), (1, 2, 2, True), (2, 1, 2, False)]
 
 
+def test_the_rarest_of_many_traits_moves_a_prediction(spark):
+    rows = [([f"tier={n}"], 1.0) for n in range(299) for _ in range(3)] + [(["tier=rare"], 9.0)]
+    examples = spark.createDataFrame(rows, "traits array<string>, label double")
+    model = fit_regression(examples, [], LinearRegression(regParam=1e-4))
+    predicted = dict(rows_of(model.transform(examples), "label", "prediction"))
+    assert predicted == pytest.approx({1: 1, 9: 9}, abs=0.1)
+
+
+def test_promotions_work_with_thousands_of_categories(spark, tmp_path):
+    uses = [(member, category) for member in range(2000) for category in (member, *[member % 5] * 3)]
+    ledger = write_tables(
+        tmp_path,
+        categories=records("category_no", *range(2000)),
+        members=records("member_no", *range(2000)),
+        charges=records("charge_no member_no category_no", *[(n, *u) for n, u in enumerate(uses)]),
+    )
+    draft = Ledger.open(spark, ledger).draft(ledger)
+    draft.replace("charges", draft.charges.withColumn("charge_dt", midnight(date(2023, 1, 1))))
+    draft.publish()
+    segments = set(rows_of(segment_members(spark, ledger), "top_category_no", "segment"))
+    assert len(segments) == len({segment for _, segment in segments}) == 5
+    suggestions = rows_of(recommend_categories(spark, ledger), "member_no", "category_no")
+    assert len(set(suggestions)) == 4000
+    assert all(category % 5 == member % 5 and category != member for member, category in suggestions)
+
+
 def test_inflated_charges_score_highest(spark, sample_ledger, tmp_path):
     tables = read_tables(sample_ledger)
     # Made-up slips of the decimal point, planted in ordinary charges.
@@ -212,6 +241,17 @@ def test_a_supplied_factor_is_recovered(spark, tmp_path):
     assert tuple(found)[1:] == pytest.approx((30, 1.0, 0.5, 1.0, 0.5))
 
 
+def test_a_stray_date_adds_one_light_month_to_the_factors(spark, sample_ledger, tmp_path):
+    tables = read_tables(sample_ledger)
+    tables["payments"] += records("payment_no payment_amt payment_dt", (-1, 10, "1970-01-01"))
+    usual, strayed = (
+        payment_external_factors(spark, folder).where("factor = 'weekend'").first()
+        for folder in (sample_ledger, write_tables(tmp_path, **tables))
+    )
+    assert 31 <= strayed.day_count - usual.day_count < 62
+    assert strayed.count_correlation == pytest.approx(usual.count_correlation, abs=0.02)
+
+
 @pytest.mark.parametrize("fixture", ["awkward_ledger", "empty_ledger"])
 def test_models_cope_with_odd_ledgers(spark, request, fixture):
     ledger = request.getfixturevalue(fixture)

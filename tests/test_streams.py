@@ -2,7 +2,6 @@
 
 import os
 from datetime import date, datetime
-from unittest import mock
 
 import pytest
 
@@ -11,47 +10,15 @@ from chargebook.operators.outcomes import NO_MEMBER
 from chargebook.plans import membership_sql, posting_sql
 from chargebook.plans.membership import current_contacts
 from chargebook.reports import overview_sql
-from chargebook.schemas import CHARGES, CONTACT_CALLS, POSTING_CALLS
+from chargebook.schemas import CHARGES, CONTACT_CALLS, MEMBER_CALLS, POSTING_CALLS
 from chargebook.session import BYTES_PER_BATCH
-from chargebook.sources.ledger import Draft
 from chargebook.streaming import calls, exports, views
 from tests.compare import assert_matches_sql, rows_of
 from tests.conditions import configured, stopped_before_publishing, wait_until
+from tests.feeds import Feed
 from tests.ledgers import read_tables, records, write_rows
 
 
-class Feed:
-    """A landing folder and a stream that reads it."""
-
-    def __init__(self, spark, stream, table, ledger, folder):
-        self.spark, self.stream, self.table, self.ledger = spark, stream, table, ledger
-        self.landing, self.output = folder / "landing", str(folder / "output")
-        self.deliveries = 0
-
-    def deliver(self, rows):
-        self.deliveries += 1
-        unfinished = self.landing / f"_{self.deliveries}.parquet"
-        write_rows(unfinished, self.table, rows)
-        unfinished.rename(self.landing / f"{self.deliveries}.parquet")
-        return self
-
-    def run(self):
-        self.stream(self.spark, str(self.landing), self.ledger, self.output).awaitTermination()
-        return Ledger.open(self.spark, self.output)
-
-    def run_but_lose_progress(self):
-        """Publish a batch and stop before Spark notes it, so that the next run repeats it."""
-        publish = Draft.publish
-
-        def publish_and_stop(draft):
-            publish(draft)
-            raise InterruptedError("stopped by the test")
-
-        with mock.patch.object(Draft, "publish", publish_and_stop):
-            with pytest.raises(Exception, match="stopped by the test"):
-                self.run()
-
-
 def test_the_guard_tags_every_delivered_payment_once(spark, hand_worked_ledger, tmp_path):
     feed = Feed(spark, calls.guard_payments, POSTING_CALLS, hand_worked_ledger, tmp_path)
     feed.deliver(records("seq kind member_no", (1, "payment", 1), (2, "charge", 1))).run()
@@ -99,6 +66,33 @@ def test_a_charge_number_is_stored_once_across_batches(spark, hand_worked_ledger
     assert rows_of(ledger.members) == rows_of(Ledger.open(spark, hand_worked_ledger).members)
 
 
+def test_an_account_is_opened_charged_and_paid_off_live(spark, hand_worked_ledger, tmp_path, output):
+    def run(number, deliveries):
+        for log, rows in deliveries.items():
+            write_rows(landing / log.name / f"{number}.parquet", log, rows)
+        folders = str(landing), hand_worked_ledger, output
+        calls.keep_ledger(spark, *folders, keep_balances=True).awaitTermination()
+
+    def postings(*rows):
+        columns = "seq kind entry_no member_no amount provider_no category_no"
+        return records(columns, *[(*row, "2000.37", 1, 1) for row in rows])
+
+    landing = tmp_path / "landing"
+    first_day = {
+        MEMBER_CALLS: records("seq member_no corp_no region_no curr_balance", (4, 50, 1, 1, 0)),
+        CONTACT_CALLS: records("seq member_no street", (3, 50, "Too early"), (5, 50, "New")),
+        POSTING_CALLS: postings((1, "charge", 7, 50), (2, "payment", 7, 50), (6, "charge", 8, 50)),
+    }
+    run(1, first_day)
+    run(2, first_day | {POSTING_CALLS: postings((7, "payment", 7, 50), (8, "payment", 7, 51))})
+    assert rows_of(calls.call_outcomes(Ledger.open(spark, output))) == [
+        *[("charge", 1, 50, "accepted", 0, "New"), ("charge", 6, 50, "accepted", 0, "New")],
+        *[("contact", 3, 50, "ignored", 0, "New"), ("contact", 5, 50, "accepted", 0, "New")],
+        *[("member", 4, 50, "accepted", 0, "New"), ("payment", 2, 50, NO_MEMBER, 0, "New")],
+        *[("payment", 7, 50, "accepted", 0, "New"), ("payment", 8, 51, NO_MEMBER, None, None)],
+    ]
+
+
 def test_contacts_may_arrive_newest_first(spark, awkward_ledger, tmp_path):
     log = sorted(read_tables(awkward_ledger)["contact_calls"], key=lambda call: -call["seq"])
     feed = Feed(spark, calls.keep_contacts, CONTACT_CALLS, awkward_ledger, tmp_path)
@@ -168,12 +162,13 @@ def test_with_an_interval_a_stream_keeps_watching(spark, hand_worked_ledger, tmp
     assert rows_of(months, "charge_count") == [(2,)]
 
 
-def test_a_stream_refuses_to_run_behind_what_it_has_published(spark, hand_worked_ledger, tmp_path):
+@pytest.mark.parametrize("batch", [7, -1], ids=["ahead", "behind"])
+def test_a_stream_refuses_a_ledger_at_another_batch(spark, hand_worked_ledger, tmp_path, batch):
     feed = Feed(spark, views.keep_member_months, CHARGES, hand_worked_ledger, tmp_path)
     draft = feed.deliver([]).run().draft(feed.output)
-    draft.notes.update(dict.fromkeys(draft.notes, 7))
+    draft.notes.update(dict.fromkeys(draft.notes, batch))
     draft.publish()
-    with pytest.raises(Exception, match="is at batch 1, but 7 is published"):
+    with pytest.raises(Exception, match=f"is at batch 1, but {batch} is published"):
         feed.deliver([]).run()
 
 

@@ -1,6 +1,8 @@
 """The wide table, the views and the audit against figures worked out on paper."""
 
+import re
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
 
@@ -8,11 +10,13 @@ from chargebook import Ledger
 from chargebook.operators.wide import wide_rows
 from chargebook.plans import refresh
 from chargebook.plans.maintenance import replace_charges_by_month
+from chargebook.plans.posting import post_charges
 from chargebook.plans.refresh import WIDE_TABLE
 from chargebook.plans.statements import generate_statements
 from chargebook.reports import audits, overview
 from chargebook.session import ROWS_PER_TASK
-from tests.compare import rows_of
+from chargebook.sources import ledger as storage
+from tests.compare import plan_of, rows_of
 from tests.conditions import configured, stopped_before_publishing
 from tests.ledgers import records, write_tables
 
@@ -75,6 +79,32 @@ def test_registering_again_replaces_the_views(spark, hand_worked_ledger):
     assert rows_of(october) == [(1, 1), (3, 2)]
 
 
+def test_views_show_postings_at_once_and_the_wide_table_after_a_refresh(
+    spark, hand_worked_ledger, tmp_path
+):
+    sql = """SELECT (SELECT sum(charge_count) FROM category_analysis) AS charges,
+                    (SELECT count(*) FROM member_balance) AS members"""
+    folder = hand_worked_ledger
+    for _ in range(2):
+        refresh.register_views(spark, folder, output_dir=folder)
+    assert len(Ledger.open(spark, folder).written_folders()) == 1
+
+    columns = "seq kind entry_no member_no provider_no category_no entry_dt"
+    charge = records(columns, (1, "charge", 7, 4, 1, 3, "2024-11-09"))
+    post_charges(spark, folder, write_tables(tmp_path / "calls", posting_calls=charge), folder)
+    assert rows_of(spark.sql(sql)) == [(7, 2)]
+    assert rows_of(refresh.query_views(spark.newSession(), folder, sql)) == [(7, 2)]
+    refresh.refresh_denormalized(spark, folder, folder)
+    assert rows_of(spark.sql(sql)) == [(7, 3)]
+
+
+def test_only_a_query_of_the_wide_table_computes_it(spark, hand_worked_ledger):
+    with mock.patch.object(refresh, "wide_rows", wraps=wide_rows) as computed:
+        assert refresh.query_views(spark, hand_worked_ledger, "TABLE regions").count() == 3
+        assert not computed.called
+        assert refresh.query_views(spark, hand_worked_ledger, f"TABLE {WIDE_TABLE}").count() == 15
+
+
 def test_a_stopped_refresh_leaves_the_previous_table(spark, hand_worked_ledger):
     folder = hand_worked_ledger
     refresh.refresh_denormalized(spark, folder, folder)
@@ -103,3 +133,19 @@ def test_an_incremental_refresh_equals_a_rebuild_even_from_a_stale_table(
     assert refresh.refresh_denormalized_incremental(spark, folder, calls, folder).isEmpty()
     ledger = Ledger.open(spark, folder)
     assert rows_of(ledger.table(WIDE_TABLE)) == rows_of(wide_rows(ledger))
+
+
+@pytest.mark.parametrize("keys_per_row", [20, 0], ids=["few members", "too many to broadcast"])
+def test_an_incremental_refresh_reads_its_own_rows_and_makes_no_reader_shuffle(
+    spark, as_on_a_cluster, hand_worked_ledger, tmp_path, output, monkeypatch, keys_per_row
+):
+    monkeypatch.setattr(storage, "_KEYS_PER_ROW", keys_per_row)
+    payment = records("seq kind entry_no member_no amount", (1, "payment", 9, 2, 1))
+    calls = write_tables(tmp_path / "calls", posting_calls=payment)
+    report = refresh.refresh_denormalized_incremental(spark, hand_worked_ledger, calls, output)
+    scanned = [path for path in report.inputFiles() if WIDE_TABLE in path]
+    assert rows_of(spark.read.parquet(*scanned), "member_no") == [(2,)]
+
+    ledger = Ledger.open(spark, output)
+    assert not re.search(r"\bExchange", plan_of(ledger.table(WIDE_TABLE)))
+    assert rows_of(ledger.table(WIDE_TABLE)) == rows_of(wide_rows(ledger))
