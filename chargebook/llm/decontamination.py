@@ -5,17 +5,18 @@ As in Zhu and others, "LSH Ensemble" (2016), items are therefore partitioned by
 partition gets its own search settings. A document is cut into blocks of as many shingles as the
 partition's largest item may have, and every block is sketched.
 
-Take an item of q shingles, s of them anywhere in a document, and blocks of w shingles. Each of the s
-has a chance of at least 1 / (q + w - 1) to be the minimum of both the item and its own block, and
-these events exclude each other. One hash function thus finds the pair with a chance of at least
-s / (q + w - 1), whatever the document's length, and a partition uses as many as it takes to make a
-miss rare. Every pair found is then measured exactly, on words and not on hashes.
+Take an item of q shingles, s of them anywhere in a document, and blocks of w shingles. Each of the
+s has a chance of at least 1 / (q + w - 1) to be the minimum of both the item and its own block, and
+these events exclude each other. One hash function thus finds the pair with a chance of at least s /
+(q + w - 1), whatever the document's length, and a partition uses as many as it takes to make a miss
+rare. Every pair found is then measured exactly, on words and not on hashes.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,21 +24,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from chargebook.llm.corpus import identity, read_documents, read_table, text_hash
+from chargebook.llm.corpus import read_documents, read_table
 from chargebook.llm.hashing import Ragged, buckets, mix, ranges, shingles, word_hashes
 from chargebook.llm.workers import as_strings, text_function
 from chargebook.operators.ordered import OrderedGroups
-from chargebook.sources.scratch import materialize, materialize_lookup
-
-SHINGLE_WORDS = 5
-MIN_CONTAINMENT = 0.8
+from chargebook.sources.scratch import materialize, store
 
 _WORD = re.compile(r"[^\W_]+")
 _SMALLEST_BLOCK = 16
 _MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "shared_shingles", "item_shingles")])
 
 
+@dataclass(frozen=True)
+class SearchSettings:
+    """A document contains an item if it has `min_containment` of the item's distinct shingles.
+
+    No pair is reported wrongly, and a true pair is missed with a chance below `miss_chance`.
+    Documents are never shuffled: the items are broadcast in parts of `index_bytes` of text, plus
+    one item, and the documents are read once for each part.
+    """
+
+    shingle_words: int = 5
+    min_containment: float = 0.8
+    miss_chance: float = 1e-6
+    index_bytes: int = 2**24
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_containment <= 1 and 0 < self.miss_chance < 1):
+            raise ValueError("min_containment and miss_chance must lie between 0 and 1")
+
+    def hash_functions(self, item_size: int, block_size: int) -> int:
+        hit_chance = max(1, self.min_containment * item_size) / (item_size + block_size - 1)
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-hit_chance))
+
+
 def shingle_set(text: str, width: int) -> set[tuple[str, ...]]:
     """Every `width` consecutive runs of letters and digits, in lower case, or all if fewer."""
     words = _WORD.findall(text.lower())
@@ -54,24 +76,21 @@ class ItemIndex:
 
     item_ids: list[int | None]
     texts: list[str]
-    shingle_words: int
-    min_containment: float
+    settings: SearchSettings
     functions: dict[int, int]
     keys: np.ndarray
     items: np.ndarray
     maybe_key: np.ndarray
 
     @staticmethod
-    def of(items: pa.Table, width: int, min_containment: float, miss_chance: float) -> ItemIndex:
-        texts = as_strings(items["text"].combine_chunks())
+    def of(items: pa.Table, settings: SearchSettings) -> ItemIndex:
+        texts, width = as_strings(items["text"].combine_chunks()), settings.shingle_words
         sizes = np.array([len(shingle_set(text, width)) for text in texts], np.int64)
         block_sizes = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_BLOCK))).astype(np.int64)
         functions, keys, owners = {}, [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
         for block_size in np.unique(block_sizes[sizes > 0]).tolist():
             members = np.flatnonzero((block_sizes == block_size) & (sizes > 0)).astype(np.int32)
-            smallest = sizes[members].min()
-            hit_chance = max(1, min_containment * smallest) / (smallest + block_size - 1)
-            functions[block_size] = math.ceil(math.log(miss_chance) / math.log1p(-hit_chance))
+            functions[block_size] = settings.hash_functions(sizes[members].min(), block_size)
             hashed = shingles(word_hashes([texts[member] for member in members]), width)
             for multiplier in _multipliers(functions[block_size]):
                 minima = np.minimum.reduceat(hashed.values * multiplier, hashed.bounds[:-1])
@@ -82,11 +101,11 @@ class ItemIndex:
         maybe_key = np.zeros(2**bits, bool)
         maybe_key[buckets(keys, bits)] = True
         lookup = functions, keys[order], owners[order], maybe_key
-        return ItemIndex(items["item_id"].to_pylist(), texts, width, min_containment, *lookup)
+        return ItemIndex(items["item_id"].to_pylist(), texts, settings, *lookup)
 
     def search(self, texts: list[str]) -> pa.ListArray:
         """For each text, the items that it contains, with their shared and total shingles."""
-        hits = self._keys_hit(shingles(word_hashes(texts), self.shingle_words))
+        hits = self._keys_hit(shingles(word_hashes(texts), self.settings.shingle_words))
         found = [self._verify(text, keys) if keys else [] for text, keys in zip(texts, hits)]
         return pa.array(found, pa.list_(_MATCH))
 
@@ -114,73 +133,65 @@ class ItemIndex:
     def _verify(self, text: str, keys: set[int]) -> list[tuple[int | None, int, int]]:
         wanted = np.fromiter(keys, np.uint64)
         firsts, ends = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
-        in_text, matches = shingle_set(text, self.shingle_words), []
+        in_text, matches = shingle_set(text, self.settings.shingle_words), []
         for item in np.unique(self.items[ranges(firsts, ends - firsts)]):
-            in_item = shingle_set(self.texts[item], self.shingle_words)
+            in_item = shingle_set(self.texts[item], self.settings.shingle_words)
             shared = len(in_item & in_text)
-            if shared / len(in_item) >= self.min_containment:
+            if shared / len(in_item) >= self.settings.min_containment:
                 matches.append((self.item_ids[item], shared, len(in_item)))
         return matches
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    min_containment: float = MIN_CONTAINMENT,
-    miss_chance: float = 1e-6,
-    index_bytes: int = 2**24,
+    docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """One row for each row of `docs` and each item (`item_id`, `text`) that it contains.
 
-    The columns are `doc_id`, `item_id`, `shared_shingles`, `item_shingles`, their ratio
-    `containment`, which is at least `min_containment`, and `text_hash`. No pair is reported wrongly,
-    and a true pair is missed with a chance below `miss_chance`.
-
-    Case and punctuation are ignored. A text without words matches nothing, and an item shorter than
-    a shingle matches only documents with just its words. A repeated item counts once. Null and
-    repeated ids of documents are passed through.
-
-    Documents are never shuffled. The items are broadcast in parts of `index_bytes` of text, plus one
-    item, and the documents are read once for each part.
+    The columns are `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and their ratio
+    `containment`. Case and punctuation are ignored. A text without words matches nothing, and an
+    item shorter than a shingle matches only documents with just its words. A repeated item counts
+    once. Null and repeated ids of documents are passed through.
     """
-    if not (0 < min_containment <= 1 and 0 < miss_chance < 1):
-        raise ValueError("min_containment and miss_chance must lie between 0 and 1")
-    # Even a tiny item takes room in the index, so each counts for some bytes more than it has.
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    ordered = OrderedGroups.of(items, [], ["item_id", "text"]).with_running_sums(end=size).rows()
-    parts = materialize(ordered.withColumn("part", F.floor((F.col("end") - size) / index_bytes)))
     found = []
-    for part in range((parts.agg(F.max("part")).first()[0] or 0) + 1):
-        own = parts.where(F.col("part") == part).toArrow()
-        found.append(_search(docs, ItemIndex.of(own, shingle_words, min_containment, miss_chance)))
-    containment = (F.col("shared_shingles") / F.col("item_shingles")).alias("containment")
-    return reduce(DataFrame.union, found).select("doc_id", *_MATCH.names, containment, "text_hash")
+    for matches in _searches(benchmark, settings):
+        found.append(materialize(docs.select("doc_id", F.inline(matches))))
+    containment = F.col("shared_shingles") / F.col("item_shingles")
+    return reduce(DataFrame.union, found).withColumn("containment", containment)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """The rows in which `find_contamination` finds no item, with all their columns."""
-    pairs = find_contamination(docs, benchmark)
-    tainted = pairs.select(F.struct("doc_id", "text_hash").alias("identity")).distinct()
-    tainted = materialize_lookup(tainted)
-    return docs.join(tainted, identity(docs) == tainted["identity"], "left_anti")
+    for part, matches in enumerate(_searches(benchmark, settings)):
+        # What passed the earlier parts is stored, so that no task holds two of them.
+        docs = (store(docs) if part else docs).where(F.size(matches) == 0)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Which documents contain which items of the corpus's `benchmark` table."""
     benchmark = read_table(spark, corpus_dir, "benchmark")
-    return find_contamination(read_documents(spark, corpus_dir), benchmark).drop("text_hash")
+    return find_contamination(read_documents(spark, corpus_dir), benchmark)
+
+
+def _searches(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Column]:
+    """For each part of the benchmark in turn, a column with its items that `text` contains."""
+    # Even a tiny item takes room in the index, so each counts for some bytes more than it has.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    ordered = OrderedGroups.of(items, [], ["item_id", "text"]).with_running_sums(end=size).rows()
+    part = F.floor((F.col("end") - size) / settings.index_bytes)
+    parts = materialize(ordered.withColumn("part", part))
+    for number in range((parts.agg(F.max("part")).first()[0] or 0) + 1):
+        index = ItemIndex.of(parts.where(F.col("part") == number).toArrow(), settings)
+        yield _matches(benchmark.sparkSession, index)
 
 
-def _search(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    matches = f"array<struct<{', '.join(f'{name}: long' for name in _MATCH.names)}>>"
-    search = text_function(docs.sparkSession, lambda texts: shared.value.search(texts), matches)
-    found = docs.select("doc_id", text_hash(), "text").select("*", F.inline(search("text")))
-    pairs = materialize(found.drop("text"))
-    shared.unpersist()
-    return pairs
+def _matches(spark: SparkSession, index: ItemIndex) -> Column:
+    shared = spark.sparkContext.broadcast(index)
+    result_type = from_arrow_type(pa.list_(_MATCH))
+    return text_function(spark, lambda texts: shared.value.search(texts), result_type)("text")
 
 
 def _multipliers(count: int) -> np.ndarray:

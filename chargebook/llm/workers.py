@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from chargebook.sources import files, scratch
 
@@ -22,13 +23,13 @@ _shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library, unless it was submitted as an archive in the first place."""
+    """Let executors import the library, unless it was submitted as an archive already."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
         if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
         path = f"{scratch.new_folder(spark)}/{_ARCHIVE}"
@@ -50,7 +51,7 @@ def as_strings(texts: pa.Array) -> list[str]:
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[list[str]], pa.Array], result_type: str
+    spark: SparkSession, compute: Callable[[list[str]], pa.Array], result_type: DataType | str
 ) -> Callable[[Column | str], Column]:
     """A column function of a text, given one that returns a value for each text in a list."""
     ship_library(spark)

@@ -4,12 +4,13 @@ import pyarrow as pa
 
 from chargebook.llm.decontamination import (
     ItemIndex,
+    SearchSettings,
     contaminated_documents,
     drop_contaminated,
     find_contamination,
 )
 from chargebook.llm.decontamination_sql import CONTAMINATED_DOCUMENTS
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, prose
 
 
@@ -38,7 +39,9 @@ def test_items_are_found_wherever_and_however_they_stand(spark):
         (6, f"{prose(5, 3000)} {long_item} {item}"),
     ]
     items = benchmark(spark, [(10, item), (20, long_item)])
-    found = find_contamination(documents(spark, docs), items, index_bytes=200)
+    in_two_parts = documents(spark, docs), items, SearchSettings(index_bytes=200)
+    found = find_contamination(*in_two_parts)
+    assert ids_of(drop_contaminated(*in_two_parts)) == [5]
     assert rows_of(found, "doc_id", "item_id", "containment") == [
         *[(1, 10, 1.0), (2, 10, 1.0), (3, 10, 1.0), (4, 10, 0.8), (6, 10, 1.0), (6, 20, 1.0)]
     ]
@@ -47,7 +50,7 @@ def test_items_are_found_wherever_and_however_they_stand(spark):
 def test_items_of_every_size_are_found_at_the_threshold():
     sizes = [*range(1, 140)] * 5
     items = [prose(number, size + 4) for number, size in enumerate(sizes)]
-    index = ItemIndex.of(pa.table({"item_id": range(len(items)), "text": items}), 5, 0.8, 1e-6)
+    index = ItemIndex.of(pa.table({"item_id": range(len(items)), "text": items}), SearchSettings())
     hosts = [
         f"{prose(1000 + number, number)} {words(item, 0, math.ceil(0.8 * size) + 4)} the end"
         for number, (item, size) in enumerate(zip(items, sizes))
@@ -65,7 +68,7 @@ def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
     assert found == [(None, 5), (6, None), (8, 5), (8, 5), (9, 4)]
 
     kept = drop_contaminated(odd_docs, items)
-    assert kept.columns == odd_docs.columns
+    assert kept.columns == odd_docs.columns and "Exchange" not in plan_of(kept)
     assert ids_of(kept) == [-(2**62), 1, 2, 3, 4, 5, 7, 9, 2**62, None, None]
     assert ids_of(drop_contaminated(odd_docs, benchmark(spark, []))) == ids_of(ODD_ROWS)
     assert drop_contaminated(no_docs, items).isEmpty()
