@@ -1,13 +1,14 @@
 """From raw documents to a plan of training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept and the corpus folder, which
-also holds `labels` and `benchmark`. The first four return the rows that stay, with all their columns
-unchanged. A null text counts as empty, a null `doc_id` does not by itself remove a row, and an empty
-table passes through.
+also holds `labels` and `benchmark`. The first four return the rows that stay, with all their
+columns unchanged. A null text counts as empty, a null `doc_id` does not by itself remove a row, and
+an empty table passes through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargebook.cli import main
 from chargebook.llm.corpus import read_documents, read_table
 from chargebook.llm.decontamination import drop_contaminated
 from chargebook.llm.exact_dedup import drop_exact_copies
@@ -54,11 +55,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to a corpus's documents and return the last one's result.
 
-    Each result is written to `<stage>.parquet` in `output_dir`, or in a new scratch folder, and read
-    back, so that losing an executor never repeats an earlier stage.
+    Each result is written to `<stage>.parquet` in `output_dir`, or in a new scratch folder, and
+    read back, so that losing an executor never repeats an earlier stage.
     """
     folder, docs = output_dir or new_folder(spark), read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
+
+
+if __name__ == "__main__":
+    main(commands=[run])
