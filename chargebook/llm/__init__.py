@@ -1,5 +1,6 @@
 """Preparing a text corpus for training language models.
 
 Documents are rows with a `doc_id` and a `text`. Every operator reads whole texts, takes a null text
-as empty and ignores columns that it does not name. Nothing else in the library imports this package.
+as empty and ignores columns that it does not name. Nothing else in the library imports this
+package.
 """

@@ -1,8 +1,8 @@
 """A convolutional text classifier in NumPy, after Kim, "CNNs for Sentence Classification" (2014).
 
-A word's vector is the sum of hashed embeddings of the word and of its first few letters, so that the
-forms of one stem share what is learned. Filters of several widths slide over the vectors, each keeps
-its strongest response in the whole text, and a logistic unit weighs those responses.
+A word's vector is the sum of hashed embeddings of the word and of its first few letters, so that
+the forms of one stem share what is learned. Filters of several widths slide over the vectors, each
+keeps its strongest response in the whole text, and a logistic unit weighs those responses.
 """
 
 from __future__ import annotations

@@ -1,8 +1,9 @@
 """Exact copies, apart from white space, by counting quotient filters and a comparison of bytes.
 
-Each partition counts its fingerprints in one filter for each shard of the fingerprint range, and the
-filters of a shard are merged. A fingerprint counted once settles its document. Only the texts behind
-the others are brought together, and their bytes decide, so a collision never joins two texts.
+Each partition counts its fingerprints in one filter for each shard of the fingerprint range, and
+the filters of a shard are merged. A fingerprint counted once settles its document. Only the texts
+behind the others are brought together, and their bytes decide, so a collision never joins two
+texts.
 """
 
 from collections.abc import Iterator
@@ -91,10 +92,12 @@ def _content(docs: DataFrame) -> Column:
 
 
 def _compare_bytes(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes. The filters' counts say how widely to spread each group."""
+    """Group the suspects by their bytes. The filters' counts say how far to spread a group."""
     most_salts = F.lit(shuffle_partitions(docs.sparkSession))
     salts = F.least(F.ceil(F.col("sightings") / _COPIES_PER_SALT), most_salts)
-    wanted = suspects.select(F.struct("doc_id", "text_hash").alias("identity"), salts.alias("salts"))
+    wanted = suspects.select(
+        F.struct("doc_id", "text_hash").alias("identity"), salts.alias("salts")
+    )
     wanted = materialize_lookup(wanted.distinct())
     texts = docs.select("doc_id", "text")
     routed = materialize(

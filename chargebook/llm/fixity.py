@@ -1,12 +1,12 @@
 """Auditing replicas of a web archive with Merkle trees.
 
 Each record, and each unreadable stretch, is a leaf whose address is the hash of its file's name
-followed by its offset, in hex digits. A node stands for all addresses with some prefix and hashes its
-children in order. From the leaves up, the nodes are ranges of 64 KiB, ranges of 16 MiB, files, 4,096
-groups of files, and the root, so no node has many children.
+followed by its offset, in hex digits. A node stands for all addresses with some prefix and hashes
+its children in order. From the leaves up, the nodes are ranges of 64 KiB, ranges of 16 MiB, files,
+4,096 groups of files, and the root, so no node has many children.
 
-A tree is stored as one Parquet table for each level. It can be built where its replica is, kept as a
-record of what the archive held, and compared without reading the archive again.
+A tree is stored as one Parquet table for each level. It can be built where its replica is, kept as
+a record of what the archive held, and compared without reading the archive again.
 """
 
 from collections.abc import Sequence
@@ -54,9 +54,10 @@ def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
 
     At each offset of each file, what most replicas have is expected. Unreadable bytes never outvote
     anything else; on a tie a record beats its absence, and then the earlier replica wins. There is
-    one row for each `replica`, counted from 0, that has something else. Its `finding` is 'unreadable',
-    'altered' (another record), 'missing' or 'unexpected'. `file`, `offset`, `length`, `record_id` and
-    `url` describe what was expected, or else what was found, and `intact_replica` has a good copy.
+    one row for each `replica`, counted from 0, that has something else. Its `finding` is
+    'unreadable', 'altered' (another record), 'missing' or 'unexpected'. `file`, `offset`, `length`,
+    `record_id` and `url` describe what was expected, or else what was found, and `intact_replica`
+    has a good copy.
 
     A record that was cut out or put in shifts the rest of its file, all of which is then reported.
     """

@@ -5,18 +5,18 @@ GIVEN_NAMES = frozenset(
     """
     alejandro alice andreas andrew anna anthony antonio barbara camille carlos carmen catherine
     charles christopher claire daniel david elena elizabeth emily emma francisco françois hans helga
-    isabel isabelle jacques james jane javier jean jennifer jessica john joseph josé juan julia jürgen
-    karen klaus laura linda lisa lucía luis lukas manuel margaret maria marie mary maría matthew
-    michael michel monika nancy nathalie nicolas olivia pablo patricia paul peter petra philippe
-    pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang
+    isabel isabelle jacques james jane javier jean jennifer jessica john joseph josé juan julia
+    jürgen karen klaus laura linda lisa lucía luis lukas manuel margaret maria marie mary maría
+    matthew michael michel monika nancy nathalie nicolas olivia pablo patricia paul peter petra
+    philippe pierre richard robert sabine sarah sophie stefan susan thomas ursula william wolfgang
     """.split()
 )
 SURNAMES = frozenset(
     """
-    anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía gonzález
-    hoffmann jackson johnson jones laurent lefebvre leroy lópez martin martinez martínez meyer miller
-    moore moreau müller pérez rodriguez rodríguez schmidt schneider schulz smith sánchez taylor
-    thompson wagner weber williams wilson
+    anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía
+    gonzález hoffmann jackson johnson jones laurent lefebvre leroy lópez martin martinez martínez
+    meyer miller moore moreau müller pérez rodriguez rodríguez schmidt schneider schulz smith
+    sánchez taylor thompson wagner weber williams wilson
     """.split()
 )
 
@@ -51,7 +51,7 @@ LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
 PLACEHOLDERS = frozenset("changeme example password placeholder redacted required secret".split())
 
 # Words that announce each kind of personal data, and words that announce some other number.
-_REACHING = "call cell contact courriel correo email fax mail mobile phone tel telefon teléfono write"
+_REACHING = "call cell contact correo email fax mail mobile phone tel telefon teléfono write"
 _PAYING = "account amex card carte compte cuenta iban karte konto mastercard tarjeta visa"
 CUES = {
     kind: frozenset(words.split())

@@ -2,13 +2,13 @@
 
 The method is that of Norouzi and others, "Fast Search in Hamming Space with Multi-Index Hashing"
 (2012). Each half of a fingerprint keys one table. Two fingerprints that differ in at most d bits
-differ in at most d // 2 bits of the first half, or else in at most (d - 1) // 2 of the second. So each
-fingerprint looks up the keys in a ball of that radius in each table and checks the complete distance
-to what it finds.
+differ in at most d // 2 bits of the first half, or else in at most (d - 1) // 2 of the second. So
+each fingerprint looks up the keys in a ball of that radius in each table and checks the complete
+distance to what it finds.
 
-A large family of near copies crowds a few keys. A lookup of such a key fetches nothing. It lists the
-fingerprints that could be there and still be near, and asks whether they exist. The work for one
-fingerprint thus has a bound that does not depend on the data, and no pair is lost.
+A large family of near copies crowds a few keys. A lookup of such a key fetches nothing. It lists
+the fingerprints that could be there and still be near, and asks whether they exist. The work for
+one fingerprint thus has a bound that does not depend on the data, and no pair is lost.
 """
 
 from itertools import combinations
@@ -60,7 +60,9 @@ def hamming_links(
 
 def _possible_neighbours(lookups: DataFrame, max_distance: int) -> DataFrame:
     """Spend the rest of each lookup's distance on the other segment, in every way."""
-    balls = F.array(*[_long_array(_ball(max_distance - spent)) for spent in range(max_distance + 1)])
+    balls = F.array(
+        *[_long_array(_ball(max_distance - spent)) for spent in range(max_distance + 1)]
+    )
     spread = lookups.withColumn("other_flips", F.explode(balls[F.bit_count("flips")]))
     shift = F.col("segment") * _SEGMENT_BITS
     here = F.call_function("shiftleft", F.col("flips"), shift)
@@ -75,7 +77,7 @@ def _as_links(pairs: DataFrame) -> DataFrame:
 
 
 def _segment(fingerprint: Column, number: int) -> Column:
-    return F.shiftrightunsigned(fingerprint, number * _SEGMENT_BITS).bitwiseAND(2**_SEGMENT_BITS - 1)
+    return F.shiftright(fingerprint, number * _SEGMENT_BITS).bitwiseAND(2**_SEGMENT_BITS - 1)
 
 
 def _ball(radius: int) -> list[int]:

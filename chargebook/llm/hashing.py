@@ -16,7 +16,7 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 @dataclass(frozen=True)
 class Ragged:
-    """A sequence of items for each text: those of text `i` are `values[bounds[i]:bounds[i + 1]]`."""
+    """Some items for each text: those of text `i` are `values[bounds[i]:bounds[i + 1]]`."""
 
     values: np.ndarray
     bounds: np.ndarray
@@ -69,7 +69,8 @@ def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
 def code_points(texts: Iterable[str]) -> Ragged:
     """The characters of each text, with a space before and after it."""
     spaced = [f" {text} " for text in texts]
-    return Ragged.of_sizes(np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4"), map(len, spaced))
+    characters = np.frombuffer("".join(spaced).encode("utf-32-le"), "<u4")
+    return Ragged.of_sizes(characters, map(len, spaced))
 
 
 @cache

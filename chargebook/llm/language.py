@@ -18,7 +18,7 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _CODE_POINT_BITS = 21
 _BUCKET_BITS = 18
-# The broadcast matrix has at most 2 ** 24 entries, or 64 MiB: more languages get fewer buckets each.
+# The broadcast matrix has at most 2 ** 24 entries, or 64 MiB: more languages get fewer buckets.
 _MATRIX_BITS = 24
 _MAX_LANGUAGES = 2**14
 
@@ -47,7 +47,7 @@ class LanguageModel:
 
 
 def character_grams(texts: list[str], bits: int) -> Ragged:
-    """Three buckets for each letter: of itself, with the character before, and with both neighbours.
+    """Three buckets for each letter: alone, with the character before, and with both neighbours.
 
     Case is ignored, and anything but a letter reads as a space.
     """
@@ -92,9 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the language that sorts first. Null and repeated ids are passed through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    predict = text_function(
-        docs.sparkSession, lambda texts: shared.value.predict(texts), "lang_pred string, score double"
-    )
+    result_type = "lang_pred string, score double"
+    predict = text_function(docs.sparkSession, lambda t: shared.value.predict(t), result_type)
     return docs.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
 
 

@@ -1,4 +1,4 @@
-"""What the text classifiers share. Their examples are rows with a `text` and a `label` from 0 up."""
+"""What the text classifiers share. Their examples have a `text` and a `label` from 0 up."""
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -44,8 +44,8 @@ def balanced_sample(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The features and labels of a repeatable sample of distinct texts labelled 0 or 1.
 
-    Each label gets half of `max_rows` and of `max_bytes` of text. Texts are taken whole, in the order
-    of their hash, except those that would fill over a quarter of their label's share.
+    Each label gets half of `max_rows` and of `max_bytes` of text. Texts are taken whole, in the
+    order of their hash, except those that would fill over a quarter of their label's share.
     """
     key, size = F.xxhash64("text"), F.coalesce(F.octet_length("text"), F.lit(0))
 

@@ -2,7 +2,8 @@
 
 Pieces are placed from the longest down, each into the open sequence that it fills most tightly,
 whatever that sequence's length. If none has room, the length that holds the piece at the least cost
-per token is opened. In the end each sequence shrinks to the cheapest length that holds its contents.
+per token is opened. In the end each sequence shrinks to the cheapest length that holds its
+contents.
 """
 
 import math
@@ -120,7 +121,9 @@ def pack_documents(
 def _pieces(lengths: DataFrame, longest: int) -> DataFrame:
     total = F.col("n_tokens").cast("long")
     starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(longest)))
-    cut = lengths.where(total > 0).select("doc_id", "n_tokens", starts.alias("piece", "token_start"))
+    cut = lengths.where(total > 0).select(
+        "doc_id", "n_tokens", starts.alias("piece", "token_start")
+    )
     return cut.select(
         F.col("doc_id").cast("long"),
         F.col("piece").cast("long"),

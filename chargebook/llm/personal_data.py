@@ -2,9 +2,9 @@
 
 The labelers of `span_labelers` vote on every candidate span of the corpus. Their reliabilities are
 estimated from all those votes, and turn the votes on a span into a probability. A classifier learns
-these probabilities from the span's kind, shape, neighbouring words and votes, and has the last word.
-Well-formed email and IP addresses and card and international phone numbers, the base spans, are
-reported whatever it says.
+these probabilities from the span's kind, shape, neighbouring words and votes, and has the last
+word. Well-formed email and IP addresses and card and international phone numbers, the base spans,
+are reported whatever it says.
 """
 
 import zlib
@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from chargebook.llm.corpus import read_documents
 from chargebook.llm.learning import logistic
@@ -30,11 +31,9 @@ _SHAPES = [(regex.compile(run), mark) for run, mark in [(r"\pL+", "a"), (r"[0-9]
 _SPAN = pa.struct(
     {"kind": "string", "start": "int64", "end": "int64", "is_base": "bool", "score": "double"}
 )
-_SPANS = "array<struct<kind: string, start: long, end: long, is_base: boolean, score: double>>"
 _EXAMPLE = pa.struct(
     {"kind": pa.string(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}
 )
-_EXAMPLES = "array<struct<kind: string, votes: array<int>, features: array<int>>>"
 
 
 @dataclass(frozen=True)
@@ -74,7 +73,7 @@ def train_span_model(docs: DataFrame, max_spans: int = 50_000, threshold: float
     distinct spans, about equally many for each kind and combination of votes. A span on which no
     labeler has an opinion teaches it what is not personal data.
     """
-    examples = text_function(docs.sparkSession, _examples, _EXAMPLES)
+    examples = text_function(docs.sparkSession, _examples, from_arrow_type(pa.list_(_EXAMPLE)))
     stratum = ["kind", "votes"]
     spans = docs.select(F.inline(examples("text")))
     distinct = materialize(spans.groupBy(*stratum, "features").count())
@@ -83,9 +82,8 @@ def train_span_model(docs: DataFrame, max_spans: int = 50_000, threshold: float
         distinct.groupBy(stratum).agg(F.sum("count").alias("spans"), F.count("*").alias("distinct"))
     )
     tallies = strata.toArrow()
-    reliabilities = estimate_reliabilities(
-        _matrix(tallies["votes"], len(LABELERS)), tallies["spans"].to_numpy(), _PRESUMED_RELIABILITIES
-    )
+    patterns, counts = _matrix(tallies["votes"], len(LABELERS)), tallies["spans"].to_numpy()
+    reliabilities = estimate_reliabilities(patterns, counts, _PRESUMED_RELIABILITIES)
 
     place = F.pmod(F.xxhash64("features"), F.col("distinct"))
     drawn = distinct.join(F.broadcast(strata), stratum).where(place * len(tallies) < max_spans)
@@ -101,15 +99,15 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     A span has its `kind`, its `start` and exclusive `end` in code points, whether it `is_base` and
     the classifier's `score`. Only base spans of different kinds can overlap; of two others that
-    would, the likelier stays, and on a tie the first by kind. A null or empty text has no span. Null
-    and repeated ids are passed through.
+    would, the likelier stays, and on a tie the first by kind. A null or empty text has no span.
+    Null and repeated ids are passed through.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def spans(texts: list[str]) -> pa.Array:
         return pa.array([shared.value.spans(text) for text in texts], pa.list_(_SPAN))
 
-    find = text_function(docs.sparkSession, spans, _SPANS)
+    find = text_function(docs.sparkSession, spans, from_arrow_type(pa.list_(_SPAN)))
     return docs.select("doc_id", find("text").alias("spans"))
 
 

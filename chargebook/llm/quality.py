@@ -1,7 +1,7 @@
 """Document quality by a support vector machine on naive Bayes features.
 
-The features are those of Wang and Manning, "Baselines and Bigrams" (2012), and the solver is that of
-Hsieh and others, "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
+The features are those of Wang and Manning, "Baselines and Bigrams" (2012), and the solver is that
+of Hsieh and others, "A Dual Coordinate Descent Method for Large-scale Linear SVM" (2008).
 """
 
 from dataclasses import dataclass
@@ -118,8 +118,8 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from rows with a `text` and a `label`, 1 for good and 0 for poor.
 
-    The ratios count all examples. The weights are fitted on a sample of at most `max_rows` texts and
-    `max_bytes` of text. Without examples every text scores 0.5.
+    The ratios count all examples. The weights are fitted on a sample of at most `max_rows` texts
+    and `max_bytes` of text. Without examples every text scores 0.5.
     """
     examples = materialize(examples.select("text", "label").where(F.col("label").isin(0, 1)))
     counts = class_counts(examples, indicators, 2, _BUCKET_BITS)

@@ -38,7 +38,7 @@ class CountingQuotientFilter:
 
     @staticmethod
     def of(fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> CountingQuotientFilter:
-        """Hold ascending, distinct fingerprints of up to 63 `bits`, at least one, and their counts."""
+        """Hold one or more ascending, distinct fingerprints of up to 63 `bits`, with counts."""
         quotient_bits = (len(fingerprints) - 1).bit_length()
         width = max(bits - quotient_bits, _LEAST_REMAINDER_BITS)
         homes, mask, further = fingerprints >> width, (1 << width) - 1, counts - 1
@@ -92,7 +92,8 @@ class CountingQuotientFilter:
     @staticmethod
     def from_bytes(content: bytes) -> CountingQuotientFilter:
         bits, remainder_bits, size = _HEADER.unpack_from(content)
-        body, width = np.frombuffer(content, np.uint8, offset=_HEADER.size), (remainder_bits + 7) // 8
+        body = np.frombuffer(content, np.uint8, offset=_HEADER.size)
+        width = (remainder_bits + 7) // 8
         slots = np.zeros((size, 8), np.uint8)
         slots[:, :width] = body[: size * width].reshape(size, width)
         marks = np.unpackbits(body[size * width :], count=3 * size).view(bool).reshape(3, size)

@@ -24,8 +24,9 @@ _SEED = 42
 def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half the XXH64 hashes of a text's shingles, as a signed number.
 
-    Words are split at ASCII white space, with A to Z in lower case, and repeated shingles count each
-    time. A text with too few words is one shingle, and one without words has the fingerprint 0.
+    Words are split at ASCII white space, with A to Z in lower case, and repeated shingles count
+    each time. A text with too few words is one shingle, and one without words has the fingerprint
+    0.
     """
     words = text.encode().lower().split()
     shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
@@ -40,15 +41,16 @@ def find_near_copies(
     """For every row: `doc_id`, `fingerprint` in hex, `component_id`, `kept` and `text_hash`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, and `component_id` is the
-    smallest id that links lead to. It is null only if all those ids are. The document with that id is
-    `kept`, in each row that repeats it; of different texts with that id, one is. Null and blank texts
-    have the fingerprint 0, which is linked like any other.
+    smallest id that links lead to. It is null only if all those ids are. The document with that id
+    is `kept`, in each row that repeats it; of different texts with that id, one is. Null and blank
+    texts have the fingerprint 0, which is linked like any other.
     """
-    spark = docs.sparkSession
-    apply_required_settings(spark)
-    fingerprint = text_function(
-        spark, lambda texts: pa.array([simhash(t, shingle_words) for t in texts], pa.int64()), "long"
-    )
+
+    def fingerprints(texts: list[str]) -> pa.Array:
+        return pa.array([simhash(text, shingle_words) for text in texts], pa.int64())
+
+    apply_required_settings(docs.sparkSession)
+    fingerprint = text_function(docs.sparkSession, fingerprints, "long")
     rows = materialize(docs.select("doc_id", text_hash(), fingerprint("text").alias("fingerprint")))
     document = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
 
@@ -61,7 +63,9 @@ def find_near_copies(
     rooted = distinct.join(roots, "fingerprint", "left")
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
-    groups = members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("size"))
+    groups = members.groupBy("root").agg(
+        F.min("first").alias("leader"), F.sum("rows").alias("size")
+    )
     shared = members.join(materialize_lookup(groups.where(F.col("size") > 1)), "root")
     leaders = materialize_lookup(shared.select("fingerprint", "leader"))
     leader = F.coalesce("leader", document)

@@ -144,7 +144,9 @@ _SYMBOL_RULES = (
     ),
     _Rule(
         "address",
-        regex.compile(r"(?<!\S)[0-9]{1,5},? (?:(?:rue|avenue|calle) )?(?:\p{Lu}\p{Ll}++ ?){1,3}\b(?<! )"),
+        regex.compile(
+            r"(?<!\S)[0-9]{1,5},? (?:(?:rue|avenue|calle) )?(?:\p{Lu}\p{Ll}++ ?){1,3}\b(?<! )"
+        ),
         lambda value: 0,
         lambda value: _vote(lists.STREET_WORDS.intersection(_words(value))),
     ),
@@ -156,7 +158,9 @@ _SYMBOL_RULES = (
     ),
     _Rule(
         "contact",
-        regex.compile(r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++"),
+        regex.compile(
+            r"(?<![\w.+-])[\w.+-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]++)++"
+        ),
         lambda value: 1,
         _mailbox_listed,
     ),

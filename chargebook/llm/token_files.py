@@ -30,7 +30,7 @@ def write_token_files(
     row_group_bytes: int = 2**23,
     page_bytes: int = 2**18,
 ) -> None:
-    """Write the ids of every row, followed by `end_id`, to a new folder in ascending `doc_id` order.
+    """Write every row's ids, followed by `end_id`, to a new folder in ascending `doc_id` order.
 
     A null or empty text is the end id alone. Null ids come first, and rows that share an id keep
     their input order. An empty table gives a folder that reads as empty.
@@ -56,7 +56,9 @@ def write_token_files(
         "parquet.page.size.row.check.min": 1,
         "parquet.page.size.row.check.max": 16,
     }
-    sized = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    sized = encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids"
+    )
     sized.write.options(**layout).parquet(str(output_dir), compression="zstd")
 
 

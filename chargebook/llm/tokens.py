@@ -78,7 +78,7 @@ class Encoder:
         return self._word_ids.take(coded.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode words in long lines, which is faster, and cut the ids at a mark after each word."""
+        """Encode words in long lines, which is faster, and cut the ids at a mark after each."""
         marked = pc.binary_join_element_wise(words.cast(pa.string()), _MARK, " ")
         bounds = [*range(0, len(words), _WORDS_PER_LINE), len(words)]
         lines = pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " ")

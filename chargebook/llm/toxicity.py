@@ -46,10 +46,12 @@ def train_toxicity_model(
     """Learn from rows with a `text`, a `lang` and a `label`, 1 for toxic and 0 for clean.
 
     The network starts from word counts over all its examples, and takes `steps` gradient steps on a
-    sample of at most `max_rows` texts and `max_bytes` of text. The thresholds use every example that
-    was set aside for them. Without examples nothing is toxic.
+    sample of at most `max_rows` texts and `max_bytes` of text. The thresholds use every example
+    that was set aside for them. Without examples nothing is toxic.
     """
-    examples = materialize(examples.select("text", "lang", "label").where(F.col("label").isin(0, 1)))
+    examples = materialize(
+        examples.select("text", "lang", "label").where(F.col("label").isin(0, 1))
+    )
     is_set_aside = F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0
     training = examples.where(~is_set_aside)
     network = TextNetwork.initial(class_counts(training, buckets_present, 2, BUCKET_BITS))
@@ -62,7 +64,7 @@ def train_toxicity_model(
 
 
 def calibrate_thresholds(scored: DataFrame) -> DataFrame:
-    """For each `lang`, null included, the `threshold` on `score` that misjudges the fewest labels."""
+    """For each `lang`, null included, the `threshold` on `score` that misjudges fewest labels."""
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     histogram = scored.select("lang", "label", step).groupBy("lang", "label", "step").count()
     trials = histogram.withColumn("cut", F.explode(F.lit(list(range(1, _THRESHOLD_STEPS)))))

@@ -42,7 +42,7 @@ _SEGMENTS = pa.schema(
 def open_store(folder: str) -> tuple[FileSystem, str]:
     """The file system of a qualified Hadoop path, and the path within it."""
     scheme, _, path = folder.partition(":")
-    return FileSystem.from_uri(path if scheme == "file" else f"{scheme.replace('s3a', 's3')}:{path}")
+    return FileSystem.from_uri({"file": path, "s3a": f"s3:{path}"}.get(scheme, folder))
 
 
 def write_archive(
@@ -85,12 +85,14 @@ def write_archive(
     return written
 
 
-def read_segments(spark: SparkSession, archive_dir: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_segments(
+    spark: SparkSession, archive_dir: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """The records of all WARC files under a folder, and the unreadable stretches between them.
 
     Each has its `file` within the folder, `offset`, `length`, the SHA-256 `digest` of its stored
-    bytes and whether it `is_record`, and a record has its `record_id` and `url`. A large file is read
-    by one task for every `split_bytes`.
+    bytes and whether it `is_record`, and a record has its `record_id` and `url`. A large file is
+    read by one task for every `split_bytes`.
     """
     folder = files.qualify(spark, str(archive_dir))
 
@@ -98,8 +100,9 @@ def read_segments(spark: SparkSession, archive_dir: str, split_bytes: int = SPLI
         store, path = open_store(folder)
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
             name, size, start = split.values()
+            end = min(size, start + split_bytes)
             with io.BufferedReader(store.open_input_file(f"{path}/{name}"), 2**20) as file:
-                found = segments(file, size, name.endswith(".gz"), start, min(size, start + split_bytes))
+                found = segments(file, size, name.endswith(".gz"), start, end)
                 yield _as_batch([(name, *segment) for segment in found], _SEGMENTS)
 
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")

@@ -1,7 +1,8 @@
 """Single records of the WARC format (ISO 28500): writing one, and finding them in a damaged file.
 
-A `.warc.gz` file holds one gzip member for each record, and a `.warc` file holds them plainly. Files
-are read in pieces, so neither a huge record nor a long damaged stretch is ever held in memory.
+A `.warc.gz` file holds one gzip member for each record, and a `.warc` file holds them plainly.
+Files are read in pieces, so neither a huge record nor a long damaged stretch is ever held in
+memory.
 """
 
 import gzip
@@ -54,7 +55,9 @@ def compress_record(record: bytes) -> bytes:
     return gzip.compress(record, compresslevel=3, mtime=0)
 
 
-def segments(file: BinaryIO, size: int, compressed: bool, start: int, end: int) -> Iterator[Segment]:
+def segments(
+    file: BinaryIO, size: int, compressed: bool, start: int, end: int
+) -> Iterator[Segment]:
     """The records that start from `start` up to `end`, and the unreadable stretches after them.
 
     Ranges that cover a file thus account for all of its bytes, each with a SHA-256 digest.
@@ -110,7 +113,8 @@ def _read_plain(file: BinaryIO, offset: int, size: int) -> Segment | None:
             break
     header, blank_line, _ = head.partition(_BLANK_LINE)
     declared = _fields(header).get("content-length", "")
-    if not (blank_line and header.startswith(_WARC_MAGIC) and re.fullmatch("[0-9]{1,18}", declared)):
+    has_header = blank_line and header.startswith(_WARC_MAGIC)
+    if not (has_header and re.fullmatch("[0-9]{1,18}", declared)):
         return None
     end = offset + len(header) + int(declared) + 2 * len(_BLANK_LINE)
     if end > size or b"".join(_pieces(file, end - len(_BLANK_LINE), end)) != _BLANK_LINE:

@@ -27,11 +27,12 @@ def estimate_reliabilities(
     """
     # A lone vote agrees with nothing. It has no bearing on the result and only slows the search.
     counts = counts * (np.count_nonzero(votes, axis=1) > 1)
+    cast = counts @ abs(votes)
     presumed = reliabilities = np.asarray(presumed)
     for _ in range(1000):
         yes = posteriors(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * yes + (votes < 0) * (1 - yes))
-        shares = (right + presumption_weight * presumed) / (counts @ abs(votes) + presumption_weight)
+        shares = (right + presumption_weight * presumed) / (cast + presumption_weight)
         previous, reliabilities = reliabilities, np.clip(shares, 0.5, 0.99)
         if np.abs(reliabilities - previous).max() < 1e-7:
             break
@@ -39,7 +40,11 @@ def estimate_reliabilities(
 
 
 def fit_soft_labels(
-    features: np.ndarray, targets: np.ndarray, dimensions: int, penalty: float = 0.1, steps: int = 300
+    features: np.ndarray,
+    targets: np.ndarray,
+    dimensions: int,
+    penalty: float = 0.1,
+    steps: int = 300,
 ) -> np.ndarray:
     """Logistic regression on probabilities, for rows that list the positions of their features."""
     used, slots = np.unique(features, return_inverse=True)

@@ -34,8 +34,9 @@ def test_the_score_is_the_posterior_of_naive_bayes(spark):
     training = [(1, "abba", "x"), (2, "aab", "x"), (3, "bbc", "y")]
     counts = {"x": Counter(grams("abba") + grams("aab")), "y": Counter(grams("bbc"))}
     known = counts["x"] | counts["y"]
+    evidence = [gram for gram in grams("bbq") if gram in known]
     x, y = (
-        prior * math.prod((c[g] + 0.1) / (c.total() + 0.1 * len(known)) for g in grams("bbq") if g in known)
+        prior * math.prod((c[gram] + 0.1) / (c.total() + 0.1 * len(known)) for gram in evidence)
         for prior, c in zip((2 / 3, 1 / 3), counts.values())
     )
     predicted = train_language_model(documents(spark, training)).predict(["BBQ!"])[0].as_py()

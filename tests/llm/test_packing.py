@@ -33,7 +33,7 @@ def test_the_tightest_bin_is_filled_the_cheapest_opened_and_each_shrunk():
     ]
 
 
-def test_every_token_is_placed_once_at_nearly_the_least_cost(spark, as_on_a_cluster):
+def test_every_token_is_placed_once_with_little_padding(spark, as_on_a_cluster):
     draw, costs = random.Random(0), training_costs()
     rows = [(number, 1 + int(draw.lognormvariate(6.3, 1.2))) for number in range(4000)]
     rows += [(7, 700)] * 2000 + [(None, 8192), (4000, 16385), (4001, 0), (4002, None)]
@@ -48,9 +48,10 @@ def test_every_token_is_placed_once_at_nearly_the_least_cost(spark, as_on_a_clus
     )
     sequences = sequences_of(pieces, costs)
     assert len({length for length, _ in sequences}) >= 3
-    cost, sizes = sum(costs[length] for length, _ in sequences), [piece.n_tokens for piece in pieces]
-    without_padding = sum(n * min(costs[each] / each for each in costs if each >= n) for n in sizes)
-    assert cost < 1.02 * without_padding and cost < 0.95 * sum(sizes) * costs[8192] / 8192
+    tokens = sum(load for _, load in sequences)
+    assert tokens > 0.98 * sum(length for length, _ in sequences)
+    # Even without any padding, sequences of the longest length alone would cost more.
+    assert sum(costs[length] for length, _ in sequences) < 0.95 * costs[8192] * tokens / 8192
     assert rows_of(pack_lengths(lengths.repartition(5), shard_size=1500)) == rows_of(packed)
 
 

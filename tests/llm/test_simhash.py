@@ -17,7 +17,9 @@ def plain_fingerprint(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 2, bool(words)))
-    hashes = np.array([xxhash.xxh64(" ".join(words[i : i + 3]), 42).intdigest() for i in starts], "u8")
+    hashes = np.array(
+        [xxhash.xxh64(" ".join(words[i : i + 3]), 42).intdigest() for i in starts], "u8"
+    )
     return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> bit & 1) > len(hashes))
 
 
@@ -41,8 +43,12 @@ def test_a_corpus_with_revisions_matches_comparing_all_pairs(spark, corpus_texts
     ]
 
 
-@pytest.mark.parametrize(("distance", "crowded_above"), [(0, None), (1, 3), (2, None), (2, 3), (3, 9)])
-def test_no_pair_is_lost_in_crowded_or_ordinary_keys(spark, as_on_a_cluster, distance, crowded_above):
+@pytest.mark.parametrize(
+    ("distance", "crowded_above"), [(0, None), (1, 3), (2, None), (2, 3), (3, 9)]
+)
+def test_no_pair_is_lost_in_crowded_or_ordinary_keys(
+    spark, as_on_a_cluster, distance, crowded_above
+):
     draw, bits = random.Random(distance), [0, 1, 9, 17, 30, 31, 32, 33, 40, 55, 62, 63]
     unsigned = {
         centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randrange(5)))

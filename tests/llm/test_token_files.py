@@ -78,7 +78,9 @@ def test_no_documents_read_back_as_none(spark, no_docs, output):
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_files_have_the_encoding_row_groups_and_indexes_asked_for(spark, output, encoding, stored_as):
+def test_files_have_the_encoding_row_groups_and_indexes_asked_for(
+    spark, output, encoding, stored_as
+):
     rows = [(number, prose(number, 300)) for number in range(200)]
     write_token_files(
         documents(spark, rows), output, encoding=encoding, row_group_bytes=2**16, page_bytes=2**13

@@ -46,7 +46,8 @@ def test_gradients_match_finite_differences():
     filters = [bank.astype(float) for bank in start.filters]
     embeddings = random.normal(0, 0.3, start.embeddings.shape)
     network = TextNetwork(embeddings, filters, start.filter_biases, start.weights, start.bias)
-    words, labels = word_buckets([prose(1, 9), "", "two words", prose(2, 5)]), np.array([1, 0, 0, 1])
+    words = word_buckets([prose(1, 9), "", "two words", prose(2, 5)])
+    labels = np.array([1, 0, 0, 1])
 
     def slope(parameter, position):
         losses = []
@@ -74,7 +75,7 @@ def test_wide_filters_learn_an_insult_that_only_word_order_makes():
 
 
 def test_thresholds_move_only_on_enough_evidence(spark):
-    rows = [("jumpy", 0, 0.51)] * 9 + [("jumpy", 1, 0.9)] * 9 + [(None, 1, 0.13), (None, 0, 0.01)] * 9
+    rows = [("jumpy", 0, 0.51), ("jumpy", 1, 0.9), (None, 1, 0.13), (None, 0, 0.01)] * 9
     rows += [("clear", 0, 0.0), ("clear", 1, 1.0), ("rare", 0, 0.7)]
     scored = spark.createDataFrame(rows, "lang string, label int, score double")
     thresholds = dict(rows_of(calibrate_thresholds(scored)))
