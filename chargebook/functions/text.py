@@ -57,6 +57,6 @@ def as_typed(text: Column, field: Field) -> Column:
 
 
 def as_text(field: Field) -> Column:
-    """The column's value in the spelling that `as_typed` reads. Times lose fractions of a second."""
+    """The column's value as `as_typed` reads it. Times lose their fractions of a second."""
     text = F.col(field.name).cast("string")
     return F.substring_index(text, ".", 1) if field.data_type == TimestampNTZType() else text

@@ -73,8 +73,9 @@ def _first_years(ledger: Ledger, issued_from: date, issued_until: date) -> DataF
         (issued >= midnight(issued_from)) & (issued < midnight(issued_until))
     )
     last_counted = issued_until + timedelta(364)
+    charged = F.col("charge_dt")
     charges = ledger.table("charges", months_between(issued_from, last_counted)).where(
-        (F.col("charge_dt") >= midnight(issued_from)) & (F.col("charge_dt") < midnight(last_counted))
+        (charged >= midnight(issued_from)) & (charged < midnight(last_counted))
     )
     daily = charges.groupBy("member_no", F.to_date("charge_dt").alias("day")).agg(
         F.count("*").alias("charges"), F.sum("charge_amt").alias("amount")

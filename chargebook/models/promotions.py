@@ -65,13 +65,15 @@ def recommend_categories(
     """Suggest to each member the categories it has not used that most of its peers use.
 
     A member's peers have the same most frequent category. Categories that no peer uses follow, by
-    how many members use them at all. Only charges before `learn_until` are learned from; `hit` tells
-    whether the member used the suggested category afterwards.
+    how many members use them at all. Only charges before `learn_until` are learned from; `hit`
+    tells whether the member used the suggested category afterwards.
     """
     ledger = Ledger.open(spark, ledger_dir)
     is_history = F.col("charge_dt") < midnight(learn_until)
     uses = materialize(_uses(ledger, ledger.charges.where(is_history)))
-    members = materialize(uses.groupBy("member_no").agg(_top_category(), F.count("*").alias("used")))
+    members = materialize(
+        uses.groupBy("member_no").agg(_top_category(), F.count("*").alias("used"))
+    )
     among_peers = materialize(
         uses.join(members, "member_no").groupBy("top_category_no", "category_no").count()
     )

@@ -1,4 +1,4 @@
-"""Looking up a batch's keys in a large table whose keys rise, roughly, in the order of its files."""
+"""Looking up a batch's keys in a large table whose keys rise, roughly, from file to file."""
 
 from collections.abc import Sequence
 from functools import reduce

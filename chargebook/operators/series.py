@@ -10,7 +10,9 @@ from chargebook.functions.money import or_zero
 from chargebook.sources.scratch import materialize
 
 
-def daily_payments(payments: DataFrame, also_covering: tuple[date, date] | None = None) -> DataFrame:
+def daily_payments(
+    payments: DataFrame, also_covering: tuple[date, date] | None = None
+) -> DataFrame:
     """`payment_count` and `total_payments` for each `day` from the first payment to the last.
 
     Quiet days have zeros, but months without any payment are left out, so that a stray date adds
@@ -26,8 +28,9 @@ def daily_payments(payments: DataFrame, also_covering: tuple[date, date] | None
         span = F.explode(F.sequence(*map(F.lit, also_covering)))
         needed = needed.union(payments.sparkSession.range(0, 1, numPartitions=1).select(span))
     # The window sees one row per month.
-    first = F.greatest(F.trunc(F.min("day"), "month"), F.min(F.min("day")).over(Window.partitionBy()))
-    last = F.least(F.last_day(F.max("day")), F.max(F.max("day")).over(Window.partitionBy()))
+    all_months = Window.partitionBy()
+    first = F.greatest(F.trunc(F.min("day"), "month"), F.min(F.min("day")).over(all_months))
+    last = F.least(F.last_day(F.max("day")), F.max(F.max("day")).over(all_months))
     months = needed.groupBy(month_of("day")).agg(F.sequence(first, last).alias("days"))
     days = months.select(F.explode("days").alias("day")).join(active, "day", "left")
     return days.withColumns({name: or_zero(name) for name in active.columns[1:]})

@@ -14,7 +14,14 @@ from pyspark.sql.types import TimestampNTZType
 from chargebook.functions.money import or_zero
 from chargebook.functions.text import as_text
 from chargebook.operators.conform import conform, conforming, nonconforming
-from chargebook.schemas import DECLARED_TABLES, DUMP_TABLES, LEDGER_TABLES, Field, SchemaError, Table
+from chargebook.schemas import (
+    DECLARED_TABLES,
+    DUMP_TABLES,
+    LEDGER_TABLES,
+    Field,
+    SchemaError,
+    Table,
+)
 from chargebook.session import side_by_side
 from chargebook.sources import dumps, exports, files
 from chargebook.sources.ledger import Draft, Ledger
@@ -32,8 +39,8 @@ def export_ledger_dumps(
 ) -> DataFrame:
     """Back up a ledger as SQL dump scripts, restore it from them, and list the tuples read back.
 
-    Each backup gets a new folder under `dumps`. Once it is complete, the note `dump_folder` names it,
-    and `backup_differences` has the rows that only the ledger or only its restored copy holds.
+    Each backup gets a new folder under `dumps`. Once it is complete, the note `dump_folder` names
+    it, and `backup_differences` has the rows that only the ledger or only its restored copy holds.
     """
     ledger, draft = Ledger.open(spark, ledger_dir), Draft.of_folder(spark, output_dir)
     folder = f"{draft.folder}/dumps/{draft.version:010}-{uuid4().hex}"
@@ -90,7 +97,9 @@ def load_table_from_csv(
     ledger = draft.publish()
     refused = ledger.table(f"rejected_{table.name}_records").agg(F.count("*")).scalar()
     figures = _column_figures(ledger.table(table.name), table)
-    return figures.select(*figures.columns[:2], refused.alias("refused_count"), *figures.columns[2:])
+    return figures.select(
+        *figures.columns[:2], refused.alias("refused_count"), *figures.columns[2:]
+    )
 
 
 def _declared(name: str) -> Table:

@@ -32,8 +32,8 @@ class TableFolders:
     """A table's `base` folders, and the layers that were `appended` or are `patches`.
 
     With `by_month_of`, a base folder holds one calendar month or has a subfolder for each. A table
-    `is_derived` if it can be built again from the others. `written_by` names the job that brought it
-    here from another ledger.
+    `is_derived` if it can be built again from the others. `written_by` names the job that brought
+    it here from another ledger.
     """
 
     base: tuple[str, ...]

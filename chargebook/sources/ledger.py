@@ -141,8 +141,8 @@ class Ledger:
         Without `output_dir` it goes to a new scratch folder. In a folder other than this ledger's,
         a draft may replace what an earlier one with the same `job` made of the same ledger.
 
-        An `incremental` draft never rewrites a table to change some of its rows. It adds layers, and
-        merges the newest ones now and then, so that their number grows only logarithmically.
+        An `incremental` draft never rewrites a table to change some of its rows. It adds layers,
+        and merges the newest ones now and then, so that their number grows only logarithmically.
         """
         folder = files.qualify(self.spark, str(output_dir or scratch.new_folder(self.spark)))
         follows = self.version if folder == self.folder else _newest_version(self.spark, folder)
@@ -319,8 +319,9 @@ class Draft(Ledger):
         return Ledger(self.spark, self.folder, newest.version + 1, tables, notes)
 
     def _is_another_jobs(self, name: str, published: TableFolders) -> bool:
-        """Whether a published table holds changes that this draft neither started from nor redoes."""
-        if published == self.start._tables.get(name) or self.job and published.written_by == self.job:
+        """Whether a table holds changes that this draft neither started from nor redoes."""
+        is_redone = self.job is not None and published.written_by == self.job
+        if is_redone or published == self.start._tables.get(name):
             return False
         if self.start.folder == self.folder or name not in self._tables:
             return True

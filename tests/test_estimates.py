@@ -119,10 +119,13 @@ def test_quantiles_of_amounts_with_nineteen_digits(spark, tmp_path):
 
 
 @pytest.mark.parametrize("groups", [1024, 2])
-def test_sketches_of_many_tasks_are_merged_in_two_levels(spark, crowded_ledger, monkeypatch, groups):
+def test_sketches_of_many_tasks_are_merged_in_two_levels(
+    spark, crowded_ledger, monkeypatch, groups
+):
     monkeypatch.setattr(estimates, "_MERGE_GROUPS", groups)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
-        assert plan_of(estimates.approx_busiest_providers(spark, crowded_ledger)).count(") Exchange") == 2
+        plan = plan_of(estimates.approx_busiest_providers(spark, crowded_ledger))
+        assert plan.count(") Exchange") == 2
         test_busiest_providers(spark, crowded_ledger)
         test_charge_quantiles(spark, crowded_ledger)
 

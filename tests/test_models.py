@@ -191,7 +191,9 @@ def test_the_rarest_of_many_traits_moves_a_prediction(spark):
 
 
 def test_promotions_work_with_thousands_of_categories(spark, tmp_path):
-    uses = [(member, category) for member in range(2000) for category in (member, *[member % 5] * 3)]
+    uses = [
+        (member, category) for member in range(2000) for category in (member, *[member % 5] * 3)
+    ]
     ledger = write_tables(
         tmp_path,
         categories=records("category_no", *range(2000)),
@@ -205,7 +207,9 @@ def test_promotions_work_with_thousands_of_categories(spark, tmp_path):
     assert len(segments) == len({segment for _, segment in segments}) == 5
     suggestions = rows_of(recommend_categories(spark, ledger), "member_no", "category_no")
     assert len(set(suggestions)) == 4000
-    assert all(category % 5 == member % 5 and category != member for member, category in suggestions)
+    assert all(
+        category % 5 == member % 5 and category != member for member, category in suggestions
+    )
 
 
 def test_inflated_charges_score_highest(spark, sample_ledger, tmp_path):

@@ -132,7 +132,8 @@ EXPECTED = {
     ],
     categories.category_monthly_trend: [
         *[(1, "food", JAN_23, 1, 20, None), (1, "food", JAN, 2, 90, None)],
-        *[(1, "food", APR, 1, 50, None), (2, "fuel", JAN, 1, 90, None), (2, "fuel", FEB, 2, 7, -83)],
+        *[(1, "food", APR, 1, 50, None), (2, "fuel", JAN, 1, 90, None)],
+        (2, "fuel", FEB, 2, 7, -83),
     ],
     categories.category_affinity: [(1, 2, 3, 1, 1, 1 / 3, 1)],
     payments.monthly_payment_trends: [
@@ -250,10 +251,15 @@ def test_payments_follow_charges_by_one_month_and_gaps_make_no_pairs(spark, tmp_
 
 def test_a_dumped_provider_fails_on_its_leftmost_fault(spark, tmp_path):
     rest = "'','','ny ','','','','2024-01-01 00:00:00','2025-01-01 00:00:00',3,''"
-    tuples = [f"7,'Tea  ',{rest}", f"7x,NULL,{rest}", f"7,NULL,{rest}", f"7,'{'é' * 16}',{rest}", "7"]
+    tuples = [
+        f"7,'Tea  ',{rest}", f"7x,NULL,{rest}", f"7,NULL,{rest}", f"7,'{'é' * 16}',{rest}", "7"
+    ]
     line = f"INSERT INTO `provider` VALUES ({'),('.join(tuples)});"
-    found = imports.conform_provider_dump(spark, write_tables(tmp_path, raw_lines=lines_of("p.sql", line)))
-    assert rows_of(found, "tuple_no", "problem", "problem_column", "provider_name", "state_prov") == [
+    found = imports.conform_provider_dump(
+        spark, write_tables(tmp_path, raw_lines=lines_of("p.sql", line))
+    )
+    columns = ["tuple_no", "problem", "problem_column", "provider_name", "state_prov"]
+    assert rows_of(found, *columns) == [
         (1, "none", None, "Tea  ", "ny"),
         (2, "type", "provider_no", None, None),
         (3, "null", "provider_name", None, None),

@@ -21,7 +21,9 @@ def postings(*entries):
     return records("seq kind entry_no member_no provider_no category_no amount", *rows)
 
 
-def test_a_job_may_redo_its_own_work_but_not_undo_anothers(spark, hand_worked_ledger, tmp_path, output):
+def test_a_job_may_redo_its_own_work_but_not_undo_anothers(
+    spark, hand_worked_ledger, tmp_path, output
+):
     calls = write_tables(tmp_path / "a", posting_calls=postings(("charge", 7), ("payment", 8)))
     later_calls = write_tables(tmp_path / "b", posting_calls=postings(("charge", 9)))
     for _ in range(2):
@@ -34,7 +36,9 @@ def test_a_job_may_redo_its_own_work_but_not_undo_anothers(spark, hand_worked_le
     assert (ledger.version, ledger.charges.count(), ledger.payments.count()) == (2, 7, 3)
 
 
-def test_a_refresh_between_deliveries_keeps_charges_and_summaries(spark, hand_worked_ledger, tmp_path):
+def test_a_refresh_between_deliveries_keeps_charges_and_summaries(
+    spark, hand_worked_ledger, tmp_path
+):
     feed = Feed(spark, store_charges, POSTING_CALLS, hand_worked_ledger, tmp_path)
     member_financial_summary(spark, hand_worked_ledger, feed.output)
     feed.deliver(postings(("charge", 7))).run()

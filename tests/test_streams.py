@@ -66,7 +66,9 @@ def test_a_charge_number_is_stored_once_across_batches(spark, hand_worked_ledger
     assert rows_of(ledger.members) == rows_of(Ledger.open(spark, hand_worked_ledger).members)
 
 
-def test_an_account_is_opened_charged_and_paid_off_live(spark, hand_worked_ledger, tmp_path, output):
+def test_an_account_is_opened_charged_and_paid_off_live(
+    spark, hand_worked_ledger, tmp_path, output
+):
     def run(number, deliveries):
         for log, rows in deliveries.items():
             write_rows(landing / log.name / f"{number}.parquet", log, rows)
