@@ -4,6 +4,7 @@ A copy keeps every value as it is stored, trailing spaces and line breaks includ
 not declared, such as photographs, are left out.
 """
 
+from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from chargebook.functions.dates import midnight
 from chargebook.functions.money import or_zero
 from chargebook.functions.text import as_text
 from chargebook.operators.conform import conform, conforming, nonconforming
@@ -134,7 +136,7 @@ def _column_figures(rows: DataFrame, table: Table) -> DataFrame:
     def size(field: Field) -> Column:
         value = F.length(field.name) if field.width else F.col(field.name)
         if field.data_type == TimestampNTZType():
-            value = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), value)
+            value = (value - midnight(date(1970, 1, 1))).cast("bigint")
         return value.cast("decimal(28,4)").alias("size")
 
     cells = [F.struct(as_text(field).alias("value"), size(field)) for field in table.fields]
