@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chargebook.functions.money import or_zero
 from chargebook.session import rows_per_task
-from chargebook.sources.scratch import materialize
+from chargebook.sources.scratch import materialize, materialize_lookup
 
 # A group of the threshold size is expected this often in the sample, and is split from half that.
 _SAMPLED_PER_LARGE_GROUP = 100
@@ -86,6 +86,16 @@ class OrderedGroups:
         """Add the nearest non-null value among the rows after each row."""
         return self._with_nearest(values, looking_back=False)
 
+    def only_those_in(self, table: DataFrame) -> OrderedGroups:
+        """Drop the groups whose keys are not in a table, without gathering a split group again."""
+        keys, whole, split = list(self.keys), self.whole, self.split
+        if whole is not None:
+            whole = whole.join(table, keys, "left_semi")
+        if split is not None:
+            known = split.select(keys).distinct().join(table, keys, "left_semi")
+            split = split.join(materialize_lookup(known), keys, "left_semi")
+        return replace(self, whole=whole, split=split)
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
         if self.split is None:

@@ -33,7 +33,9 @@ def with_payments(statements: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def allocate_oldest_first(statements: DataFrame, payments: DataFrame) -> DataFrame:
+def allocate_oldest_first(
+    members: DataFrame, statements: DataFrame, payments: DataFrame
+) -> DataFrame:
     """Spread each member's dated, positive payments over its statements in order of time.
 
     Laid end to end, a member's statements cover one stretch of money and its payments another, and
@@ -52,7 +54,8 @@ def allocate_oldest_first(statements: DataFrame, payments: DataFrame) -> DataFra
 
     span = F.struct("number", (F.col("end") - F.col("amount")).alias("start"), "end")
     own = {kind: F.when(F.col("kind") == kind, span) for kind in ("statement", "payment")}
-    matched = OrderedGroups.of(spans, ["member_no"], ["end", "kind"]).with_next(**own).rows()
+    by_end = OrderedGroups.of(spans, ["member_no"], ["end", "kind"])
+    matched = by_end.with_next(**own).only_those_in(members).rows()
     statement, payment = (F.coalesce(own[kind], kind) for kind in own)
     allocated = F.col("end") - F.greatest(statement["start"], payment["start"])
     return matched.where(statement.isNotNull() & payment.isNotNull() & (allocated > 0)).select(

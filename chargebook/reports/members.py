@@ -59,11 +59,10 @@ def member_running_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     history = (
         OrderedGroups.of(entries, ["member_no"], ["entry_dt", "entry_type", "entry_no"])
         .with_running_sums(entry_index=F.lit(1), running_balance=F.col("signed_amt"))
+        .only_those_in(ledger.members)
         .rows()
     )
-    return history.join(ledger.members, "member_no", "left_semi").select(
-        *entries.columns, "entry_index", F.col("running_balance").cast(TOTAL)
-    )
+    return history.select(*entries.columns, "entry_index", F.col("running_balance").cast(TOTAL))
 
 
 def member_lifetime_value(spark: SparkSession, ledger_dir: str) -> DataFrame:

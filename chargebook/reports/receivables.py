@@ -136,5 +136,4 @@ def receivables_aging(
 def allocate_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Which payment covers which statement when each member pays its oldest statements first."""
     ledger = Ledger.open(spark, ledger_dir)
-    allocations = allocate_oldest_first(ledger.statements, ledger.payments)
-    return allocations.join(ledger.members, "member_no", "left_semi").select(*allocations.columns)
+    return allocate_oldest_first(ledger.members, ledger.statements, ledger.payments)
