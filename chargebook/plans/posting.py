@@ -67,6 +67,26 @@ def apply_balances(spark: SparkSession, ledger_dir: str, calls_dir: str | None =
     )
 
 
+def post_with_exact_balances(
+    spark: SparkSession,
+    ledger_dir: str,
+    calls_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Post charges and payments, and store an unrounded `exact_balance` beside each balance.
+
+    It starts from the stored balance, and every later job or stream that posts keeps it current.
+    """
+    calls_dir = calls_dir or ledger_dir
+    job = f"exact posting from {calls_dir}"
+    draft = Ledger.open(spark, ledger_dir).draft(output_dir, job, incremental=True)
+    if "exact_balance" not in draft.members.columns:
+        opening = F.col("curr_balance").cast(TOTAL)
+        draft.replace("members", draft.members.withColumn("exact_balance", opening))
+    steps.post(draft, read_table(spark, calls_dir, POSTING_CALLS))
+    return draft.publish().members.select("member_no", "curr_balance", "exact_balance")
+
+
 def replay_ledger_calls(
     spark: SparkSession,
     ledger_dir: str,

@@ -77,6 +77,8 @@ SELECT member_no, m.curr_balance::BIGINT AS opening_balance, count(seq) AS posti
 FROM members m JOIN posted_members p USING (member_no) LEFT JOIN accepted USING (member_no)
 GROUP BY member_no, m.curr_balance, p.curr_balance"""
 
+POST_WITH_EXACT_BALANCES = f"SELECT member_no, curr_balance, exact_balance FROM ({APPLY_BALANCES})"
+
 MEMBER_BY_THEN = f"""{_STORED_MEMBER}
     UNION ALL SELECT 1 FROM enrolments
     WHERE outcome = 'accepted' AND member_no = posted.member_no AND seq <= posted.seq"""

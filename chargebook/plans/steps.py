@@ -36,7 +36,10 @@ def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -
     judged = materialize(
         call_rules.judge_enrolments(unseen, draft.members, draft.corporations, draft.regions)
     )
-    draft.append("members", call_rules.as_members(accepted(judged), keep_balances))
+    members = call_rules.as_members(accepted(judged), keep_balances)
+    if keep_balances and "exact_balance" in draft.members.columns:
+        members = members.withColumn("exact_balance", F.col("curr_balance"))
+    draft.append("members", members)
     draft.append("rejected_member_calls", rejected(judged))
     draft.append(MEMBER_OUTCOMES, judged.select("seq", "member_no", "outcome"))
 
@@ -145,8 +148,10 @@ def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
 
 
 def _change_balances(draft: Draft, stored: DataFrame) -> None:
-    posted = post_to_balances(_named_in(stored, draft.members), call_rules.as_postings(stored))
-    draft.update("members", materialize(posted.select("member_no", "curr_balance")), "member_no")
+    members = _named_in(stored, draft.members)
+    posted = post_to_balances(members, call_rules.as_postings(stored))
+    balances = posted.select(*[column for column in posted.columns if column in members.columns])
+    draft.update("members", materialize(balances), "member_no")
 
 
 def _member_keys(ledger: Ledger, calls: DataFrame) -> DataFrame:

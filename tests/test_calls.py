@@ -5,7 +5,12 @@ import pytest
 from chargebook import Ledger
 from chargebook.operators.outcomes import NO_MEMBER, RejectedCallError
 from chargebook.plans.membership import add_members, member_contact_history, update_member_contacts
-from chargebook.plans.posting import post_charges, post_payments, replay_ledger_calls
+from chargebook.plans.posting import (
+    post_charges,
+    post_payments,
+    post_with_exact_balances,
+    replay_ledger_calls,
+)
 from chargebook.reports.audits import consistency_report
 from tests.by_hand import HandLedger
 from tests.compare import rows_of
@@ -55,6 +60,20 @@ def test_an_account_is_opened_charged_and_paid_off(spark, new_account):
     assert rows_of(consistency_report(spark, new_account), "n") == [(0,)] * 5
 
 
+def test_once_stored_exact_balances_follow_every_posting(spark, hand_worked_ledger, tmp_path):
+    def calls(number):
+        payment = records(
+            "seq kind entry_no member_no amount", (number, "payment", number, 2, 0.25)
+        )
+        return write_tables(tmp_path / str(number), posting_calls=payment)
+
+    folder = hand_worked_ledger
+    post_with_exact_balances(spark, folder, calls(8), folder)
+    post_payments(spark, folder, calls(9), folder)
+    balances = rows_of(Ledger.open(spark, folder).members, "curr_balance", "exact_balance")
+    assert balances == [(None, None), (0, 0), (5, 4.5), (130, 130)]
+
+
 def test_all_or_nothing_publishes_nothing_if_a_call_is_refused(spark, new_account):
     add_members(spark, new_account, output_dir=new_account, all_or_nothing=True)
     with pytest.raises(RejectedCallError, match="Call 4: Cannot insert payment"):
