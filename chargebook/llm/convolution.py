@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from chargebook.llm.hashing import Ragged, buckets, code_points, span_hasher, word_spans
+from chargebook.llm.hashing import Ragged, buckets, code_points, piecewise, span_hasher, word_spans
 from chargebook.llm.learning import logistic, present
 
 BUCKET_BITS = 19
@@ -23,6 +23,7 @@ _FILTERS_PER_WIDTH = 8
 _TEXTS_PER_STEP = 32
 
 
+@piecewise
 def word_buckets(texts: list[str]) -> Ragged:
     """For each word, a row with the buckets of the word and of its stems. Bucket 0 is padding."""
     characters = code_points(map(str.lower, texts))

@@ -44,12 +44,12 @@ def identity(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(docs["text"]).alias("text_hash"))
 
 
-def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that are `kept` in `verdicts`, with all their columns.
+def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents that are `kept` in `decisions`, with all their columns.
 
-    `verdicts` has `doc_id` and `text_hash` for every row. Of rows that repeat both, one stays.
+    `decisions` has `doc_id` and `text_hash` for every row. Of rows that repeat both, one stays.
     """
-    by_document = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("identity")).agg(
+    by_document = decisions.groupBy(F.struct("doc_id", "text_hash").alias("identity")).agg(
         F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
     )
     thinned = materialize(by_document.where(~F.col("kept") | (F.col("rows") > 1)))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, lru_cache, wraps
 
 import numpy as np
 
@@ -13,6 +14,9 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_PIECE_CHARACTERS = 2**18
+_PIECE = re.compile(rf"(?s).{{0,{_PIECE_CHARACTERS}}}\S*")
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -66,6 +70,23 @@ def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     return ((hashes * GOLDEN) >> (64 - bits)).view(np.int64)
 
 
+def piecewise(items_of: Callable[..., Ragged]) -> Callable[..., Ragged]:
+    """Show long texts piece by piece to a function whose items never reach across white space.
+
+    The items are the same, and its arrays with an entry for each character stay small.
+    """
+
+    @wraps(items_of)
+    def in_pieces(texts: list[str], **options: int) -> Ragged:
+        if all(len(text) <= _PIECE_CHARACTERS for text in texts):
+            return items_of(texts, **options)
+        found = [[items_of([m[0]], **options).values for m in _PIECE.finditer(t)] for t in texts]
+        values = np.concatenate([piece for pieces in found for piece in pieces])
+        return Ragged.of_sizes(values, (sum(map(len, pieces)) for pieces in found))
+
+    return in_pieces
+
+
 def code_points(texts: Iterable[str]) -> Ragged:
     """The characters of each text, with a space before and after it."""
     spaced = [f" {text} " for text in texts]
@@ -94,6 +115,7 @@ def word_spans(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@piecewise
 def word_hashes(texts: list[str]) -> Ragged:
     """A hash for each run of letters and digits, whatever its case."""
     characters = code_points(map(str.lower, texts))

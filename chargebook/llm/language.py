@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import in_fold, read_documents
-from chargebook.llm.hashing import Ragged, buckets, character_table, code_points
+from chargebook.llm.hashing import Ragged, buckets, character_table, code_points, piecewise
 from chargebook.llm.learning import class_counts
 from chargebook.llm.workers import text_function
 
@@ -36,7 +36,7 @@ class LanguageModel:
         """The likeliest language of each text, and its posterior probability."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
-            grams = character_grams(texts, self.bits)
+            grams = character_grams(texts, bits=self.bits)
             evidence = np.column_stack([grams.sums(row) for row in self.log_probabilities])
             has_letter = grams.sizes > 0
             joint = evidence[has_letter] + self.log_priors
@@ -46,6 +46,7 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
+@piecewise
 def character_grams(texts: list[str], bits: int) -> Ragged:
     """Three buckets for each letter: alone, with the character before, and with both neighbours.
 

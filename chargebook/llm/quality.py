@@ -19,6 +19,7 @@ from chargebook.llm.hashing import (
     character_table,
     code_points,
     mix,
+    piecewise,
     shingles,
     span_hasher,
 )
@@ -53,19 +54,13 @@ def indicators(texts: list[str]) -> Ragged:
     A token is a run of letters and digits or of symbols. Its shape tells whether it begins and ends
     with a capital and whether it repeats the token before, which carries over to unseen words.
     """
-    characters = code_points(texts)
-    kinds = _character_kinds().take(characters.values)
-    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-    starts, ends = edges[kinds[edges] != _SPACE], edges[kinds[edges - 1] != _SPACE]
-    hashes = span_hasher(characters.values)(starts, ends)
-    tokens = characters.at(starts, hashes)
-
+    described = _tokens(texts)
+    hashes, casings = described.values.T
+    tokens = Ragged(hashes, described.bounds)
     repeats = hashes == np.roll(hashes, 1)
     repeats[tokens.bounds[:-1][tokens.sizes > 0]] = False
-    is_capital = character_table(np.strings.isupper)
-    capitals = 2 * is_capital[characters.values[starts]] + is_capital[characters.values[ends - 1]]
-    word_shapes = mix((1 + capitals + 4 * repeats).astype(np.uint64))
-    shapes = Ragged(np.where(kinds[starts] == _WORD, word_shapes, hashes), tokens.bounds)
+    word_shapes = mix(np.where(repeats, casings + 4, casings))
+    shapes = Ragged(np.where(casings > 0, word_shapes, hashes), tokens.bounds)
 
     grams = tokens, shingles(tokens, 2), shingles(shapes, 3), shingles(shapes, 6)
     bucketed = (Ragged(buckets(gram.values, _BUCKET_BITS), gram.bounds) for gram in grams)
@@ -152,6 +147,20 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+@piecewise
+def _tokens(texts: list[str]) -> Ragged:
+    """For each token, its hash and its casing: 1 to 4 for a word, and 0 for symbols."""
+    characters = code_points(texts)
+    kinds = _character_kinds().take(characters.values)
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    starts, ends = edges[kinds[edges] != _SPACE], edges[kinds[edges - 1] != _SPACE]
+    is_capital = character_table(np.strings.isupper)
+    capitals = 2 * is_capital[characters.values[starts]] + is_capital[characters.values[ends - 1]]
+    casings = np.where(kinds[starts] == _WORD, 1 + capitals, 0).astype(np.uint64)
+    hashes = span_hasher(characters.values)(starts, ends)
+    return characters.at(starts, np.column_stack([hashes, casings]))
+
+
 def _unit(values: np.ndarray) -> np.ndarray:
     return values / (np.sqrt(values @ values) or 1)
 

@@ -45,7 +45,7 @@ class _Rule:
     listed: Callable[[str], int]
 
 
-def _verdict(holds: object) -> int:
+def _yes_or_no(holds: object) -> int:
     return 1 if holds else -1
 
 
@@ -78,7 +78,7 @@ def _account_form(value: str) -> int:
     if value[0].isdigit():
         return 0
     compact = value.replace(" ", "")
-    return _verdict(int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1)
+    return _yes_or_no(int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1)
 
 
 def _account_listed(value: str) -> int:
@@ -114,19 +114,19 @@ _BASE_RULES = (
     _Rule(
         "ip",
         regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
-        lambda value: _verdict(_is_ip(value)),
+        lambda value: _yes_or_no(_is_ip(value)),
         lambda value: _vote(against=value.startswith(lists.LOCAL_NETWORKS)),
     ),
     _Rule(
         "card",
         regex.compile(r"[0-9](?:[ -]?[0-9]++)++"),
-        lambda value: _verdict(_is_card(value)),
-        lambda value: _verdict(value.startswith(lists.CARD_ISSUERS) and len(value) >= 13),
+        lambda value: _yes_or_no(_is_card(value)),
+        lambda value: _yes_or_no(value.startswith(lists.CARD_ISSUERS) and len(value) >= 13),
     ),
     _Rule(
         "phone",
         regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-        lambda value: _verdict(9 <= len(_digits(value)) <= 15),
+        lambda value: _yes_or_no(9 <= len(_digits(value)) <= 15),
         lambda value: _vote(value.startswith(lists.CALLING_CODES)),
     ),
 )
@@ -175,7 +175,7 @@ _SYMBOL_RULES = (
     _Rule(
         "ssn",
         regex.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-        lambda value: _verdict(not regex.match(r"000|666|9|...-00|.*0000$", value)),
+        lambda value: _yes_or_no(not regex.match(r"000|666|9|...-00|.*0000$", value)),
         lambda value: 0,
     ),
 )
