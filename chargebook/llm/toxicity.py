@@ -89,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not reject, with all their columns."""
     judged = _judged(docs, model, F.struct("*").alias("document"))
-    return judged.where(~F.col("rejected")).select("document.*")
+    # From a plain negation Spark infers a null check, for which it scores every text once more.
+    return judged.where(F.col("rejected").eqNullSafe(False)).select("document.*")
 
 
 def corpus_toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:

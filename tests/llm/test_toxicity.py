@@ -15,7 +15,7 @@ from chargebook.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, prose
 
 
@@ -92,6 +92,7 @@ def test_odd_rows_stay_and_one_insult_at_the_end_of_a_long_text_is_found(spark,
 
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns and ids_of(kept) == ids_of(ODD_ROWS)
+    assert plan_of(kept).count(") ArrowEvalPython") == 1
     assert drop_toxic(no_docs, model).isEmpty()
     untrained = train_toxicity_model(no_docs.withColumn("label", label))
     assert drop_toxic(docs, untrained).count() == docs.count()
