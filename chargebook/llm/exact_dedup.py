@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import identity, keep_chosen, read_documents, text_hash
 from chargebook.llm.quotient_filter import CountingQuotientFilter
-from chargebook.llm.workers import ship_library
+from chargebook.llm.workers import prepare_workers
 from chargebook.session import apply_required_settings, shuffle_partitions
 from chargebook.sources.scratch import materialize, materialize_lookup, store
 
@@ -81,7 +81,7 @@ def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
         fingerprints = shard["shard"][0].as_py() << stored_bits | stored
         return pa.table({"fingerprint": fingerprints[counts > 1], "sightings": counts[counts > 1]})
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     filters = rows.select("fingerprint").mapInArrow(build, "shard long, filter binary")
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint long, sightings long")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.llm.hashing import Ragged
-from chargebook.llm.workers import as_strings, chunks, ship_library
+from chargebook.llm.workers import as_strings, chunks, prepare_workers
 
 Features = Callable[[list[str]], Ragged]
 
@@ -31,7 +31,7 @@ def class_counts(examples: DataFrame, features: Features, classes: int, bits: in
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     partial = examples.select("label", "text").mapInArrow(count, "cell long, count long")
     totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     table = np.zeros(classes << bits)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import read_documents
 from chargebook.llm.tokens import token_count
-from chargebook.llm.workers import ship_library
+from chargebook.llm.workers import prepare_workers
 from chargebook.operators.ordered import number_rows
 from chargebook.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ def pack_lengths(
         places[:, 0] = places[:, 0] * shards + shard["shard"][0].as_py()
         return pa.table([*shard.select(_PIECE).columns, *places.T], names=[*_PIECE, *_PLACE])
 
-    ship_library(lengths.sparkSession)
+    prepare_workers(lengths.sparkSession)
     dealt = numbered.withColumn("shard", (F.col("rank") - 1) % shards)
     schema = ", ".join(f"{name} long" for name in (*_PIECE, *_PLACE))
     return dealt.groupBy("shard").applyInArrow(pack_shard, schema)

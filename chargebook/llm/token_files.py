@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import read_table
 from chargebook.llm.tokens import token_ids
-from chargebook.llm.workers import ship_library
+from chargebook.llm.workers import prepare_workers
 from chargebook.operators.ordered import OrderedGroups
 from chargebook.sources.scratch import materialize, new_folder
 
@@ -72,7 +72,7 @@ def describe_token_files(spark: SparkSession, token_dir: str) -> DataFrame:
 
     `ids_crc32` is the CRC-32 of its ids as little-endian 32-bit integers.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     described = read_token_files(spark, token_dir).select(
         "doc_id",
         "_metadata.file_name",

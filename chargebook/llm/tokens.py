@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargebook.llm.workers import as_strings, chunks, ship_library
+from chargebook.llm.workers import as_strings, chunks, prepare_workers
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -112,7 +112,7 @@ def _from_ids(
 ) -> Callable[[Column | str], Column]:
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    ship_library(spark)
+    prepare_workers(spark)
 
     def tokenize(texts: pa.Array) -> pa.Array:
         return finish(_encoder(definition.value).encode(texts))

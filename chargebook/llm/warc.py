@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.llm.warc_records import compress_record, encode_record, segments
-from chargebook.llm.workers import as_strings, ship_library
+from chargebook.llm.workers import as_strings, prepare_workers
 from chargebook.sources import files
 from chargebook.sources.scratch import materialize
 
@@ -78,7 +78,7 @@ def write_archive(
                 yield _as_batch(index, _INDEX)
         store.move(pending, f"{path}/{name}")
 
-    ship_library(spark)
+    prepare_workers(spark)
     typed = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"))
     written = materialize(typed.mapInArrow(write, from_arrow_schema(_INDEX)))
     files.create_text(spark, f"{folder}/_SUCCESS", "")
@@ -116,7 +116,7 @@ def read_segments(
     )
     total_bytes = splits.where(F.col("start") == 0).agg(F.sum("length")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / SPLIT_BYTES))
-    ship_library(spark)
+    prepare_workers(spark)
     return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_SEGMENTS))
 
 

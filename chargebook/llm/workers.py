@@ -18,12 +18,17 @@ from chargebook.sources import files, scratch
 
 # Arrays with an entry for each character of this much text stay within a processor's cache.
 _CHUNK_BYTES = 2**17
+# Spark sends up to 64 MiB to a worker at once, and both sides keep several buffers of that size.
+_BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "chargebook-workers.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library, and send them small batches unless told otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
         if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -54,7 +59,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[list[str]], pa.Array], result_type: DataType | str
 ) -> Callable[[Column | str], Column]:
     """A column function of a text, given one that returns a value for each text in a list."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(as_strings(texts[chunk])) for chunk in chunks(texts)])
