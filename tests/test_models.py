@@ -224,6 +224,14 @@ def test_inflated_charges_score_highest(spark, sample_ledger, tmp_path):
     assert percentiles.min() > 0.98
 
 
+def test_upheld_disputes_score_higher_than_dismissed_ones(spark, data_dir):
+    ledger = data_dir / "sf0.1"
+    scores = frame(score_unusual_charges(spark, str(ledger)), "charge_no").unusual_score
+    disputes = pd.read_parquet(ledger / "charge_disputes.parquet")
+    standing = disputes.charge_no.map(scores.rank(pct=True)).groupby(disputes.outcome).mean()
+    assert standing["upheld"] > 0.8 and standing["dismissed"] < 0.6
+
+
 def test_a_charge_is_judged_by_its_own_members_habits(spark, tmp_path):
     amounts = [*[(1, 5)] * 200, *[(2, 900)] * 200, (1, 900), (3, 900), (1, None)]
     charges = records("charge_no member_no charge_amt", *[(n, *a) for n, a in enumerate(amounts)])
