@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargebook.llm.selection import join_listed
 from chargebook.session import apply_required_settings
-from chargebook.sources.scratch import broadcast_if_small, materialize, materialize_lookup
+from chargebook.sources.scratch import broadcast_if_small, materialize
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -29,9 +30,10 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
 
     A document that is marked both ways counts as 1.
     """
-    marks = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id")
-    lookup = materialize_lookup(marks.agg(F.max(column).cast("int").alias("label")))
-    return docs.drop("label").join(lookup, "doc_id")
+    by_document = labels.where(F.col(column).isin(0, 1)).groupBy(F.col("doc_id").alias("marked"))
+    marks = by_document.agg(F.max(column).cast("int").alias("label"))
+    texts = docs.drop("marked", "label")
+    return join_listed(texts, texts["doc_id"], marks).drop("marked")
 
 
 def text_hash() -> Column:

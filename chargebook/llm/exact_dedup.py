@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import identity, keep_chosen, read_documents, text_hash
 from chargebook.llm.quotient_filter import CountingQuotientFilter
+from chargebook.llm.selection import join_listed
 from chargebook.llm.workers import prepare_workers
 from chargebook.session import apply_required_settings, shuffle_partitions
 from chargebook.sources.scratch import materialize, materialize_lookup, store
@@ -98,10 +99,9 @@ def _compare_bytes(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     wanted = suspects.select(
         F.struct("doc_id", "text_hash").alias("identity"), salts.alias("salts")
     )
-    wanted = materialize_lookup(wanted.distinct())
     texts = docs.select("doc_id", "text")
     routed = materialize(
-        texts.join(wanted, identity(texts) == wanted["identity"]).select(
+        join_listed(texts, identity(texts), wanted.distinct()).select(
             "identity.*",
             "salts",
             _content(texts).alias("content"),
