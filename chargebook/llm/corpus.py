@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.selection import join_listed
 from chargebook.session import apply_required_settings
-from chargebook.sources.scratch import broadcast_if_small, materialize
+from chargebook.sources.scratch import materialize
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     A document that is marked both ways counts as 1.
     """
     by_document = labels.where(F.col(column).isin(0, 1)).groupBy(F.col("doc_id").alias("marked"))
-    marks = by_document.agg(F.max(column).cast("int").alias("label"))
+    marks = materialize(by_document.agg(F.max(column).cast("int").alias("label")))
     texts = docs.drop("marked", "label")
     return join_listed(texts, texts["doc_id"], marks).drop("marked")
 
@@ -55,10 +55,9 @@ def keep_chosen(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         F.bool_or("kept").alias("kept"), F.count("*").alias("rows")
     )
     thinned = materialize(by_document.where(~F.col("kept") | (F.col("rows") > 1)))
-    matches = identity(docs) == thinned["identity"]
-    untouched = docs.join(broadcast_if_small(thinned), matches, "left_anti")
+    untouched = join_listed(docs, identity(docs), thinned, "left_anti")
     repeated = thinned.where("kept")
     if repeated.isEmpty():
         return untouched
-    copies = docs.join(broadcast_if_small(repeated), matches, "left_semi")
+    copies = join_listed(docs, identity(docs), repeated, "left_semi")
     return untouched.union(copies.dropDuplicates(["doc_id", "text"]))

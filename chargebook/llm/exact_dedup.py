@@ -101,7 +101,7 @@ def _compare_bytes(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     )
     texts = docs.select("doc_id", "text")
     routed = materialize(
-        join_listed(texts, identity(texts), wanted.distinct()).select(
+        join_listed(texts, identity(texts), materialize(wanted.distinct())).select(
             "identity.*",
             "salts",
             _content(texts).alias("content"),

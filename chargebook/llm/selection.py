@@ -1,44 +1,60 @@
 """Joining documents with a list that names few of them, without moving the texts of the others."""
 
-import numpy as np
-import pyarrow as pa
+import math
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.llm.workers import prepare_workers
 from chargebook.session import rows_per_task
 from chargebook.sources.scratch import materialize
 
 _BITS_PER_KEY = 32
+# The size of the blocks that `bitmap_construct_agg` builds.
+_BLOCK_BITS = 2**15
 # The bitmap has at most 64 MiB. With 50 million keys, it still stops nine other documents in ten.
-_MAX_WORDS = 2**23
+_MAX_BLOCKS = 2**14
 
 
-def join_listed(docs: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
-    """The inner join of documents, by `key`, with rows whose first column is a distinct key.
+def join_listed(
+    docs: DataFrame,
+    key: Column,
+    listed: DataFrame,
+    how: Literal["inner", "left_semi", "left_anti"] = "inner",
+) -> DataFrame:
+    """Join documents, by `key`, with materialized rows whose first column is a distinct key.
 
     A short list is broadcast. Of a longer one, a bitmap of its keys' hashes is, and only the
-    documents that it lets pass are shuffled.
+    documents that it marks are shuffled; an anti join takes the others from a second scan. A list
+    that would fill the bitmap is joined plainly. The result is the same in all three cases.
     """
-    listed = materialize(listed)
     count, listed_key = listed.count(), listed[listed.columns[0]]
     if count <= rows_per_task(docs.sparkSession):
-        return docs.join(F.broadcast(listed), key == listed_key)
+        return docs.join(F.broadcast(listed), key == listed_key, how)
+    if count > _MAX_BLOCKS * _BLOCK_BITS:
+        return docs.join(listed, key == listed_key, how)
+
+    blocks = min(_MAX_BLOCKS, math.ceil(count * _BITS_PER_KEY / _BLOCK_BITS))
+    bitmap = F.broadcast(_bitmap(listed.select(*_address(listed_key, blocks))))
+    block, place = _address(key, blocks)
+    is_marked = (block == bitmap["block"]) & _is_set(bitmap["bits"], place)
+    joined = docs.join(bitmap, is_marked, "left_semi").join(listed, key == listed_key, how)
+    return docs.join(bitmap, is_marked, how).union(joined) if how == "left_anti" else joined
+
 
-    bitmap = np.zeros(min(_MAX_WORDS, count * _BITS_PER_KEY // 64 + 1), np.int64)
+def _address(key: Column, blocks: int) -> tuple[Column, Column]:
+    """The block of a key's bit, and its place in that block."""
+    # As text, equal numbers of different widths have the same hash.
+    bit = F.pmod(F.xxhash64(key.cast("string")), F.lit(blocks * _BLOCK_BITS))
+    return F.floor(bit / _BLOCK_BITS), bit % _BLOCK_BITS
 
-    def bit(value: Column) -> Column:
-        # As text, equal numbers of different widths have the same hash.
-        return F.pmod(F.xxhash64(value.cast("string")), F.lit(64 * len(bitmap)))
 
-    words = listed.select(bit(listed_key).alias("bit")).groupBy(F.expr("bit div 64").alias("word"))
-    marks = words.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
-    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+def _bitmap(addresses: DataFrame) -> DataFrame:
+    # Aggregating before the shuffle would have every task send a whole bitmap.
+    by_block = addresses.toDF("block", "place").repartition("block").groupBy("block")
+    return materialize(by_block.agg(F.bitmap_construct_agg("place").alias("bits")))
 
-    def is_marked(bits: pa.Array) -> pa.Array:
-        word, place = np.divmod(bits.to_numpy(), 64)
-        return pa.array((shared.value[word] >> place) & 1 == 1)
 
-    prepare_workers(docs.sparkSession)
-    return docs.where(F.arrow_udf(is_marked, "boolean")(bit(key))).join(listed, key == listed_key)
+def _is_set(bits: Column, place: Column) -> Column:
+    byte = F.substring(bits, (place / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1

@@ -1,16 +1,55 @@
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from chargebook.llm import selection
-from tests.compare import plan_of, rows_of
-from tests.llm.corpora import documents
+from chargebook.llm.corpus import keep_chosen, text_hash
+from tests.compare import plan_of
+from tests.conditions import configured
+from tests.llm.corpora import documents, ids_of
+
+
+def shuffled_texts(result: DataFrame) -> int:
+    """Run a plan that is not adaptive, and count the rows that it shuffles with their `text`."""
+
+    def below(node) -> int:
+        has_texts = node.nodeName() == "Exchange" and "text" in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if has_texts else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("blocks", [2**14, 1, 0], ids=["sparse", "crowded", "no bitmap"])
 def test_a_long_list_finds_its_documents_however_full_the_bitmap(
-    spark, as_on_a_cluster, monkeypatch
+    spark, as_on_a_cluster, monkeypatch, blocks, how
 ):
-    docs = documents(spark, [(doc_id, "text") for doc_id in (*range(3000), 30, None)])
-    listed = spark.range(0, 4000, 30).selectExpr("int(id) AS wanted")
-    expected = sorted((doc_id,) for doc_id in (*range(0, 3000, 30), 30))
-    for words in (2**23, 1):
-        monkeypatch.setattr(selection, "_MAX_WORDS", words)
-        joined = selection.join_listed(docs, docs["doc_id"], listed)
-        assert rows_of(joined, "doc_id") == expected
-    assert "is_marked" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+    monkeypatch.setattr(selection, "_MAX_BLOCKS", blocks)
+    rows = [(doc_id, "text") for doc_id in (*range(3000), 30, 31, None)]
+    docs = documents(spark, rows).withColumns(dict.fromkeys(["block", "bits", "place"], F.lit("")))
+    wanted = range(0, 600_000, 30)
+    listed = spark.range(wanted.start, wanted.stop, wanted.step).selectExpr("int(id) AS wanted")
+    joined = selection.join_listed(docs, docs["doc_id"], listed, how)
+    expected = [row for row in rows if (row[0] in wanted) != (how == "left_anti")]
+    assert ids_of(joined) == ids_of(expected)
+    assert joined.drop("wanted").columns == docs.columns
+    assert ("Broadcast" in plan_of(joined)) == (blocks > 0) and "Python" not in plan_of(joined)
+
+
+def test_dropping_many_documents_leaves_the_texts_of_the_others_in_place(spark, as_on_a_cluster):
+    docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(5000)])
+    decisions = docs.select("doc_id", text_hash(), (F.col("doc_id") % 10 > 0).alias("kept"))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        kept = keep_chosen(docs, decisions)
+        assert 500 <= shuffled_texts(kept) < 700
+    assert ids_of(kept) == [doc_id for doc_id in range(5000) if doc_id % 10]
+
+
+def test_of_many_repeated_rows_one_each_stays(spark, as_on_a_cluster):
+    rows = [(doc_id, f"text {doc_id}") for doc_id in (*range(200), None)]
+    docs = documents(spark, [*rows, *rows[100:], *rows[150:]])
+    is_kept = ~(F.col("doc_id") % 2).eqNullSafe(1)
+    kept = keep_chosen(docs, docs.select("doc_id", text_hash(), is_kept.alias("kept")))
+    assert kept.columns == docs.columns and ids_of(kept) == [*range(0, 200, 2), None]
