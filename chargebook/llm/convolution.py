@@ -21,6 +21,7 @@ _DIMENSIONS = 8
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
 _TEXTS_PER_STEP = 32
+_WINDOWS_PER_PASS = 2**15
 
 
 @piecewise
@@ -83,9 +84,7 @@ class TextNetwork:
         return self.probabilities(word_buckets(texts))
 
     def probabilities(self, words: Ragged) -> np.ndarray:
-        rows, extents = _laid_out(words)
-        responses = self._responses(self._vectors(rows))
-        strongest = np.maximum.reduceat(responses, extents.ravel(), axis=1)[:, ::2].T
+        strongest = self._strongest(*_laid_out(words))
         # Unlike a matrix product, this adds in the same order wherever a text stands in its batch.
         return logistic(sum((self._activations(strongest) * self.weights).T, self.bias))
 
@@ -114,6 +113,17 @@ class TextNetwork:
         dense = [*of_filters, at_peaks.sum(axis=0), errors @ activations, errors.sum(keepdims=True)]
         return dense, used[used > 0], of_embeddings[used > 0]
 
+    def _strongest(self, rows: np.ndarray, extents: np.ndarray) -> np.ndarray:
+        """Each filter's peak in each text, found over a bounded number of windows at a time."""
+        strongest = np.full((len(extents), len(self.weights)), -np.inf)
+        for first in range(0, extents.max(initial=0), _WINDOWS_PER_PASS):
+            vectors = self._vectors(rows[first : first + _WINDOWS_PER_PASS + max(_WIDTHS)])
+            within = np.clip(extents - first, 0, _WINDOWS_PER_PASS)
+            texts = np.flatnonzero(within[:, 0] < within[:, 1])
+            peaks = np.maximum.reduceat(self._responses(vectors), within[texts].ravel(), axis=1)
+            strongest[texts] = np.maximum(strongest[texts], peaks[:, ::2].T)
+        return strongest
+
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 

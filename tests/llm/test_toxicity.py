@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chargebook.llm import convolution
 from chargebook.llm.convolution import BUCKET_BITS, TextNetwork, fit_network, word_buckets
 from chargebook.llm.toxicity import (
     calibrate_thresholds,
@@ -96,3 +97,13 @@ def test_odd_rows_stay_and_one_insult_at_the_end_of_a_long_text_is_found(spark,
     assert drop_toxic(no_docs, model).isEmpty()
     untrained = train_toxicity_model(no_docs.withColumn("label", label))
     assert drop_toxic(docs, untrained).count() == docs.count()
+
+
+@pytest.mark.parametrize("windows", [1, 2, 7, 64])
+def test_pooling_in_passes_sees_every_window(monkeypatch, windows):
+    counts = np.random.default_rng(0).integers(9, size=(2, 2**convolution.BUCKET_BITS))
+    network = TextNetwork.initial(counts)
+    texts = ["", prose(1, 300), "one", "", *(prose(n, n) for n in range(2, 12)), ""]
+    at_once = network.score(texts)
+    monkeypatch.setattr(convolution, "_WINDOWS_PER_PASS", windows)
+    np.testing.assert_allclose(network.score(texts), at_once, rtol=1e-6)
