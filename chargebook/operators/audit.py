@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargebook.functions.money import total
+from chargebook.functions.money import or_zero, total
 from chargebook.operators.totals import with_member_totals
 
 # The audit's messages: one for a count above zero, and one for a clean result.
@@ -39,32 +39,50 @@ def balance_corrections(members: DataFrame, charges: DataFrame, payments: DataFr
     return wrong.withColumn("adjustment", F.col("new_balance") - F.col("old_balance"))
 
 
-def audit_messages(
+def member_accounts(
     members: DataFrame, charges: DataFrame, payments: DataFrame, statements: DataFrame
 ) -> DataFrame:
-    """Five rows of `step`, `n` and `message`: wrong balances, three kinds of orphan, and the sum.
+    """One row for each `member_no` that any of the tables names, null and unknown ones included.
 
-    All four tables are stacked and aggregated by member once, so the audit reads each table once
-    and needs no join.
+    It has the number of rows in each table (`member_count`, `charge_count` and so on),
+    `total_charges`, `total_payments`, `outstanding_balance`, and whether the stored balance
+    `is_wrong`. The tables are stacked and aggregated, so each is read once and none is joined.
     """
-    kinds = ["charge", "payment", "statement"]
-    parts = [
-        members.select("member_no", F.lit(1).alias("member"), "curr_balance"),
-        charges.select("member_no", F.lit(1).alias("charge"), F.col("charge_amt").alias("owed")),
-        payments.select(
-            "member_no", F.lit(1).alias("payment"), (-F.col("payment_amt")).alias("owed")
+    parts = {
+        "member": members.select("member_no", "curr_balance"),
+        "charge": charges.select("member_no", "charge_amt", F.col("charge_amt").alias("owed")),
+        "payment": payments.select(
+            "member_no", "payment_amt", (-F.col("payment_amt")).alias("owed")
         ),
-        statements.select("member_no", F.lit(1).alias("statement")),
-    ]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    accounts = stacked.groupBy("member_no").agg(
+        "statement": statements.select("member_no"),
+    }
+    marked = (rows.withColumn(kind, F.lit(1)) for kind, rows in parts.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return stacked.groupBy("member_no").agg(
+        *[F.count(kind).alias(f"{kind}_count") for kind in parts],
+        total("charge_amt").alias("total_charges"),
+        total("payment_amt").alias("total_payments"),
+        total("owed").alias("outstanding_balance"),
         (F.max("curr_balance") != total("owed")).alias("is_wrong"),
-        *[F.count(kind).alias(kind) for kind in ["member", *kinds]],
     )
-    is_orphan = F.col("member") == 0
+
+
+def with_account_figures(members: DataFrame, accounts: DataFrame, *figures: str) -> DataFrame:
+    """Add some counts or totals of `member_accounts` to each member, with zeros for no rows."""
+    joined = members.join(accounts.select("member_no", *figures), "member_no", "left")
+    return joined.withColumns({name: or_zero(name) for name in figures})
+
+
+def audit_messages(accounts: DataFrame) -> DataFrame:
+    """Five rows of `step`, `n` and `message`: wrong balances, three kinds of orphan, and the sum.
+
+    `accounts` are the rows of `member_accounts`.
+    """
+    kinds = ["charge", "payment", "statement"]
+    is_orphan = F.col("member_count") == 0
     counts = accounts.agg(
         F.count_if("is_wrong").alias("balance"),
-        *[F.coalesce(F.sum(F.when(is_orphan, F.col(k))), F.lit(0)).alias(k) for k in kinds],
+        *[or_zero(F.sum(F.when(is_orphan, F.col(f"{k}_count")))).alias(k) for k in kinds],
     )
     findings = [
         (F.col("balance"), *_BALANCE_MESSAGES),

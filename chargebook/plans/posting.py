@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import or_zero
+from chargebook.operators.audit import with_account_figures
 from chargebook.operators.balances import post_to_balances
 from chargebook.operators.calls import CHARGE, PAYMENT, as_postings, of_kind
 from chargebook.operators.outcomes import ACCEPTED, accepted, flag_known, require_all_accepted
-from chargebook.operators.totals import with_member_totals
 from chargebook.plans import steps
 from chargebook.schemas import CALL_LOGS, POSTING_CALLS, TOTAL
 from chargebook.sources.ledger import Ledger, read_table
@@ -102,21 +102,14 @@ def replay_ledger_calls(
     job = f"replaying {calls_dir}"
     draft = Ledger.open(spark, ledger_dir).draft(output_dir, job, incremental=True)
     steps.apply_calls(draft, enrolments, contacts, postings)
-    steps.store_audit(draft)
+    accounts = steps.store_audit(draft)
     ledger = draft.publish()
 
     enrolled = accepted(steps.outcomes_of(enrolments, ledger.table(steps.MEMBER_OUTCOMES)))
     members = flag_known(ledger.members, enrolled, "member_no", "is_new")
-    return with_member_totals(members, ledger.charges, ledger.payments).select(
-        "member_no",
-        "is_new",
-        "street",
-        "phone_no",
-        "curr_balance",
-        "charge_count",
-        "total_charges",
-        "payment_count",
-        "total_payments",
+    figures = ["charge_count", "total_charges", "payment_count", "total_payments"]
+    return with_account_figures(members, accounts, *figures).select(
+        "member_no", "is_new", "street", "phone_no", "curr_balance", *figures
     )
 
 

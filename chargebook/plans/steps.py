@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargebook.operators import calls as call_rules
-from chargebook.operators.audit import audit_messages
+from chargebook.operators.audit import audit_messages, member_accounts
 from chargebook.operators.balances import post_to_balances
 from chargebook.operators.billing import BillingRun, is_unbilled
 from chargebook.operators.calls import CHARGE, PAYMENT
@@ -136,10 +136,16 @@ def store_billing(draft: Draft, run: BillingRun) -> None:
     draft.replace("too_large_to_bill", run.too_large)
 
 
-def store_audit(draft: Draft) -> None:
-    """Audit the draft as it stands and keep the five messages with it."""
-    messages = audit_messages(draft.members, draft.charges, draft.payments, draft.statements)
-    draft.replace("audit_messages", messages)
+def store_audit(draft: Draft) -> DataFrame:
+    """Audit the draft as it stands and keep the five messages with it.
+
+    Returns the `member_accounts` behind them, so that a report need not read the ledger again.
+    """
+    accounts = materialize(
+        member_accounts(draft.members, draft.charges, draft.payments, draft.statements)
+    )
+    draft.replace("audit_messages", audit_messages(accounts))
+    return accounts
 
 
 def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import cents, or_zero
-from chargebook.operators.audit import audit_messages, orphans
+from chargebook.operators.audit import audit_messages, member_accounts, orphans
 from chargebook.operators.calls import CHARGE, PAYMENT, of_kind
 from chargebook.operators.constraints import (
     column_violations,
@@ -32,7 +32,8 @@ from chargebook.sources.ledger import Ledger, read_table
 def consistency_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Count wrong balances and orphaned rows, as five messages."""
     ledger = Ledger.open(spark, ledger_dir)
-    return audit_messages(ledger.members, ledger.charges, ledger.payments, ledger.statements)
+    accounts = member_accounts(ledger.members, ledger.charges, ledger.payments, ledger.statements)
+    return audit_messages(accounts)
 
 
 def balance_mismatches(spark: SparkSession, ledger_dir: str) -> DataFrame:
