@@ -10,6 +10,11 @@ s has a chance of at least 1 / (q + w - 1) to be the minimum of both the item an
 these events exclude each other. One hash function thus finds the pair with a chance of at least s /
 (q + w - 1), whatever the document's length, and a partition uses as many as it takes to make a miss
 rare. Every pair found is then measured exactly, on words and not on hashes.
+
+Items often share an instruction or a question stem, which would make each document that quotes it a
+candidate for all of them. Such common shingles are left out of an item's sketch if enough others
+remain. With c left out, a document that contains the item still has s - c of the other q - c, so
+the same bound holds for these numbers.
 """
 
 from __future__ import annotations
@@ -28,12 +33,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from chargebook.llm.corpus import read_documents, read_table
 from chargebook.llm.hashing import Ragged, buckets, mix, ranges, shingles, word_hashes
-from chargebook.llm.workers import as_strings, text_function
+from chargebook.llm.workers import as_strings, chunks, text_function
 from chargebook.operators.ordered import OrderedGroups
 from chargebook.sources.scratch import materialize, store
 
 _WORD = re.compile(r"[^\W_]+")
 _SMALLEST_BLOCK = 16
+# A shingle is common if more items than this have it.
+_COMMON_ABOVE = 16
+# Of the shingles that a match needs, a sketch may leave out this share.
+_MOST_LEFT_OUT = 0.75
 _MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "shared_shingles", "item_shingles")])
 
 
@@ -55,8 +64,10 @@ class SearchSettings:
         if not (0 < self.min_containment <= 1 and 0 < self.miss_chance < 1):
             raise ValueError("min_containment and miss_chance must lie between 0 and 1")
 
-    def hash_functions(self, item_size: int, block_size: int) -> int:
-        hit_chance = max(1, self.min_containment * item_size) / (item_size + block_size - 1)
+    def hash_functions(self, item_sizes: np.ndarray, left_out: np.ndarray, block_size: int) -> int:
+        """How many it takes for the item that is hardest to find."""
+        shared = np.maximum(1, self.min_containment * item_sizes - left_out)
+        hit_chance = np.min(shared / (item_sizes - left_out + block_size - 1))
         return math.ceil(math.log(self.miss_chance) / math.log1p(-hit_chance))
 
 
@@ -70,12 +81,15 @@ def shingle_set(text: str, width: int) -> set[tuple[str, ...]]:
 class ItemIndex:
     """Benchmark items, and which of them has which MinHash value in which partition.
 
-    `functions` maps a partition's block size to its number of hash functions. `keys` is sorted, and
-    `maybe_key` is a table that rules out most other values without a search.
+    Each item has `sizes` distinct shingles, which are `hashed`. `functions` maps a partition's
+    block size to its number of hash functions. `keys` is sorted, and `maybe_key` is a table that
+    rules out most other values without a search.
     """
 
     item_ids: list[int | None]
     texts: list[str]
+    sizes: np.ndarray
+    hashed: Ragged
     settings: SearchSettings
     functions: dict[int, int]
     keys: np.ndarray
@@ -84,16 +98,20 @@ class ItemIndex:
 
     @staticmethod
     def of(items: pa.Table, settings: SearchSettings) -> ItemIndex:
-        texts, width = as_strings(items["text"].combine_chunks()), settings.shingle_words
+        column = items["text"].combine_chunks()
+        texts, width = as_strings(column), settings.shingle_words
         sizes = np.array([len(shingle_set(text, width)) for text in texts], np.int64)
+        hashed = _distinct_hashes(column, width)
+        sketched = _without_common(hashed, _MOST_LEFT_OUT * settings.min_containment * hashed.sizes)
+        left_out = hashed.sizes - sketched.sizes
         block_sizes = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_BLOCK))).astype(np.int64)
         functions, keys, owners = {}, [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
         for block_size in np.unique(block_sizes[sizes > 0]).tolist():
             members = np.flatnonzero((block_sizes == block_size) & (sizes > 0)).astype(np.int32)
-            functions[block_size] = settings.hash_functions(sizes[members].min(), block_size)
-            hashed = shingles(word_hashes([texts[member] for member in members]), width)
-            for multiplier in _multipliers(functions[block_size]):
-                minima = np.minimum.reduceat(hashed.values * multiplier, hashed.bounds[:-1])
+            count = settings.hash_functions(sizes[members], left_out[members], block_size)
+            functions[block_size], own = count, sketched.take(members)
+            for multiplier in _multipliers(count):
+                minima = np.minimum.reduceat(own.values * multiplier, own.bounds[:-1])
                 keys.append(minima + block_size)
                 owners.append(members)
         keys, owners = np.concatenate(keys), np.concatenate(owners)
@@ -101,12 +119,15 @@ class ItemIndex:
         maybe_key = np.zeros(2**bits, bool)
         maybe_key[buckets(keys, bits)] = True
         lookup = functions, keys[order], owners[order], maybe_key
-        return ItemIndex(items["item_id"].to_pylist(), texts, settings, *lookup)
+        return ItemIndex(items["item_id"].to_pylist(), texts, sizes, hashed, settings, *lookup)
 
     def search(self, texts: list[str]) -> pa.ListArray:
         """For each text, the items that it contains, with their shared and total shingles."""
-        hits = self._keys_hit(shingles(word_hashes(texts), self.settings.shingle_words))
-        found = [self._verify(text, keys) if keys else [] for text, keys in zip(texts, hits)]
+        hashed = shingles(word_hashes(texts), self.settings.shingle_words)
+        found = [
+            self._verify(text, self._candidates(hashes, keys)) if keys else []
+            for text, hashes, keys in zip(texts, hashed.split(), self._keys_hit(hashed))
+        ]
         return pa.array(found, pa.list_(_MATCH))
 
     def _keys_hit(self, hashed: Ragged) -> list[set[int]]:
@@ -123,18 +144,27 @@ class ItemIndex:
                     keys.append(minima[passed])
                     places.append(starts[passed])
         keys, places = np.concatenate(keys), np.concatenate(places)
-        is_key = self.keys.take(np.searchsorted(self.keys, keys), mode="clip") == keys
+        is_key = _is_among(keys, self.keys)
         owners = np.searchsorted(hashed.bounds, places[is_key], "right") - 1
         hits = [set() for _ in firsts]
         for owner, key in zip(owners.tolist(), keys[is_key].tolist()):
             hits[owner].add(key)
         return hits
 
-    def _verify(self, text: str, keys: set[int]) -> list[tuple[int | None, int, int]]:
+    def _candidates(self, hashes: np.ndarray, keys: set[int]) -> np.ndarray:
+        """The items behind the keys, but for those of which the text lacks too many hashes."""
         wanted = np.fromiter(keys, np.uint64)
         firsts, ends = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
+        items = np.unique(self.items[ranges(firsts, ends - firsts)])
+        theirs, sizes = self.hashed.take(items), self.sizes[items]
+        lacking = theirs.where(~_is_among(theirs.values, np.sort(hashes))).sizes
+        return items[(sizes - lacking) / sizes >= self.settings.min_containment]
+
+    def _verify(self, text: str, items: np.ndarray) -> list[tuple[int | None, int, int]]:
+        if not len(items):
+            return []
         in_text, matches = shingle_set(text, self.settings.shingle_words), []
-        for item in np.unique(self.items[ranges(firsts, ends - firsts)]):
+        for item in items:
             in_item = shingle_set(self.texts[item], self.settings.shingle_words)
             shared = len(in_item & in_text)
             if shared / len(in_item) >= self.settings.min_containment:
@@ -194,6 +224,24 @@ def _matches(spark: SparkSession, index: ItemIndex) -> Column:
     return text_function(spark, lambda texts: shared.value.search(texts), result_type)("text")
 
 
+def _distinct_hashes(texts: pa.Array, width: int) -> Ragged:
+    parts = [shingles(word_hashes(as_strings(texts[c])), width).distinct() for c in chunks(texts)]
+    values = np.concatenate([np.empty(0, np.uint64), *(part.values for part in parts)])
+    return Ragged.of_sizes(values, (size for part in parts for size in part.sizes))
+
+
+def _without_common(hashed: Ragged, allowances: np.ndarray) -> Ragged:
+    """Leave out the common shingles of each item that has no more of them than its allowance."""
+    _, numbers, counts = np.unique(hashed.values, return_inverse=True, return_counts=True)
+    is_common = counts[numbers] > _COMMON_ABOVE
+    can_spare = hashed.where(is_common).sizes <= allowances
+    return hashed.where(~(is_common & np.repeat(can_spare, hashed.sizes)))
+
+
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 def _multipliers(count: int) -> np.ndarray:
     """Odd numbers. Multiplying well mixed hashes by one of them puts them in a new order."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1

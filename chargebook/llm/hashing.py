@@ -40,6 +40,22 @@ class Ragged:
         """New items, each of which belongs to the text at its ascending position in this one."""
         return Ragged(values, np.searchsorted(positions, self.bounds))
 
+    def where(self, is_kept: np.ndarray) -> Ragged:
+        return self.at(np.flatnonzero(is_kept), self.values[is_kept])
+
+    def take(self, texts: np.ndarray) -> Ragged:
+        """The items of the texts with these numbers."""
+        firsts = self.bounds[texts]
+        sizes = self.bounds[texts + 1] - firsts
+        return Ragged(self.values[ranges(firsts, sizes)], np.append(0, np.cumsum(sizes)))
+
+    def distinct(self) -> Ragged:
+        """Each text's items once, in ascending order."""
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        values = self.values[np.lexsort((self.values, owners))]
+        is_new = (np.diff(owners, prepend=-1) > 0) | (values != np.roll(values, 1))
+        return Ragged(values, self.bounds).where(is_new)
+
     def padded(self, count: int) -> Ragged:
         """The same items, with `count` zeros after those of each text."""
         values = np.insert(self.values, np.repeat(self.bounds[1:], count), 0, axis=0)

@@ -1,6 +1,8 @@
 import math
+from unittest import mock
 
 import pyarrow as pa
+import pytest
 
 from chargebook.llm.decontamination import (
     ItemIndex,
@@ -8,6 +10,7 @@ from chargebook.llm.decontamination import (
     contaminated_documents,
     drop_contaminated,
     find_contamination,
+    shingle_set,
 )
 from chargebook.llm.decontamination_sql import CONTAMINATED_DOCUMENTS
 from tests.compare import assert_matches_sql, plan_of, rows_of
@@ -60,6 +63,31 @@ def test_items_of_every_size_are_found_at_the_threshold():
     assert found == [[number] for number in range(len(items))]
 
 
+@pytest.mark.parametrize("opening_words", [12, 33, 60, 120])
+def test_items_with_a_shared_opening_match_comparing_all_pairs(opening_words):
+    items = [f"{prose(0, opening_words)} {prose(number, 20)}" for number in range(1, 64)]
+    index = ItemIndex.of(pa.table({"item_id": range(63), "text": items}), SearchSettings())
+    hosts = [
+        f"{prose(1000 + number, number)} {words(item, 0, opening_words + number % 21)}"
+        for number, item in enumerate(items)
+    ]
+    wanted = [shingle_set(item, 5) for item in items]
+    expected = [
+        [number for number, own in enumerate(wanted) if len(own & held) / len(own) >= 0.8]
+        for held in (shingle_set(host, 5) for host in hosts)
+    ]
+    found = [[match["item_id"] for match in row] for row in index.search(hosts).to_pylist()]
+    assert any(expected) and found == expected
+
+
+def test_quoting_a_shared_opening_makes_no_item_a_candidate():
+    items = [f"{prose(0, 20)} {prose(number, 20)}" for number in range(1, 201)]
+    index = ItemIndex.of(pa.table({"item_id": range(200), "text": items}), SearchSettings())
+    with mock.patch.object(ItemIndex, "_candidates") as candidates:
+        assert index.search([f"before {prose(0, 20)} after"]).to_pylist() == [[]]
+    candidates.assert_not_called()
+
+
 def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
     inside = words(prose(1, 60_000), 59_970)
     rows = [(1, None), (2, ""), (3, "same row"), (4, "One, ID"), (None, inside), (None, inside)]
