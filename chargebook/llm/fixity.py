@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.warc import SPLIT_BYTES, read_segments
 from chargebook.session import apply_required_settings, side_by_side
-from chargebook.sources.scratch import materialize_lookup, new_folder
+from chargebook.sources.scratch import (
+    broadcast_if_small,
+    materialize,
+    materialize_lookup,
+    new_folder,
+)
 
 _FILE_DIGITS, _OFFSET_DIGITS = 32, 12
 # How many digits of an address each level keeps, from the root to the leaves.
@@ -59,7 +64,9 @@ def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
     `record_id` and `url` describe what was expected, or else what was found, and `intact_replica`
     has a good copy.
 
-    A record that was cut out or put in shifts the rest of its file, all of which is then reported.
+    Bytes that were cut out or put in shift the rest of their file. A record that every replica has
+    once in that file is therefore judged by its offset alone: it has 'moved' to `found_offset`, and
+    the other findings show where the damage is.
     """
     if len(tree_dirs) < 2:
         raise ValueError("An audit needs at least two replicas")
@@ -78,7 +85,7 @@ def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
         if suspects.isEmpty():
             return _findings(level(_LEVELS[-1]).where(F.lit(False)), len(tree_dirs))
         nodes = level(below).join(suspects, _prefix(digits) == F.col("suspect"), "left_semi")
-    return _findings(nodes, len(tree_dirs))
+    return _findings(materialize(nodes), len(tree_dirs))
 
 
 def audit_replicas(
@@ -91,36 +98,50 @@ def audit_replicas(
     return compare_trees(spark, trees)
 
 
-def _findings(leaves: DataFrame, replicas: int) -> DataFrame:
-    leaf = F.struct("digest", "is_record", "length", "record_id", "url")
+def _counterparts(leaves: DataFrame, replicas: int) -> DataFrame:
+    """The `copies` in a `file` that are to be compared, with a leaf or null for each replica."""
+    leaf = F.struct("digest", "offset", "is_record", "length", "record_id", "url")
     by_replica = [F.max(F.when(F.col("replica") == number, leaf)) for number in range(replicas)]
-    places = leaves.groupBy("file", "offset").agg(F.array(*by_replica).alias("copies"))
+    copies = F.array(*by_replica).alias("copies")
+    is_everywhere_once = (F.count("*") == replicas) & F.forall(F.array(*by_replica), F.isnotnull)
+    has_moved = (is_everywhere_once & (F.min("offset") < F.max("offset"))).alias("has_moved")
+    by_content = leaves.where("is_record").groupBy("file", "digest").agg(copies, has_moved)
+    moved = materialize(by_content.where("has_moved"))
+    moved_records = broadcast_if_small(moved.select("file", "digest"))
+    in_place = leaves.join(moved_records, ["file", "digest"], "left_anti")
+    by_place = in_place.groupBy("file", "offset").agg(copies)
+    return by_place.select("file", "copies").union(moved.select("file", "copies"))
+
+
+def _findings(leaves: DataFrame, replicas: int) -> DataFrame:
+    def agree(one: Column, other: Column) -> Column:
+        return one["digest"].eqNullSafe(other["digest"]) & one["offset"].eqNullSafe(other["offset"])
 
     def standing(copy: Column, replica: Column) -> Column:
-        votes = F.size(F.filter("copies", lambda other: other["digest"].eqNullSafe(copy["digest"])))
+        votes = F.size(F.filter("copies", lambda other: agree(copy, other)))
         is_unreadable = copy["is_record"].eqNullSafe(False)
         return F.struct(is_unreadable, -votes, copy.isNull(), replica.alias("replica"))
 
     winner = F.array_min(F.transform("copies", standing))["replica"]
-    copies = places.withColumn("winner", winner).select(
-        "*", F.posexplode("copies").alias("replica", "found")
-    )
+    judged = _counterparts(leaves, replicas).withColumn("winner", winner)
+    copies = judged.select("*", F.posexplode("copies").alias("replica", "found"))
     expected, found = F.col("copies")[F.col("winner")], F.col("found")
     finding = (
         F.when(found.isNull(), "missing")
         .when(~found["is_record"], "unreadable")
         .when(expected.isNull(), "unexpected")
+        .when(found["digest"] == expected["digest"], "moved")
         .otherwise("altered")
     )
-    is_faulty = ~found["digest"].eqNullSafe(expected["digest"]) | ~found["is_record"]
-    return copies.where(is_faulty).select(
+    described = F.coalesce(expected, found)
+    return copies.where(~agree(found, expected) | ~found["is_record"]).select(
         "replica",
         "file",
-        "offset",
-        *[F.coalesce(expected, found)[name].alias(name) for name in ("length", "record_id", "url")],
+        *[described[name].alias(name) for name in ("offset", "length", "record_id", "url")],
         finding.alias("finding"),
         expected["digest"].alias("expected_digest"),
         found["digest"].alias("found_digest"),
+        found["offset"].alias("found_offset"),
         F.when(expected["is_record"], F.col("winner")).alias("intact_replica"),
     )
 

@@ -20,10 +20,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargebook.llm.warc_records import compress_record, encode_record, segments
 from chargebook.llm.workers import as_strings, prepare_workers
-from chargebook.sources import files
-from chargebook.sources.scratch import materialize
+from chargebook.sources import files, scratch
 
 SPLIT_BYTES = 2**26
+STRETCH_BYTES = 2**24
 
 _INDEX = pa.schema({"page_id": "int64", "file": "string", "offset": "int64", "length": "int64"})
 _SEGMENTS = pa.schema(
@@ -80,19 +80,23 @@ def write_archive(
 
     prepare_workers(spark)
     typed = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"))
-    written = materialize(typed.mapInArrow(write, from_arrow_schema(_INDEX)))
+    written = scratch.materialize(typed.mapInArrow(write, from_arrow_schema(_INDEX)))
     files.create_text(spark, f"{folder}/_SUCCESS", "")
     return written
 
 
 def read_segments(
-    spark: SparkSession, archive_dir: str, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    archive_dir: str,
+    split_bytes: int = SPLIT_BYTES,
+    stretch_bytes: int = STRETCH_BYTES,
 ) -> DataFrame:
     """The records of all WARC files under a folder, and the unreadable stretches between them.
 
     Each has its `file` within the folder, `offset`, `length`, the SHA-256 `digest` of its stored
     bytes and whether it `is_record`, and a record has its `record_id` and `url`. A large file is
-    read by one task for every `split_bytes`.
+    read by one task for every `split_bytes`. Stretches are cut at multiples of `stretch_bytes`, so
+    that a long one is shared out too.
     """
     folder = files.qualify(spark, str(archive_dir))
 
@@ -102,22 +106,39 @@ def read_segments(
             name, size, start = split.values()
             end = min(size, start + split_bytes)
             with io.BufferedReader(store.open_input_file(f"{path}/{name}"), 2**20) as file:
-                found = segments(file, size, name.endswith(".gz"), start, end)
+                found = segments(file, size, name.endswith(".gz"), start, end, stretch_bytes)
                 yield _as_batch([(name, *segment) for segment in found], _SEGMENTS)
 
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     listing = reader.format("binaryFile").load(folder).where(F.col("length") > 0)
-    splits = materialize(
+    splits = scratch.materialize(
         listing.select(
             F.substr("path", F.lit(len(folder) + 2)).alias("file"),
             "length",
             F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"),
         )
     )
-    total_bytes = splits.where(F.col("start") == 0).agg(F.sum("length")).first()[0] or 0
+    sizes = splits.where(F.col("start") == 0).agg(F.sum("length"), F.max("length"))
+    total_bytes, largest = (size or 0 for size in sizes.first())
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / SPLIT_BYTES))
     prepare_workers(spark)
-    return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_SEGMENTS))
+    found = splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_SEGMENTS))
+    if largest <= split_bytes:
+        return found
+    return _outside_records(scratch.store(found), stretch_bytes)
+
+
+def _outside_records(found: DataFrame, stretch_bytes: int) -> DataFrame:
+    """Discard the stretches that began at a multiple inside a record which another task read."""
+    offset, is_record = F.col("offset"), F.col("is_record")
+    first, last = offset - offset % stretch_bytes + stretch_bytes, offset + F.col("length") - 1
+    covered = found.where(is_record & (first <= last)).select(
+        "file",
+        F.explode(F.sequence(first, last, F.lit(stretch_bytes))).alias("offset"),
+        F.lit(False).alias("is_record"),
+    )
+    outside = found.join(scratch.materialize_lookup(covered), covered.columns, "left_anti")
+    return outside.select(found.columns)
 
 
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

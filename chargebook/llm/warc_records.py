@@ -56,11 +56,14 @@ def compress_record(record: bytes) -> bytes:
 
 
 def segments(
-    file: BinaryIO, size: int, compressed: bool, start: int, end: int
+    file: BinaryIO, size: int, compressed: bool, start: int, end: int, stretch_bytes: int
 ) -> Iterator[Segment]:
-    """The records that start from `start` up to `end`, and the unreadable stretches after them.
+    """The records that start from `start` up to `end`, and the unreadable stretches around them.
 
-    Ranges that cover a file thus account for all of its bytes, each with a SHA-256 digest.
+    A stretch starts after one of these records or at a multiple of `stretch_bytes` in the range,
+    and ends at the next record or multiple. Ranges that cover a file thus account for all of its
+    bytes, each with a SHA-256 digest. A multiple may lie inside a record of an earlier range, which
+    cannot be seen from here; the caller must discard the stretch that starts there.
     """
     magic, read = (_GZIP_MAGIC, _read_member) if compressed else (_WARC_MAGIC, _read_plain)
 
@@ -68,20 +71,20 @@ def segments(
         found = (read(file, offset, size) for offset in _occurrences(file, magic, position, limit))
         return next(filter(None, found), None)
 
-    position = start
-    if start > 0:
-        if (record := first_record(start, end)) is None:
-            return
+    position = start + -start % stretch_bytes
+    if record := first_record(start, min(position, end)):
         position = record.offset
-    while position < size:
-        record = read(file, position, size) or first_record(position + 1, size)
-        resumes = record.offset if record else size
+    while position < (size if position % stretch_bytes else end):
+        limit = min(size, (position // stretch_bytes + 1) * stretch_bytes)
+        record = read(file, position, size) or first_record(position + 1, limit)
+        resumes = record.offset if record else limit
         if resumes > position:
             yield Segment(position, resumes - position, _digest(file, position, resumes), False)
-        if record is None or resumes >= end:
+        if resumes >= end:
             return
-        yield record
-        position = resumes + record.length
+        if record:
+            yield record
+        position = resumes + record.length if record else limit
 
 
 def _read_member(file: BinaryIO, offset: int, size: int) -> Segment | None:
