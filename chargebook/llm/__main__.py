@@ -8,6 +8,7 @@ from chargebook.llm.language import document_languages
 from chargebook.llm.packing import pack_documents
 from chargebook.llm.personal_data import personal_data_report
 from chargebook.llm.quality import document_quality
+from chargebook.llm.sequences import write_training_sequences
 from chargebook.llm.simhash import near_duplicates
 from chargebook.llm.token_files import tokenize_documents
 from chargebook.llm.toxicity import document_toxicity
@@ -25,6 +26,7 @@ COMMANDS = (
     contaminated_documents,
     tokenize_documents,
     pack_documents,
+    write_training_sequences,
 )
 
 if __name__ == "__main__":
