@@ -109,18 +109,23 @@ def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYME
 
 def apply_calls(
     draft: Draft,
-    enrolments: DataFrame,
-    contacts: DataFrame,
-    postings: DataFrame,
+    enrolments: DataFrame | None,
+    contacts: DataFrame | None,
+    postings: DataFrame | None,
     keep_balances: bool = False,
 ) -> None:
     """Apply the three logs as if their calls came one by one in the order of `seq`.
 
     The logs depend on each other only through when a member comes to exist. So enrolments go first,
-    and the other calls compare their `seq` with that of the member's enrolment.
+    and the other calls compare their `seq` with that of the member's enrolment. For a log that is
+    None, nothing is read or written.
     """
-    enrol_members(draft, enrolments, keep_balances)
-    change_contacts(draft, contacts)
+    if enrolments is not None:
+        enrol_members(draft, enrolments, keep_balances)
+    if contacts is not None:
+        change_contacts(draft, contacts)
+    if postings is None:
+        return
     stored = store_postings(draft, postings)
     if keep_balances:
         # A charge from before the enrolment is stored, but the opening balance comes after it.

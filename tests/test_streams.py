@@ -94,6 +94,13 @@ def test_an_account_is_opened_charged_and_paid_off_live(
         *[("payment", 7, 50, "accepted", 0, "New"), ("payment", 8, 51, NO_MEMBER, None, None)],
     ]
 
+    before = Ledger.open(spark, output)
+    run(3, {CONTACT_CALLS: records("seq member_no street", (9, 50, "Newer"))})
+    after = Ledger.open(spark, output)
+    assert ("contact", 9, 50, "accepted", 0, "Newer") in rows_of(calls.call_outcomes(after))
+    written = [name for name in after.table_names if after.folders(name) != before.folders(name)]
+    assert [name for name in written if "contact" not in name] == ["members"]
+
 
 def test_contacts_may_arrive_newest_first(spark, awkward_ledger, tmp_path):
     log = sorted(read_tables(awkward_ledger)["contact_calls"], key=lambda call: -call["seq"])
