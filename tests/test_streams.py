@@ -99,7 +99,7 @@ def test_an_account_is_opened_charged_and_paid_off_live(
     after = Ledger.open(spark, output)
     assert ("contact", 9, 50, "accepted", 0, "Newer") in rows_of(calls.call_outcomes(after))
     written = [name for name in after.table_names if after.folders(name) != before.folders(name)]
-    assert [name for name in written if "contact" not in name] == ["members"]
+    assert [name for name in written if "contact" not in name] == ["ledger_stream_files", "members"]
 
 
 def test_contacts_may_arrive_newest_first(spark, awkward_ledger, tmp_path):
