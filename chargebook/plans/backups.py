@@ -16,25 +16,16 @@ from chargebook.functions.dates import midnight
 from chargebook.functions.money import or_zero
 from chargebook.functions.text import as_text
 from chargebook.operators.conform import conform, conforming, nonconforming
-from chargebook.schemas import (
-    DECLARED_TABLES,
-    DUMP_TABLES,
-    LEDGER_TABLES,
-    Field,
-    SchemaError,
-    Table,
-)
+from chargebook.schemas import DUMPED_LEDGER_TABLES, Field, Table, declared_table
 from chargebook.session import side_by_side
 from chargebook.sources import dumps, exports, files
 from chargebook.sources.ledger import Draft, Ledger
-from chargebook.sources.lines import number_lines, read_lines, with_origin
+from chargebook.sources.lines import read_lines, read_verbatim_lines
 from chargebook.sources.scratch import materialize, materialize_lookup
 
 DUMP_FOLDER = "dump_folder"
 BACKUP_DIFFERENCES = "backup_differences"
 
-_DUMPED = {name: table for name, table in DUMP_TABLES.items() if table in LEDGER_TABLES}
-
 
 def export_ledger_dumps(
     spark: SparkSession, ledger_dir: str, output_dir: str | None = None
@@ -46,12 +37,13 @@ def export_ledger_dumps(
     """
     ledger, draft = Ledger.open(spark, ledger_dir), Draft.of_folder(spark, output_dir)
     folder = f"{draft.folder}/dumps/{draft.version:010}-{uuid4().hex}"
-    scripts = {n: dumps.insert_statements(ledger.table(t.name), t, n) for n, t in _DUMPED.items()}
+    tables = DUMPED_LEDGER_TABLES.items()
+    scripts = {n: dumps.insert_statements(ledger.table(t.name), t, n) for n, t in tables}
     writes = [partial(_write_text, text, folder, name, ".sql") for name, text in scripts.items()]
     side_by_side(spark, writes)
 
     lines = read_lines(spark, folder, ".sql")
-    differences = (_differences(ledger, lines, name, table) for name, table in _DUMPED.items())
+    differences = (_differences(ledger, lines, name, table) for name, table in tables)
     draft.replace(BACKUP_DIFFERENCES, reduce(DataFrame.unionByName, differences))
     draft.notes[DUMP_FOLDER] = folder
     draft.publish()
@@ -66,7 +58,7 @@ def export_table_to_csv(
     spark: SparkSession, ledger_dir: str, table_name: str, export_dir: str
 ) -> DataFrame:
     """Write a declared table as `<table>-<number>.csv` files, and report on its columns."""
-    table, rows = _declared(table_name), Ledger.open(spark, ledger_dir).table(table_name)
+    table, rows = declared_table(table_name), Ledger.open(spark, ledger_dir).table(table_name)
     write_csv(rows, table, export_dir)
     return _column_figures(rows, table)
 
@@ -85,9 +77,8 @@ def load_table_from_csv(
     `refused_<table>_files`. Its records, and those that break the declaration, go to
     `rejected_<table>_records`. If no file is accepted, a stored table stays as it is.
     """
-    table = _declared(table_name).verbatim()
-    text = spark.read.text(str(input_dir), lineSep="\n", pathGlobFilter="*.csv")
-    lines = number_lines(with_origin(text))
+    table = declared_table(table_name).verbatim()
+    lines = read_verbatim_lines(spark, input_dir, ".csv")
     headers = materialize_lookup(exports.check_headers(lines, table))
     records = materialize(exports.whole_records(lines, headers, table))
 
@@ -104,12 +95,6 @@ def load_table_from_csv(
     )
 
 
-def _declared(name: str) -> Table:
-    if name not in DECLARED_TABLES:
-        raise SchemaError(f"{name} is none of the tables {', '.join(DECLARED_TABLES)}")
-    return DECLARED_TABLES[name]
-
-
 def _write_text(lines: DataFrame, folder: str, stem: str, suffix: str) -> None:
     written = f"{folder}/_writing-{uuid4().hex}"
     lines.write.text(written)

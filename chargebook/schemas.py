@@ -342,3 +342,10 @@ DUMP_TABLES = {
     "payment": PAYMENTS,
     "statement": STATEMENTS,
 }
+DUMPED_LEDGER_TABLES = {name: t for name, t in DUMP_TABLES.items() if t in LEDGER_TABLES}
+
+
+def declared_table(name: str) -> Table:
+    if name not in DECLARED_TABLES:
+        raise SchemaError(f"{name} is none of the tables {', '.join(DECLARED_TABLES)}")
+    return DECLARED_TABLES[name]
