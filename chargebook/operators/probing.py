@@ -1,10 +1,16 @@
-"""Looking up a batch's keys in a large table whose keys rise, roughly, from file to file."""
+"""Looking up a batch's keys in a large table, without reading or shuffling most of it.
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+The scan gets a range around each cluster of keys, so Parquet statistics skip what lies between them
+if the stored keys rise, roughly, from file to file. A small batch is also listed key by key. The
+Bloom filters that `key_filter_options` adds then skip row groups in whatever order the keys lie.
+"""
 
-from pyspark.sql import DataFrame, Row
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.session import rows_per_task
@@ -13,30 +19,81 @@ from chargebook.sources.scratch import materialize
 # How many ranges the scan is given. More keys make the ranges wider; none is left out.
 _RANGES = 32
 _CELLS_PER_DOUBLING = 16
+# With this many listed keys, a filter lets one row group in 25 pass that has none of them.
+_LISTED_KEYS = 4096
+_FALSE_HITS_PER_KEY = 1e-5
+# That rate takes just under four bytes for each row of a row group.
+_FILTER_BYTES = 2**22
 
 
-def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` whose whole-number `key` occurs in `batch`.
+@dataclass(frozen=True)
+class KeySet:
+    """The distinct values of a batch's whole-number `key`, nulls aside.
 
-    Most keys of a batch are new and lie close together, and a few are old. The scan gets a range
-    around each cluster, so Parquet statistics skip the history between them. If the keys are few
-    they are broadcast, and the table is not shuffled.
+    Every one of them meets `condition`. If other values do too, `rows` has the exact set.
     """
-    wanted = materialize(batch.select(key).dropna().distinct())
+
+    key: str
+    condition: Column
+    rows: DataFrame | None = None
+
+    @staticmethod
+    def of(batch: DataFrame, key: str) -> KeySet:
+        """`batch` may be read more than once, so materialize it first if that is costly."""
+        wanted, bound = batch.select(key).dropna().distinct(), rows_per_task(batch.sparkSession)
+        gathered = wanted.limit(bound + 1).agg(F.sort_array(F.collect_list(key))).first()[0]
+        keys = np.array(gathered, np.int64)
+        if len(keys) > bound:
+            wanted = materialize(wanted)
+            return KeySet(key, _in_ranges(key, *_cells(wanted, key)), wanted)
+        if len(keys) > _LISTED_KEYS:
+            return KeySet(key, _in_ranges(key, keys, keys), F.broadcast(wanted))
+        clusters = np.split(keys, _cuts(keys, keys)) if gathered else []
+        lists = (f"{key} IN ({', '.join(f'{one}L' for one in cluster)})" for cluster in clusters)
+        return KeySet(key, F.expr(" OR ".join(lists) or "false"))
+
+    def pick(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the keys. If these fit in one task, the table is not shuffled."""
+        nearby = table.where(self.condition)
+        if self.rows is None:
+            return nearby
+        return nearby.join(self.rows, self.key, "left_semi").select(*table.columns)
+
+
+def with_keys_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose whole-number `key` occurs in `batch`."""
+    return KeySet.of(batch, key).pick(table)
+
+
+def key_filter_options(spark: SparkSession, key: str) -> dict[str, object]:
+    """Options that make Parquet's writer add a Bloom filter of the key to each row group."""
+    return {
+        "parquet.block.row.count.limit": min(10 * rows_per_task(spark), _FILTER_BYTES // 4),
+        "parquet.bloom.filter.max.bytes": _FILTER_BYTES,
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.fpp#{key}": _FALSE_HITS_PER_KEY,
+        # A short row group gets the smallest of this many sizes, each half the last, that will do.
+        "parquet.bloom.filter.adaptive.enabled": True,
+        f"parquet.bloom.filter.candidates.number#{key}": 10,
+    }
+
+
+def _cells(wanted: DataFrame, key: str) -> np.ndarray:
+    """The lowest and the highest keys of ascending cells, which are finest around the median."""
     distance = F.col(key).cast("double") - wanted.agg(F.percentile_approx(key, 0.5, 100)).scalar()
     # On this scale 64-bit keys fall into about 2,000 cells at most.
     cell = F.floor(F.signum(distance) * F.log2(F.abs(distance) + 1) * _CELLS_PER_DOUBLING)
-    extents = F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("keys")
-    cells = sorted(wanted.withColumn("cell", cell).groupBy("cell").agg(*extents).collect())
-    in_range = (F.col(key).between(low, high) for low, high in _covering(cells))
-    is_small = sum(cell["keys"] for cell in cells) <= rows_per_task(table.sparkSession)
-    nearby = table.where(reduce(or_, in_range, F.lit(False)))
-    return nearby.join(F.broadcast(wanted) if is_small else wanted, key, "left_semi")
-
-
-def _covering(cells: Sequence[Row]) -> list[tuple[int, int]]:
-    """Ranges that hold all the ascending cells and leave out the widest gaps between them."""
-    by_gap = sorted(range(1, len(cells)), key=lambda i: cells[i - 1]["high"] - cells[i]["low"])
-    cuts = sorted(by_gap[: _RANGES - 1])
-    stretches = zip([0, *cuts], [*cuts, len(cells)])
-    return [(cells[first]["low"], cells[end - 1]["high"]) for first, end in stretches if cells]
+    extents = wanted.withColumn("cell", cell).groupBy("cell").agg(F.min(key), F.max(key))
+    return np.array(sorted(map(tuple, extents.drop("cell").collect())), np.int64).T
+
+
+def _cuts(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Where the widest gaps between ascending cells are."""
+    gaps = (lows[1:] - highs[:-1]).view(np.uint64)
+    return np.sort(gaps.argsort()[::-1][: _RANGES - 1]) + 1
+
+
+def _in_ranges(key: str, lows: np.ndarray, highs: np.ndarray) -> Column:
+    cuts = _cuts(lows, highs)
+    ranges = zip(lows[np.append(0, cuts)], highs[np.append(cuts, 0) - 1])
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in ranges))

@@ -17,7 +17,7 @@ from chargebook.operators.billing import BillingRun, is_unbilled
 from chargebook.operators.calls import CHARGE, PAYMENT
 from chargebook.operators.contacts import judge_contacts, latest_contacts, over_wide_calls
 from chargebook.operators.outcomes import accepted, rejected
-from chargebook.operators.probing import with_keys_in
+from chargebook.operators.probing import KeySet, with_keys_in
 from chargebook.schemas import CHARGES, CONTACT_COLUMNS, PAYMENTS
 from chargebook.sources.ledger import Draft, Ledger
 from chargebook.sources.scratch import materialize, materialize_lookup
@@ -33,8 +33,9 @@ _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
 def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
     """Append the members whose calls are accepted, and set the other calls aside."""
     unseen = call_rules.unseen(calls, draft.get(MEMBER_OUTCOMES))
+    taken = draft.look_up("members", _members_in(unseen))
     judged = materialize(
-        call_rules.judge_enrolments(unseen, draft.members, draft.corporations, draft.regions)
+        call_rules.judge_enrolments(unseen, taken, draft.corporations, draft.regions)
     )
     members = call_rules.as_members(accepted(judged), keep_balances)
     if keep_balances and "exact_balance" in draft.members.columns:
@@ -50,11 +51,13 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
     A call counts only if it comes after the member's enrolment and after the call applied last, so
     batches may arrive in any order.
     """
-    latest = latest_contacts(calls).join(_member_keys(draft, calls), "member_no")
+    named = _members_in(calls)
+    latest = latest_contacts(calls).join(_member_keys(draft, named), "member_no")
     latest = latest.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq"))
-    if (applied := draft.get(APPLIED_CONTACTS)) is not None:
+    if APPLIED_CONTACTS in draft.table_names:
+        applied = draft.look_up(APPLIED_CONTACTS, named)
         is_newer = F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))
-        latest = latest.join(_named_in(calls, applied), "member_no", "left").where(is_newer)
+        latest = latest.join(applied, "member_no", "left").where(is_newer)
     changes = materialize(latest.select("member_no", "seq", *CONTACT_COLUMNS))
     draft.update("members", changes.drop("seq"), "member_no")
     winners = changes.select("member_no", F.col("seq").alias("applied_seq"))
@@ -65,8 +68,8 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
 def record_contact_outcomes(draft: Draft, calls: DataFrame) -> None:
     """Note for each contact call not seen before whether it was accepted, invalid or ignored."""
     unseen = call_rules.unseen(calls, draft.get(CONTACT_OUTCOMES))
-    judged = judge_contacts(unseen, materialize_lookup(_member_keys(draft, unseen)))
-    draft.append(CONTACT_OUTCOMES, judged)
+    member_keys = materialize_lookup(_member_keys(draft, _members_in(unseen)))
+    draft.append(CONTACT_OUTCOMES, judge_contacts(unseen, member_keys))
 
 
 def judge_postings(
@@ -80,7 +83,8 @@ def judge_postings(
             call_rules.judge_charges(unseen, ledger.charges, ledger.providers, ledger.categories)
         )
     if PAYMENT in kinds:
-        member_keys = materialize_lookup(_member_keys(ledger, unseen))
+        payers = _members_in(call_rules.of_kind(unseen, PAYMENT))
+        member_keys = materialize_lookup(_member_keys(ledger, payers))
         judged.append(call_rules.judge_payments(unseen, ledger.payments, member_keys))
     return materialize(reduce(DataFrame.unionByName, judged))
 
@@ -129,7 +133,8 @@ def apply_calls(
     stored = store_postings(draft, postings)
     if keep_balances:
         # A charge from before the enrolment is stored, but the opening balance comes after it.
-        dated = stored.join(materialize_lookup(_member_keys(draft, stored)), "member_no")
+        member_keys = materialize_lookup(_member_keys(draft, _members_in(stored)))
+        dated = stored.join(member_keys, "member_no")
         stored = materialize(dated.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq")))
     _change_balances(draft, stored)
 
@@ -159,21 +164,20 @@ def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
 
 
 def _change_balances(draft: Draft, stored: DataFrame) -> None:
-    members = _named_in(stored, draft.members)
+    members = draft.look_up("members", _members_in(stored))
     posted = post_to_balances(members, call_rules.as_postings(stored))
     balances = posted.select(*[column for column in posted.columns if column in members.columns])
     draft.update("members", materialize(balances), "member_no")
 
 
-def _member_keys(ledger: Ledger, calls: DataFrame) -> DataFrame:
-    """The members that the calls name, with `enrolled_seq`: null if no call enrolled the member."""
-    keys = _named_in(calls, ledger.members).select("member_no")
-    if (record := ledger.get(MEMBER_OUTCOMES)) is None:
+def _member_keys(ledger: Ledger, named: KeySet) -> DataFrame:
+    """The named members that exist, with `enrolled_seq`: null if no call enrolled the member."""
+    keys = ledger.look_up("members", named).select("member_no")
+    if MEMBER_OUTCOMES not in ledger.table_names:
         return keys.withColumn("enrolled_seq", F.lit(None).cast("bigint"))
-    enrolled = _named_in(calls, accepted(record)).withColumnRenamed("seq", "enrolled_seq")
-    return keys.join(enrolled, "member_no", "left")
+    enrolled = accepted(ledger.look_up(MEMBER_OUTCOMES, named))
+    return keys.join(enrolled.withColumnRenamed("seq", "enrolled_seq"), "member_no", "left")
 
 
-def _named_in(calls: DataFrame, by_member: DataFrame) -> DataFrame:
-    """The rows of the members that the calls name. A small batch needs no shuffle of the table."""
-    return by_member.join(calls.select("member_no").distinct(), "member_no", "left_semi")
+def _members_in(calls: DataFrame) -> KeySet:
+    return KeySet.of(calls, "member_no")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargebook.operators.probing import KeySet
 from chargebook.sources import files
 
 MONTH_FOLDER = "in_month"
@@ -74,11 +75,17 @@ class TableFolders:
         endings = tuple(f"{prefix}{month}" for month in months) if months else ""
         return [folder for folder in found if folder.endswith(endings)]
 
-    def rows(self, spark: SparkSession, months: Sequence[date] | None = None) -> DataFrame:
+    def row_folders(self, spark: SparkSession) -> list[str]:
+        """The folders with the base's files, and those that were appended."""
+        return [*self.base_folders(spark), *(layer.rows for layer in self.appended)]
+
+    def rows(
+        self, spark: SparkSession, months: Sequence[date] | None = None, only: KeySet | None = None
+    ) -> DataFrame:
         rows = self.read(spark, *self.base_folders(spark, months))
         if self.appended:
             rows = rows.unionByName(self.read(spark, *[layer.rows for layer in self.appended]))
-        return self.patched(rows, self.patches)
+        return self.patched(rows, self.patches, only)
 
     def read(self, spark: SparkSession, *folders: str) -> DataFrame:
         schema = StructType.fromJson(self.schema)
@@ -86,20 +93,34 @@ class TableFolders:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*folders)
 
-    def patched(self, rows: DataFrame, patches: Sequence[Layer]) -> DataFrame:
-        """The rows after these patches. However many there are, each row meets one anti-join."""
+    def patched(
+        self, rows: DataFrame, patches: Sequence[Layer], only: KeySet | None = None
+    ) -> DataFrame:
+        """The rows after these patches. However many there are, each row meets one anti-join.
+
+        Rows that lack the keys in `only` are left out of each layer first, so they meet none.
+        """
+        kept = self.unpatched(only.pick(rows) if only else rows, patches, only)
+        if not patches:
+            return kept
+        first = self.read(rows.sparkSession, patches[0].rows)
+        return kept.unionByName(self.patched(first, patches[1:], only))
+
+    def unpatched(
+        self, rows: DataFrame, patches: Sequence[Layer], only: KeySet | None = None
+    ) -> DataFrame:
+        """The rows that none of these patches replaces, given that all have the keys in `only`."""
         if not patches:
             return rows
-        spark = rows.sparkSession
-        dropped = self.patched_keys(spark, patches)
+        dropped = self.patched_keys(rows.sparkSession, patches)
+        if only and only.key in self.patch_key:
+            dropped = only.pick(dropped)
         # `Draft.replace_groups` counts its keys and keeps them few enough for this.
-        dropped = F.broadcast(dropped) if self.replaced_groups else dropped
-        return replaced(rows, dropped, self.patched(self.read(spark, patches[0].rows), patches[1:]))
+        return without(rows, F.broadcast(dropped) if self.replaced_groups else dropped)
 
     def patched_keys(self, spark: SparkSession, patches: Sequence[Layer]) -> DataFrame:
         return self.read(spark, *[patch.keys for patch in patches]).select(*self.patch_key)
 
 
-def replaced(rows: DataFrame, dropped_keys: DataFrame, added: DataFrame) -> DataFrame:
-    untouched = rows.join(dropped_keys, dropped_keys.columns, "left_anti")
-    return untouched.select(*rows.columns).unionByName(added)
+def without(rows: DataFrame, dropped_keys: DataFrame) -> DataFrame:
+    return rows.join(dropped_keys, dropped_keys.columns, "left_anti").select(*rows.columns)

@@ -13,23 +13,24 @@ import json
 import logging
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargebook.functions.dates import month_of
+from chargebook.operators.probing import KeySet, key_filter_options
 from chargebook.schemas import DECLARED_TABLES, SchemaError, Table
 from chargebook.session import apply_required_settings, rows_per_task, side_by_side
 from chargebook.sources import files, scratch
-from chargebook.sources.folders import MONTH_FOLDER, Layer, TableFolders, replaced
+from chargebook.sources.folders import MONTH_FOLDER, Layer, TableFolders, without
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +38,10 @@ logger = logging.getLogger(__name__)
 _LAYERS_PER_MERGE = 4
 # A task can hold about this many bare keys in place of one row.
 _KEYS_PER_ROW = 20
+# A table is rewritten once its patches exceed both this size and this share of its other folders.
+_PATCH_BYTES, _PATCH_SHARE = 2**26, 0.25
+
+Save = Callable[[DataFrameWriter, str], None]
 
 _publishing = threading.Lock()
 _followers: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
@@ -96,8 +101,15 @@ class Ledger:
             tables = {name: TableFolders((f"{folder}/{name}.parquet",)) for name in names}
             return Ledger(spark, folder, 0, tables, {})
         listing = json.loads(files.read_text(spark, _version_file(folder, version)))
-        tables = {name: TableFolders.from_json(each) for name, each in listing["tables"].items()}
-        return Ledger(spark, folder, version, tables, listing["notes"])
+        return Ledger(spark, folder, version, {}, listing["notes"]).showing(listing["tables"])
+
+    def showing(self, listing: dict[str, Any]) -> Ledger:
+        """This ledger with just the tables of a `listing`, as they were when that was taken."""
+        return replace(self, _tables={n: TableFolders.from_json(t) for n, t in listing.items()})
+
+    def listing(self, names: Iterable[str]) -> dict[str, Any]:
+        """Where these tables are stored, in a form that a note can hold."""
+        return {name: asdict(self._tables[name]) for name in names}
 
     @property
     def table_names(self) -> list[str]:
@@ -125,6 +137,16 @@ class Ledger:
         """
         return self._readable(name).rows(self.spark, months)
 
+    def look_up(self, name: str, keys: KeySet) -> DataFrame:
+        """The rows of a table that have these keys.
+
+        Unlike a join with the whole table, this never shuffles other rows to apply its patches.
+        """
+        return self._readable(name).rows(self.spark, only=keys)
+
+    def layout(self, name: str) -> TableFolders:
+        return self._readable(name)
+
     def get(self, name: str) -> DataFrame | None:
         """The rows of a table, or None if the ledger has no such table yet."""
         return self.table(name) if name in self._tables else None
@@ -182,12 +204,20 @@ class Draft(Ledger):
         folder = output_dir or scratch.new_folder(spark)
         return Ledger.open(spark, folder).draft(folder)
 
-    def replace(self, name: str, rows: DataFrame, is_derived: bool = False) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, is_derived: bool = False, by_month_of: str | None = None
+    ) -> None:
         """Make `rows` the whole table. A table that is laid out by month or is derived stays so."""
         old = self._tables.get(name, TableFolders(()))
-        base = (self._write(name, rows, old.by_month_of),)
-        is_derived = is_derived or old.is_derived
-        self._tables[name] = TableFolders(base, _schema_of(rows), old.by_month_of, is_derived)
+        is_derived, by_month_of = is_derived or old.is_derived, by_month_of or old.by_month_of
+        base = (self._write(name, rows, by_month_of),)
+        self._tables[name] = TableFolders(base, _schema_of(rows), by_month_of, is_derived)
+
+    def lay_out(self, name: str, rows: DataFrame, save: Save) -> str:
+        """Make `rows` the whole table, in the folder that `save` fills, and return that folder."""
+        folder = self._write(name, rows, save=save)
+        self._tables[name] = TableFolders((folder,), _schema_of(rows))
+        return folder
 
     def lay_out_by_month(self, name: str, column: str) -> None:
         """Rewrite a table in one folder per calendar month of a time column."""
@@ -251,23 +281,22 @@ class Draft(Ledger):
         elif self._can_patch(name, key):
             self._patch(name, rows, key)
         else:
-            self.replace(name, replaced(self.table(name), rows.select(*key), rows))
+            self.replace(name, without(self.table(name), rows.select(*key)).unionByName(rows))
 
     def update(self, name: str, changes: DataFrame, key: str) -> None:
         """Set the columns of materialized `changes`, nulls included, in the rows with their key."""
-        rows = self.table(name)
         changed = [column for column in changes.columns if column != key]
         new = F.col("_new")
         values = {c: F.when(new.isNull(), F.col(c)).otherwise(new[c]) for c in changed}
         packed = scratch.broadcast_if_small(changes).select(key, F.struct(*changed).alias("_new"))
 
-        def updated(how: str) -> DataFrame:
+        def updated(rows: DataFrame, how: str) -> DataFrame:
             return rows.join(packed, key, how).withColumns(values).select(*rows.columns)
 
         if self._can_patch(name, [key]):
-            self._patch(name, updated("inner"), [key])
+            self._patch(name, updated(self.look_up(name, KeySet.of(changes, key)), "inner"), [key])
         else:
-            self.replace(name, updated("left"))
+            self.replace(name, updated(self.table(name), "left"))
 
     def replace_groups(
         self, name: str, groups: DataFrame, rows: DataFrame, other_rows: Callable[[], DataFrame]
@@ -294,7 +323,7 @@ class Draft(Ledger):
         self._run_writes()
         with _publishing:
             ledger = self._on_top_of(Ledger.open(self.spark, self.folder))
-            tables = {name: asdict(stored) for name, stored in ledger._tables.items()}
+            tables = ledger.listing(ledger.table_names)
             listing = json.dumps({"tables": tables, "notes": ledger.notes})
             path = _version_file(self.folder, ledger.version)
             try:
@@ -329,8 +358,13 @@ class Draft(Ledger):
         return any(path.startswith(own) for path in published.paths)
 
     def _can_patch(self, name: str, key: Sequence[str]) -> bool:
-        stored = self._tables[name]
-        return self.incremental and (not stored.patches or stored.patch_key == tuple(key))
+        if not (self.incremental and self._tables[name].patches):
+            return self.incremental
+        stored, size = self._readable(name), partial(files.total_bytes, self.spark)
+        patched = size(patch.rows for patch in stored.patches)
+        if patched > _PATCH_BYTES and patched > _PATCH_SHARE * size(stored.row_folders(self.spark)):
+            return False
+        return stored.patch_key == tuple(key)
 
     def _patch(
         self, name: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
@@ -370,13 +404,17 @@ class Draft(Ledger):
             self._run_writes()
         return self._stored(name)
 
-    def _write(self, name: str, rows: DataFrame, by_month_of: str | None = None) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, by_month_of: str | None = None, save: Save | None = None
+    ) -> str:
         folder = f"{self.folder}/data/{name}/{self.version:010}-{int(time.time())}-{uuid4().hex}"
         writer = rows.write
         if by_month_of:
             dated = rows.withColumn(MONTH_FOLDER, month_of(by_month_of))
             writer = dated.write.partitionBy(MONTH_FOLDER)
-        self._waiting.append((name, lambda: writer.parquet(folder)))
+        if name in DECLARED_TABLES:
+            writer = writer.options(**key_filter_options(self.spark, DECLARED_TABLES[name].key))
+        self._waiting.append((name, partial(save or DataFrameWriter.parquet, writer, folder)))
         return folder
 
     def _run_writes(self) -> None:

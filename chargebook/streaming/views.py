@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from chargebook.functions.dates import month_of, months_earlier
 from chargebook.functions.money import ratio, total
 from chargebook.operators.calls import PAYMENT, of_kind, unseen
+from chargebook.operators.probing import KeySet
 from chargebook.operators.views import category_sums, describe_categories
 from chargebook.schemas import CHARGES, POSTING_CALLS, TOTAL
 from chargebook.sources.ledger import Draft
-from chargebook.sources.scratch import broadcast_if_small, materialize
+from chargebook.sources.scratch import materialize
 from chargebook.streaming.runner import read_arrivals, start_publishing
 
 CATEGORY_ANALYSIS = "category_analysis"
@@ -103,7 +104,7 @@ def _add_to_days(draft: Draft, delivered: DataFrame) -> None:
     days = materialize(
         calls.groupBy("member_no", F.to_date("entry_dt").alias("day"))
         .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .join(draft.members.select("member_no"), "member_no")
+        .join(draft.look_up("members", KeySet.of(calls, "member_no")), "member_no", "left_semi")
         .groupBy("day")
         .agg(*sums)
     )
@@ -122,7 +123,7 @@ def _add_to_days(draft: Draft, delivered: DataFrame) -> None:
 
 
 def _add_to_member_months(draft: Draft, charges: DataFrame) -> None:
-    key = ["member_no", "month"]
+    key, named = ["member_no", "month"], KeySet.of(charges, "member_no")
     arrived = materialize(
         charges.groupBy("member_no", month_of("charge_dt").alias("month"))
         .agg(
@@ -130,11 +131,11 @@ def _add_to_member_months(draft: Draft, charges: DataFrame) -> None:
             total("charge_amt").alias("total_charges"),
             F.max("charge_dt").alias("last_charge_dt"),
         )
-        .join(draft.members.select("member_no"), "member_no")
+        .join(draft.look_up("members", named), "member_no", "left_semi")
     )
     months = arrived.withColumn("has_arrivals", F.lit(True))
-    if (stored := draft.get(MEMBER_MONTHS)) is not None:
-        so_far = stored.join(broadcast_if_small(arrived), "member_no", "left_semi")
+    if MEMBER_MONTHS in draft.table_names:
+        so_far = draft.look_up(MEMBER_MONTHS, named)
         months = so_far.select(*arrived.columns).unionByName(months, allowMissingColumns=True)
     merged = months.groupBy(*key).agg(
         F.sum("charge_count").alias("charge_count"),

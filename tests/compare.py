@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tests.conditions import configured
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for every Parquet file in the folder."""
@@ -56,3 +58,16 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def summed_metric(result: DataFrame, node_name: str, metric: str) -> int:
+    """Run a plan, and add up a metric of the nodes whose name starts with `node_name`."""
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        copy = result.select("*")
+        copy.collect()
+    nodes, total = [copy._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName().startswith(node_name):
+            total += node.metrics().apply(metric).value()
+    return total
