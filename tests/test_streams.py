@@ -31,6 +31,24 @@ def test_the_guard_tags_every_delivered_payment_once(spark, hand_worked_ledger,
     ]
 
 
+def test_a_following_guard_knows_members_enrolled_meanwhile(spark, hand_worked_ledger, tmp_path):
+    feed = Feed(spark, calls.guard_payments, POSTING_CALLS, hand_worked_ledger, tmp_path)
+    feed.landing.mkdir()
+    folders = feed.landing, feed.ledger, feed.output
+    query = feed.stream(spark, *folders, interval="1 second", follow_ledger=True)
+    try:
+        for seq in (1, 2):
+            feed.deliver(records("seq kind member_no", (seq, "payment", 51)))
+            wait_until(lambda: Ledger.open(spark, feed.output).version == feed.deliveries)
+            draft = Ledger.open(spark, feed.ledger).draft(feed.ledger)
+            draft.append("members", spark.sql(f"SELECT {50 + seq}L AS member_no"))
+            draft.publish()
+    finally:
+        query.stop()
+    tagged = calls.guarded_payments(spark, feed.output)
+    assert rows_of(tagged, "seq", "accepted") == [(1, False), (2, True)]
+
+
 def test_streamed_balances_equal_one_batch(spark, awkward_ledger, tmp_path):
     log = sorted(read_tables(awkward_ledger)["posting_calls"], key=lambda call: call["seq"])
     feed = Feed(spark, calls.keep_balances, POSTING_CALLS, awkward_ledger, tmp_path)
