@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.functions.money import cents, or_zero
-from chargebook.operators.audit import audit_messages, member_accounts, orphans
+from chargebook.operators.accounts import accounts_of, members_with_totals
+from chargebook.operators.audit import audit_messages, orphans
 from chargebook.operators.calls import CHARGE, PAYMENT, of_kind
 from chargebook.operators.constraints import (
     column_violations,
@@ -15,7 +16,6 @@ from chargebook.operators.constraints import (
     key_summary,
 )
 from chargebook.operators.ordered import OrderedGroups
-from chargebook.operators.totals import with_member_totals
 from chargebook.schemas import (
     CHARGES,
     FOREIGN_KEYS,
@@ -31,15 +31,13 @@ from chargebook.sources.ledger import Ledger, read_table
 
 def consistency_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Count wrong balances and orphaned rows, as five messages."""
-    ledger = Ledger.open(spark, ledger_dir)
-    accounts = member_accounts(ledger.members, ledger.charges, ledger.payments, ledger.statements)
-    return audit_messages(accounts)
+    return audit_messages(accounts_of(Ledger.open(spark, ledger_dir)))
 
 
 def balance_mismatches(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Members whose stored balance is not their charges minus payments, even by a fraction."""
     ledger = Ledger.open(spark, ledger_dir)
-    members = with_member_totals(ledger.members, ledger.charges, ledger.payments)
+    members = members_with_totals(ledger)
     stored, expected = F.col("curr_balance"), F.col("outstanding_balance")
     return members.where(stored != expected).select(
         "member_no",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chargebook.functions.dates import month_of, months_earlier
 from chargebook.functions.money import correlation, or_zero, ratio, total
+from chargebook.operators.accounts import members_with_totals
 from chargebook.operators.ordered import OrderedGroups, number_rows
 from chargebook.operators.totals import ledger_entries, member_months, with_member_totals
 from chargebook.sources.ledger import Ledger, publish_table
@@ -26,7 +27,7 @@ def geographical_summary(
         .otherwise("region_corporation")
     )
     groups = (
-        with_member_totals(ledger.members, ledger.charges, ledger.payments)
+        members_with_totals(ledger)
         .groupingSets(levels, "region_no", "corp_no")
         .agg(
             level.alias("group_level"),

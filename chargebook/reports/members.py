@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chargebook import defaults
 from chargebook.functions.dates import month_number, month_of
 from chargebook.functions.money import or_zero, ratio, total
+from chargebook.operators.accounts import members_with_totals
 from chargebook.operators.ordered import OrderedGroups, first_places, number_rows
-from chargebook.operators.totals import ledger_entries, member_months, with_member_totals
+from chargebook.operators.totals import ledger_entries, member_months
 from chargebook.schemas import TOTAL
 from chargebook.sources.ledger import Ledger, publish_table
 
@@ -19,7 +20,7 @@ def member_financial_summary(
 ) -> DataFrame:
     """Store each member's lifetime charges, payments, outstanding balance and last payment."""
     ledger = Ledger.open(spark, ledger_dir)
-    summary = with_member_totals(ledger.members, ledger.charges, ledger.payments).select(
+    summary = members_with_totals(ledger).select(
         "member_no", "total_charges", "total_payments", "outstanding_balance", "last_payment_dt"
     )
     return publish_table("member_financial_summary", summary, output_dir)
@@ -28,7 +29,7 @@ def member_financial_summary(
 def top_outstanding_members(spark: SparkSession, ledger_dir: str, count: int = 100) -> DataFrame:
     """The members who owe the most, going by the ledger and not by their stored balance."""
     ledger = Ledger.open(spark, ledger_dir)
-    owing = with_member_totals(ledger.members, ledger.charges, ledger.payments).select(
+    owing = members_with_totals(ledger).select(
         "member_no", "lastname", "firstname", "outstanding_balance"
     )
     return first_places(owing, count, [F.desc("outstanding_balance"), "member_no"])

@@ -329,6 +329,15 @@ DAILY_FACTORS = _table(
     "daily_factors",
     [Field("day", DateType()), Field("factor", StringType()), Field("value", DoubleType())],
 )
+CHARGE_DISPUTES = _table(
+    "charge_disputes",
+    [
+        _key("dispute_no"),
+        _number("charge_no"),
+        _datetime("opened_dt"),
+        Field("outcome", StringType()),
+    ],
+)
 
 # The names under which the tables appear in SQL dumps.
 DUMP_TABLES = {

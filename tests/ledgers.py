@@ -1,7 +1,8 @@
 """Small ledgers for the tests. All names, amounts and damaged files in here are made up."""
 
+import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -20,6 +21,7 @@ TABLES = {
         schemas.POSTING_CALLS,
         schemas.RAW_LINES,
         schemas.DAILY_FACTORS,
+        schemas.CHARGE_DISPUTES,
     )
 }
 
@@ -134,6 +136,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     tables["posting_calls"] = draw.calls(schemas.POSTING_CALLS, 700)
     dumps = [line for name in schemas.DUMP_TABLES for line in draw.dump(name)]
     tables["raw_lines"] = [*dumps, *draw.export("b c+d%.csv"), *draw.export("a.csv")]
+    disputed = [None, *(draw.row(schemas.CHARGES, as_input=True)["charge_no"] for _ in range(90))]
+    tables["charge_disputes"] = records("dispute_no charge_no", *enumerate(disputed))
+    values = {"a": [0.0, 1.5, -2e6, None, math.nan, math.inf], "A ": [7.0], "": [None]}
+    days = [date(2022, 5, 1) + timedelta(offset) for offset in range(0, 1000, 2)]
+    factors = [(day, name, draw.choice(own)) for name, own in values.items() for day in days]
+    tables["daily_factors"] = records("day factor value", *factors, (days[99], "once", 1.0))
     return tables
 
 
