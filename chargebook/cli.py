@@ -16,7 +16,16 @@ from chargebook.models import (
     promotions,
     unusual_charges,
 )
-from chargebook.plans import backups, imports, maintenance, membership, posting, refresh, statements
+from chargebook.plans import (
+    backups,
+    imports,
+    layouts,
+    maintenance,
+    membership,
+    posting,
+    refresh,
+    statements,
+)
 from chargebook.reports import (
     audits,
     categories,
@@ -27,6 +36,7 @@ from chargebook.reports import (
     payments,
     providers,
     receivables,
+    trends,
 )
 from chargebook.session import build_session
 from chargebook.streaming import calls, exports, views
@@ -36,6 +46,7 @@ _MODULES = (
     imports,
     backups,
     maintenance,
+    layouts,
     membership,
     posting,
     statements,
@@ -48,6 +59,7 @@ _MODULES = (
     categories,
     geography,
     payments,
+    trends,
     estimates,
     payment_volume,
     member_value,
@@ -71,6 +83,7 @@ def _number_pairs(text: str) -> dict[int, int]:
 _OPTION_FORMS = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "+"},

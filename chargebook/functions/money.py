@@ -23,7 +23,7 @@ def mean(amount: Column | str) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
-def correlation(x: str, y: str) -> Column:
+def correlation(x: Column | str, y: Column | str) -> Column:
     """Aggregate: Pearson's coefficient. Null if a side is constant, where `corr` would fail."""
     return ratio(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 

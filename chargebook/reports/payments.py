@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargebook.functions.dates import month_of, months_earlier
-from chargebook.functions.money import or_zero, ratio, total
+from chargebook.functions.money import correlation, or_zero, ratio, total
 from chargebook.operators.series import daily_payments
-from chargebook.schemas import DAILY_FACTORS
+from chargebook.schemas import AMOUNT, DAILY_FACTORS
 from chargebook.sources import files
 from chargebook.sources.ledger import Ledger, read_table
 
@@ -51,7 +51,38 @@ def peak_payment_days(spark: SparkSession, ledger_dir: str, prior_days: int = 28
 def payment_external_factors(
     spark: SparkSession, ledger_dir: str, factors_dir: str | None = None
 ) -> DataFrame:
-    """How daily payment counts and amounts move with outside factors, beyond trend and season.
+    """How the daily count and amount of payments move with each series in `daily_factors`.
+
+    A day's `measure` is taken relative to its mean over the same month, which removes trend and
+    season, and is paired with the factor's value of that day if it has a finite one. `effect` is
+    the slope of a straight line through the pairs. It takes three pairs and a factor that varies.
+    """
+    month, measures = Window.partitionBy(month_of("day")), []
+    # As whole numbers, equal ratios give equal doubles.
+    for measure in (F.col("payment_count"), F.col("total_payments") * 10**AMOUNT.scale):
+        in_month = F.sum(measure).over(month)
+        measures.append(F.when(in_month > 0, ratio(measure * F.count("*").over(month), in_month)))
+    days = daily_payments(Ledger.open(spark, ledger_dir).payments)
+    relative = days.select("day", *measures).toDF("day", "count", "amount")
+
+    factors = read_table(spark, factors_dir or ledger_dir, DAILY_FACTORS)
+    dated = factors.select(*DAILY_FACTORS.columns).join(relative, "day", "left")
+    pairs = dated.unpivot(["factor", "value"], ["count", "amount"], "measure", "relative")
+    is_pair = F.col("relative").isNotNull() & (F.abs("value") < float("inf"))
+    x, y = (F.when(is_pair, F.col(name)) for name in ("value", "relative"))
+    is_telling, varies = (F.count(x) >= 3) & (F.min(x) < F.max(x)), F.min(y) < F.max(y)
+    effect = F.when(varies, ratio(F.regr_sxy(y, x), F.regr_sxx(y, x))).otherwise(0.0)
+    return pairs.groupBy("factor", "measure").agg(
+        F.count(x).alias("pair_count"),
+        F.when(is_telling & varies, correlation(x, y)).alias("correlation"),
+        F.when(is_telling, effect).alias("effect"),
+    )
+
+
+def payment_calendar_effects(
+    spark: SparkSession, ledger_dir: str, factors_dir: str | None = None
+) -> DataFrame:
+    """How daily payments move with the banking calendar and other factors within their month.
 
     Each day is measured against the daily mean of its own month, which removes both, and a month
     weighs as much as it has payments. An effect is the change in that ratio per unit of the factor,

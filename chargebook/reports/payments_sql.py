@@ -66,3 +66,24 @@ SELECT factor, count(*) AS day_count,
            AS amount_correlation,
        sum(weight * x * a) / nullif(sum(weight * x * x) FILTER (a IS NOT NULL), 0) AS amount_effect
 FROM pairs GROUP BY factor"""
+
+PAYMENT_EXTERNAL_FACTORS = """
+WITH days AS (
+    SELECT day, count(payment_no) AS n, coalesce(sum(payment_amt), 0) AS amount
+    FROM (SELECT unnest(generate_series(min(payment_dt)::DATE, max(payment_dt)::DATE,
+                                        INTERVAL 1 DAY))::DATE AS day FROM payments)
+    LEFT JOIN payments ON payment_dt::DATE = day GROUP BY day
+), measured AS (
+    SELECT day, measure, size, avg(size) OVER (PARTITION BY measure, last_day(day)) AS mean
+    FROM (SELECT day, 'count' AS measure, n AS size FROM days
+          UNION ALL SELECT day, 'amount', amount FROM days)
+), pairs AS (
+    SELECT factor, measure, value AS x, size / mean AS y
+    FROM daily_factors JOIN measured USING (day) WHERE mean > 0 AND isfinite(value)
+)
+SELECT factor, measure, count(x) AS pair_count,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END
+           AS correlation,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) THEN regr_slope(y, x) END AS effect
+FROM (SELECT DISTINCT factor, unnest(['count', 'amount']) AS measure FROM daily_factors)
+LEFT JOIN pairs USING (factor, measure) GROUP BY factor, measure"""

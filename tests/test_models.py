@@ -15,7 +15,7 @@ from chargebook.models.member_value import predict_member_value, score_new_membe
 from chargebook.models.payment_volume import forecast_daily_payments
 from chargebook.models.promotions import recommend_categories, segment_members
 from chargebook.models.unusual_charges import score_unusual_charges
-from chargebook.reports.payments import payment_external_factors
+from chargebook.reports.payments import payment_calendar_effects
 from chargebook.schemas import DAILY_FACTORS
 from tests.compare import assert_matches_sql, connect, rows_of
 from tests.ledgers import read_tables, records, write_rows, write_tables
@@ -249,7 +249,7 @@ def test_a_supplied_factor_is_recovered(spark, tmp_path):
     ledger = write_tables(tmp_path, payments=payments)
     factors = records("day factor value", *[(day, "rain", rain[day]) for day in days])
     write_rows(tmp_path / "daily_factors.parquet", DAILY_FACTORS, factors)
-    found = payment_external_factors(spark, ledger, ledger).where("factor = 'rain'").first()
+    found = payment_calendar_effects(spark, ledger, ledger).where("factor = 'rain'").first()
     assert tuple(found)[1:] == pytest.approx((30, 1.0, 0.5, 1.0, 0.5))
 
 
@@ -257,7 +257,7 @@ def test_a_stray_date_adds_one_light_month_to_the_factors(spark, sample_ledger,
     tables = read_tables(sample_ledger)
     tables["payments"] += records("payment_no payment_amt payment_dt", (-1, 10, "1970-01-01"))
     usual, strayed = (
-        payment_external_factors(spark, folder).where("factor = 'weekend'").first()
+        payment_calendar_effects(spark, folder).where("factor = 'weekend'").first()
         for folder in (sample_ledger, write_tables(tmp_path, **tables))
     )
     assert 31 <= strayed.day_count - usual.day_count < 62
