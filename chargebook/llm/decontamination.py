@@ -1,29 +1,11 @@
-"""Finding benchmark items inside documents, by MinHash search partitioned by item size.
-
-A short item and a long document have next to no Jaccard similarity even if one contains the other.
-As in Zhu and others, "LSH Ensemble" (2016), items are therefore partitioned by size, and each
-partition gets its own search settings. A document is cut into blocks of as many shingles as the
-partition's largest item may have, and every block is sketched.
-
-Take an item of q shingles, s of them anywhere in a document, and blocks of w shingles. Each of the
-s has a chance of at least 1 / (q + w - 1) to be the minimum of both the item and its own block, and
-these events exclude each other. One hash function thus finds the pair with a chance of at least s /
-(q + w - 1), whatever the document's length, and a partition uses as many as it takes to make a miss
-rare. Every pair found is then measured exactly, on words and not on hashes.
-
-Items often share an instruction or a question stem, which would make each document that quotes it a
-candidate for all of them. Such common shingles are left out of an item's sketch if enough others
-remain. With c left out, a document that contains the item still has s - c of the other q - c, so
-the same bound holds for these numbers.
-"""
-
-from __future__ import annotations
+"""Finding benchmark items inside documents, with the MinHash search of `item_index`.
 
-import math
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+A benchmark that fits one index is broadcast, and the documents are read once and never shuffled. A
+larger one is indexed in parts, in parallel, and stays distributed. The documents are then sketched
+once, the keys that pass a broadcast filter of bounded size are joined to the index, and the
+candidates are verified in a second reading. Both ways give the same result, and neither reads the
+corpus more often as the benchmark grows.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -31,145 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chargebook.llm.corpus import read_documents, read_table
-from chargebook.llm.hashing import Ragged, buckets, mix, ranges, shingles, word_hashes
-from chargebook.llm.workers import as_strings, chunks, text_function
+from chargebook.llm.corpus import identity, read_documents, read_table
+from chargebook.llm.count_min import CountMinSketch
+from chargebook.llm.item_index import (
+    MATCHES,
+    ItemIndex,
+    Partition,
+    SearchSettings,
+    shingles_by_width,
+    sketch_keys,
+    verified,
+)
+from chargebook.llm.selection import join_listed
+from chargebook.llm.workers import as_strings, prepare_workers, text_function
 from chargebook.operators.ordered import OrderedGroups
 from chargebook.sources.scratch import materialize, store
 
-_WORD = re.compile(r"[^\W_]+")
-_SMALLEST_BLOCK = 16
-# A shingle is common if more items than this have it.
-_COMMON_ABOVE = 16
-# Of the shingles that a match needs, a sketch may leave out this share.
-_MOST_LEFT_OUT = 0.75
-_MATCH = pa.struct([(name, pa.int64()) for name in ("item_id", "shared_shingles", "item_shingles")])
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """A document contains an item if it has `min_containment` of the item's distinct shingles.
-
-    No pair is reported wrongly, and a true pair is missed with a chance below `miss_chance`.
-    Documents are never shuffled: the items are broadcast in parts of `index_bytes` of text, plus
-    one item, and the documents are read once for each part.
-    """
-
-    shingle_words: int = 5
-    min_containment: float = 0.8
-    miss_chance: float = 1e-6
-    index_bytes: int = 2**24
-
-    def __post_init__(self) -> None:
-        if not (0 < self.min_containment <= 1 and 0 < self.miss_chance < 1):
-            raise ValueError("min_containment and miss_chance must lie between 0 and 1")
-
-    def hash_functions(self, item_sizes: np.ndarray, left_out: np.ndarray, block_size: int) -> int:
-        """How many it takes for the item that is hardest to find."""
-        shared = np.maximum(1, self.min_containment * item_sizes - left_out)
-        hit_chance = np.min(shared / (item_sizes - left_out + block_size - 1))
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-hit_chance))
-
-
-def shingle_set(text: str, width: int) -> set[tuple[str, ...]]:
-    """Every `width` consecutive runs of letters and digits, in lower case, or all if fewer."""
-    words = _WORD.findall(text.lower())
-    return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
-
-
-@dataclass(frozen=True)
-class ItemIndex:
-    """Benchmark items, and which of them has which MinHash value in which partition.
-
-    Each item has `sizes` distinct shingles, which are `hashed`. `functions` maps a partition's
-    block size to its number of hash functions. `keys` is sorted, and `maybe_key` is a table that
-    rules out most other values without a search.
-    """
-
-    item_ids: list[int | None]
-    texts: list[str]
-    sizes: np.ndarray
-    hashed: Ragged
-    settings: SearchSettings
-    functions: dict[int, int]
-    keys: np.ndarray
-    items: np.ndarray
-    maybe_key: np.ndarray
-
-    @staticmethod
-    def of(items: pa.Table, settings: SearchSettings) -> ItemIndex:
-        column = items["text"].combine_chunks()
-        texts, width = as_strings(column), settings.shingle_words
-        sizes = np.array([len(shingle_set(text, width)) for text in texts], np.int64)
-        hashed = _distinct_hashes(column, width)
-        sketched = _without_common(hashed, _MOST_LEFT_OUT * settings.min_containment * hashed.sizes)
-        left_out = hashed.sizes - sketched.sizes
-        block_sizes = 2 ** np.ceil(np.log2(np.maximum(sizes, _SMALLEST_BLOCK))).astype(np.int64)
-        functions, keys, owners = {}, [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
-        for block_size in np.unique(block_sizes[sizes > 0]).tolist():
-            members = np.flatnonzero((block_sizes == block_size) & (sizes > 0)).astype(np.int32)
-            count = settings.hash_functions(sizes[members], left_out[members], block_size)
-            functions[block_size], own = count, sketched.take(members)
-            for multiplier in _multipliers(count):
-                minima = np.minimum.reduceat(own.values * multiplier, own.bounds[:-1])
-                keys.append(minima + block_size)
-                owners.append(members)
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order, bits = np.argsort(keys), min(24, len(keys).bit_length() + 5)
-        maybe_key = np.zeros(2**bits, bool)
-        maybe_key[buckets(keys, bits)] = True
-        lookup = functions, keys[order], owners[order], maybe_key
-        return ItemIndex(items["item_id"].to_pylist(), texts, sizes, hashed, settings, *lookup)
-
-    def search(self, texts: list[str]) -> pa.ListArray:
-        """For each text, the items that it contains, with their shared and total shingles."""
-        hashed = shingles(word_hashes(texts), self.settings.shingle_words)
-        found = [
-            self._verify(text, self._candidates(hashes, keys)) if keys else []
-            for text, hashes, keys in zip(texts, hashed.split(), self._keys_hit(hashed))
-        ]
-        return pa.array(found, pa.list_(_MATCH))
-
-    def _keys_hit(self, hashed: Ragged) -> list[set[int]]:
-        """For each text, the keys of the index that are the minimum of one of its blocks."""
-        firsts, bits = hashed.bounds[:-1], len(self.maybe_key).bit_length() - 1
-        blocks = {size: ranges(firsts, -(-hashed.sizes // size), size) for size in self.functions}
-        keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for number, multiplier in enumerate(_multipliers(max(self.functions.values(), default=0))):
-            permuted = hashed.values * multiplier
-            for size, starts in blocks.items():
-                if number < self.functions[size]:
-                    minima = np.minimum.reduceat(permuted, starts) + size
-                    passed = np.flatnonzero(self.maybe_key.take(buckets(minima, bits)))
-                    keys.append(minima[passed])
-                    places.append(starts[passed])
-        keys, places = np.concatenate(keys), np.concatenate(places)
-        is_key = _is_among(keys, self.keys)
-        owners = np.searchsorted(hashed.bounds, places[is_key], "right") - 1
-        hits = [set() for _ in firsts]
-        for owner, key in zip(owners.tolist(), keys[is_key].tolist()):
-            hits[owner].add(key)
-        return hits
-
-    def _candidates(self, hashes: np.ndarray, keys: set[int]) -> np.ndarray:
-        """The items behind the keys, but for those of which the text lacks too many hashes."""
-        wanted = np.fromiter(keys, np.uint64)
-        firsts, ends = (np.searchsorted(self.keys, wanted, side) for side in ("left", "right"))
-        items = np.unique(self.items[ranges(firsts, ends - firsts)])
-        theirs, sizes = self.hashed.take(items), self.sizes[items]
-        lacking = theirs.where(~_is_among(theirs.values, np.sort(hashes))).sizes
-        return items[(sizes - lacking) / sizes >= self.settings.min_containment]
-
-    def _verify(self, text: str, items: np.ndarray) -> list[tuple[int | None, int, int]]:
-        if not len(items):
-            return []
-        in_text, matches = shingle_set(text, self.settings.shingle_words), []
-        for item in items:
-            in_item = shingle_set(self.texts[item], self.settings.shingle_words)
-            shared = len(in_item & in_text)
-            if shared / len(in_item) >= self.settings.min_containment:
-                matches.append((self.item_ids[item], shared, len(in_item)))
-        return matches
+# Even a tiny item takes room in an index, so each counts for this many bytes more than it has.
+_ITEM_OVERHEAD = 64
 
 
 def find_contamination(
@@ -178,25 +39,30 @@ def find_contamination(
     """One row for each row of `docs` and each item (`item_id`, `text`) that it contains.
 
     The columns are `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and their ratio
-    `containment`. Case and punctuation are ignored. A text without words matches nothing, and an
-    item shorter than a shingle matches only documents with just its words. A repeated item counts
-    once. Null and repeated ids of documents are passed through.
+    `containment`. Case and punctuation are ignored, and in scripts without spaces each character is
+    a word. An item shorter than a shingle must occur word for word, and a text without words
+    matches nothing. A repeated item counts once. Null and repeated ids of documents are passed
+    through.
     """
-    found = []
-    for matches in _searches(benchmark, settings):
-        found.append(materialize(docs.select("doc_id", F.inline(matches))))
+    items = _distinct_items(benchmark)
+    if _fits_one_index(items, settings):
+        found = docs.select("doc_id", F.inline(_broadcast_search(items, settings)))
+    else:
+        found = _joined_search(docs, items, settings).select("identity.doc_id", F.inline("matches"))
     containment = F.col("shared_shingles") / F.col("item_shingles")
-    return reduce(DataFrame.union, found).withColumn("containment", containment)
+    return materialize(found).withColumn("containment", containment)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds no item, with all their columns."""
-    for part, matches in enumerate(_searches(benchmark, settings)):
-        # What passed the earlier parts is stored, so that no task holds two of them.
-        docs = (store(docs) if part else docs).where(F.size(matches) == 0)
-    return docs
+    items = _distinct_items(benchmark)
+    if _fits_one_index(items, settings):
+        return docs.where(F.size(_broadcast_search(items, settings)) == 0)
+    found = _joined_search(docs, items, settings).where(F.size("matches") > 0)
+    dropped = materialize(found.select("identity").distinct())
+    return join_listed(docs, identity(docs), dropped, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -205,43 +71,71 @@ def contaminated_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return find_contamination(read_documents(spark, corpus_dir), benchmark)
 
 
-def _searches(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Column]:
-    """For each part of the benchmark in turn, a column with its items that `text` contains."""
-    # Even a tiny item takes room in the index, so each counts for some bytes more than it has.
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
-    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    ordered = OrderedGroups.of(items, [], ["item_id", "text"]).with_running_sums(end=size).rows()
-    part = F.floor((F.col("end") - size) / settings.index_bytes)
-    parts = materialize(ordered.withColumn("part", part))
-    for number in range((parts.agg(F.max("part")).first()[0] or 0) + 1):
-        index = ItemIndex.of(parts.where(F.col("part") == number).toArrow(), settings)
-        yield _matches(benchmark.sparkSession, index)
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    return materialize(items.withColumn("size", F.octet_length("text") + _ITEM_OVERHEAD))
+
+
+def _fits_one_index(items: DataFrame, settings: SearchSettings) -> bool:
+    return (items.agg(F.sum("size")).first()[0] or 0) <= settings.index_bytes
+
+
+def _broadcast_search(items: DataFrame, settings: SearchSettings) -> Column:
+    """A column with the items that `text` contains."""
+    spark = items.sparkSession
+    shared = spark.sparkContext.broadcast(ItemIndex.of(items.toArrow(), settings))
+    return text_function(spark, lambda t: shared.value.search(t), from_arrow_type(MATCHES))("text")
+
+
+def _joined_search(docs: DataFrame, items: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The `matches` of each document `identity` among its candidates in one part of the items."""
+    ordered = OrderedGroups.of(items, [], ["text", "item_id"]).with_running_sums(item=F.col("size"))
+    part = F.floor((F.col("item") - F.col("size")) / settings.index_bytes)
+    parts = store(ordered.rows().withColumn("part", part))
+    index = _distributed_index(parts, settings)
+
+    pairs = _document_keys(docs, index).join(index, "key").select("identity", "item").distinct()
+    item = F.struct("item_id", F.make_valid_utf8("text").alias("text"))
+    by_part = pairs.join(parts, "item").groupBy("identity", "part")
+    candidates = store(by_part.agg(F.collect_list(item).alias("items")))
 
+    def verify(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        own = ([tuple(item.values()) for item in listed.as_py()] for listed in lists)
+        return pa.array([verified(*row, settings) for row in zip(as_strings(texts), own)], MATCHES)
 
-def _matches(spark: SparkSession, index: ItemIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-    result_type = from_arrow_type(pa.list_(_MATCH))
-    return text_function(spark, lambda texts: shared.value.search(texts), result_type)("text")
+    suspects = materialize(candidates.select("identity").distinct())
+    texts = join_listed(docs, identity(docs), suspects, "left_semi")
+    joined = texts.select(identity(docs).alias("identity"), "text").join(candidates, "identity")
+    matches = F.arrow_udf(verify, from_arrow_type(MATCHES))("text", "items")
+    return joined.select("identity", matches.alias("matches"))
 
 
-def _distinct_hashes(texts: pa.Array, width: int) -> Ragged:
-    parts = [shingles(word_hashes(as_strings(texts[c])), width).distinct() for c in chunks(texts)]
-    values = np.concatenate([np.empty(0, np.uint64), *(part.values for part in parts)])
-    return Ragged.of_sizes(values, (size for part in parts for size in part.sizes))
+def _distributed_index(parts: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each `key` of each `item`, with its partition and that partition's hash `functions`."""
 
+    def index_part(part: pa.Table) -> pa.Table:
+        index = ItemIndex.of(part, settings)
+        described = np.array([(*own, index.functions.get(own, 0)) for own in index.partitions])
+        keys, items = index.keys.view(np.int64), part["item"].take(index.items)
+        return pa.table([keys, items, *described[index.items].T], names=names)
 
-def _without_common(hashed: Ragged, allowances: np.ndarray) -> Ragged:
-    """Leave out the common shingles of each item that has no more of them than its allowance."""
-    _, numbers, counts = np.unique(hashed.values, return_inverse=True, return_counts=True)
-    is_common = counts[numbers] > _COMMON_ABOVE
-    can_spare = hashed.where(is_common).sizes <= allowances
-    return hashed.where(~(is_common & np.repeat(can_spare, hashed.sizes)))
+    prepare_workers(parts.sparkSession)
+    names = ["key", "item", *Partition._fields, "functions"]
+    schema = ", ".join(f"{name} long" for name in names)
+    return store(parts.groupBy("part").applyInArrow(index_part, schema))
 
 
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+def _document_keys(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """Each document's `identity` with those keys of its sketch that the index may have."""
+    # There is a partition for each shingle width and for each power of two.
+    needed = index.groupBy(*Partition._fields).max("functions").collect()
+    functions = {Partition(*partition): count for *partition, count in needed}
+    screen = docs.sparkSession.sparkContext.broadcast(CountMinSketch.of(index.select("key"), 1))
 
+    def keys(texts: list[str]) -> pa.Array:
+        hashed = shingles_by_width(texts, functions)
+        found = sketch_keys(len(texts), hashed, functions, screen.value.may_reach)
+        return pa.ListArray.from_arrays(found.bounds, found.values.view(np.int64))
 
-def _multipliers(count: int) -> np.ndarray:
-    """Odd numbers. Multiplying well mixed hashes by one of them puts them in a new order."""
-    return mix(np.arange(1, count + 1, dtype=np.uint64)) | 1
+    sketch = text_function(docs.sparkSession, keys, "array<long>")("text")
+    return docs.select(identity(docs).alias("identity"), F.explode(sketch).alias("key"))

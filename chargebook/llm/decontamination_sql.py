@@ -1,24 +1,27 @@
 """The result of `decontamination`, stated in DuckDB SQL by joining all shingles."""
 
+from chargebook.llm.hashing import UNSPACED
 
-def _shingles(table: str, key: str) -> str:
-    return rf"""
-    SELECT DISTINCT {key}, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM (SELECT {key}, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM {table})
-    WHERE len(words) > 0
-    """
-
+_UNSPACED = "".join(rf"\x{{{first:x}}}-\x{{{last:x}}}" for first, last in UNSPACED)
+_SPACED_OUT = rf"regexp_replace(lower(text), '[{_UNSPACED}]', ' \0 ', 'g')"
+_WORDS = rf"regexp_extract_all({_SPACED_OUT}, '[\pL\pN]+') AS words"
+_SHINGLES = """unnest(list_transform(
+        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' ')
+    )) AS shingle"""
 
 CONTAMINATED_DOCUMENTS = f"""
-WITH items AS (
+WITH worded AS (
+    SELECT item_id, {_WORDS}, least(len(words), 5) AS width FROM benchmark WHERE width > 0
+), items AS (
     SELECT *, count(*) OVER (PARTITION BY item_id) AS item_shingles
-    FROM ({_shingles("benchmark", "item_id")})
+    FROM (SELECT DISTINCT item_id, {_SHINGLES} FROM worded)
+), texts AS (
+    SELECT DISTINCT doc_id, {_SHINGLES}
+    FROM (SELECT doc_id, {_WORDS} FROM documents), (SELECT DISTINCT width FROM worded)
 )
 SELECT doc_id, item_id, count(*) AS shared_shingles, item_shingles,
        count(*) / item_shingles AS containment
-FROM ({_shingles("documents", "doc_id")}) JOIN items USING (shingle)
+FROM texts JOIN items USING (shingle)
 GROUP BY doc_id, item_id, item_shingles
 HAVING containment >= 0.8
 """

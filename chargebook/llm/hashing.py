@@ -14,6 +14,20 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The first and last code points of scripts that are written without spaces: Thai and Lao, Myanmar,
+# Khmer, kana, Han, compatibility ideographs, half-width kana and the supplementary Han planes.
+UNSPACED = (
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+
+_NO_WORD, _IN_WORD, _OWN_WORD = range(3)
 _PIECE_CHARACTERS = 2**18
 _PIECE = re.compile(rf"(?s).{{0,{_PIECE_CHARACTERS}}}\S*")
 
@@ -133,9 +147,11 @@ def word_spans(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @piecewise
 def word_hashes(texts: list[str]) -> Ragged:
-    """A hash for each run of letters and digits, whatever its case."""
+    """A hash for each run of letters and digits in any case, or each one in `UNSPACED` scripts."""
     characters = code_points(map(str.lower, texts))
-    starts, ends = word_spans(characters.values)
+    roles = _word_roles().take(characters.values)
+    edges = np.flatnonzero((roles[1:] != roles[:-1]) | (roles[1:] == _OWN_WORD)) + 1
+    starts, ends = edges[roles[edges] != _NO_WORD], edges[roles[edges - 1] != _NO_WORD]
     return characters.at(starts, span_hasher(characters.values)(starts, ends))
 
 
@@ -149,6 +165,14 @@ def shingles(items: Ragged, width: int) -> Ragged:
     return Ragged.of_sizes(mix(hashes[ranges(padded.bounds[:-1], counts)]), counts)
 
 
+@cache
+def _word_roles() -> np.ndarray:
+    roles = np.full(sys.maxunicode + 1, _IN_WORD, np.uint8)
+    for first, last in UNSPACED:
+        roles[first : last + 1] = _OWN_WORD
+    return np.where(character_table(np.strings.isalnum), roles, _NO_WORD)
+
+
 @lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
     bases = int(GOLDEN), pow(int(GOLDEN), -1, 2**64)

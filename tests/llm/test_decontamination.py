@@ -1,18 +1,17 @@
 import math
+import random
 from unittest import mock
 
 import pyarrow as pa
 import pytest
 
 from chargebook.llm.decontamination import (
-    ItemIndex,
-    SearchSettings,
     contaminated_documents,
     drop_contaminated,
     find_contamination,
-    shingle_set,
 )
 from chargebook.llm.decontamination_sql import CONTAMINATED_DOCUMENTS
+from chargebook.llm.item_index import ItemIndex, SearchSettings
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, ids_of, prose
 
@@ -25,6 +24,12 @@ def words(text, start, end=None):
     return " ".join(text.split()[start:end])
 
 
+def shingle_set(text, width):
+    """For texts of words between spaces, and of Chinese characters."""
+    units = "".join(f" {c} " if c >= "一" else c for c in text).split()
+    return {" ".join(units[i : i + width]) for i in range(len(units) - width + 1)}
+
+
 def test_the_corpus_matches_joining_all_shingles(spark, corpus):
     found = contaminated_documents(spark, corpus)
     assert found.count() > 10
@@ -59,7 +64,7 @@ def test_items_of_every_size_are_found_at_the_threshold():
         for number, (item, size) in enumerate(zip(items, sizes))
     ]
     found = [[match["item_id"] for match in row] for row in index.search(hosts).to_pylist()]
-    assert sorted(index.functions) == [16, 32, 64, 128, 256]
+    assert sorted(index.functions) == [(5, size) for size in (1, 16, 32, 64, 128, 256)]
     assert found == [[number] for number in range(len(items))]
 
 
@@ -88,15 +93,57 @@ def test_quoting_a_shared_opening_makes_no_item_a_candidate():
     candidates.assert_not_called()
 
 
-def test_odd_rows_and_odd_items(spark, odd_docs, no_docs):
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark, tmp_path):
+    question = "中国最长的河流是哪一条它流经哪些省"
+    items = [(1, "Who wrote Moby Dick?"), (2, f"{question}？"), (3, "Ishmael"), (4, "wrote Dick")]
+    docs = [(1, f"{prose(1, 900)} who wrote MOBY-DICK {prose(2, 900)}"), (2, f"请问{question}呢")]
+    documents(spark, [*docs, (3, "Ishmaels"), (4, "叫我Ishmael吧")]).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    benchmark(spark, items).write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = rows_of(contaminated_documents(spark, tmp_path), "doc_id", "item_id", "item_shingles")
+    assert found == [(1, 1, 1), (2, 2, 13), (4, 3, 1)]
+
+
+@pytest.mark.parametrize("index_bytes", [2**24, 6000, 300], ids=["one", "few", "many"])
+def test_any_number_of_index_parts_gives_all_pairs_in_two_readings(spark, index_bytes):
+    draw, units = random.Random(0), [*"一二三四五", " ba ", " de ", " fi ", " go "]
+    texts = [draw.choices(units, k=draw.randrange(120)) for _ in range(60)]
+    cuts = ((draw.choice(texts), draw.randrange(40), draw.randint(1, 16)) for _ in range(150))
+    items = ["".join([*text[at : at + length], draw.choice(units)]) for text, at, length in cuts]
+    docs, expected = list(enumerate(map("".join, texts))), []
+    for item_id, item in enumerate(items):
+        width = max(width for width in range(1, 6) if shingle_set(item, width))
+        own = shingle_set(item, width)
+        held = [(doc_id, len(own & shingle_set(text, width))) for doc_id, text in docs]
+        expected += [(doc_id, item_id, n) for doc_id, n in held if n / len(own) >= 0.8]
+
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    corpus = documents(spark, docs)
+    given = corpus.mapInArrow(counted, corpus.schema), benchmark(spark, list(enumerate(items)))
+    found = find_contamination(*given, SearchSettings(index_bytes=index_bytes))
+    assert rows_of(found, "doc_id", "item_id", "shared_shingles") == sorted(expected)
+    assert readings.value <= 2 * len(docs)
+
+
+@pytest.mark.parametrize("index_bytes", [2**24, 100], ids=["broadcast", "joined"])
+def test_odd_rows_and_odd_items(spark, odd_docs, no_docs, index_bytes):
+    settings = SearchSettings(index_bytes=index_bytes)
     inside = words(prose(1, 60_000), 59_970)
     rows = [(1, None), (2, ""), (3, "same row"), (4, "One, ID"), (None, inside), (None, inside)]
     items = benchmark(spark, [*rows, (5, "the same row twice")])
-    found = rows_of(find_contamination(odd_docs, items), "doc_id", "item_id")
-    assert found == [(None, 5), (6, None), (8, 5), (8, 5), (9, 4)]
+    found = rows_of(find_contamination(odd_docs, items, settings), "doc_id", "item_id")
+    assert found == [(None, 3), (None, 5), (6, None), (8, 3), (8, 3), (8, 5), (8, 5), (9, 4)]
 
-    kept = drop_contaminated(odd_docs, items)
-    assert kept.columns == odd_docs.columns and "Exchange" not in plan_of(kept)
+    kept = drop_contaminated(odd_docs, items, settings)
+    assert kept.columns == odd_docs.columns
+    assert ("Exchange" not in plan_of(kept)) == (index_bytes == 2**24)
     assert ids_of(kept) == [-(2**62), 1, 2, 3, 4, 5, 7, 9, 2**62, None, None]
     assert ids_of(drop_contaminated(odd_docs, benchmark(spark, []))) == ids_of(ODD_ROWS)
-    assert drop_contaminated(no_docs, items).isEmpty()
+    assert drop_contaminated(no_docs, items, settings).isEmpty()
