@@ -1,7 +1,9 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,26 +12,30 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import in_fold, read_documents
 from chargebook.llm.hashing import Ragged, buckets, character_table, code_points, piecewise
-from chargebook.llm.learning import class_counts
-from chargebook.llm.workers import text_function
+from chargebook.llm.workers import as_strings, chunks, prepare_workers, text_function
 
 UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _CODE_POINT_BITS = 21
-_BUCKET_BITS = 18
-# The broadcast matrix has at most 2 ** 24 entries, or 64 MiB: more languages get fewer buckets.
-_MATRIX_BITS = 24
 _MAX_LANGUAGES = 2**14
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, the logarithms of its share of documents and of each n-gram's share."""
+    """For each language, the logarithms of its share of documents and of each n-gram's share.
+
+    The matrix of languages and `2 ** bits` buckets is sparse: it has `log_probabilities` for the
+    ascending `cells` that occurred. A bucket that `is_known` only from other languages has the
+    language's `log_unseen`.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
+    log_unseen: np.ndarray
+    cells: np.ndarray
     log_probabilities: np.ndarray
+    is_known: np.ndarray
     bits: int
 
     def predict(self, texts: list[str]) -> pa.StructArray:
@@ -37,7 +43,7 @@ class LanguageModel:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             grams = character_grams(texts, bits=self.bits)
-            evidence = np.column_stack([grams.sums(row) for row in self.log_probabilities])
+            evidence = np.column_stack([grams.sums(row) for row in self._rows()])
             has_letter = grams.sizes > 0
             joint = evidence[has_letter] + self.log_priors
             names[has_letter] = np.array(self.languages, object)[joint.argmax(axis=1)]
@@ -45,6 +51,14 @@ class LanguageModel:
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
+    def _rows(self) -> Iterator[np.ndarray]:
+        bounds = self.cells.searchsorted(np.arange(len(self.languages) + 1) << self.bits)
+        for log_unseen, (first, end) in zip(self.log_unseen, pairwise(bounds)):
+            # An n-gram that no language has is no evidence for the language with the least text.
+            row = self.is_known * log_unseen
+            row[self.cells[first:end] & (len(row) - 1)] = self.log_probabilities[first:end]
+            yield row
+
 
 @piecewise
 def character_grams(texts: list[str], bits: int) -> Ragged:
@@ -63,27 +77,34 @@ def character_grams(texts: list[str], bits: int) -> Ragged:
     return Ragged(buckets(grams.ravel(), bits), 3 * np.searchsorted(letters, characters.bounds))
 
 
-def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
-    """Count the n-grams of every document that has a `lang`. Repeated rows count each time."""
+def train_language_model(
+    docs: DataFrame, smoothing: float = 0.1, bits: int = 18, max_cells: int = 2**25
+) -> LanguageModel:
+    """Count the n-grams of every document that has a `lang`. Repeated rows count each time.
+
+    Every language has `2 ** bits` buckets, however many there are. The broadcast model takes 12
+    bytes for each bucket that a language uses, and training fails if these exceed `max_cells`.
+    """
     known = docs.where(F.col("lang").isNotNull())
     sizes = known.groupBy("lang").count().orderBy("lang").take(_MAX_LANGUAGES + 1)
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has over {_MAX_LANGUAGES} values, more than there are languages")
-    if not sizes:
-        return LanguageModel([], np.empty(0), np.empty((0, 0)), _BUCKET_BITS)
-    languages, documents = map(list, zip(*sizes))
-    bits = min(_BUCKET_BITS, _MATRIX_BITS - (len(languages) - 1).bit_length())
+    languages, documents = [name for name, _ in sizes], np.array([count for _, count in sizes])
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
     examples = known.select(label.alias("label"), "text")
-    counts = class_counts(examples, partial(character_grams, bits=bits), len(languages), bits)
+    counted = _gram_counts(examples, bits).limit(max_cells + 1).toArrow().sort_by("cell")
+    if len(counted) > max_cells:
+        raise ValueError(f"The model has over {max_cells} cells; raise max_cells or lower bits")
 
-    # An n-gram that no language has is no evidence for the language with the least text.
-    seen = counts.any(axis=0)
-    smoothed = counts[:, seen] + smoothing
-    log_probabilities = np.zeros(counts.shape, np.float32)
-    log_probabilities[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    log_priors = np.log(np.divide(documents, sum(documents)))
-    return LanguageModel(languages, log_priors, log_probabilities, bits)
+    cells, counts = (column.to_numpy() for column in counted.columns)
+    labels, own_buckets = np.divmod(cells, 2**bits)
+    is_known = np.bincount(own_buckets, minlength=2**bits) > 0
+    totals = np.bincount(labels, counts, len(languages)) + smoothing * max(is_known.sum(), 1)
+    log_unseen = np.log(smoothing / totals).astype(np.float32)
+    log_probabilities = np.log((counts + smoothing) / totals[labels]).astype(np.float32)
+    log_priors = np.log(documents / documents.sum())
+    matrix = log_unseen, cells, log_probabilities, is_known, bits
+    return LanguageModel(languages, log_priors, *matrix)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -103,3 +124,26 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, corpus_dir), in_fold(1, 3)
     predictions = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _gram_counts(examples: DataFrame, bits: int) -> DataFrame:
+    """The `count` of each `cell` of label and bucket. A task counts one language at a time."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+        for batch in batches:
+            labels, firsts = np.unique(batch["label"].to_numpy(), return_index=True)
+            for label, (first, end) in zip(labels, pairwise([*firsts, len(batch)])):
+                texts = batch["text"][first:end]
+                yield from ((label, texts[chunk]) for chunk in chunks(texts))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, own in groupby(runs(batches), itemgetter(0)):
+            counts = np.zeros(2**bits, np.int64)
+            for _, texts in own:
+                np.add.at(counts, character_grams(as_strings(texts), bits=bits).values, 1)
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"cell": used + (label << bits), "count": counts[used]})
+
+    prepare_workers(examples.sparkSession)
+    partial = examples.sortWithinPartitions("label").mapInArrow(count, "cell long, count long")
+    return partial.groupBy("cell").agg(F.sum("count").alias("count"))

@@ -1,6 +1,7 @@
 import math
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -57,3 +58,35 @@ def test_odd_rows(odd_docs, no_docs):
     assert identify_languages(no_docs, model).isEmpty()
     untrained = identify_languages(odd_docs, train_language_model(no_docs))
     assert set(rows_of(untrained, "lang_pred", "score")) == {("und", 0)}
+
+
+def test_the_query_equals_naive_bayes_in_plain_python_for_many_languages(spark, tmp_path):
+    def grams(text):
+        spaced = f" {text} "
+        places = [i for i, character in enumerate(spaced) if character != " "]
+        return [spaced[i + a : i + b] for i in places for a, b in [(0, 1), (-1, 1), (-1, 2)]]
+
+    draw = random.Random(0)
+    rows = [(n, "a" + "".join(draw.choices("abc ", k=30)), f"l{n % 300}") for n in range(900)]
+    training = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 3 != 1]
+    sizes, counts = Counter(lang for *_, lang in training), defaultdict(Counter)
+    for _, text, lang in training:
+        counts[lang].update(grams(text))
+    known = set().union(*counts.values())
+    totals = {lang: own.total() + 0.1 * len(known) for lang, own in counts.items()}
+
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(document_languages(spark, tmp_path), "doc_id", "lang_pred", "score")
+    for (_, text, _), (_, predicted, score) in zip(rows, found, strict=True):
+        evidence = [gram for gram in grams(text) if gram in known]
+        joint = {
+            lang: sizes[lang] * math.prod((own[gram] + 0.1) / totals[lang] for gram in evidence)
+            for lang, own in counts.items()
+        }
+        assert predicted == max(joint, key=joint.get)
+        assert score == pytest.approx(joint[predicted] / sum(joint.values()), rel=1e-3)
+
+
+def test_a_model_that_outgrows_its_bound_is_refused_and_never_narrowed(odd_docs):
+    with pytest.raises(ValueError, match="max_cells"):
+        train_language_model(odd_docs, max_cells=10)

@@ -19,11 +19,17 @@ def weights(*shape):
     return np.random.default_rng(0).integers(1, 9, shape).astype(np.float32) / 64
 
 
+def language_model(*names):
+    cells = np.arange(0, 256 * len(names), 3)
+    matrix = weights(len(names)), cells, weights(len(cells)), weights(256) > 0.05, 8
+    return LanguageModel(list(names), weights(len(names)), *matrix)
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [
-        (LanguageModel(["dé", ""], weights(2), weights(2, 256), 8), lambda m: m.predict(TEXTS)),
-        (LanguageModel([], weights(0), weights(0, 0), 8), lambda m: m.predict(TEXTS)),
+        (language_model("dé", ""), lambda m: m.predict(TEXTS)),
+        (language_model(), lambda m: m.predict(TEXTS)),
         (QualityModel(weights(2**20), weights(2**20), -0.5), lambda m: list(m.score(TEXTS))),
         (SpanModel({"regex": 0.9}, weights(2**18), 0.6), lambda m: m.spans(TEXTS[2])),
     ],
