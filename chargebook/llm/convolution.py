@@ -7,6 +7,7 @@ keeps its strongest response in the whole text, and a logistic unit weighs those
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,24 +90,28 @@ class TextNetwork:
         return logistic(sum((self._activations(strongest) * self.weights).T, self.bias))
 
     def gradients(
-        self, words: Ragged, labels: np.ndarray
+        self, words: Ragged, labels: np.ndarray, repeats: np.ndarray | None = None
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Gradients of the mean log loss: of the dense parameters, and of which embeddings."""
+        """Gradients of the mean log loss: of the dense parameters, and of which embeddings.
+
+        Each text counts `repeats` times, or once. Only the windows at the filters' peaks have a
+        gradient, so no other is held in memory.
+        """
         rows, extents = _laid_out(words)
-        vectors = self._vectors(rows)
-        responses = self._responses(vectors)
-        peaks = np.array([first + responses[:, first:end].argmax(axis=1) for first, end in extents])
-        activations = self._activations(responses[np.arange(len(responses)), peaks])
-        errors = (logistic(activations @ self.weights + self.bias) - labels) / len(labels)
+        peaks, strongest = self._peaks(rows, extents)
+        activations = self._activations(strongest)
+        shares = 1 / len(labels) if repeats is None else repeats / repeats.sum()
+        errors = (logistic(activations @ self.weights + self.bias) - labels) * shares
         at_peaks = np.outer(errors, self.weights) * (activations > 0)
 
         of_filters, touched, of_vectors = [], [], []
         per_bank = (np.hsplit(values, len(self.filters)) for values in (peaks, at_peaks))
         for bank, bank_peaks, upstream in zip(self.filters, *per_bank):
             windows = bank_peaks + np.arange(len(bank))[:, None, None]
-            of_filters.append(np.einsum("tf,wtfd->wfd", upstream, vectors[windows]))
-            of_vectors.append(np.einsum("tf,wfd->wtfd", upstream, bank).reshape(-1, _DIMENSIONS))
             touched.append(rows[windows.ravel()])
+            vectors = self._vectors(touched[-1]).reshape(*windows.shape, _DIMENSIONS)
+            of_filters.append(np.einsum("tf,wtfd->wfd", upstream, vectors))
+            of_vectors.append(np.einsum("tf,wfd->wtfd", upstream, bank).reshape(-1, _DIMENSIONS))
         used, slots = np.unique(np.concatenate(touched), return_inverse=True)
         of_embeddings = np.zeros((len(used), _DIMENSIONS))
         np.add.at(of_embeddings, slots, np.concatenate(of_vectors)[:, None])
@@ -114,16 +119,35 @@ class TextNetwork:
         return dense, used[used > 0], of_embeddings[used > 0]
 
     def _strongest(self, rows: np.ndarray, extents: np.ndarray) -> np.ndarray:
-        """Each filter's peak in each text, found over a bounded number of windows at a time."""
+        """Each filter's strongest response in each text."""
         strongest = np.full((len(extents), len(self.weights)), -np.inf)
-        for first in range(0, extents.max(initial=0), _WINDOWS_PER_PASS):
-            vectors = self._vectors(rows[first : first + _WINDOWS_PER_PASS + max(_WIDTHS)])
-            within = np.clip(extents - first, 0, _WINDOWS_PER_PASS)
-            texts = np.flatnonzero(within[:, 0] < within[:, 1])
-            peaks = np.maximum.reduceat(self._responses(vectors), within[texts].ravel(), axis=1)
+        for _, responses, texts, within in self._passes(rows, extents):
+            peaks = np.maximum.reduceat(responses, within.ravel(), axis=1)
             strongest[texts] = np.maximum(strongest[texts], peaks[:, ::2].T)
         return strongest
 
+    def _peaks(self, rows: np.ndarray, extents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter first responds most strongly in each text, and how strongly."""
+        strongest = np.full((len(extents), len(self.weights)), -np.inf)
+        peaks = np.zeros(strongest.shape, np.int64)
+        for offset, responses, texts, within in self._passes(rows, extents):
+            for text, (first, end) in zip(texts, within):
+                places = first + responses[:, first:end].argmax(axis=1)
+                heights = responses[np.arange(len(responses)), places]
+                peaks[text] = np.where(heights > strongest[text], offset + places, peaks[text])
+                strongest[text] = np.maximum(heights, strongest[text])
+        return peaks, strongest
+
+    def _passes(
+        self, rows: np.ndarray, extents: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bounded run of windows: its offset, responses, texts and their extents in it."""
+        for offset in range(0, extents.max(initial=0), _WINDOWS_PER_PASS):
+            vectors = self._vectors(rows[offset : offset + _WINDOWS_PER_PASS + max(_WIDTHS)])
+            within = np.clip(extents - offset, 0, _WINDOWS_PER_PASS)
+            texts = np.flatnonzero(within[:, 0] < within[:, 1])
+            yield offset, self._responses(vectors), texts, within[texts]
+
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
@@ -153,10 +177,10 @@ def fit_network(
     random = np.random.default_rng(0)
     moments = [np.zeros((2, *parameter.shape)) for parameter in network.dense_parameters]
     for step in range(1, steps + 1):
-        batch = random.integers(len(texts), size=_TEXTS_PER_STEP)
+        batch, repeats = np.unique_counts(random.integers(len(texts), size=_TEXTS_PER_STEP))
         chosen = [texts[i] for i in batch]
         words = Ragged.of_sizes(np.concatenate(chosen), map(len, chosen))
-        dense, used, of_embeddings = network.gradients(words, labels[batch])
+        dense, used, of_embeddings = network.gradients(words, labels[batch], repeats)
         remaining = 1 - (step - 1) / steps
         network.embeddings[used] -= remaining * embedding_rate * of_embeddings
         for parameter, gradient, (mean, square) in zip(network.dense_parameters, dense, moments):

@@ -43,15 +43,14 @@ class ToxicityModel:
 def train_toxicity_model(
     examples: DataFrame, max_rows: int = 6000, max_bytes: int = 2**24, steps: int = 400
 ) -> ToxicityModel:
-    """Learn from rows with a `text`, a `lang` and a `label`, 1 for toxic and 0 for clean.
+    """Learn from rows with a `text`, perhaps a `lang`, and a `label`: 1 for toxic, 0 for clean.
 
     The network starts from word counts over all its examples, and takes `steps` gradient steps on a
     sample of at most `max_rows` texts and `max_bytes` of text. The thresholds use every example
     that was set aside for them. Without examples nothing is toxic.
     """
-    examples = materialize(
-        examples.select("text", "lang", "label").where(F.col("label").isin(0, 1))
-    )
+    lang = "lang" if "lang" in examples.columns else F.lit(None).cast("string").alias("lang")
+    examples = materialize(examples.select("text", lang, "label").where(F.col("label").isin(0, 1)))
     is_set_aside = F.pmod(F.hash("text"), F.lit(_CALIBRATION_PARTS)) == 0
     training = examples.where(~is_set_aside)
     network = TextNetwork.initial(class_counts(training, buckets_present, 2, BUCKET_BITS))
@@ -81,7 +80,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, a `score` from 0 to 1, its language's `threshold` and `rejected`, for every row.
 
     A null text scores like any other without words. A language without examples gets the default
-    threshold, and a score on the threshold is rejected. Null and repeated ids are passed through.
+    threshold, as does a table without `lang`. A score on the threshold is rejected. Null and
+    repeated ids are passed through.
     """
     return _judged(docs, model, F.col("doc_id"))
 
@@ -122,8 +122,12 @@ def _score(docs: DataFrame, network: Broadcast) -> Column:
 
 
 def _judged(docs: DataFrame, model: ToxicityModel, carried: Column) -> DataFrame:
-    scored = docs.select(carried, "lang", _score(docs, model.network).alias("score"))
-    thresholds = model.thresholds.withColumnRenamed("lang", "calibrated")
-    joined = scored.join(thresholds, F.col("lang").eqNullSafe(F.col("calibrated")), "left")
-    filled = joined.drop("lang", "calibrated").fillna(DEFAULT_THRESHOLD, "threshold")
+    score = _score(docs, model.network).alias("score")
+    if "lang" in docs.columns:
+        thresholds = model.thresholds.withColumnRenamed("lang", "calibrated")
+        is_own = F.col("lang").eqNullSafe(F.col("calibrated"))
+        joined = docs.select(carried, "lang", score).join(thresholds, is_own, "left")
+        filled = joined.drop("lang", "calibrated").fillna(DEFAULT_THRESHOLD, "threshold")
+    else:
+        filled = docs.select(carried, score, F.lit(DEFAULT_THRESHOLD).alias("threshold"))
     return filled.withColumn("rejected", F.col("score") >= F.col("threshold"))

@@ -1,5 +1,6 @@
 """The insults in these tests are made-up words."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -107,3 +108,45 @@ def test_pooling_in_passes_sees_every_window(monkeypatch, windows):
     at_once = network.score(texts)
     monkeypatch.setattr(convolution, "_WINDOWS_PER_PASS", windows)
     np.testing.assert_allclose(network.score(texts), at_once, rtol=1e-6)
+
+
+def random_network():
+    return TextNetwork.initial(np.random.default_rng(0).integers(9, size=(2, 2**BUCKET_BITS)))
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops():
+    network, texts = random_network(), ["", "one", "two words", prose(1, 40)]
+    network.embeddings[1:] += np.random.default_rng(1).normal(0, 0.3, network.embeddings[1:].shape)
+    filters = [bank[:, number] for bank in network.filters for number in range(bank.shape[1])]
+    for text, score in zip(texts, network.score(texts)):
+        words = [network.embeddings[row].sum(axis=0) for row in word_buckets([text]).values]
+        total = network.bias[0]
+        for taps, bias, weight in zip(filters, network.filter_biases, network.weights):
+            windows = (zip(taps, words[start:]) for start in range(max(len(words), 1)))
+            strongest = max(sum(tap @ word for tap, word in window) for window in windows)
+            total += weight * max(strongest + bias, 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-total)), rel=1e-5)
+
+
+def test_gradients_depend_neither_on_passes_nor_on_how_a_text_is_repeated(monkeypatch):
+    network, texts, labels = random_network(), [prose(1, 300), "", prose(2, 9)], np.array([1, 0, 0])
+    spelled_out = network.gradients(word_buckets([*texts, texts[0]]), np.append(labels, 1))
+    monkeypatch.setattr(convolution, "_WINDOWS_PER_PASS", 7)
+    counted = network.gradients(word_buckets(texts), labels, np.array([2, 1, 1]))
+    for one, other in zip([*spelled_out[0], *spelled_out[1:]], [*counted[0], *counted[1:]]):
+        np.testing.assert_allclose(one, other, atol=1e-7)
+
+
+def test_training_on_whole_long_texts_takes_little_memory():
+    network, texts = random_network(), word_buckets([prose(n, 143_000) for n in range(8)]).split()
+    tracemalloc.start()
+    fit_network(network, texts, np.arange(8) % 2, steps=2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+
+
+def test_a_table_without_languages_gets_the_default_threshold(spark):
+    docs = documents(spark, [(n, prose(n, 9)) for n in range(40)]).drop("lang")
+    model = train_toxicity_model(docs.withColumn("label", F.col("doc_id") % 2), steps=5)
+    assert set(rows_of(score_toxicity(docs, model), "threshold")) == {(0.3,)}
