@@ -5,8 +5,10 @@ followed by its offset, in hex digits. A node stands for all addresses with some
 its children in order. From the leaves up, the nodes are ranges of 64 KiB, ranges of 16 MiB, files,
 4,096 groups of files, and the root, so no node has many children.
 
-A tree is stored as one Parquet table for each level. It can be built where its replica is, kept as
-a record of what the archive held, and compared without reading the archive again.
+A tree is stored as one Parquet table for each level, sorted by address in small pages, so that a
+descent reads only the pages under the branches that it follows. A tree can be built where its
+replica is, kept as a record of what the archive held, and compared without reading the archive
+again.
 """
 
 from collections.abc import Sequence
@@ -28,6 +30,9 @@ from chargebook.sources.scratch import (
 _FILE_DIGITS, _OFFSET_DIGITS = 32, 12
 # How many digits of an address each level keeps, from the root to the leaves.
 _LEVELS = (0, 3, _FILE_DIGITS, _FILE_DIGITS + 6, _FILE_DIGITS + 8, _FILE_DIGITS + _OFFSET_DIGITS)
+_NODES_PER_PAGE = 2048
+# The scan is given up to this many branches, and otherwise those of the level above.
+_LISTED_BRANCHES = 256
 
 
 def build_tree(
@@ -43,26 +48,28 @@ def build_tree(
         F.lpad(F.hex("offset"), _OFFSET_DIGITS, "0"),
     )
     leaves = read_segments(spark, archive_dir, split_bytes).withColumn("address", address)
-    leaves.write.parquet(_level_folder(tree_dir, _LEVELS[-1]))
+    _write_level(leaves, tree_dir, _LEVELS[-1])
     children = F.sort_array(F.collect_list(F.concat("address", "digest")))
     for below, level in pairwise(reversed(_LEVELS)):
         nodes = spark.read.parquet(_level_folder(tree_dir, below))
-        parents = nodes.groupBy(_prefix(level).alias("parent")).agg(
-            F.sha2(F.array_join(children, ","), 256).alias("digest")
-        )
-        parents.withColumnRenamed("parent", "address").write.parquet(_level_folder(tree_dir, level))
+        placed = nodes.withColumn("parent", _prefix(level))
+        # The levels that grow with the archive's bytes get a range of addresses for each file.
+        placed = placed.repartitionByRange("parent") if level > _FILE_DIGITS else placed
+        parents = placed.groupBy("parent").agg(F.sha2(F.array_join(children, ","), 256))
+        _write_level(parents.toDF("address", "digest"), tree_dir, level)
     return spark.read.parquet(_level_folder(tree_dir, 0)).select(F.col("digest").alias("root"))
 
 
 def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
     """Locate the records in which replicas differ, following only the branches that do.
 
-    At each offset of each file, what most replicas have is expected. Unreadable bytes never outvote
-    anything else; on a tie a record beats its absence, and then the earlier replica wins. There is
-    one row for each `replica`, counted from 0, that has something else. Its `finding` is
-    'unreadable', 'altered' (another record), 'missing' or 'unexpected'. `file`, `offset`, `length`,
-    `record_id` and `url` describe what was expected, or else what was found, and `intact_replica`
-    has a good copy.
+    At each offset of each file, what most replicas have is expected. Unreadable bytes, and records
+    that fail their own block digest, never outvote anything else. On a tie a record beats its
+    absence, and a verified one an unverifiable one. There is one row for each `replica`, counted
+    from 0, that has something else. Its `finding` is 'unreadable', 'altered' (another record),
+    'missing' or 'unexpected'. `file`, `offset`, `length`, `record_id` and `url` describe what was
+    expected, or else what was found, and `intact_replica` has a good copy. If nothing decides
+    between different records, each is a 'conflict', and no replica is named as intact.
 
     Bytes that were cut out or put in shift the rest of their file. A record that every replica has
     once in that file is therefore judged by its offset alone: it has 'moved' to `found_offset`, and
@@ -70,6 +77,11 @@ def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
     """
     if len(tree_dirs) < 2:
         raise ValueError("An audit needs at least two replicas")
+    return _findings(materialize(differing_leaves(spark, tree_dirs)), len(tree_dirs))
+
+
+def differing_leaves(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
+    """Each `replica`'s leaves in the ranges of 64 KiB that differ, found from the roots down."""
     apply_required_settings(spark)
 
     def level(digits: int) -> DataFrame:
@@ -78,14 +90,19 @@ def compare_trees(spark: SparkSession, tree_dirs: Sequence[str]) -> DataFrame:
         return reduce(DataFrame.unionByName, numbered)
 
     differs = (F.count("*") < len(tree_dirs)) | (F.min("digest") != F.max("digest"))
-    nodes = level(0)
+    nodes, in_branches = level(0), F.lit(True)
     for digits, below in pairwise(_LEVELS):
         compared = nodes.groupBy(F.col("address").alias("suspect")).agg(differs.alias("differs"))
         suspects = materialize_lookup(compared.where("differs").select("suspect"))
-        if suspects.isEmpty():
-            return _findings(level(_LEVELS[-1]).where(F.lit(False)), len(tree_dirs))
-        nodes = level(below).join(suspects, _prefix(digits) == F.col("suspect"), "left_semi")
-    return _findings(materialize(nodes), len(tree_dirs))
+        listed = [row["suspect"] for row in suspects.take(_LISTED_BRANCHES + 1)]
+        if not listed:
+            return level(_LEVELS[-1]).where(F.lit(False))
+        if len(listed) <= _LISTED_BRANCHES:
+            ranges = (f"address >= '{prefix}' AND address < '{prefix}~'" for prefix in listed)
+            in_branches = F.expr(" OR ".join(ranges))
+        nearby = level(below).where(in_branches)
+        nodes = nearby.join(suspects, _prefix(digits) == F.col("suspect"), "left_semi")
+    return nodes
 
 
 def audit_replicas(
@@ -100,7 +117,7 @@ def audit_replicas(
 
 def _counterparts(leaves: DataFrame, replicas: int) -> DataFrame:
     """The `copies` in a `file` that are to be compared, with a leaf or null for each replica."""
-    leaf = F.struct("digest", "offset", "is_record", "length", "record_id", "url")
+    leaf = F.struct("digest", "offset", "is_record", "length", "record_id", "url", "is_verified")
     by_replica = [F.max(F.when(F.col("replica") == number, leaf)) for number in range(replicas)]
     copies = F.array(*by_replica).alias("copies")
     is_everywhere_once = (F.count("*") == replicas) & F.forall(F.array(*by_replica), F.isnotnull)
@@ -117,35 +134,51 @@ def _findings(leaves: DataFrame, replicas: int) -> DataFrame:
     def agree(one: Column, other: Column) -> Column:
         return one["digest"].eqNullSafe(other["digest"]) & one["offset"].eqNullSafe(other["offset"])
 
-    def standing(copy: Column, replica: Column) -> Column:
+    def is_damaged(copy: Column) -> Column:
+        return copy["is_record"].eqNullSafe(False) | copy["is_verified"].eqNullSafe(False)
+
+    def standing(copy: Column) -> Column:
         votes = F.size(F.filter("copies", lambda other: agree(copy, other)))
-        is_unreadable = copy["is_record"].eqNullSafe(False)
-        return F.struct(is_unreadable, -votes, copy.isNull(), replica.alias("replica"))
+        weaknesses = is_damaged(copy), -votes, copy.isNull(), copy["is_verified"].isNull()
+        return F.array([weakness.cast("int") for weakness in weaknesses])
 
-    winner = F.array_min(F.transform("copies", standing))["replica"]
+    def is_rival(copy: Column) -> Column:
+        return (standing(copy) == standing(expected)) & ~is_damaged(copy) & copy.isNotNull()
+
+    standings = F.transform("copies", standing)
+    winner = F.array_position(standings, F.array_min(standings)).cast("int") - 1
     judged = _counterparts(leaves, replicas).withColumn("winner", winner)
     copies = judged.select("*", F.posexplode("copies").alias("replica", "found"))
     expected, found = F.col("copies")[F.col("winner")], F.col("found")
+    is_open = F.exists("copies", lambda c: is_rival(c) & (c["digest"] != expected["digest"]))
     finding = (
         F.when(found.isNull(), "missing")
         .when(~found["is_record"], "unreadable")
+        .when(is_open & is_rival(found), "conflict")
         .when(expected.isNull(), "unexpected")
-        .when(found["digest"] == expected["digest"], "moved")
+        .when((found["digest"] == expected["digest"]) & ~is_damaged(found), "moved")
         .otherwise("altered")
     )
+    is_intact = expected.isNotNull() & ~is_damaged(expected) & ~is_open
     described = F.coalesce(expected, found)
-    return copies.where(~agree(found, expected) | ~found["is_record"]).select(
+    return copies.where(~agree(found, expected) | is_damaged(found) | is_open).select(
         "replica",
         "file",
         *[described[name].alias(name) for name in ("offset", "length", "record_id", "url")],
         finding.alias("finding"),
-        expected["digest"].alias("expected_digest"),
+        F.when(~is_open, expected["digest"]).alias("expected_digest"),
         found["digest"].alias("found_digest"),
         found["offset"].alias("found_offset"),
-        F.when(expected["is_record"], F.col("winner")).alias("intact_replica"),
+        F.when(is_intact, F.col("winner")).alias("intact_replica"),
     )
 
 
+def _write_level(nodes: DataFrame, tree_dir: str, digits: int) -> None:
+    writer = nodes.sortWithinPartitions("address").write
+    paged = writer.option("parquet.page.row.count.limit", _NODES_PER_PAGE)
+    paged.parquet(_level_folder(tree_dir, digits))
+
+
 def _prefix(digits: int) -> Column:
     return F.substring("address", 1, digits)
 

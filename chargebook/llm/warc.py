@@ -35,6 +35,7 @@ _SEGMENTS = pa.schema(
         "is_record": "bool",
         "record_id": "string",
         "url": "string",
+        "is_verified": "bool",
     }
 )
 
@@ -50,9 +51,10 @@ def write_archive(
 ) -> DataFrame:
     """Write `page_id`, `url` and `html` to a new folder, as one WARC file for each partition.
 
-    Every row becomes a record, dated `captured` (in UTC) or now. A null page is empty, and a null
-    address is about:blank. The result tells each `page_id`'s `file`, `offset` and `length`. A file
-    gets its name only when it is whole, and a repeated task writes the same file again.
+    Every row, also a repeated one, becomes a record with its own id, dated `captured` (in UTC) or
+    now. A null page is empty, and a null address is about:blank. The result tells each `page_id`'s
+    `file`, `offset` and `length`. A file gets its name only when it is whole, and a repeated task
+    writes the same file again.
     """
     spark, captured = pages.sparkSession, captured or datetime.now(UTC)
     folder = files.qualify(spark, str(archive_dir))
@@ -71,7 +73,8 @@ def write_archive(
                 index = []
                 rows = zip(batch["page_id"].to_pylist(), as_strings(batch["url"]), batch["html"])
                 for page_id, url, html in rows:
-                    record = encode_record(page_id, url, html.as_py() or b"", captured)
+                    block, place = html.as_py() or b"", f"{name} {offset}"
+                    record = encode_record(page_id, url, block, captured, place)
                     length = file.write(compress_record(record) if compressed else record)
                     index.append((page_id, name, offset, length))
                     offset += length
@@ -94,9 +97,10 @@ def read_segments(
     """The records of all WARC files under a folder, and the unreadable stretches between them.
 
     Each has its `file` within the folder, `offset`, `length`, the SHA-256 `digest` of its stored
-    bytes and whether it `is_record`, and a record has its `record_id` and `url`. A large file is
-    read by one task for every `split_bytes`. Stretches are cut at multiples of `stretch_bytes`, so
-    that a long one is shared out too.
+    bytes and whether it `is_record`, and a record has its `record_id`, its `url` and whether its
+    block `is_verified` by the digest in its header. A large file is read by one task for every
+    `split_bytes`. Stretches are cut at multiples of `stretch_bytes`, so that a long one is shared
+    out too.
     """
     folder = files.qualify(spark, str(archive_dir))
 

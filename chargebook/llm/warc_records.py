@@ -5,6 +5,7 @@ Files are read in pieces, so neither a huge record nor a long damaged stretch is
 memory.
 """
 
+import base64
 import gzip
 import hashlib
 import re
@@ -20,12 +21,19 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _WARC_MAGIC = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _PIECE_BYTES = 2**13
-_MAX_HEADER_BYTES = 2**20
-_FIELD = re.compile(rb"\r\n(warc-record-id|warc-target-uri|content-length):[ \t]*([^\r]*)", re.I)
+_FIELD = re.compile(
+    rb"\r\n(warc-record-id|warc-target-uri|warc-block-digest|content-length):([^\r]*)", re.I
+)
+# A control character, or a line that is neither a field nor the continuation of one.
+_NOT_IN_HEADER = re.compile(rb"[\x00-\x08\x0e-\x1f]|\r\n[^:\r \t][^:\r]*+\r\n")
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Segment(NamedTuple):
-    """A record as it is stored, or a stretch of bytes between records that is not one."""
+    """A record as it is stored, or a stretch of bytes between records that is not one.
+
+    A record `is_verified` if its block has the digest that its header states, and None without one.
+    """
 
     offset: int
     length: int
@@ -33,14 +41,66 @@ class Segment(NamedTuple):
     is_record: bool
     record_id: str | None = None
     url: str | None = None
+    is_verified: bool | None = None
+
+
+class _RecordContent:
+    """Takes a record piece by piece. Its header may have any length; its block is only hashed."""
+
+    def __init__(self) -> None:
+        self.header = bytearray()
+        self.fields: dict[str, str] | None = None
+        self.block_length: int | None = None
+        self._block_digest = None
+        self._unhashed = 0
+
+    def take(self, piece: bytes) -> bool:
+        """Whether the bytes so far can still be a record."""
+        if self.fields is None:
+            searched = max(0, len(self.header) - len(_BLANK_LINE))
+            self.header += piece
+            if (end := self.header.find(_BLANK_LINE, searched)) >= 0:
+                piece = self.header[end + len(_BLANK_LINE) :]
+                del self.header[end:]
+                self._begin_block()
+            starts_well = _WARC_MAGIC.startswith(self.header[: len(_WARC_MAGIC)])
+            if not starts_well or _NOT_IN_HEADER.search(self.header, searched):
+                return False
+        if self._block_digest and self._unhashed > 0:
+            self._block_digest.update(piece[: self._unhashed])
+            self._unhashed -= len(piece)
+        return True
+
+    def as_segment(self, offset: int, length: int, digest: str) -> Segment | None:
+        if self.fields is None or not self.header.startswith(_WARC_MAGIC):
+            return None
+        names = self.fields.get("warc-record-id"), self.fields.get("warc-target-uri")
+        return Segment(offset, length, digest, True, *names, self._is_verified())
+
+    def _begin_block(self) -> None:
+        found = _FIELD.findall(self.header)
+        self.fields = {n.decode().lower(): v.decode(errors="replace").strip() for n, v in found}
+        if re.fullmatch("[0-9]{1,18}", self.fields.get("content-length", "")):
+            self.block_length = self._unhashed = int(self.fields["content-length"])
+            algorithm = self.fields.get("warc-block-digest", "").partition(":")[0].lower()
+            self._block_digest = hashlib.new(algorithm) if algorithm in _DIGEST_ALGORITHMS else None
+
+    def _is_verified(self) -> bool | None:
+        if self._block_digest is None:
+            return None
+        found = self._block_digest.digest()
+        spellings = found.hex(), base64.b32encode(found).decode().rstrip("=").lower()
+        return self.fields["warc-block-digest"].partition(":")[2].rstrip("=").lower() in spellings
 
 
-def encode_record(page_id: int | None, url: str | None, html: bytes, captured: datetime) -> bytes:
-    """A page as a `resource` record, whose id depends on nothing but the page."""
+def encode_record(
+    page_id: int | None, url: str | None, html: bytes, captured: datetime, place: str = ""
+) -> bytes:
+    """A page as a `resource` record, whose id depends only on the page and its `place`."""
     digest = hashlib.sha256(html).hexdigest()
     fields = {
         "WARC-Type": "resource",
-        "WARC-Record-ID": f"<{uuid5(NAMESPACE_URL, f'{page_id} {url} {digest}').urn}>",
+        "WARC-Record-ID": f"<{uuid5(NAMESPACE_URL, f'{place} {page_id} {url} {digest}').urn}>",
         "WARC-Date": f"{captured:%Y-%m-%dT%H:%M:%SZ}",
         "WARC-Target-URI": quote(url or "about:blank", safe=string.punctuation),
         "WARC-Block-Digest": f"sha256:{digest}",
@@ -89,51 +149,40 @@ def segments(
 
 def _read_member(file: BinaryIO, offset: int, size: int) -> Segment | None:
     """The record in the gzip member at an offset, if that is whole and passes its checksum."""
-    inflater, digest, head, length = zlib.decompressobj(wbits=31), hashlib.sha256(), b"", 0
+    inflater, content = zlib.decompressobj(wbits=31), _RecordContent()
+    digest, length = hashlib.sha256(), 0
     for piece in _pieces(file, offset, size):
         try:
-            content = inflater.decompress(piece)
+            if not content.take(inflater.decompress(piece)):
+                return None
         except zlib.error:
             return None
-        if len(head) < _MAX_HEADER_BYTES and _BLANK_LINE not in head:
-            head += content
         used = len(piece) - len(inflater.unused_data)
         digest.update(piece[:used])
         length += used
         if inflater.eof:
-            header, blank_line, _ = head.partition(_BLANK_LINE)
-            is_record = blank_line and header.startswith(_WARC_MAGIC)
-            return _record(offset, length, digest.hexdigest(), header) if is_record else None
+            return content.as_segment(offset, length, digest.hexdigest())
     return None
 
 
 def _read_plain(file: BinaryIO, offset: int, size: int) -> Segment | None:
     """The record at an offset, if it ends where its header says."""
-    head = b""
-    for piece in _pieces(file, offset, min(size, offset + _MAX_HEADER_BYTES)):
-        head += piece
-        if _BLANK_LINE in head or not head.startswith(_WARC_MAGIC):
+    head = _RecordContent()
+    for piece in _pieces(file, offset, size):
+        if not head.take(piece):
+            return None
+        if head.fields is not None:
             break
-    header, blank_line, _ = head.partition(_BLANK_LINE)
-    declared = _fields(header).get("content-length", "")
-    has_header = blank_line and header.startswith(_WARC_MAGIC)
-    if not (has_header and re.fullmatch("[0-9]{1,18}", declared)):
+    if head.block_length is None:
         return None
-    end = offset + len(header) + int(declared) + 2 * len(_BLANK_LINE)
+    end = offset + len(head.header) + head.block_length + 2 * len(_BLANK_LINE)
     if end > size or b"".join(_pieces(file, end - len(_BLANK_LINE), end)) != _BLANK_LINE:
         return None
-    return _record(offset, end - offset, _digest(file, offset, end), header)
-
-
-def _record(offset: int, length: int, digest: str, header: bytes) -> Segment:
-    fields = _fields(header)
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return Segment(offset, length, digest, True, *names)
-
-
-def _fields(header: bytes) -> dict[str, str]:
-    found = _FIELD.findall(header)
-    return {name.decode().lower(): value.decode(errors="replace").strip() for name, value in found}
+    content, digest = _RecordContent(), hashlib.sha256()
+    for piece in _pieces(file, offset, end):
+        content.take(piece)
+        digest.update(piece)
+    return content.as_segment(offset, end - offset, digest.hexdigest())
 
 
 def _digest(file: BinaryIO, start: int, end: int) -> str:
