@@ -10,7 +10,7 @@ from chargebook.llm.packing import pack_documents
 from chargebook.llm.personal_data import personal_data_report
 from chargebook.llm.prefix_trie import conversation_trie
 from chargebook.llm.quality import document_quality
-from chargebook.llm.sequences import write_training_sequences
+from chargebook.llm.sequences import training_sequences, write_training_sequences
 from chargebook.llm.simhash import near_duplicates
 from chargebook.llm.token_files import tokenize_documents
 from chargebook.llm.toxicity import document_toxicity
@@ -29,6 +29,7 @@ COMMANDS = (
     contaminated_documents,
     tokenize_documents,
     pack_documents,
+    training_sequences,
     write_training_sequences,
     byte_pair_round_trip,
     whitened_embeddings,

@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargebook.llm.corpus import read_documents
 from chargebook.llm.packing import SEQUENCE_LENGTHS, pack_lengths, training_costs
 from chargebook.llm.token_files import read_token_files
+from chargebook.llm.tokens import token_ids
 from chargebook.sources.scratch import materialize_lookup, store
 
 
@@ -45,6 +47,23 @@ def pack_token_ids(
     return filled.drop("parts")
 
 
+def training_sequences(
+    spark: SparkSession,
+    corpus_dir: str,
+    sequence_lengths: Sequence[int] = SEQUENCE_LENGTHS,
+    vocabulary: str | None = None,
+    end_id: int = 1,
+    pad_id: int = 0,
+) -> DataFrame:
+    """Tokenize a corpus's documents, once, and pack their ids into padded sequences.
+
+    Every document ends in `end_id`, so a null or empty text takes one place.
+    """
+    ids = F.concat(token_ids(spark, "text", vocabulary), F.array(F.lit(end_id)))
+    tokens = read_documents(spark, corpus_dir).select("doc_id", ids.alias("token_ids"))
+    return pack_token_ids(tokens, training_costs(sequence_lengths), pad_id)
+
+
 def write_training_sequences(
     spark: SparkSession,
     token_dir: str,

@@ -1,5 +1,7 @@
 import hashlib
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -62,3 +64,17 @@ def test_a_huge_group_of_copies_is_compared_in_many_tasks(spark, as_on_a_cluster
     copies = find_exact_copies(documents(spark, rows)).where("group_size = 2000 AND keep_id = 1500")
     sizes = [size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and max(sizes) < 1100
+
+
+def test_random_texts_equal_grouping_in_plain_python(spark):
+    draw, groups = random.Random(0), defaultdict(list)
+    rows = [(n, "".join(draw.choices("aé\xa0 \t\x0b", k=draw.randrange(12)))) for n in range(1500)]
+    for doc_id, text in rows:
+        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id))
+    expected = [
+        (doc_id, min(own)[1], len(own), doc_id == min(own)[1], hashlib.sha256(text.encode()))
+        for text, own in groups.items()
+        for _, doc_id in own
+    ]
+    found = [row[:5] for row in rows_of(find_exact_copies(documents(spark, rows), 8))]
+    assert found == sorted((*row, digest.hexdigest()) for *row, digest in expected)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -70,3 +71,26 @@ def test_nothing_packs_into_nothing_and_lengths_must_be_given(no_docs):
     assert pack_texts(no_docs).isEmpty()
     with pytest.raises(ValueError, match="sequence length"):
         pack_lengths(no_docs, {})
+
+
+def test_one_shard_equals_trying_every_open_sequence(spark):
+    draw, costs, bins = random.Random(1), {8: 12, 16: 17, 32: 40}, []
+    sizes = [draw.randint(1, draw.choice([6, 32])) for _ in range(400)]
+    for doc_id in sorted(range(400), key=lambda doc_id: -sizes[doc_id]):
+        if fitting := [one for one in bins if one["room"] >= sizes[doc_id]]:
+            chosen = min(fitting, key=lambda one: one["room"])
+        else:
+            long_enough = [length for length in costs if length >= sizes[doc_id]]
+            chosen = {"room": min(long_enough, key=lambda n: costs[n] / n), "held": []}
+            bins.append(chosen)
+        chosen["room"] -= sizes[doc_id]
+        chosen["held"].append(doc_id)
+
+    expected = []
+    for number, one in enumerate(bins):
+        *offsets, load = accumulate((sizes[doc_id] for doc_id in one["held"]), initial=0)
+        length = min((length for length in costs if length >= load), key=costs.get)
+        expected += [(doc_id, number, length, at) for doc_id, at in zip(one["held"], offsets)]
+    lengths = spark.createDataFrame(enumerate(sizes), "doc_id int, n_tokens int")
+    packed = pack_lengths(lengths, costs)
+    assert rows_of(packed.drop("piece", "token_start", "n_tokens")) == sorted(expected)

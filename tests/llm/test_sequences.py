@@ -1,6 +1,7 @@
 from collections import Counter
 
-from chargebook.llm.sequences import pack_token_ids, write_training_sequences
+from chargebook.llm.sequences import pack_token_ids, training_sequences, write_training_sequences
+from chargebook.llm.token_files import read_token_files, write_token_files
 from tests.compare import rows_of
 
 TOKENS = "doc_id long, token_ids array<int>"
@@ -36,3 +37,18 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, as_on_a_cluster):
         for start in range(0, len(ids or []), 64)
     )
     assert pack_token_ids(tokens.limit(0)).isEmpty()
+
+
+def test_a_corpus_is_packed_with_the_ids_of_its_token_files(spark, odd_docs, tmp_path, output):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = Counter()
+    for sequence in training_sequences(spark, tmp_path).collect():
+        starts = [piece.sequence_offset for piece in sequence.pieces]
+        for piece, start, end in zip(sequence.pieces, starts, [*starts[1:], sequence.n_tokens]):
+            found[piece.doc_id, piece.token_start, *sequence.token_ids[start:end]] += 1
+    write_token_files(odd_docs, output)
+    assert found == Counter(
+        (doc_id, start, *ids[start : start + 8192])
+        for doc_id, count, ids in read_token_files(spark, output).collect()
+        for start in range(0, count, 8192)
+    )
