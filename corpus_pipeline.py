@@ -9,13 +9,13 @@ an empty table passes through.
 from pyspark.sql import DataFrame, SparkSession
 
 from chargebook.cli import main
-from chargebook.llm.corpus import read_documents, read_table
+from chargebook.llm.corpus import read_table
 from chargebook.llm.decontamination import drop_contaminated
 from chargebook.llm.exact_dedup import drop_exact_copies
 from chargebook.llm.packing import pack_texts
 from chargebook.llm.simhash import drop_near_copies
+from chargebook.llm.stages import run_stages
 from chargebook.llm.toxicity import corpus_toxicity_model, drop_toxic
-from chargebook.sources.scratch import new_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +56,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to a corpus's documents and return the last one's result.
 
     Each result is written to `<stage>.parquet` in `output_dir`, or in a new scratch folder, and
-    read back, so that losing an executor never repeats an earlier stage.
+    read back, so that losing an executor never repeats an earlier stage. Running again with the
+    same `output_dir` goes on after the last stage that was finished on the same input.
     """
-    folder, docs = output_dir or new_folder(spark), read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output_dir)
 
 
 if __name__ == "__main__":
