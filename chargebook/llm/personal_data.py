@@ -1,14 +1,18 @@
 """Finding personal data by weak supervision.
 
-The labelers of `span_labelers` vote on every candidate span of the corpus. Their reliabilities are
-estimated from all those votes, and turn the votes on a span into a probability. A classifier learns
-these probabilities from the span's kind, shape, neighbouring words and votes, and has the last
-word. Well-formed email and IP addresses and card and international phone numbers, the base spans,
-are reported whatever it says.
+The labelers of `span_labelers` vote on every candidate span of the corpus. Their reliabilities for
+each kind are estimated from all those votes, and turn the votes on a span into a probability. A
+classifier has the last word. It starts from that probability, so a kind that the corpus hardly has
+is judged by its votes. It learns from the span's characters and neighbouring words, and also sees
+every span with its votes hidden, so that it can accept a span on which no labeler has an opinion.
+
+Well-formed email and IP addresses and card and international phone numbers, the base spans, are
+reported whatever it says.
 """
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +21,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from chargebook.llm.corpus import read_documents
+from chargebook.llm.corpus import read_documents, read_table
 from chargebook.llm.learning import logistic
-from chargebook.llm.span_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, candidates
-from chargebook.llm.weak_labels import estimate_reliabilities, fit_soft_labels, posteriors
+from chargebook.llm.span_labelers import (
+    BASE_KINDS,
+    KINDS,
+    LABELERS,
+    Candidate,
+    WordLists,
+    candidates,
+)
+from chargebook.llm.weak_labels import estimate_reliabilities, fit_soft_labels
 from chargebook.llm.workers import text_function
+from chargebook.sources import files
 from chargebook.sources.scratch import materialize
 
 _PRESUMED_RELIABILITIES = (0.9, 0.75, 0.8)
 _BUCKETS = 2**18
-_FEATURES = 9
+_FEATURES = 7
+# Each kind and combination of votes has a weight of its own. The other features are hashed.
+_VOTES = list(product((-1, 0, 1), repeat=len(LABELERS)))
+_STRATA = {stratum: slot for slot, stratum in enumerate(product(KINDS, _VOTES))}
+# Nothing is known against a span without votes, so it counts as unlikely, and for less than others.
+_UNVOTED_LOG_ODDS, _UNVOTED_WEIGHT = -3.0, 0.5
 _SHAPES = [(regex.compile(run), mark) for run, mark in [(r"\pL+", "a"), (r"[0-9]+", "9")]]
 _SPAN = pa.struct(
     {"kind": "string", "start": "int64", "end": "int64", "is_base": "bool", "score": "double"}
 )
 _EXAMPLE = pa.struct(
-    {"kind": pa.string(), "votes": pa.list_(pa.int32()), "features": pa.list_(pa.int32())}
+    {"kind": pa.string()} | dict.fromkeys(["votes", "features", "blind"], pa.list_(pa.int32()))
 )
 
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Each labeler's estimated reliability, and the classifier's fixed number of weights."""
+    """Each labeler's reliability by kind, a fixed number of weights, and added word lists."""
 
     reliabilities: dict[str, float]
     weights: np.ndarray
     threshold: float
+    word_lists: WordLists = field(default_factory=dict)
 
     def spans(self, text: str) -> list[tuple[str, int, int, bool, float]]:
         """All base spans, and the accepted others that overlap no base span or likelier one."""
-        scored = [(span, self._score(span)) for span in candidates(text)]
+        scored = [(span, self._score(span)) for span in candidates(text, self.word_lists)]
         taken, found = bytearray(len(text)), []
         for span, score in sorted(scored, key=lambda pair: (not pair[0].is_base, -pair[1])):
             if span.is_base or score >= self.threshold and not any(taken[span.start : span.end]):
@@ -66,32 +84,45 @@ class SpanModel:
         return float(logistic(self.weights.take(_features(span)).sum()))
 
 
-def train_span_model(docs: DataFrame, max_spans: int = 50_000, threshold: float = 0.6) -> SpanModel:
+def train_span_model(
+    docs: DataFrame,
+    max_spans: int = 50_000,
+    threshold: float = 0.6,
+    gazetteer: DataFrame | None = None,
+    max_words: int = 1_000_000,
+) -> SpanModel:
     """Learn from the unlabelled texts of `docs`.
 
     The reliabilities use the votes on every span. The classifier is fitted on at most `max_spans`
-    distinct spans, about equally many for each kind and combination of votes. A span on which no
-    labeler has an opinion teaches it what is not personal data.
+    distinct spans, about equally many for each kind and combination of votes. Without any span, the
+    votes decide alone.
+
+    `gazetteer` has rows of a `kind` and a `word` that speaks for it, such as a surname. They become
+    part of the broadcast model, so more than `max_words` are refused.
     """
-    examples = text_function(docs.sparkSession, _examples, from_arrow_type(pa.list_(_EXAMPLE)))
-    stratum = ["kind", "votes"]
+    word_lists = {} if gazetteer is None else _word_lists(gazetteer, max_words)
+    shared, stratum = docs.sparkSession.sparkContext.broadcast(word_lists), ["kind", "votes"]
+    example_type = from_arrow_type(pa.list_(_EXAMPLE))
+    examples = text_function(docs.sparkSession, lambda t: _examples(t, shared.value), example_type)
     spans = docs.select(F.inline(examples("text")))
-    distinct = materialize(spans.groupBy(*stratum, "features").count())
+    distinct = materialize(spans.groupBy(spans.columns).count())
     # There are at most 27 combinations of votes for each kind.
     strata = materialize(
         distinct.groupBy(stratum).agg(F.sum("count").alias("spans"), F.count("*").alias("distinct"))
     )
     tallies = strata.toArrow()
     patterns, counts = _matrix(tallies["votes"], len(LABELERS)), tallies["spans"].to_numpy()
-    reliabilities = estimate_reliabilities(patterns, counts, _PRESUMED_RELIABILITIES)
+    of_kind = (counts * (_kind_numbers(tallies) == number) for number in range(len(KINDS)))
+    reliabilities = np.array(
+        [estimate_reliabilities(patterns, own, _PRESUMED_RELIABILITIES) for own in of_kind]
+    )
 
     place = F.pmod(F.xxhash64("features"), F.col("distinct"))
     drawn = distinct.join(F.broadcast(strata), stratum).where(place * len(tallies) < max_spans)
     sample = drawn.orderBy(place, "features").limit(max_spans).toArrow()
-    votes = _matrix(sample["votes"], len(LABELERS))
-    targets = posteriors(votes, reliabilities) * votes.any(axis=1)
-    weights = fit_soft_labels(_matrix(sample["features"], _FEATURES), targets, _BUCKETS)
-    return SpanModel(dict(zip(LABELERS, reliabilities.tolist())), weights, threshold)
+    names = (f"{kind} {labeler}" for kind in KINDS for labeler in LABELERS)
+    by_name = dict(zip(names, reliabilities.ravel().tolist()))
+    return SpanModel(by_name, _fitted_weights(sample, reliabilities), threshold, word_lists)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -123,14 +154,19 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """For every document, its base spans counted by kind and hashed, and all its spans as text."""
-    docs = read_documents(spark, corpus_dir)
+    """For every document, its base spans counted by kind and hashed, and all its spans as text.
+
+    If the corpus has a `gazetteer` table, its words are added to the built-in lists.
+    """
+    docs, gazetteer = read_documents(spark, corpus_dir), None
+    if files.exists(spark, f"{corpus_dir}/gazetteer.parquet"):
+        gazetteer = read_table(spark, corpus_dir, "gazetteer")
     base = F.filter("spans", lambda span: span["is_base"])
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
-    return find_personal_data(docs, train_span_model(docs)).select(
+    return find_personal_data(docs, train_span_model(docs, gazetteer=gazetteer)).select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(_as_text(base), 256).alias("base_sha256"),
@@ -143,22 +179,56 @@ def _as_text(spans: Column) -> Column:
     return F.array_join(written, ",")
 
 
-def _examples(texts: list[str]) -> pa.Array:
-    found = [[(span.kind, span.votes, _features(span)) for span in candidates(t)] for t in texts]
+def _word_lists(gazetteer: DataFrame, max_words: int) -> WordLists:
+    entries = gazetteer.select("kind", F.lower("word")).dropna().distinct().take(max_words + 1)
+    if len(entries) > max_words:
+        raise ValueError(f"The gazetteer has over {max_words} words")
+    if unknown := {kind for kind, _ in entries}.difference(KINDS):
+        raise ValueError(f"{min(unknown)} is none of the kinds {', '.join(KINDS)}")
+    return {kind: sorted(word for own, word in entries if own == kind) for kind in KINDS}
+
+
+def _fitted_weights(sample: pa.Table, reliabilities: np.ndarray) -> np.ndarray:
+    prior, log_odds = np.zeros(_BUCKETS), np.log(reliabilities / (1 - reliabilities))
+    for (kind, votes), slot in _STRATA.items():
+        prior[slot] = log_odds[KINDS.index(kind)] @ votes if any(votes) else _UNVOTED_LOG_ODDS
+    features, blind = (_matrix(sample[name], _FEATURES) for name in ("features", "blind"))
+    targets, is_voted = logistic(prior[features[:, 0]]), features[:, 0] != blind[:, 0]
+
+    # Seen blind, the spans of a kind count in the corpus's proportions, and not in the sample's.
+    _, strata, sampled = np.unique(features[:, 0], return_inverse=True, return_counts=True)
+    shares = sample["spans"].to_numpy() / sampled[strata] * np.where(is_voted, 1, _UNVOTED_WEIGHT)
+    kinds = _kind_numbers(sample)
+    shares *= np.bincount(kinds)[kinds] / np.bincount(kinds, shares)[kinds]
+    seen = features[is_voted], targets[is_voted], np.ones(is_voted.sum())
+    blind_targets = np.minimum(targets, np.where(targets > 0.5, 1, logistic(_UNVOTED_LOG_ODDS)))
+    return fit_soft_labels(*map(np.concatenate, zip(seen, (blind, blind_targets, shares))), prior)
+
+
+def _examples(texts: list[str], word_lists: WordLists) -> pa.Array:
+    def example(span: Candidate) -> tuple:
+        features = _features(span)
+        blind = _features(span._replace(votes=(0, 0, 0))) if any(span.votes) else features
+        return span.kind, span.votes, features, blind
+
+    found = [[*map(example, candidates(text, word_lists))] for text in texts]
     return pa.array(found, pa.list_(_EXAMPLE))
 
 
 def _features(span: Candidate) -> list[int]:
+    """The kind with its votes, the kind with its shape, and five traits that all kinds share."""
     shape = span.value
     for run, mark in _SHAPES:
         shape = run.sub(mark, shape)
-    traits = (shape, len(span.value).bit_length(), span.before[-1:], span.after[:1], span.votes)
-    names = [
-        span.kind,
-        *(f"{span.kind} {number} {trait}" for number, trait in enumerate(traits)),
-        *(f"{labeler} {vote}" for labeler, vote in zip(LABELERS, span.votes)),
-    ]
-    return [zlib.crc32(name.encode()) % _BUCKETS for name in names]
+    shared = span.value[:4], span.value[-4:], span.before[-2:-1], span.before[-1:], span.after[:1]
+    traits = enumerate([(span.kind, span.votes, shape), *shared])
+    hashes = (zlib.crc32(f"{number} {trait}".encode()) for number, trait in traits)
+    hashed = (len(_STRATA) + one % (_BUCKETS - len(_STRATA)) for one in hashes)
+    return [_STRATA[span.kind, span.votes], *hashed]
+
+
+def _kind_numbers(rows: pa.Table) -> np.ndarray:
+    return np.array([*map(KINDS.index, rows["kind"].to_pylist())], np.int64)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

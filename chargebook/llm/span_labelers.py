@@ -5,7 +5,8 @@ form, the gazetteer labeler looks its parts up in lists, and the context labeler
 before it. Every pattern takes time in proportion to the text's length.
 """
 
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ from chargebook.llm import gazetteers as lists
 
 LABELERS = ("regex", "gazetteer", "context")
 
+# For some kinds, further words in lower case and ascending order that the gazetteer labeler knows.
+WordLists = Mapping[str, Sequence[str]]
+
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WORDS = 3
 _WORD = regex.compile(r"\p{L}+")
@@ -61,6 +65,10 @@ def _words(value: str) -> list[str]:
     return _WORD.findall(value.lower())
 
 
+def _has_any(ascending: Sequence[str], words: list[str]) -> bool:
+    return any(bisect_left(ascending, word) < bisect_right(ascending, word) for word in words)
+
+
 def _is_ip(value: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in value.split(".")]
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -195,10 +203,11 @@ BASE_KINDS = tuple(rule.kind for rule in _BASE_RULES)
 KINDS = tuple(dict.fromkeys(rule.kind for rule in (*_BASE_RULES, *_SYMBOL_RULES, _NAME_RULE)))
 
 
-def candidates(text: str) -> Iterator[Candidate]:
+def candidates(text: str, word_lists: WordLists | None = None) -> Iterator[Candidate]:
     """Every rule's leftmost matches that do not overlap each other, with their votes."""
     rules = (*_BASE_RULES, *_SYMBOL_RULES, _NAME_RULE) if _SYMBOL.search(text) else (_NAME_RULE,)
     for rule in rules:
+        added = (word_lists or {}).get(rule.kind)
         for match in rule.pattern.finditer(text):
             (start, end), value = match.span(), match[0]
             before = _words(text[max(0, start - _CONTEXT_CHARACTERS) : start])[-_CONTEXT_WORDS:]
@@ -207,6 +216,7 @@ def candidates(text: str) -> Iterator[Candidate]:
                 lists.CUES[rule.kind].intersection(before),
                 against=lists.IMPERSONAL_CUES.intersection(before),
             )
-            votes = rule.form(value), rule.listed(value), context
+            listed = rule.listed(value) or _vote(added and _has_any(added, _words(value)))
+            votes = rule.form(value), listed, context
             is_base = rule.kind in BASE_KINDS and votes[0] == 1
             yield Candidate(rule.kind, start, end, value, before, after, votes, is_base)

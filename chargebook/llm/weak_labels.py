@@ -42,18 +42,23 @@ def estimate_reliabilities(
 def fit_soft_labels(
     features: np.ndarray,
     targets: np.ndarray,
-    dimensions: int,
-    penalty: float = 0.1,
+    importances: np.ndarray,
+    prior: np.ndarray,
+    penalty: float = 1.0,
     steps: int = 300,
 ) -> np.ndarray:
-    """Logistic regression on probabilities, for rows that list the positions of their features."""
+    """Logistic regression on probabilities, for rows that list the positions of their features.
+
+    The weights start at `prior` and are drawn back to it, so those of unseen features stay there.
+    """
     used, slots = np.unique(features, return_inverse=True)
-    weights, squares = np.zeros(len(used)), np.full(len(used), 1e-8)
+    weights, squares = prior[used], np.full(len(used), 1e-2)
     for _ in range(steps):
-        errors = np.repeat(logistic(weights[slots].sum(axis=1)) - targets, features.shape[1])
-        gradient = np.bincount(slots.ravel(), errors, len(used)) + penalty * weights
+        errors = importances * (logistic(weights[slots].sum(axis=1)) - targets)
+        gradient = np.bincount(slots.ravel(), errors.repeat(features.shape[1]), len(used))
+        gradient = gradient + penalty * (weights - prior[used])
         squares += gradient**2
         weights -= 0.5 * gradient / np.sqrt(squares)
-    table = np.zeros(dimensions, np.float32)
+    table = prior.astype(np.float32)
     table[used] = weights
     return table
