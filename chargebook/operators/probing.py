@@ -19,8 +19,10 @@ from chargebook.sources.scratch import materialize
 # How many ranges the scan is given. More keys make the ranges wider; none is left out.
 _RANGES = 32
 _CELLS_PER_DOUBLING = 16
-# With this many listed keys, a filter lets one row group in 25 pass that has none of them.
-_LISTED_KEYS = 4096
+# A narrower gap between two keys is unlikely to hold a whole page, and is not worth a range.
+_MIN_GAP = 4096
+# With this many listed keys, a filter lets one row group in 100 pass that has none of them.
+_LISTED_KEYS = 1024
 _FALSE_HITS_PER_KEY = 1e-5
 # That rate takes just under four bytes for each row of a row group.
 _FILTER_BYTES = 2**22
@@ -90,7 +92,8 @@ def _cells(wanted: DataFrame, key: str) -> np.ndarray:
 def _cuts(lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """Where the widest gaps between ascending cells are."""
     gaps = (lows[1:] - highs[:-1]).view(np.uint64)
-    return np.sort(gaps.argsort()[::-1][: _RANGES - 1]) + 1
+    widest = gaps.argsort()[::-1][: _RANGES - 1]
+    return np.sort(widest[gaps[widest] >= _MIN_GAP]) + 1
 
 
 def _in_ranges(key: str, lows: np.ndarray, highs: np.ndarray) -> Column:

@@ -33,7 +33,9 @@ _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
 def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
     """Append the members whose calls are accepted, and set the other calls aside."""
     unseen = call_rules.unseen(calls, draft.get(MEMBER_OUTCOMES))
-    taken = draft.look_up("members", _members_in(unseen))
+    # The check of the numbers narrows a plain table by itself, but could not get under patches.
+    is_patched = draft.layout("members").patches
+    taken = draft.look_up("members", _members_in(unseen)) if is_patched else draft.members
     judged = materialize(
         call_rules.judge_enrolments(unseen, taken, draft.corporations, draft.regions)
     )
