@@ -128,11 +128,14 @@ def whitened_embeddings(
     the row's squared distance from their mean times n²: exact, or null if it exceeds 64 bits.
     """
     placed = on_grid("embedding", grid_steps, grid_offset).alias("embedding")
-    vectors = read_table(spark, corpus_dir, "embeddings").select("vec_id", placed)
+    # Unless it is stored, every filter on a placed vector places it again.
+    vectors = store(read_table(spark, corpus_dir, "embeddings").select("vec_id", placed))
     model = fit_whitening(vectors, components)
     shares = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
     measured = whiten(vectors, model).withColumn("deviation", _scaled_deviation("embedding", model))
-    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    # From exploding a bare column Spark infers a filter, for which it would whiten once more.
+    entries = F.posexplode(F.slice("whitened", 1, components))
+    return measured.select("vec_id", "deviation", entries).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
@@ -172,16 +175,12 @@ def _centre(distinct: DataFrame) -> Centre:
 
 
 def _scaled_deviation(vector: str, centre: Centre) -> Column:
-    origin, remainders = (
-        F.from_json(F.lit(str(part.tolist())), "array<long>")
-        for part in (centre.origin, centre.remainders)
-    )
-
-    def scaled(entry: Column, index: Column) -> Column:
-        from_origin = F.try_multiply(entry - origin[index], F.lit(centre.count))
-        return F.try_subtract(from_origin, remainders[index])
+    count, origin, remainders = centre.count, centre.origin, centre.remainders
 
-    def add_square(total: Column, difference: Column) -> Column:
-        return F.try_add(total, F.try_multiply(difference, difference))
+    def deviations(vectors: pa.Array) -> pa.Array:
+        near = as_matrix(vectors) - origin
+        # Whole numbers wrap around silently, so doubles tell where they have.
+        exact, rough = (((near * n - remainders) ** 2).sum(axis=1) for n in (count, float(count)))
+        return pa.array(exact, mask=(exact < 0) | (rough > 1.5 * 2**63))
 
-    return F.aggregate(F.transform(vector, scaled), F.lit(0).cast("long"), add_square)
+    return F.arrow_udf(deviations, "long")(vector)
