@@ -124,9 +124,8 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         F.octet_length(text).cast("long").alias("n_bytes"),
     )
     terms = {lane: F.shiftright(F.xxhash64(F.lit(lane), "depth", "content"), 32) for lane in _LANES}
-    numbered = OrderedGroups.of(hashed, ["conv_id"], ["turn", "role", "content"]).with_running_sums(
-        depth=F.lit(1), bytes_through=F.col("n_bytes")
-    )
+    by_turn = OrderedGroups.of(store(hashed), ["conv_id"], ["turn", "role", "content"])
+    numbered = by_turn.with_running_sums(depth=F.lit(1), bytes_through=F.col("n_bytes"))
     # Repeated rows tie in the first order, but their depths tell them apart.
     ordered = replace(numbered, order=["depth"]).with_running_sums(**terms)
     ordered = ordered.with_next(continues=F.lit(True))
