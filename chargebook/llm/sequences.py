@@ -1,50 +1,71 @@
 """Filling the sequences that best-fit packing plans with token ids, ready for a training job."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import read_documents
-from chargebook.llm.packing import SEQUENCE_LENGTHS, pack_lengths, training_costs
+from chargebook.llm.packing import SEQUENCE_LENGTHS, best_fit, training_costs
 from chargebook.llm.token_files import read_token_files
 from chargebook.llm.tokens import token_ids
-from chargebook.sources.scratch import materialize_lookup, store
+from chargebook.llm.workers import prepare_workers
+from chargebook.sources.scratch import store
+
+_PIECE = ("shard", "row", "piece")
+_PLACE = ("sequence_id", "sequence_length", "sequence_offset")
 
 
 def pack_token_ids(
-    tokens: DataFrame, costs: Mapping[int, float] | None = None, pad_id: int = 0
+    tokens: DataFrame,
+    costs: Mapping[int, float] | None = None,
+    pad_id: int = 0,
+    shard_size: int = 10_000,
 ) -> DataFrame:
-    """Pack rows with `doc_id` and `token_ids` as `pack_lengths` does, with one row per sequence.
+    """Pack rows with `doc_id` and `token_ids` by `best_fit`, with one row per sequence.
 
     A sequence has its `sequence_id`, and `token_ids` of which the first `n_tokens` are text and the
     rest, up to `sequence_length`, are `pad_id`. Its `pieces` list each `doc_id`, the `token_start`
     in that document and the `sequence_offset`, from which a trainer can mask attention.
 
     Rows with null or repeated ids are packed like any other, ties go by input order, and a null or
-    empty list takes no place. Only counts are packed, so no token passes through Python.
+    empty list takes no place. Pieces are dealt by hash to shards of about `shard_size`, where they
+    meet their plan, so the ids are shuffled once. Only counts pass through Python.
     """
-    costs = training_costs() if costs is None else costs
+    costs = training_costs() if costs is None else dict(costs)
+    if not costs or min(costs) < 1:
+        raise ValueError("Give at least one sequence length, and only positive ones")
     row, n_tokens = F.monotonically_increasing_id(), F.size("token_ids")
     rows = store(tokens.select(row.alias("row"), "doc_id", "token_ids", n_tokens.alias("n_tokens")))
-    plan = pack_lengths(rows.select(F.col("row").alias("doc_id"), "n_tokens"), costs)
-    places = materialize_lookup(plan.withColumnRenamed("doc_id", "row"))
+    rows, longest = rows.where(F.col("n_tokens") > 0), max(costs)
+    count = rows.agg(F.sum(F.ceil(F.col("n_tokens") / longest))).first()[0] or 1
+    shards = math.ceil(count / shard_size)
 
-    # Cutting before the join keeps a long document from being copied for each of its pieces.
-    starts = F.sequence(F.lit(1), "n_tokens", F.lit(max(costs)))
-    cut = F.posexplode(F.transform(starts, lambda start: F.slice("token_ids", start, max(costs))))
-    pieces = rows.where(F.col("n_tokens") > 0).select("row", "doc_id", cut.alias("piece", "ids"))
+    def pieces(name: str, from_start: Callable[[Column], Column]) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(longest))
+        cut = F.posexplode(F.transform(starts, from_start)).alias("piece", name)
+        shard = F.pmod(F.xxhash64("row", "piece"), F.lit(shards))
+        return rows.select("row", "doc_id", cut).withColumn("shard", shard)
 
-    origin = F.struct("sequence_offset", "doc_id", "token_start").alias("origin")
+    sizes = pieces("size", lambda start: F.least(F.col("n_tokens") - start, F.lit(longest)))
+    ids = pieces("ids", lambda start: F.slice("token_ids", start + 1, longest))
+    # A join would shuffle by piece, and the sequences would then need a shuffle of their own.
+    both = ids.unionByName(_plan(sizes, costs, shards), allowMissingColumns=True)
+    places = {name: F.max(name).over(Window.partitionBy(*_PIECE)) for name in _PLACE}
+    placed = both.repartition("shard").withColumns(places).dropna(subset="ids")
+
+    token_start = (F.col("piece") * longest).alias("token_start")
+    origin = F.struct("sequence_offset", "doc_id", token_start).alias("origin")
     parts = F.sort_array(F.collect_list(F.struct(origin, "ids")))
-    placed = pieces.join(places, ["row", "piece"]).repartition("sequence_id")
-    sequences = placed.groupBy("sequence_id", "sequence_length").agg(
-        F.sum("n_tokens").alias("n_tokens"), parts.alias("parts")
+    sequences = placed.groupBy("shard", "sequence_id", "sequence_length").agg(
+        F.sum(F.size("ids")).alias("n_tokens"), parts.alias("parts")
     )
     room = (F.col("sequence_length") - F.col("n_tokens")).cast("int")
     padded = F.concat(F.flatten("parts.ids"), F.array_repeat(F.lit(pad_id), room))
     filled = sequences.withColumns({"token_ids": padded, "pieces": F.col("parts.origin")})
-    return filled.drop("parts")
+    return filled.drop("shard", "parts")
 
 
 def training_sequences(
@@ -81,3 +102,17 @@ def write_training_sequences(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("sequence_length") - F.col("n_tokens")).alias("padding"),
     )
+
+
+def _plan(sizes: DataFrame, costs: Mapping[int, float], shards: int) -> DataFrame:
+    """The place of each piece, from packing each shard's pieces from the longest down."""
+
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("size", "descending"), *[(name, "ascending") for name in _PIECE]])
+        places = best_fit(shard["size"].to_pylist(), costs)
+        places[:, 0] = places[:, 0] * shards + shard["shard"][0].as_py()
+        return pa.table([*shard.select(_PIECE).columns, *places.T], names=[*_PIECE, *_PLACE])
+
+    prepare_workers(sizes.sparkSession)
+    by_shard = sizes.withColumn("piece", F.col("piece").cast("long")).groupBy("shard")
+    return by_shard.applyInArrow(pack_shard, ", ".join(f"{n} long" for n in (*_PIECE, *_PLACE)))
