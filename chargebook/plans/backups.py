@@ -14,8 +14,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from chargebook.functions.dates import midnight
 from chargebook.functions.money import or_zero
-from chargebook.functions.text import as_text
-from chargebook.operators.conform import conform, conforming, nonconforming
+from chargebook.functions.text import as_text, as_typed
+from chargebook.operators.conform import NO_PROBLEM, conform, conforming, nonconforming
 from chargebook.schemas import DUMPED_LEDGER_TABLES, Field, Table, declared_table
 from chargebook.session import side_by_side
 from chargebook.sources import dumps, exports, files
@@ -95,6 +95,19 @@ def load_table_from_csv(
     )
 
 
+def record_outcomes(spark: SparkSession, ledger_dir: str, table_name: str) -> DataFrame:
+    """The rows of a table that was loaded from CSV, and the records that the load refused.
+
+    A refused record has its `problem`, place and text, and the key that it begins with, if any.
+    """
+    ledger, table = Ledger.open(spark, ledger_dir), declared_table(table_name)
+    first_field = F.btrim(F.substring_index("line_text", ";", 1), F.lit('"'))
+    refused = ledger.table(f"rejected_{table.name}_records")
+    keyed = refused.withColumn(table.key, as_typed(first_field, table.fields[0]))
+    loaded = ledger.table(table.name).withColumn("problem", F.lit(NO_PROBLEM))
+    return loaded.unionByName(keyed, allowMissingColumns=True)
+
+
 def _write_text(lines: DataFrame, folder: str, stem: str, suffix: str) -> None:
     written = f"{folder}/_writing-{uuid4().hex}"
     lines.write.text(written)
