@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding with a rank file in the format of `tiktoken`.
 
-A text is cut into pre-tokens by a pattern, and the bytes of each are merged by `rank_queue`. Both
+A text is cut by a pattern into `pre_tokens`, and the bytes of each are merged by `rank_queue`. Both
 directions are column functions that shuffle nothing. A task holds the vocabulary and a few MiB of
 text, in which it merges each distinct pre-token once.
 """
@@ -16,19 +16,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargebook.llm.corpus import read_documents
 from chargebook.llm.hashing import Ragged
+from chargebook.llm.pre_tokens import DEFAULT_PATTERN, ClassSplitter, PatternSplitter, splitter_for
 from chargebook.llm.rank_queue import MergeTable
-from chargebook.llm.workers import as_strings, chunks, prepare_workers
+from chargebook.llm.workers import chunks, prepare_workers
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The pattern that the default ranks were made with.
-DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The pre-tokens of this much text share one queue.
 _QUEUE_BYTES = 2**23
@@ -40,16 +38,14 @@ class Vocabulary:
 
     spellings: pa.Array
     merges: MergeTable
-    pattern: regex.Pattern
+    splitter: ClassSplitter | PatternSplitter
 
     @staticmethod
     def of(ranks: Mapping[bytes, int], pattern: str = DEFAULT_PATTERN) -> Vocabulary:
-        merges, splitter = MergeTable.of(ranks), regex.compile(pattern)
+        merges, splitter = MergeTable.of(ranks), splitter_for(pattern)
         by_id = {rank: token for token, rank in ranks.items()}
         if len(by_id) < len(ranks):
             raise ValueError("Two tokens have the same rank")
-        if splitter.groups:
-            raise ValueError("Groups in the pattern must not capture; write them as (?:...)")
         spellings = pa.array(map(by_id.get, range(merges.rank_count)), pa.large_binary())
         return Vocabulary(spellings, merges, splitter)
 
@@ -73,7 +69,7 @@ class Vocabulary:
         return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        pre_tokens = pa.concat_arrays([self._split(texts[chunk]) for chunk in chunks(texts)])
+        pre_tokens = pa.concat_arrays([self.splitter.split(texts[run]) for run in chunks(texts)])
         coded = pre_tokens.flatten().dictionary_encode()
         # A pre-token that is a token as it stands gets that id, whatever merging would make of it.
         own_ids = pc.index_in(coded.dictionary, self.spellings)
@@ -88,10 +84,6 @@ class Vocabulary:
         found = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), ids).take(coded.indices)
         return pa.ListArray.from_arrays(found.offsets.take(pre_tokens.offsets), found.values)
 
-    def _split(self, texts: pa.Array) -> pa.ListArray:
-        found = [self.pattern.findall(text) for text in as_strings(texts)]
-        return pa.array(found, pa.list_(pa.large_binary()))
-
 
 @dataclass(frozen=True)
 class BytePairCodec:
@@ -107,8 +99,8 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text. A null text has none, and no text makes a special token.
 
-        Bytes that are not UTF-8 are read as U+FFFD. What the pattern takes for a letter or a number
-        follows the Unicode version of the installed `regex` package.
+        Bytes that are not UTF-8 are read as U+FFFD. The default pattern knows the letters and
+        numbers that `tiktoken` does, and any other pattern those of the `regex` package.
         """
         shared = self.vocabulary
 

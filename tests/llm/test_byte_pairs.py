@@ -1,5 +1,7 @@
 import hashlib
 import random
+import sys
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from chargebook.llm.byte_pairs import (
     decode_documents,
     encode_documents,
 )
+from chargebook.llm.pre_tokens import splitter_for
 from chargebook.llm.rank_queue import NONE, RankQueue
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, prose
@@ -63,6 +66,27 @@ def test_any_texts_get_the_ids_of_tiktoken(vocabulary, library_ids, texts):
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_cut_where_tiktoken_cuts_it():
+    """With a token for each byte after these three, the ids show whether a cut lies between."""
+    tokens = [*BYTES, *(before + byte for before in (b"a", b"1", b"!") for byte in BYTES)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    options = {"pat_str": DEFAULT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    text = "".join(f"a{character}\n1{character}\n!{character}\n" for character in characters)
+    expected = tiktoken.Encoding("test", **options).encode_to_numpy(text)
+    assert np.array_equal(Vocabulary.of(ranks).encode(pa.array([text])).values, expected)
+
+
+def test_cutting_by_classes_equals_matching_the_pattern_on_all_short_texts():
+    texts = ["".join(text) for n in range(6) for text in product("'srel \n\u2003é1", repeat=n)]
+    random.Random(0).shuffle(texts)
+    # The last two are deliberately not UTF-8.
+    rows = pa.array([None, *texts, "we've I'm he'd don't'T", b"a \xe4\xb8", b"\xad b"], pa.binary())
+    by_class, by_pattern = splitter_for(DEFAULT_PATTERN), splitter_for(f"(?:{DEFAULT_PATTERN})")
+    assert type(by_class) is not type(by_pattern)
+    assert by_class.split(rows).equals(by_pattern.split(rows))
+
+
 def test_very_long_pre_tokens(vocabulary, library_ids):
     texts = [prose(1, 8000).replace(" ", ""), "a" * 50_001, " " * 30_000, "ha" * 20_000, "的" * 9000]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [*map(library_ids, texts)]
