@@ -1,4 +1,4 @@
-"""The exactly stated result of `trends` in DuckDB SQL."""
+"""The results of `trends` in DuckDB SQL."""
 
 
 def _part(name: str) -> str:
@@ -43,3 +43,38 @@ WITH paid AS (
 SELECT region_no, month, total_payments, {_part("trend")}, {_part("seasonal")}, {_part("remainder")}
 FROM (SELECT *, y - trend - seasonal AS remainder FROM trends)
 """
+
+# Step k of the recursion finds the cheapest way to reach each month with exactly k cuts.
+PAYMENT_LEVEL_SHIFTS = """
+WITH RECURSIVE levels AS (
+    SELECT corp_no, date_trunc('month', payment_dt)::DATE AS month, count(*) AS payment_count,
+           avg(payment_amt) AS level
+    FROM payments JOIN members USING (member_no) JOIN corporations USING (corp_no)
+    WHERE payment_dt IS NOT NULL AND payment_amt IS NOT NULL GROUP BY ALL
+), series AS (
+    SELECT *, row_number() OVER in_order AS t, level - lag(level) OVER in_order AS step
+    FROM levels WINDOW in_order AS (PARTITION BY corp_no ORDER BY month)
+), wholes AS (
+    SELECT corp_no, count(*) AS finish, 2 * ln(count(*)) * avg(step ** 2) AS penalty,
+           max(abs(step)) > 1e-14 * max(abs(level)) AS varies
+    FROM series GROUP BY corp_no
+), segments AS (
+    SELECT corp_no, head.t AS start, tail.t AS finish, (finish - start + 1)
+           * var_pop(tail.level) OVER (PARTITION BY corp_no, head.t ORDER BY tail.t) AS spread
+    FROM series head JOIN series tail USING (corp_no) WHERE head.t <= tail.t
+), cuttings (corp_no, finish, best) AS (
+    SELECT corp_no, finish, {'cost': spread, 'cuts': []::BIGINT[]} FROM segments WHERE start = 1
+    UNION ALL
+    SELECT corp_no, s.finish,
+           min({'cost': best.cost + penalty + spread, 'cuts': list_append(best.cuts, start)})
+    FROM cuttings c JOIN segments s USING (corp_no) JOIN wholes USING (corp_no)
+    WHERE varies AND start = c.finish + 1 AND c.finish >= 3 AND s.finish - c.finish >= 3
+    GROUP BY corp_no, s.finish
+), cheapest AS (
+    SELECT corp_no, min(best) AS best FROM cuttings JOIN wholes USING (corp_no, finish) GROUP BY ALL
+)
+SELECT corp_no, month, payment_count, level AS avg_payment_amt, segment_no,
+       avg(level) OVER (PARTITION BY corp_no, segment_no) AS segment_mean, best.cost AS series_cost
+FROM (SELECT *, (1 + len([cut FOR cut IN best.cuts IF cut <= t]))::INT AS segment_no
+      FROM series JOIN cheapest USING (corp_no))
+"""
