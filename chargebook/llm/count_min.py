@@ -4,6 +4,10 @@ A key adds one to a counter in each of a few rows, and the least of these is its
 never too low. Counters stop at the number asked about, and the finished sketch keeps one bit for
 each: whether it got there. Tasks count their own keys first and send each shard of the counters a
 few bytes for each distinct cell, so a frequent key costs no more than a rare one.
+
+The counters live on the cluster, so their number grows with the keys. If that many bits could not
+be broadcast, each row is folded onto a shorter one, where a bit is set if any of its counters got
+there. Only the keys that reach the number then take up room, and about one in 64 of the others.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from chargebook.llm.workers import prepare_workers
 _ROWS = 3
 # With rows this sparse, one key in 600 has its estimate raised by others.
 _COUNTERS_PER_KEY = 8
+# In a folded row, each chance meeting of two keys lets many others pass, so it must be rarer.
+_FOLDED_COUNTERS_PER_KEY = 32
 _SHARD_COUNTERS = 2**20
 _KEYS_PER_FLUSH = 2**21
 
@@ -36,30 +42,34 @@ class CountMinSketch:
     def of(keys: DataFrame, times: int, max_bytes: int = 2**26) -> CountMinSketch:
         """Count a stored column of non-null 64-bit keys, up to `times` each.
 
-        The sketch takes three bytes for each key, and `max_bytes` at most. Beyond that it rules out
-        fewer and fewer keys, but never a wrong one.
+        The sketch takes three bytes for each key, and `max_bytes` at most. Beyond that it is
+        folded, and rules out fewer keys the more of them reach the number, but never a wrong one.
         """
-        wanted = math.ceil(max(keys.count(), 1) * _COUNTERS_PER_KEY / 8)
-        width = 8 * max(1, min(wanted, max_bytes // _ROWS))
+        key_count = max(keys.count(), 1)
+        wanted = math.ceil(key_count * _COUNTERS_PER_KEY / 8)
+        counted = width = 8 * max(1, min(wanted, max_bytes // _ROWS))
+        if is_folded := width < 8 * wanted:
+            counted *= math.ceil(key_count * _FOLDED_COUNTERS_PER_KEY / width)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for held in _in_runs(batches):
-                cells, counts = np.unique(_cells(held, width), return_counts=True)
-                shards, places = np.divmod(cells.repeat(np.minimum(counts, times)), _SHARD_COUNTERS)
-                firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-                parts = [part.tobytes() for part in np.split(places.astype("u4"), firsts[1:])]
-                yield pa.record_batch({"shard": shards[firsts], "places": parts})
-
-        def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counters = np.zeros(_SHARD_COUNTERS, np.int64)
-            for batch in batches:
-                np.add.at(counters, np.frombuffer(b"".join(batch["places"].to_pylist()), "u4"), 1)
-            bits = np.packbits(counters >= times, bitorder="little").tobytes()
-            yield pa.record_batch({"shard": [key[0].as_py()], "bits": [bits]})
+                cells, counts = np.unique(_cells(held, counted), return_counts=True)
+                yield _by_shard(cells.repeat(np.minimum(counts, times)))
+
+        def fold(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            cells = key[0].as_py() * _SHARD_COUNTERS + np.flatnonzero(_counters(batches) >= times)
+            if len(cells):
+                yield _by_shard(np.unique(cells // counted * width + cells % width))
+
+        def pack(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.packbits(_counters(batches) >= (1 if is_folded else times), bitorder="little")
+            yield pa.record_batch({"shard": [key[0].as_py()], "bits": [bits.tobytes()]})
 
         prepare_workers(keys.sparkSession)
         partial = keys.mapInArrow(count, "shard long, places binary")
-        shards = partial.groupBy("shard").applyInArrow(add_up, "shard long, bits binary")
+        if is_folded:
+            partial = partial.groupBy("shard").applyInArrow(fold, partial.schema)
+        shards = partial.groupBy("shard").applyInArrow(pack, "shard long, bits binary")
         reached = np.zeros((math.ceil(_ROWS * width / _SHARD_COUNTERS), _SHARD_COUNTERS // 8), "u1")
         for shard, bits in shards.collect():
             reached[shard] = np.frombuffer(bits, "u1")
@@ -74,6 +84,20 @@ class CountMinSketch:
         return np.bincount(passed, minlength=len(keys)) > 0
 
 
+def _by_shard(ascending_cells: np.ndarray) -> pa.RecordBatch:
+    shards, places = np.divmod(ascending_cells, _SHARD_COUNTERS)
+    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+    parts = [part.tobytes() for part in np.split(places.astype("u4"), firsts[1:])]
+    return pa.record_batch({"shard": shards[firsts], "places": parts})
+
+
+def _counters(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    counters = np.zeros(_SHARD_COUNTERS, np.int64)
+    for batch in batches:
+        np.add.at(counters, np.frombuffer(b"".join(batch["places"].to_pylist()), "u4"), 1)
+    return counters
+
+
 def _cells(keys: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate([_cells_in_row(keys, row, width) for row in range(_ROWS)])
 

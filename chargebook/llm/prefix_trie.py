@@ -76,8 +76,8 @@ def build_trie(
     Turns are in the order of `turn`, nulls first; ties go by role and then by a digest of the text,
     and a repeated row is another turn. A null role or text is empty, and a row without a `conv_id`
     is left out. The ids in `conversations` are members even if they have no turn. Without any
-    conversation there is no root. The broadcast sketch has at most `sketch_bytes`; if that is less
-    than three for each turn, more rows are shuffled for the same result.
+    conversation there is no root. The broadcast sketch has at most `sketch_bytes`; with less than
+    about one for each shared node and every 64 turns, more rows are shuffled for the same result.
     """
     spark = turns.sparkSession
     apply_required_settings(spark)

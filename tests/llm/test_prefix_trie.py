@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from chargebook.llm.count_min import CountMinSketch
 from chargebook.llm.prefix_trie import build_trie, conversation_trie, trie_report
-from tests.compare import plan_of, rows_of
+from chargebook.llm.prefix_trie_sql import CONVERSATION_TRIE
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.tries import trie_by_hand
 
 TURNS = pa.schema({"conv_id": "int64", "turn": "int64", "role": "string", "text": "string"})
@@ -36,6 +37,10 @@ def branching(count):
     return conversations | dict.fromkeys(ids[::3], turns)
 
 
+def test_the_corpus_matches_the_sql(spark, corpus):
+    assert_matches_sql(conversation_trie(spark, corpus), CONVERSATION_TRIE, corpus)
+
+
 @pytest.mark.parametrize("sketch_bytes", [2**26, 150, 1], ids=["roomy", "crowded", "full"])
 def test_the_trie_is_the_same_however_little_the_sketch_proves(spark, sketch_bytes):
     conversations = branching(300)
@@ -82,9 +87,16 @@ def test_without_turns_there_is_a_root_only_if_there_are_conversations(spark, tm
     assert rows_of(trie_report(trie_of(spark, {7: []}))) == trie_by_hand({7: []})
 
 
-def test_the_sketch_never_counts_too_few_and_seldom_too_many(spark):
+@pytest.mark.parametrize("max_bytes", [2**26, 30_000], ids=["whole", "folded"])
+def test_the_sketch_never_counts_too_few_and_seldom_too_many(spark, max_bytes):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)
     counted = np.concatenate([keys, keys[:1000], np.full(100_000, keys[0])])
-    sketch = CountMinSketch.of(spark.createDataFrame(pa.table({"key": counted})), times=2)
+    sketch = CountMinSketch.of(spark.createDataFrame(pa.table({"key": counted})), 2, max_bytes)
+    assert sketch.reached.nbytes <= max_bytes
     assert sketch.may_reach(keys[:1000]).all()
     assert sketch.may_reach(keys[1000:]).mean() < 0.002
+
+
+def test_a_folded_sketch_in_which_no_counter_gets_there_rules_out_every_key(spark):
+    sketch = CountMinSketch.of(spark.range(50), times=9, max_bytes=3)
+    assert not sketch.may_reach(np.arange(50)).any()
