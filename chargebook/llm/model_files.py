@@ -15,12 +15,16 @@ from chargebook.llm.language import LanguageModel
 from chargebook.llm.personal_data import SpanModel
 from chargebook.llm.quality import QualityModel
 from chargebook.llm.toxicity import ToxicityModel
+from chargebook.llm.whitening import WhiteningModel
 from chargebook.sources import files
 from chargebook.sources.scratch import broadcast_if_small
 
-Model = LanguageModel | QualityModel | SpanModel | ToxicityModel
+Model = LanguageModel | QualityModel | SpanModel | ToxicityModel | WhiteningModel
 
-_KINDS = {kind.__name__: kind for kind in (LanguageModel, QualityModel, SpanModel, TextNetwork)}
+_KINDS = {
+    kind.__name__: kind
+    for kind in (LanguageModel, QualityModel, SpanModel, TextNetwork, WhiteningModel)
+}
 _PARAMETERS = "parameters.npz"
 _THRESHOLDS = "thresholds.parquet"
 

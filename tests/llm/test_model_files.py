@@ -9,6 +9,7 @@ from chargebook.llm.model_files import load_model, save_model
 from chargebook.llm.personal_data import SpanModel
 from chargebook.llm.quality import QualityModel
 from chargebook.llm.toxicity import ToxicityModel, score_toxicity
+from chargebook.llm.whitening import fit_whitening, whiten
 from tests.compare import rows_of
 from tests.llm.corpora import prose
 
@@ -49,3 +50,11 @@ def test_a_toxicity_model_keeps_its_thresholds(spark, odd_docs, output):
     save_model(spark, model, output)
     loaded = load_model(spark, output)
     assert rows_of(score_toxicity(odd_docs, loaded)) == rows_of(score_toxicity(odd_docs, model))
+
+
+def test_a_whitening_model_projects_later_vectors_as_it_did_before_saving(spark, output):
+    vectors = spark.range(40).selectExpr("id", "array(id % 3, id * id, id % 7 - id) AS embedding")
+    model = fit_whitening(vectors.where("id < 30"), components=2)
+    save_model(spark, model, output)
+    projected = rows_of(whiten(vectors, load_model(spark, output)))
+    assert len(projected) == 40 and projected == rows_of(whiten(vectors, model))
