@@ -24,6 +24,7 @@ from chargebook.plans import (
     membership,
     posting,
     refresh,
+    retries,
     statements,
 )
 from chargebook.reports import (
@@ -49,6 +50,7 @@ _MODULES = (
     layouts,
     membership,
     posting,
+    retries,
     statements,
     refresh,
     overview,

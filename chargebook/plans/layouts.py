@@ -29,7 +29,7 @@ def store_ledger_by_member(
     """Store members, charges, payments and statements in like buckets, and report on accounts.
 
     On the result, the audit and the member and region summaries shuffle none of the stored rows,
-    also after further postings. Photographs are left out. The report has a row for every
+    also after postings and billing. Photographs are left out. The report has a row for every
     `member_no` in any of the tables, and one for all rows without one.
     """
     draft = Ledger.open(spark, ledger_dir).draft(output_dir, "layout by member")

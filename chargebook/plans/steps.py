@@ -19,6 +19,7 @@ from chargebook.operators.contacts import judge_contacts, latest_contacts, over_
 from chargebook.operators.outcomes import accepted, rejected
 from chargebook.operators.probing import KeySet, with_keys_in
 from chargebook.schemas import CHARGES, CONTACT_COLUMNS, PAYMENTS
+from chargebook.sources.buckets import loosen
 from chargebook.sources.ledger import Draft, Ledger
 from chargebook.sources.scratch import materialize, materialize_lookup
 
@@ -32,19 +33,27 @@ _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
 
 def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
     """Append the members whose calls are accepted, and set the other calls aside."""
-    unseen = call_rules.unseen(calls, draft.get(MEMBER_OUTCOMES))
+    judged = judge_unseen_enrolments(draft, call_rules.unseen(calls, draft.get(MEMBER_OUTCOMES)))
+    store_members(draft, accepted(judged), keep_balances)
+    draft.append("rejected_member_calls", rejected(judged))
+    draft.append(MEMBER_OUTCOMES, judged.select("seq", "member_no", "outcome"))
+
+
+def judge_unseen_enrolments(ledger: Ledger, unseen: DataFrame) -> DataFrame:
+    """The `outcome` of stored calls with one row for each `seq`, whatever the record says."""
     # The check of the numbers narrows a plain table by itself, but could not get under patches.
-    is_patched = draft.layout("members").patches
-    taken = draft.look_up("members", _members_in(unseen)) if is_patched else draft.members
-    judged = materialize(
-        call_rules.judge_enrolments(unseen, taken, draft.corporations, draft.regions)
+    is_patched = ledger.layout("members").patches
+    taken = ledger.look_up("members", _members_in(unseen)) if is_patched else ledger.members
+    return materialize(
+        call_rules.judge_enrolments(unseen, taken, ledger.corporations, ledger.regions)
     )
-    members = call_rules.as_members(accepted(judged), keep_balances)
+
+
+def store_members(draft: Draft, enrolled: DataFrame, keep_balances: bool) -> None:
+    members = call_rules.as_members(enrolled, keep_balances)
     if keep_balances and "exact_balance" in draft.members.columns:
         members = members.withColumn("exact_balance", F.col("curr_balance"))
     draft.append("members", members)
-    draft.append("rejected_member_calls", rejected(judged))
-    draft.append(MEMBER_OUTCOMES, judged.select("seq", "member_no", "outcome"))
 
 
 def change_contacts(draft: Draft, calls: DataFrame) -> None:
@@ -79,6 +88,13 @@ def judge_postings(
 ) -> DataFrame:
     """The posting calls of these kinds that the ledger has not seen, each with its `outcome`."""
     unseen = call_rules.unseen(call_rules.of_kind(calls, *kinds), ledger.get(POSTING_OUTCOMES))
+    return judge_unseen_postings(ledger, unseen, kinds)
+
+
+def judge_unseen_postings(
+    ledger: Ledger, unseen: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)
+) -> DataFrame:
+    """The `outcome` of stored calls with one row for each `seq`, whatever the record says."""
     judged = []
     if CHARGE in kinds:
         judged.append(
@@ -96,23 +112,41 @@ def store_postings(
 ) -> DataFrame:
     """Append the accepted calls to charges and payments, and return them. No balance changes."""
     judged = judge_postings(draft, calls, kinds)
-    for kind in kinds:
-        table = _ENTRY_TABLES[kind]
-        entries = call_rules.as_entries(accepted(judged), kind)
-        draft.append(table.name, entries.select(*table.columns))
+    store_entries(draft, accepted(judged), kinds)
     draft.append("rejected_posting_calls", rejected(judged))
     record = judged.select("seq", "kind", "entry_no", "member_no", "amount", "outcome")
     draft.append(POSTING_OUTCOMES, record)
     return accepted(judged)
 
 
+def store_entries(
+    draft: Draft, postings: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)
+) -> None:
+    for kind in kinds:
+        table = _ENTRY_TABLES[kind]
+        draft.append(table.name, call_rules.as_entries(postings, kind).select(*table.columns))
+
+
 def post(draft: Draft, calls: DataFrame, kinds: Collection[str] = (CHARGE, PAYMENT)) -> DataFrame:
     """Store the accepted calls, apply them to the balances in call order, and return them."""
     stored = store_postings(draft, calls, kinds)
-    _change_balances(draft, stored)
+    change_balances(draft, stored)
     return stored
 
 
+def change_balances(draft: Draft, stored: DataFrame, keep_balances: bool = False) -> None:
+    """Apply stored postings in call order, given whether members enrol with their balances."""
+    if keep_balances:
+        # A charge from before the enrolment is stored, but the opening balance comes after it.
+        member_keys = materialize_lookup(_member_keys(draft, _members_in(stored)))
+        dated = stored.join(member_keys, "member_no")
+        stored = materialize(dated.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq")))
+    members = draft.look_up("members", _members_in(stored))
+    posted = post_to_balances(members, call_rules.as_postings(stored))
+    balances = posted.select(*[column for column in posted.columns if column in members.columns])
+    draft.update("members", materialize(balances), "member_no")
+
+
 def apply_calls(
     draft: Draft,
     enrolments: DataFrame | None,
@@ -130,20 +164,14 @@ def apply_calls(
         enrol_members(draft, enrolments, keep_balances)
     if contacts is not None:
         change_contacts(draft, contacts)
-    if postings is None:
-        return
-    stored = store_postings(draft, postings)
-    if keep_balances:
-        # A charge from before the enrolment is stored, but the opening balance comes after it.
-        member_keys = materialize_lookup(_member_keys(draft, _members_in(stored)))
-        dated = stored.join(member_keys, "member_no")
-        stored = materialize(dated.where(F.col("seq") >= F.coalesce("enrolled_seq", "seq")))
-    _change_balances(draft, stored)
+    if postings is not None:
+        change_balances(draft, store_postings(draft, postings), keep_balances)
 
 
 def store_billing(draft: Draft, run: BillingRun) -> None:
     """Append the new statements and store the charges with their new statement numbers."""
     draft.append("statements", run.statements.drop("charge_count"))
+    loosen(draft, "charges", is_unbilled())
     draft.settle("charges", is_unbilled(), run.stamp)
     draft.replace("too_large_to_bill", run.too_large)
 
@@ -165,13 +193,6 @@ def outcomes_of(calls: DataFrame, record: DataFrame) -> DataFrame:
     return with_keys_in(record, calls, "seq")
 
 
-def _change_balances(draft: Draft, stored: DataFrame) -> None:
-    members = draft.look_up("members", _members_in(stored))
-    posted = post_to_balances(members, call_rules.as_postings(stored))
-    balances = posted.select(*[column for column in posted.columns if column in members.columns])
-    draft.update("members", materialize(balances), "member_no")
-
-
 def _member_keys(ledger: Ledger, named: KeySet) -> DataFrame:
     """The named members that exist, with `enrolled_seq`: null if no call enrolled the member."""
     keys = ledger.look_up("members", named).select("member_no")
