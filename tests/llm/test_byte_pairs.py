@@ -81,7 +81,7 @@ def test_cutting_by_classes_equals_matching_the_pattern_on_all_short_texts():
     texts = ["".join(text) for n in range(6) for text in product("'srel \n\u2003é1", repeat=n)]
     random.Random(0).shuffle(texts)
     # The last two are deliberately not UTF-8.
-    rows = pa.array([None, *texts, "we've I'm he'd don't'T", b"a \xe4\xb8", b"\xad b"], pa.binary())
+    rows = pa.array([None, *texts, "we've I'm he'd don't'T", b"a \xe4\xb8", b"\xad b"], "binary")
     by_class, by_pattern = splitter_for(DEFAULT_PATTERN), splitter_for(f"(?:{DEFAULT_PATTERN})")
     assert type(by_class) is not type(by_pattern)
     assert by_class.split(rows).equals(by_pattern.split(rows))
