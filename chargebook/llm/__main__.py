@@ -14,6 +14,7 @@ from chargebook.llm.sequences import training_sequences, write_training_sequence
 from chargebook.llm.simhash import near_duplicates
 from chargebook.llm.token_files import tokenize_documents
 from chargebook.llm.toxicity import document_toxicity
+from chargebook.llm.trie_files import store_conversation_trie
 from chargebook.llm.whitening import whitened_embeddings
 
 COMMANDS = (
@@ -34,6 +35,7 @@ COMMANDS = (
     byte_pair_round_trip,
     whitened_embeddings,
     conversation_trie,
+    store_conversation_trie,
 )
 
 if __name__ == "__main__":

@@ -26,9 +26,10 @@ from chargebook.llm.corpus import read_table
 from chargebook.llm.count_min import CountMinSketch
 from chargebook.llm.workers import prepare_workers
 from chargebook.operators.ordered import OrderedGroups
-from chargebook.session import apply_required_settings
+from chargebook.session import apply_required_settings, rows_per_task
 from chargebook.sources.scratch import broadcast_if_small, store
 
+TURN_ORDER = ["turn", "role", "content"]
 NODE_KEY = ["conv_id", "depth"]
 NODE_COLUMNS = [
     *NODE_KEY,
@@ -57,11 +58,15 @@ class PrefixTrie:
     conversation's turn of this number, `n_bytes` long. It has `n_convs` members, of which `n_ends`
     end in it, the smallest being `first_end`. `n_leaves` and `saved_tokens`, the bytes of all turns
     but one copy of each, cover its subtree. `ends` has a node's name and an `ended_conv_id`.
+
+    `borrowed` has the runs of a conversation's turns, from `first_depth` to `last_depth`, that are
+    nodes of another one, the `lender`, and have the same `n_convs`.
     """
 
     grouped: DataFrame
     tails: DataFrame
     ends: DataFrame
+    borrowed: DataFrame
 
     @property
     def nodes(self) -> DataFrame:
@@ -93,8 +98,8 @@ def build_trie(
     roots = _roots(prefixes, conversations)
     heads = store(prefixes.where(is_head).unionByName(roots, allowMissingColumns=True))
     tails = prefixes.where(is_head.eqNullSafe(False)).withColumns(_single_member_figures())
-    grouped, ends = _grouped_exactly(heads)
-    return PrefixTrie(_as_nodes(grouped), _as_nodes(tails), ends)
+    grouped, members = _grouped_exactly(heads)
+    return PrefixTrie(_as_nodes(grouped), _as_nodes(tails), _ends(members), _borrowed(members))
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
@@ -112,19 +117,25 @@ def conversation_trie(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return trie_report(build_trie(read_table(spark, corpus_dir, "conversations")))
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
-    """A row for each turn, with the digests of the prefix that it ends and of the one before."""
+def filled_turns(turns: DataFrame) -> DataFrame:
+    """The turns as the trie takes them, with the digest `content` that completes `TURN_ORDER`."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     content = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256))
-    hashed = turns.where(F.col("conv_id").isNotNull()).select(
+    return turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"),
         "turn",
         role.alias("role"),
         content.alias("content"),
-        F.octet_length(text).cast("long").alias("n_bytes"),
+        text.alias("text"),
     )
+
+
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """A row for each turn, with the digests of the prefix that it ends and of the one before."""
+    n_bytes = F.octet_length("text").cast("long")
+    hashed = filled_turns(turns).withColumn("n_bytes", n_bytes).drop("text")
     terms = {lane: F.shiftright(F.xxhash64(F.lit(lane), "depth", "content"), 32) for lane in _LANES}
-    by_turn = OrderedGroups.of(store(hashed), ["conv_id"], ["turn", "role", "content"])
+    by_turn = OrderedGroups.of(store(hashed), ["conv_id"], TURN_ORDER)
     numbered = by_turn.with_running_sums(depth=F.lit(1), bytes_through=F.col("n_bytes"))
     # Repeated rows tie in the first order, but their depths tell them apart.
     ordered = replace(numbered, order=["depth"]).with_running_sums(**terms)
@@ -169,7 +180,7 @@ def _single_member_figures() -> dict[str, Column]:
 
 
 def _grouped_exactly(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes of these prefixes, and the conversations that end in a shared one."""
+    """The nodes of these prefixes, and the members of the shared ones."""
     is_last, conv_id = F.col("is_last"), F.col("conv_id")
     nodes = store(
         heads.groupBy("node", "parent", "depth", "n_bytes").agg(
@@ -180,12 +191,13 @@ def _grouped_exactly(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     crowded = nodes.where(F.col("n_convs") > 1).select("node", "owner", "n_convs", "n_ends")
-    shared = broadcast_if_small(crowded)
-    members = heads.join(shared, "node")
+    busy_above = _busy_above(crowded)
+    members = _with_shared(heads, crowded, "node", busy_above)
+    if busy_above:
+        members = store(members)
 
     # Below a proven singleton the one child, if any, is in a tail, so only shared nodes count
     # theirs.
-    parents = shared.select(F.col("node").alias("parent"), F.col("owner").alias("parent_owner"))
     children = nodes.select(F.col("parent").alias("node"), F.lit(1).alias("children")).dropna()
     shares = _subtree_shares(members).unionByName(children, allowMissingColumns=True)
     sums = shares.groupBy("node").agg(*[F.sum(name).alias(name) for name in shares.columns[1:]])
@@ -196,9 +208,49 @@ def _grouped_exactly(heads: DataFrame) -> tuple[DataFrame, DataFrame]:
         "n_leaves": F.col("n_convs") - or_zero("leafless"),
         "saved_tokens": or_zero("saved"),
     }
-    grouped = nodes.join(parents, "parent", "left").join(sums, "node", "left").withColumns(figures)
-    ended = F.col("owner").alias("conv_id"), "depth", "n_ends", conv_id.alias("ended_conv_id")
-    return grouped, members.where(is_last).select(*ended)
+    parents = crowded.drop("n_ends").toDF("parent", "parent_owner", "parent_convs")
+    placed = _with_shared(nodes, parents, "parent", busy_above, "parent_convs", "left")
+    return placed.join(sums, "node", "left").withColumns(figures), members
+
+
+def _busy_above(shared: DataFrame) -> int:
+    """A number of members that at most `rowsPerTask` of the nodes exceed: 0 if all are so few."""
+    count, members = shared.agg(F.count("*"), F.sum("n_convs")).first()
+    bound = rows_per_task(shared.sparkSession)
+    return members // bound if count > bound else 0
+
+
+def _with_shared(
+    rows: DataFrame,
+    shared: DataFrame,
+    key: str,
+    busy_above: int,
+    members: str = "n_convs",
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to shared nodes, of which the root or a system prompt may have all conversations.
+
+    The busy nodes are broadcast, so their rows stay where they are. Only the others are shuffled,
+    and none of them has more than one in `rowsPerTask` of all members.
+    """
+    is_busy = F.col(members) > busy_above
+    busy = F.broadcast(shared.where(is_busy))
+    if not busy_above:
+        return rows.join(busy, key, how)
+    others = rows.join(busy, key, "left_anti").join(shared.where(~is_busy), key, how)
+    return rows.join(busy, key).unionByName(others)
+
+
+def _ends(members: DataFrame) -> DataFrame:
+    ended = members.where("is_last").select("owner", "depth", "n_ends", "conv_id")
+    return ended.toDF(*NODE_KEY, "n_ends", "ended_conv_id")
+
+
+def _borrowed(members: DataFrame) -> DataFrame:
+    """Along a path, members only leave, so the nodes with equally many are consecutive."""
+    followed = members.where((F.col("conv_id") != F.col("owner")) & (F.col("depth") > 0))
+    runs = followed.groupBy("conv_id", F.col("owner").alias("lender"), "n_convs")
+    return runs.agg(F.min("depth").alias("first_depth"), F.max("depth").alias("last_depth"))
 
 
 def _subtree_shares(members: DataFrame) -> DataFrame:

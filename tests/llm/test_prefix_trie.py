@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chargebook.llm.count_min import CountMinSketch
 from chargebook.llm.prefix_trie import build_trie, conversation_trie, trie_report
 from chargebook.llm.prefix_trie_sql import CONVERSATION_TRIE
+from chargebook.llm.trie_files import read_conversations, store_conversation_trie, write_trie
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.llm.tries import trie_by_hand
 
@@ -64,6 +65,38 @@ def test_tails_are_not_shuffled(spark):
     assert 2 + 200 <= trie.grouped.count() < 2 + 200 + 30
 
 
+def test_the_members_of_a_busy_node_are_joined_where_they_lie(spark, as_on_a_cluster):
+    opening = [("system", "Be brief.")]
+    conversations = {c: [*opening, ("user", str(c // 2))] for c in range(200)}
+    trie = trie_of(spark, conversations)
+    assert "BroadcastHashJoin" in plan_of(trie.grouped) and "LeftAnti" in plan_of(trie.grouped)
+    assert rows_of(trie_report(trie)) == trie_by_hand(conversations)
+
+
+def test_the_files_hold_each_node_once_and_give_every_turn_back(spark, as_on_a_cluster, tmp_path):
+    long = [("user", str(number % 7)) for number in range(60)]
+    conversations = branching(150) | {1: long, 2: long[:45], 3: [*long[:50], ("bot", "x" * 10**6)]}
+    rows = [(c, n, *turn) for c, turns in conversations.items() for n, turn in enumerate(turns, 1)]
+    write_trie(turn_rows(spark, rows), tmp_path)
+    assert rows_of(read_conversations(spark, tmp_path)) == sorted(rows)
+
+    nodes = [node[:4] for node in trie_by_hand(conversations) if node[1] > 0]
+    expected = [(*node, *conversations[node[0]][node[1] - 1]) for node in nodes]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/turns.parquet")) == expected
+
+
+@pytest.mark.parametrize("copies", [2, 0], ids=["odd", "empty"])
+def test_the_files_of_nulls_and_repeated_rows(spark, tmp_path, copies):
+    given = [(None, None, None), (4, "a", "tie"), (4, "a", "tie")]
+    rows = [(c, *turn) for c in [*range(copies), None] for turn in given]
+    turn_rows(spark, rows).write.parquet(str(tmp_path / "conversations.parquet"))
+    saving = rows_of(store_conversation_trie(spark, tmp_path, tmp_path / "trie"))
+    assert saving == ([("", 2, 1, 0, 0), ("a", 4, 2, 12, 6)] if copies else [])
+    filled = [(1, "", ""), (2, "a", "tie"), (3, "a", "tie")]
+    expected = [(c, *turn) for c in range(copies) for turn in filled]
+    assert rows_of(read_conversations(spark, tmp_path / "trie")) == expected
+
+
 def test_odd_turns(spark):
     long = "x" * 3_000_000
     rows = [(1, None, None, None), (1, 5, "a", long), (2, -9, "", ""), (2, 0, "a", long + "y")]
