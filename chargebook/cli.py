@@ -40,7 +40,7 @@ from chargebook.reports import (
     trends,
 )
 from chargebook.session import build_session
-from chargebook.streaming import calls, exports, views
+from chargebook.streaming import calls, dimensions, exports, views
 
 # The public functions of these modules that take a session first are the commands.
 _MODULES = (
@@ -71,6 +71,7 @@ _MODULES = (
     calls,
     views,
     exports,
+    dimensions,
 )
 
 # What to delete, renumber or bill for must be spelled out, whatever default the function has.
