@@ -9,7 +9,7 @@ though, so they can be judged anew without their logs.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargebook.operators.outcomes import accepted, rejected
+from chargebook.operators.outcomes import IGNORED, accepted, rejected
 from chargebook.operators.probing import KeySet
 from chargebook.plans import steps
 from chargebook.schemas import MEMBER_CALLS, POSTING_CALLS, Table
@@ -25,10 +25,11 @@ def retry_refused_calls(
 ) -> DataFrame:
     """Judge again the calls that failed an existence check, and apply those that pass now.
 
-    Enrolments go first, so a payment finds a member whom this run admits, unless it was called
-    before that enrolment. Nothing accepted is undone: a number that a later call has taken stays
-    taken, and the postings reach the balances now, in their own order. Reports each such call with
-    its `earlier_outcome`, its `outcome` and its member's balance. A second run changes nothing.
+    Enrolments go first, so a payment, or a contact change that `keep_ledger` ignored, finds a
+    member whom this run admits, unless it was called before that enrolment. Nothing accepted is
+    undone: a number that a later call has taken stays taken, a later address stays, and the
+    postings reach the balances now, in their own order. Reports each such call with its
+    `earlier_outcome`, its `outcome` and its member's balance. A second run changes nothing.
     """
     draft = Ledger.open(spark, ledger_dir).draft(output_dir, "retrying calls", incremental=True)
     report = spark.createDataFrame([], _REPORT).limit(0)
@@ -39,6 +40,10 @@ def retry_refused_calls(
             steps.store_members(draft, accepted(changed), keep_balances)
         report = report.union(_outcomes(judged, F.lit("member")))
 
+    if (contacts := draft.get(steps.IGNORED_CONTACTS)) is not None:
+        judged = _retry_contacts(draft, contacts).withColumn("earlier_outcome", F.lit(IGNORED))
+        report = report.union(_outcomes(judged, F.lit("contact")))
+
     if (postings := _waiting(draft, POSTING_CALLS)) is not None:
         judged = _beside_earlier(steps.judge_unseen_postings(draft, postings), postings)
         if (changed := _amend(draft, POSTING_CALLS, steps.POSTING_OUTCOMES, judged)) is not None:
@@ -52,6 +57,17 @@ def retry_refused_calls(
     return report.join(balances, "member_no", "left").select(*report.columns, "closing_balance")
 
 
+def _retry_contacts(draft: Draft, ignored: DataFrame) -> DataFrame:
+    judged = materialize(steps.judge_unseen_contacts(draft, ignored))
+    is_ignored = F.col("outcome") == IGNORED
+    if not accepted(judged).isEmpty():
+        steps.change_contacts(draft, accepted(judged))
+        record = judged.where(~is_ignored).select("seq", "member_no", "outcome")
+        draft.upsert(steps.CONTACT_OUTCOMES, record, ["seq"])
+        draft.replace(steps.IGNORED_CONTACTS, judged.where(is_ignored).drop("outcome"))
+    return judged
+
+
 def _waiting(ledger: Ledger, log: Table) -> DataFrame | None:
     """The log's calls that failed an existence check, unless none of its calls was ever judged."""
     if (refused := ledger.get(_refusals(log))) is None:

@@ -16,9 +16,11 @@ from chargebook.operators.balances import post_to_balances
 from chargebook.operators.billing import BillingRun, is_unbilled
 from chargebook.operators.calls import CHARGE, PAYMENT
 from chargebook.operators.contacts import judge_contacts, latest_contacts, over_wide_calls
-from chargebook.operators.outcomes import accepted, rejected
+from chargebook.operators.outcomes import IGNORED, accepted, rejected
 from chargebook.operators.probing import KeySet, with_keys_in
-from chargebook.schemas import CHARGES, CONTACT_COLUMNS, PAYMENTS
+from chargebook.schemas import CHARGES, CONTACT_COLUMNS, CORPORATIONS, PAYMENTS, PROVIDERS, Table
+from chargebook.session import rows_per_task
+from chargebook.sources import files
 from chargebook.sources.buckets import loosen
 from chargebook.sources.ledger import Draft, Ledger
 from chargebook.sources.scratch import materialize, materialize_lookup
@@ -27,8 +29,11 @@ MEMBER_OUTCOMES = "member_call_outcomes"
 CONTACT_OUTCOMES = "contact_call_outcomes"
 POSTING_OUTCOMES = "posting_call_outcomes"
 APPLIED_CONTACTS = "applied_contact_calls"
+IGNORED_CONTACTS = "ignored_contact_calls"
 
 _ENTRY_TABLES = {CHARGE: CHARGES, PAYMENT: PAYMENTS}
+# Roughly what a provider or a corporation takes in a Parquet file.
+_STORED_ROW_BYTES = 64
 
 
 def enrol_members(draft: Draft, calls: DataFrame, keep_balances: bool = False) -> None:
@@ -44,9 +49,8 @@ def judge_unseen_enrolments(ledger: Ledger, unseen: DataFrame) -> DataFrame:
     # The check of the numbers narrows a plain table by itself, but could not get under patches.
     is_patched = ledger.layout("members").patches
     taken = ledger.look_up("members", _members_in(unseen)) if is_patched else ledger.members
-    return materialize(
-        call_rules.judge_enrolments(unseen, taken, ledger.corporations, ledger.regions)
-    )
+    corporations = _referred_to(ledger, CORPORATIONS, unseen)
+    return materialize(call_rules.judge_enrolments(unseen, taken, corporations, ledger.regions))
 
 
 def store_members(draft: Draft, enrolled: DataFrame, keep_balances: bool) -> None:
@@ -77,10 +81,19 @@ def change_contacts(draft: Draft, calls: DataFrame) -> None:
 
 
 def record_contact_outcomes(draft: Draft, calls: DataFrame) -> None:
-    """Note for each contact call not seen before whether it was accepted, invalid or ignored."""
-    unseen = call_rules.unseen(calls, draft.get(CONTACT_OUTCOMES))
-    member_keys = materialize_lookup(_member_keys(draft, _members_in(unseen)))
-    draft.append(CONTACT_OUTCOMES, judge_contacts(unseen, member_keys))
+    """Note for each contact call not seen before whether it was accepted, invalid or ignored.
+
+    Ignored calls that name a member are kept whole, since its enrolment may only be late.
+    """
+    judged = judge_unseen_contacts(draft, call_rules.unseen(calls, draft.get(CONTACT_OUTCOMES)))
+    draft.append(CONTACT_OUTCOMES, judged.select("seq", "member_no", "outcome"))
+    ignored = judged.where((F.col("outcome") == IGNORED) & F.col("member_no").isNotNull())
+    draft.append(IGNORED_CONTACTS, ignored.drop("outcome"))
+
+
+def judge_unseen_contacts(ledger: Ledger, unseen: DataFrame) -> DataFrame:
+    """The `outcome` of stored calls with one row for each `seq`, whatever the record says."""
+    return judge_contacts(unseen, materialize_lookup(_member_keys(ledger, _members_in(unseen))))
 
 
 def judge_postings(
@@ -97,9 +110,8 @@ def judge_unseen_postings(
     """The `outcome` of stored calls with one row for each `seq`, whatever the record says."""
     judged = []
     if CHARGE in kinds:
-        judged.append(
-            call_rules.judge_charges(unseen, ledger.charges, ledger.providers, ledger.categories)
-        )
+        named = _referred_to(ledger, PROVIDERS, unseen)
+        judged.append(call_rules.judge_charges(unseen, ledger.charges, named, ledger.categories))
     if PAYMENT in kinds:
         payers = _members_in(call_rules.of_kind(unseen, PAYMENT))
         member_keys = materialize_lookup(_member_keys(ledger, payers))
@@ -202,5 +214,14 @@ def _member_keys(ledger: Ledger, named: KeySet) -> DataFrame:
     return keys.join(enrolled.withColumnRenamed("seq", "enrolled_seq"), "member_no", "left")
 
 
+def _referred_to(ledger: Ledger, dimension: Table, calls: DataFrame) -> DataFrame:
+    """Keys of a dimension, among them all that the calls name; of a large one, no others."""
+    stored_bytes = files.total_bytes(ledger.spark, ledger.layout(dimension.name).paths)
+    if stored_bytes <= _STORED_ROW_BYTES * rows_per_task(ledger.spark):
+        return ledger.table(dimension.name).select(dimension.key)
+    named = ledger.look_up(dimension.name, KeySet.of(calls, dimension.key))
+    return materialize_lookup(named.select(dimension.key))
+
+
 def _members_in(calls: DataFrame) -> KeySet:
     return KeySet.of(calls, "member_no")

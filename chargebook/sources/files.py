@@ -53,6 +53,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is a file of that name."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_bytes(spark, path, text.encode())
 

@@ -314,13 +314,18 @@ class Draft(Ledger):
         self._tables[name] = replace(self._tables[name], replaced_groups=max(count, 1))
         return folder
 
+    def finish_writes(self) -> None:
+        """Run the writes that wait. Until the next change, several threads may read the draft."""
+        side_by_side(self.spark, [write for _, write in self._waiting])
+        self._waiting.clear()
+
     def publish(self) -> Ledger:
         """Finish all writes, make them visible together and return the new version.
 
         What other jobs have published in the folder is kept. If one of them changed a table that
         this draft changes too, and that is not derived, nothing is published.
         """
-        self._run_writes()
+        self.finish_writes()
         with _publishing:
             ledger = self._on_top_of(Ledger.open(self.spark, self.folder))
             tables = ledger.listing(ledger.table_names)
@@ -401,7 +406,7 @@ class Draft(Ledger):
 
     def _readable(self, name: str) -> TableFolders:
         if any(waiting == name for waiting, _ in self._waiting):
-            self._run_writes()
+            self.finish_writes()
         return self._stored(name)
 
     def _write(
@@ -417,10 +422,6 @@ class Draft(Ledger):
         self._waiting.append((name, partial(save or DataFrameWriter.parquet, writer, folder)))
         return folder
 
-    def _run_writes(self) -> None:
-        side_by_side(self.spark, [write for _, write in self._waiting])
-        self._waiting.clear()
-
 
 def publish_table(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Add or replace one table among those in `output_dir`, and read it back."""
