@@ -22,8 +22,9 @@ ROUNDING = np.finfo(np.float64).eps
 
 # A shifted pass lowers the condition number about a millionfold, so these reach rounding noise.
 _MAX_PASSES = 4
-# A task, or the driver, adds up this many partial matrices.
-_FAN_IN = 32
+# A task, or the driver, adds up this many partial matrices: fewer if they exceed the bytes, but two
+# at least.
+_FAN_IN, _GATHERED_BYTES = 32, 2**27
 _SOLVE_BLOCK = 16
 
 Transform = Callable[[np.ndarray], np.ndarray]
@@ -64,8 +65,9 @@ def gram_matrix(rows: DataFrame, width: int, transform: Transform) -> np.ndarray
         return (np.frombuffer(part).reshape(width, width) for part in parts)
 
     parts, count = rows.mapInArrow(multiply, "gram binary"), rows.rdd.getNumPartitions()
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
+    fan_in = max(2, min(_FAN_IN, _GATHERED_BYTES // (8 * max(width, 1) ** 2)))
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
         parts = parts.repartition(count).mapInArrow(lambda b: total(unpacked(b)), parts.schema)
     gram = sum(unpacked(parts.toArrow().to_batches()), np.zeros((width, width)))
     shared.unpersist()

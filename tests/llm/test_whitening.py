@@ -68,6 +68,17 @@ def test_sound_rows_take_two_passes_and_many_tasks_add_up_in_stages(spark):
     np.testing.assert_allclose(np.abs(factor), np.abs(np.linalg.qr(vectors)[1]), atol=1e-12)
 
 
+def test_wide_matrices_are_added_up_on_the_cluster_until_they_fit_the_bound(spark):
+    vectors = np.random.default_rng(2).normal(size=(90, 30))
+    rows = embeddings(spark, vectors).select("embedding").repartition(9)
+    to_arrow = type(rows).toArrow
+    with mock.patch.object(cholesky_qr, "_GATHERED_BYTES", 3 * 8 * 30**2):
+        with mock.patch.object(type(rows), "toArrow", autospec=True, side_effect=to_arrow) as fetch:
+            gram = cholesky_qr.gram_matrix(rows, 30, np.asarray)
+    assert fetch.call_args.args[0].count() == 3
+    np.testing.assert_allclose(gram, vectors.T @ vectors, atol=1e-11)
+
+
 def test_copies_count_once_and_unusable_vectors_are_dropped(spark):
     sound = [[0, 0, 5], [-0.0, 0, 5], [4, 0, 5], [0, 2, 5], [4, 2, 5]]
     unusable = [None, [], [1, None, 1], [NAN, 1, 1], [1, INFINITY, 1], [1, -INFINITY, 1], [9, 9]]
