@@ -68,6 +68,19 @@ class Vocabulary:
         lists = pa.LargeListArray.from_arrays(bounds, tokens, mask=ids.is_null())
         return pc.binary_join(lists, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
+    def offsets(self, ids: pa.ListArray) -> pa.ListArray:
+        is_unknown = self.decode(ids).is_null()
+        known = pc.if_else(is_unknown, None, ids)
+        sizes = pc.list_value_length(known).fill_null(0).to_numpy()
+        bounds, coded = np.append(0, sizes.cumsum()), known.flatten().dictionary_encode()
+        tokens, places = _as_bytes(self.spellings.take(coded.dictionary)), coded.indices.to_numpy()
+        continues = tokens.values >> 6 == 0b10
+        begun = np.diff(np.append(0, np.cumsum(~continues))[tokens.bounds])
+        before = np.append(0, begun[places].cumsum())
+        starts = before[:-1] - before[bounds[:-1]].repeat(sizes)
+        starts = np.maximum(starts - continues[tokens.bounds[:-1]][places], 0)
+        return pa.ListArray.from_arrays(bounds, starts.astype(np.int32), mask=is_unknown)
+
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         pre_tokens = pa.concat_arrays([self.splitter.split(texts[run]) for run in chunks(texts)])
         coded = pre_tokens.flatten().dictionary_encode()
@@ -123,6 +136,20 @@ class BytePairCodec:
         lists = F.col(ids) if isinstance(ids, str) else ids
         return F.arrow_udf(decode, "binary")(lists.cast("array<long>"))
 
+    def offsets(self, ids: Column | str) -> Column:
+        """For each id, the position from 0 of the code point in which its first byte lies.
+
+        This maps spans of a text, such as personal data, to its tokens. The result is null where
+        that of `decode` is.
+        """
+        shared = self.vocabulary
+
+        def offsets(lists: pa.Array) -> pa.Array:
+            return shared.value.offsets(lists)
+
+        lists = F.col(ids) if isinstance(ids, str) else ids
+        return F.arrow_udf(offsets, "array<int>")(lists.cast("array<long>"))
+
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """`doc_id` and `token_ids` for every row. Null and repeated ids are passed through."""

@@ -33,10 +33,15 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def library_ids(vocabulary):
+def library(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.spellings.to_pylist())}
     options = {"pat_str": DEFAULT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
-    return tiktoken.Encoding("test", **options).encode_ordinary
+    return tiktoken.Encoding("test", **options)
+
+
+@pytest.fixture(scope="module")
+def library_ids(library):
+    return library.encode_ordinary
 
 
 def merged_one_by_one(piece, ranks):
@@ -136,3 +141,14 @@ def test_unusable_vocabularies_are_refused():
         Vocabulary.of(dict.fromkeys(BYTES, 0))
     with pytest.raises(ValueError, match="capture"):
         Vocabulary.of(dict(zip(BYTES, range(256))), "(a)|b")
+
+
+def test_tokens_have_tiktokens_offsets_even_inside_a_character(spark, vocabulary, library):
+    texts = ["", "Plain words.", TELLING_CHARACTERS * 3, "𓀀𓀁 龘" * 5000]
+    known = [library.encode_ordinary(text) for text in texts]
+    lists = [[1, 10**6], *known, None, [5, None]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "doc_id int, ids array<int>")
+    located = rows.withColumn("offsets", BytePairCodec.of(spark, vocabulary).offsets("ids"))
+    expected = [None, *(library.decode_with_offsets(ids)[1] for ids in known), None, None]
+    assert rows_of(located, "doc_id", "offsets") == list(enumerate(expected))
+    assert vocabulary.offsets(pa.array(lists)).to_pylist() == expected
