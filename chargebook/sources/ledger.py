@@ -306,8 +306,13 @@ class Draft(Ledger):
         This is for a table too large to shuffle, so readers broadcast the replaced keys. When those
         would become too many, the rest of the table is written anew from `other_rows`.
         """
-        count = self._stored(name).replaced_groups + groups.count()
-        if count > _KEYS_PER_ROW * rows_per_task(self.spark):
+        added, bound = groups.count(), _KEYS_PER_ROW * rows_per_task(self.spark)
+        count = self._stored(name).replaced_groups + added
+        if added <= bound < count:
+            # A stream replaces the same groups again and again, and merged patches list them once.
+            stored = self._readable(name)
+            count = stored.patched_keys(self.spark, stored.patches).count() + added
+        if count > bound:
             self.replace(name, other_rows())
             return self.append(name, rows)
         folder = self._patch(name, rows, groups.columns, groups)

@@ -1,18 +1,23 @@
 """Streams and jobs that share a ledger. The exports are made up, and damaged on purpose."""
 
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from chargebook import Ledger
+from chargebook.operators import calls as call_rules
 from chargebook.operators.wide import wide_rows
+from chargebook.plans import steps
 from chargebook.plans.refresh import WIDE_TABLE, refresh_denormalized
 from chargebook.plans.retries import retry_refused_calls
-from chargebook.schemas import CALL_LOGS, CATEGORIES, PROVIDERS, SchemaError
+from chargebook.schemas import CALL_LOGS, CATEGORIES, POSTING_CALLS, PROVIDERS, SchemaError
+from chargebook.sources.ledger import Draft, read_table
 from chargebook.streaming.calls import call_outcomes, keep_ledger
 from chargebook.streaming.dimensions import dimension_origins, keep_dimension
 from tests.compare import rows_of
+from tests.conditions import splitting_from
 from tests.feeds import Feed
 from tests.ledgers import records, write_rows
 
@@ -90,6 +95,30 @@ def test_the_wide_table_follows_the_calls_and_what_another_stream_changes(
     assert set(rows_of(spark.read.parquet(written), "member_no")) == {(1,), (3,), (4,)}
 
 
+def test_groups_that_every_batch_replaces_do_not_add_up_to_a_rebuild(spark, output):
+    draft = Draft.of_folder(spark, output)
+    draft.replace("rows", spark.range(20).withColumn("batch", F.lit(0)))
+    ledger, busy, rebuild = draft.publish(), spark.range(3), mock.Mock()
+    with splitting_from(spark, 1):
+        for batch in range(1, 9):
+            draft = ledger.draft(output, incremental=True)
+            draft.replace_groups("rows", busy, busy.withColumn("batch", F.lit(batch)), rebuild)
+            ledger = draft.publish()
+    assert not rebuild.called
+    assert rows_of(ledger.table("rows")) == [(key, 8 if key < 3 else 0) for key in range(20)]
+
+
+def test_a_small_batch_meets_only_the_providers_that_it_names(spark, hand_worked_ledger, tmp_path):
+    charges = records("seq kind entry_no provider_no category_no", (1, "charge", 11, 2, 1))
+    write_rows(tmp_path / "posting_calls.parquet", POSTING_CALLS, charges)
+    calls = read_table(spark, tmp_path, POSTING_CALLS)
+    ledger = Ledger.open(spark, hand_worked_ledger)
+    watched = mock.patch.object(call_rules, "judge_charges", wraps=call_rules.judge_charges)
+    with splitting_from(spark, 1), watched as judge:
+        assert rows_of(steps.judge_postings(ledger, calls), "outcome") == [("accepted",)]
+    assert rows_of(judge.call_args.args[2]) == [(2,)]
+
+
 def test_contact_changes_that_came_before_their_member_are_retried(
     spark, hand_worked_ledger, tmp_path
 ):
