@@ -41,6 +41,13 @@ def stopped_before_publishing() -> Iterator[None]:
             yield
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def wait_until(condition: Callable[[], bool], seconds: int = 120) -> None:
     deadline = time.monotonic() + seconds
     while not condition():
