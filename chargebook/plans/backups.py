@@ -26,6 +26,9 @@ from chargebook.sources.scratch import materialize, materialize_lookup
 DUMP_FOLDER = "dump_folder"
 BACKUP_DIFFERENCES = "backup_differences"
 
+# A table and its restored copy are first compared by this many checksums.
+_CHECKSUM_GROUPS = 2**12
+
 
 def export_ledger_dumps(
     spark: SparkSession, ledger_dir: str, output_dir: str | None = None
@@ -43,11 +46,11 @@ def export_ledger_dumps(
     side_by_side(spark, writes)
 
     lines = read_lines(spark, folder, ".sql")
-    differences = (_differences(ledger, lines, name, table) for name, table in tables)
+    differences = side_by_side(spark, [partial(_differences, ledger, lines, *t) for t in tables])
     draft.replace(BACKUP_DIFFERENCES, reduce(DataFrame.unionByName, differences))
     draft.notes[DUMP_FOLDER] = folder
     draft.publish()
-    return dumps.tuple_bodies(lines).select(
+    return dumps.tuple_bodies(lines, spread=False).select(
         "table_name",
         F.substring_index("body", ",", 1).try_cast("bigint").alias("row_key"),
         F.concat(F.lit("("), "body", F.lit(")")).alias("tuple_text"),
@@ -115,11 +118,12 @@ def _write_text(lines: DataFrame, folder: str, stem: str, suffix: str) -> None:
 
 
 def _differences(ledger: Ledger, lines: DataFrame, name: str, table: Table) -> DataFrame:
-    tuples = dumps.dump_tuples(lines, name).select("field_values")
-    restored = conforming(materialize(conform(tuples, table.verbatim())))
+    tuples = dumps.dump_tuples(lines, name, spread=False).select("field_values")
+    restored = conforming(materialize(conform(tuples, table.verbatim()).drop("field_values")))
     sides = ((ledger.table(table.name), 1), (restored, -1))
     signed = (rows.select(*table.columns, F.lit(sign).alias("sign")) for rows, sign in sides)
-    counts = reduce(DataFrame.union, signed).groupBy(table.columns).agg(F.sum("sign").alias("lost"))
+    suspects = _in_unequal_groups(reduce(DataFrame.union, signed), table)
+    counts = suspects.groupBy(table.columns).agg(F.sum("sign").alias("lost"))
     return counts.where(F.col("lost") != 0).select(
         F.lit(name).alias("table_name"),
         F.col(table.key).alias("row_key"),
@@ -128,6 +132,22 @@ def _differences(ledger: Ledger, lines: DataFrame, name: str, table: Table) -> D
     )
 
 
+def _in_unequal_groups(signed: DataFrame, table: Table) -> DataFrame:
+    """The rows of those groups of keys in which the two signs' 128-bit digests do not cancel out.
+
+    Only the groups' sums are shuffled, so a true copy is confirmed without moving a row.
+    """
+    # A hash passes over nulls, so it is also told where they are.
+    cells = [cell for name in table.columns for cell in (F.isnull(name), F.col(name))]
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), *cells) for seed in range(2)}
+    halves = (half for name in digests for half in (F.shiftright(name, 32), F.col(name) % 2**32))
+    is_unequal = F.greatest(*[F.sum(half * F.col("sign")) != 0 for half in halves])
+    grouped = signed.withColumn("group", F.pmod(F.xxhash64(table.key), F.lit(_CHECKSUM_GROUPS)))
+    checked = grouped.withColumns(digests).groupBy("group").agg(is_unequal.alias("is_unequal"))
+    unequal = [row["group"] for row in checked.where("is_unequal").collect()]
+    return grouped.where(F.col("group").isin(unequal)).drop("group")
+
+
 def _column_figures(rows: DataFrame, table: Table) -> DataFrame:
     """Control figures for each declared column, which are equal for a table and a true copy."""
 
