@@ -1,5 +1,7 @@
 """Reports by region and corporation. A charge or payment counts for those of its member."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,13 @@ from chargebook.functions.money import correlation, or_zero, ratio, total
 from chargebook.operators.accounts import members_with_totals
 from chargebook.operators.ordered import OrderedGroups, number_rows
 from chargebook.operators.totals import ledger_entries, member_months, with_member_totals
+from chargebook.session import rows_per_task, shuffle_partitions
 from chargebook.sources.ledger import Ledger, publish_table
 from chargebook.sources.scratch import materialize
 
+# A task can hold about this many pairs of keys with their sums in place of one row.
+_PAIRS_PER_ROW = 5
+
 
 def geographical_summary(
     spark: SparkSession, ledger_dir: str, output_dir: str | None = None
@@ -96,20 +102,36 @@ def region_monthly_ranking(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def cross_region_charges(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Where each region's members spend: charges by the member's and the provider's region."""
+    """Where each region's members spend: charges by the member's and the provider's region.
+
+    There are nearly as many pairs of member and provider as charges, and they take far more room in
+    a hash table than in a shuffle. So every step gets its tasks by the number of rows.
+    """
     ledger = Ledger.open(spark, ledger_dir)
+    needed = math.ceil(ledger.charges.count() / (_PAIRS_PER_ROW * rows_per_task(spark)))
+    tasks = max(shuffle_partitions(spark), needed)
     homes = ledger.members.select("member_no", F.col("region_no").alias("member_region_no"))
     sites = ledger.providers.select("provider_no", F.col("region_no").alias("provider_region_no"))
+    regions, pair = ["member_region_no", "provider_region_no"], ["member_no", "provider_no"]
+    in_region = Window.partitionBy("member_no", *regions).orderBy("provider_no")
     flows = (
-        ledger.charges.groupBy("member_no", "provider_no")
+        ledger.charges.repartition(tasks, *pair)
+        .groupBy(pair)
         .agg(F.count("*").alias("charges"), F.sum("charge_amt").alias("amount"))
-        .join(homes.dropna(), "member_no")
+        .repartition(tasks, "provider_no")
         .join(sites, "provider_no")
-        .groupBy("member_region_no", "provider_region_no")
+        .repartition(tasks, "member_no")
+        .join(homes.dropna(), "member_no")
+        # A member is counted with the first of its providers in each region.
+        .withColumn("members", (F.row_number().over(in_region) == 1).cast("int"))
+        .repartition(tasks, *regions, "provider_no")
+        .groupBy(*regions, "provider_no")
+        .agg(*[F.sum(name).alias(name) for name in ("charges", "members", "amount")])
+        .groupBy(regions)
         .agg(
             F.sum("charges").alias("charge_count"),
-            F.count_distinct("member_no").alias("member_count"),
-            F.count_distinct("provider_no").alias("provider_count"),
+            or_zero(F.sum("members")).alias("member_count"),
+            F.count("*").alias("provider_count"),
             total("amount").alias("total_charges"),
         )
     )
