@@ -135,3 +135,14 @@ def test_contact_changes_that_came_before_their_member_are_retried(
     streets = rows_of(contacts.where("outcome = 'accepted'"), "seq", "closing_street")
     assert streets == [(4, "moved"), (5, "newest"), (7, "newest")]
     assert rows_of(retry_refused_calls(spark, folder, folder), "seq") == [(1,), (6,)]
+
+
+def test_a_batch_changes_contacts_and_balances_in_one_pass(spark, hand_worked_ledger, tmp_path):
+    moves = records("seq member_no street", (1, 1, "moved"), (2, 4, "too"))
+    payments = (3, "payment", 11, 1, 30), (4, "payment", 12, 2, 1)
+    postings = records("seq kind entry_no member_no amount", *payments)
+    logs = {"contact_calls": moves, "posting_calls": postings}
+    ledger = apply_calls(spark, hand_worked_ledger, tmp_path / "calls", 1, **logs)
+    assert len(ledger.layout("members").patches) == 1
+    members = rows_of(ledger.members, "member_no", "street", "curr_balance")
+    assert members == [(1, "moved", 100), (2, None, 4), (3, None, None), (4, "too", 0)]
